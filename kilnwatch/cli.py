@@ -1,0 +1,165 @@
+"""Run the streams, the batch jobs and the reports from the command line."""
+
+from __future__ import annotations
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime, timedelta
+
+from pyspark.sql import DataFrame
+
+from kilnwatch import schemas
+from kilnwatch.functions.clock import day_span
+from kilnwatch.jobs import archive, global_anomalies, locations, repair
+from kilnwatch.operators import reports
+from kilnwatch.plans.catalog import all_queries
+from kilnwatch.session import build_session
+from kilnwatch.settings import Settings, SettingsError
+from kilnwatch.sources.location_file import read_location_lines
+from kilnwatch.streaming import detector, downsampler, readings
+from kilnwatch.streaming.runner import wait_for
+
+TOPIC_STREAMS = {
+    "detector": detector.start_detector,
+    "downsampler": downsampler.start_downsampler,
+    "arrival-detector": detector.start_arrival_detector,
+    "on-time-downsampler": downsampler.start_on_time_downsampler,
+    "deduplicator": readings.start_deduplicator,
+}
+
+Command = Callable[[Settings, argparse.Namespace], DataFrame | None]
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. Any failure ends the process with a non-zero status, so a scheduler can retry it."""
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    logging.basicConfig()
+    logging.getLogger("kilnwatch").setLevel(logging.INFO)
+    spark = build_session()
+    try:
+        settings = Settings.load(spark, options.settings) if options.settings else Settings(spark, {})
+        result = options.run(settings, options)
+    except SettingsError as error:
+        parser.error(str(error))
+    if result is None:
+        return
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.rows, truncate=False)
+
+
+def _streams(settings: Settings, options: argparse.Namespace) -> None:
+    """Run streams on the topic; by default the detector and the downsampler."""
+    runner, messages = settings.runner(follow=not options.once), settings.topic().stream(settings.spark)
+    wait_for(*[TOPIC_STREAMS[name](messages, runner) for name in options.names or ("detector", "downsampler")])
+
+
+def _daily_anomalies(settings: Settings, options: argparse.Namespace) -> None:
+    """Count each sensor's seasonal outliers for some UTC days; by default yesterday."""
+    days = options.days or [datetime.now(UTC).date() - timedelta(days=1)]
+    store = settings.store()
+    seconds = store.table(schemas.DOWNSAMPLED).read_between(day_span(min(days))[0], day_span(max(days))[1])
+    global_anomalies.run_for_days(seconds, store, days)
+
+
+def _global_anomalies(settings: Settings, options: argparse.Namespace) -> None:
+    """Count each sensor's seasonal outliers over the whole downsampled table."""
+    global_anomalies.run_over_history(_downsampled(settings, options), settings.store(), options.label)
+
+
+def _compact(settings: Settings, options: argparse.Namespace) -> None:
+    """Fold an append-only downsampled table to one row per sensor and second."""
+    repair.compact_seconds(_downsampled(settings, options), settings.store())
+
+
+def _archive(settings: Settings, options: argparse.Namespace) -> None:
+    """Decode what the topic holds into the archive of readings."""
+    archive.archive_messages(settings.topic().read(settings.spark), settings.store(), options.label)
+
+
+def _publish(settings: Settings, options: argparse.Namespace) -> None:
+    """Publish stored readings to the topic."""
+    archive.replay_readings(_readings(settings, options), settings.topic())
+
+
+def _backfill(settings: Settings, options: argparse.Namespace) -> None:
+    """Recompute windows and one-second means from stored readings, after an outage."""
+    stored, store = _readings(settings, options), settings.store()
+    repair.backfill_windows(stored, store.table(schemas.WINDOWS))
+    repair.backfill_seconds(stored, store.table(schemas.DOWNSAMPLED))
+
+
+def _roll_up(settings: Settings, options: argparse.Namespace) -> None:
+    """Rebuild the second, minute and hour means from stored readings."""
+    archive.roll_up(_readings(settings, options), settings.store())
+
+
+def _merge_locations(settings: Settings, options: argparse.Namespace) -> DataFrame:
+    """Merge a CSV file of id,lat,lon into the location table."""
+    lines = read_location_lines(settings.spark, options.file)
+    return locations.merge_locations(lines, settings.store(), options.label).groupBy("outcome").count()
+
+
+def _report(settings: Settings, options: argparse.Namespace) -> DataFrame:
+    """Show the data of the dashboard's map or bar chart."""
+    store, build = settings.store(), reports.live_map if options.name == "map" else reports.top_sensors_chart
+    return build(store.table(schemas.WINDOWS).read(), store.table(schemas.LOCATIONS).read_or_empty())
+
+
+def _sql(settings: Settings, options: argparse.Namespace) -> DataFrame:
+    """Run Spark SQL over the window, downsampled, anomaly and location tables."""
+    return settings.store().sql(options.statement)
+
+
+def _query(settings: Settings, options: argparse.Namespace) -> DataFrame:
+    """Run a ready-made query on a data folder; needs no settings."""
+    return all_queries()[options.name](settings.spark, options.data_dir)
+
+
+def _downsampled(settings: Settings, options: argparse.Namespace) -> DataFrame:
+    if options.source:
+        return settings.spark.read.schema(schemas.SECOND).parquet(options.source)
+    return settings.store().table(schemas.DOWNSAMPLED).read()
+
+
+def _readings(settings: Settings, options: argparse.Namespace) -> DataFrame:
+    return settings.spark.read.schema(schemas.READING).parquet(options.readings)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="kilnwatch", description=__doc__)
+    parser.add_argument("--settings", metavar="FILE", help="TOML file that names the topic and the destination")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(name: str, run: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
+        command.set_defaults(run=run)
+        return command
+
+    shown, labelled, on_seconds, on_readings = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    shown.add_argument("--output", metavar="FOLDER", help="write the result as Parquet instead of printing it")
+    shown.add_argument("--rows", type=int, default=100, help="how many rows to print")
+    labelled.add_argument("--label", required=True, help="names this run; a retry with the same label doubles nothing")
+    on_seconds.add_argument("--source", metavar="PARQUET", help="read this instead of the stored downsampled table")
+    on_readings.add_argument("readings", metavar="PARQUET", help=f"a table of {schemas.READING}")
+
+    streams = add("streams", _streams)
+    streams.add_argument("names", nargs="*", choices=TOPIC_STREAMS)
+    streams.add_argument("--once", action="store_true", help="stop when the topic's present content is processed")
+    add("daily-anomalies", _daily_anomalies).add_argument("days", nargs="*", type=date.fromisoformat, metavar="DAY")
+    add("global-anomalies", _global_anomalies, labelled, on_seconds)
+    add("compact", _compact, on_seconds)
+    add("archive", _archive, labelled)
+    add("publish", _publish, on_readings)
+    add("backfill", _backfill, on_readings)
+    add("roll-up", _roll_up, on_readings)
+    add("merge-locations", _merge_locations, labelled, shown).add_argument("file")
+    add("report", _report, shown).add_argument("name", choices=("map", "chart"))
+    add("sql", _sql, shown).add_argument("statement")
+    query = add("query", _query, shown)
+    query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
+    query.add_argument("data_dir")
+    return parser

@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilnwatch.functions.numbers import TOLERANCE
@@ -85,7 +85,7 @@ class Lowess:
                 "trend", F.col("level") + F.col("slope") * (F.col("pos") % width)
             )
             if passes_left:
-                scales = fitted.groupBy(*keys).agg(F.percentile_approx(residual, 0.5).alias("scale"))
+                scales = fitted.groupBy(*keys).agg(_estimated_median(residual).alias("scale"))
                 weighted = lookup(fitted, scales, keys).withColumn("weight", bisquare)
         return fitted.drop("stretch", "level", "slope")
 
@@ -106,6 +106,12 @@ def with_trend(series: OrderedGroups, lowess: Lowess = Lowess()) -> DataFrame:
     return fitted.map(lambda points: points.select(*keys, "pos", *order, "trend")).rows()
 
 
+def _estimated_median(value: Column) -> Column:
+    """Aggregate: the mean of the two middle values, each found to within a ten-thousandth of the rows."""
+    middle = F.percentile_approx(value, [0.5, 0.5 + 1e-12], 10_000)
+    return (middle[0] + middle[1]) / 2
+
+
 class _Smoother:
     """Tricube weights from the borders of a series' stretches to their centres."""
 

@@ -33,7 +33,8 @@ class TableSpec:
     """A table's name, columns and layout.
 
     For upserts, rows are the same if they agree in ``key`` and, where ``slot_seconds`` is set, their ``time_column``
-    falls into the same epoch-aligned interval of that length.
+    falls into the same epoch-aligned interval of that length. A table is ``live`` if streams revise or search it
+    every few seconds.
     """
 
     name: str
@@ -42,14 +43,15 @@ class TableSpec:
     folders: tuple[str, ...] = (BY_DAY,)
     key: tuple[str, ...] = ("id",)
     slot_seconds: int | None = None
+    live: bool = False
 
     def named(self, name: str) -> TableSpec:
         return replace(self, name=name)
 
 
 # The three tables that the dashboard and the daily job know by name.
-WINDOWS = TableSpec("anomaly_window_tbl", WINDOW, "start_ts", slot_seconds=WINDOW_SECONDS)
-DOWNSAMPLED = TableSpec("downsampled_table", SECOND, "start_ts", slot_seconds=1)
+WINDOWS = TableSpec("anomaly_window_tbl", WINDOW, "start_ts", slot_seconds=WINDOW_SECONDS, live=True)
+DOWNSAMPLED = TableSpec("downsampled_table", SECOND, "start_ts", slot_seconds=1, live=True)
 GLOBAL_ANOMALIES = TableSpec(
     "global_anomalies_table", "id bigint, start_ts timestamp, end_ts timestamp, num_anomaly int", folders=(BY_BATCH,)
 )

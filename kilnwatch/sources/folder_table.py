@@ -24,8 +24,8 @@ _MERGES, _STAGED, _PUBLISHED = "_merges", "_STAGED", "_PUBLISHED"
 class FolderTable(Table):
     """A table in ``<root>/<name>``, changed folder by folder with Spark's dynamic partition overwrite.
 
-    An upsert rewrites the folders that it touches. Tables that a stream revises every few seconds should therefore
-    divide their days further, into slices of ``slice_minutes``. Readers need not know the slice length.
+    An upsert rewrites the folders that it touches. Live tables therefore divide their days further, into slices of
+    ``slice_minutes``. Readers need not know the slice length.
     """
 
     def __init__(self, spark: SparkSession, spec: TableSpec, root: str, slice_minutes: int | None = None) -> None:
@@ -149,7 +149,7 @@ def _folder_levels(spec: TableSpec, slice_minutes: int | None) -> dict[str, Colu
     for name in spec.folders:
         if name == BY_DAY and spec.time_column:
             levels[name] = utc_day(spec.time_column)
-            if slice_minutes:
+            if spec.live and slice_minutes:
                 second_of_day = F.pmod(F.unix_seconds(spec.time_column), DAY)
                 levels[f"slice_{slice_minutes}m"] = F.floor(second_of_day / (slice_minutes * MINUTE))
         elif name == BY_SENSOR:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from kilnwatch.schemas import TableSpec
+from kilnwatch.schemas import DAILY_ANOMALIES, DOWNSAMPLED, GLOBAL_ANOMALIES, LOCATIONS, WINDOWS, TableSpec
 from kilnwatch.sources.folder_table import FolderTable
 from kilnwatch.sources.jdbc_table import JdbcTable
 from kilnwatch.sources.table import Table
@@ -20,7 +20,7 @@ class TableStore:
 
     Attributes:
         jdbc_options: user, password and Spark's other JDBC options, for a database.
-        slice_minutes: for a folder, the length of the slices into which days are divided, if at all.
+        slice_minutes: for a folder, the length of the slices into which live tables divide their days, if at all.
     """
 
     spark: SparkSession
@@ -37,3 +37,10 @@ class TableStore:
         if self.destination.startswith("jdbc:"):
             return JdbcTable(self.spark, spec, self.destination, self.jdbc_options)
         return FolderTable(self.spark, spec, self.destination, self.slice_minutes)
+
+    def sql(self, statement: str, arguments: Mapping[str, object] | None = None) -> DataFrame:
+        """Run Spark SQL, with ``:name`` parameters, over those of the main tables that exist, by their names."""
+        for table in map(self.table, (WINDOWS, DOWNSAMPLED, GLOBAL_ANOMALIES, DAILY_ANOMALIES, LOCATIONS)):
+            if table.exists():
+                table.read().createOrReplaceTempView(table.spec.name)
+        return self.spark.sql(statement, dict(arguments or {}))

@@ -22,12 +22,14 @@ SLIDING_STATS = TableSpec(
     " min_val double, max_val double",
     "window_start",
     slot_seconds=1,
+    live=True,
 )
 SESSIONS = TableSpec(
     "activity_sessions",
     "id bigint, start_ts timestamp, end_ts timestamp, n_readings bigint, mean_val double, max_val double",
     "end_ts",
     slot_seconds=1,
+    live=True,
 )
 
 _SUMS = (

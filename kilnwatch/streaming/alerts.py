@@ -20,6 +20,7 @@ TRANSITIONS = TableSpec(
     "id bigint, slot_ts timestamp, transition string, peak_anom int",
     "slot_ts",
     slot_seconds=WINDOW_SECONDS,
+    live=True,
 )
 FLAGGED_SECONDS = TableSpec(
     "flagged_seconds",

@@ -48,7 +48,8 @@ def start_totals(windows: DataFrame, runner: StreamRunner) -> StreamingQuery:
 def start_status(windows: DataFrame, nodes: DataFrame, runner: StreamRunner) -> StreamingQuery:
     """Keep each sensor's map marker at its newest window, placed by ``nodes`` as they were at the start."""
     newest = F.max(F.struct("start_ts", "num_anomaly", "anomaly")).alias("newest")
-    markers = timed_windows(windows).groupBy("id").agg(newest).select("id", "newest.*")
+    # Unlike "newest.*", inline drops the aggregate's sort order, with which Spark 4.1 cannot cache a micro-batch.
+    markers = timed_windows(windows).groupBy("id").agg(newest).select("id", F.inline(F.array("newest")))
     locations, table = materialize(known_locations(nodes)), runner.store.table(STATUS)
 
     def place(changed: DataFrame, _: str) -> None:

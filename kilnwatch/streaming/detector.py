@@ -19,6 +19,7 @@ ARRIVAL_WINDOWS = TableSpec(
     " num_anomaly int, anomaly boolean",
     "batch_ts",
     slot_seconds=WINDOW_SECONDS,
+    live=True,
 )
 
 

@@ -20,6 +20,7 @@ ON_TIME_SECONDS = TableSpec(
     "id bigint, start_ts timestamp, downsample_avg double, n_on_time bigint, n_late bigint",
     "start_ts",
     slot_seconds=1,
+    live=True,
 )
 LATE_MESSAGES = TableSpec("late_messages", DECODED, "broker_ts", (BY_DAY, BY_BATCH))
 

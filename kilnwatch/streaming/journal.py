@@ -22,7 +22,7 @@ class Journal:
     """The facts of one stream, each belonging to a sensor and to the interval that starts at ``interval_column``."""
 
     def __init__(self, runner: StreamRunner, stream: str, schema: str, interval_column: str) -> None:
-        spec = TableSpec("journal", schema, interval_column, (BY_DAY, BY_BATCH))
+        spec = TableSpec("journal", schema, interval_column, (BY_DAY, BY_BATCH), live=True)
         self._table = runner.state_table(stream, spec)
         self._keys = ["id", interval_column]
 

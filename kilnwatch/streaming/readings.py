@@ -11,7 +11,9 @@ from kilnwatch.schemas import BY_BATCH, BY_DAY, TableSpec
 from kilnwatch.streaming.journal import decide_once
 from kilnwatch.streaming.runner import StreamRunner
 
-CLEAN_READINGS = TableSpec("clean_readings", "id bigint, event_ts timestamp, val double", "event_ts", (BY_DAY, BY_BATCH))
+CLEAN_READINGS = TableSpec(
+    "clean_readings", "id bigint, event_ts timestamp, val double", "event_ts", (BY_DAY, BY_BATCH), live=True
+)
 SCORED_READINGS = TableSpec(
     "scored_readings",
     "topic_partition bigint, topic_offset bigint, id bigint, event_ts timestamp, val double, z double",

@@ -68,10 +68,9 @@ class StreamRunner:
         def write_unless_empty(batch: DataFrame, batch_id: int) -> None:
             # Batch numbers start again with a new checkpoint; the query id keeps the labels apart.
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            # Spark 4.1 cannot cache a sorted micro-batch as it is; a projection in between avoids that.
-            with cached(batch.toDF(*batch.columns)) as arrived:
-                if arrived.count():
-                    write(arrived, f"{query_id}-{batch_id}")
+            with cached(batch):
+                if batch.count():
+                    write(batch, f"{query_id}-{batch_id}")
 
         trigger = {"processingTime": f"{trigger_seconds} seconds"} if self.follow else {"availableNow": True}
         return (
