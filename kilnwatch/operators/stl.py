@@ -53,7 +53,7 @@ def _decompose_batch(batch: GroupBatch, cycles: int) -> StepResult:
     trend, seasonal = np.empty((2, len(batch.index)))
     for period in np.unique(batch["period"]).tolist():
         rows = np.flatnonzero(batch["period"] == period)
-        out_of_reach = period * (max(cycles // 2, 2) + 1)
+        out_of_reach = period * (cycles // 2 + 2)
         pauses = np.diff(batch["second"][rows], prepend=0)
         opens_run = (batch.pos[rows] == 0) | (pauses >= out_of_reach)
         cells = np.cumsum(np.where(opens_run, out_of_reach, pauses))

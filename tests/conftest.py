@@ -2,7 +2,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -42,15 +41,20 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
         spark.conf.unset(name)
 
 
-@pytest.fixture(scope="session")
-def data_dirs() -> dict[str, str]:
-    """The sample fleets, from a dozen sensors to over a thousand."""
-    root = Path(os.environ["TEST_DATA_DIR"])
-    return {"small": str(root / "sf0.001"), "medium": str(root / "sf0.01"), "large": str(root / "sf0.1")}
-
-
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("odd")
     odd_fleet.write(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def data_dirs(odd_dir: str) -> dict[str, str]:
+    """The sample fleets, from a dozen sensors to over a thousand, and the odd one."""
+    root = os.environ["TEST_DATA_DIR"]
+    return {"small": f"{root}/sf0.001", "medium": f"{root}/sf0.01", "large": f"{root}/sf0.1", "odd": odd_dir}
+
+
+@pytest.fixture(params=["medium", "odd"])
+def data_dir(request: pytest.FixtureRequest, data_dirs: dict[str, str]) -> str:
+    return data_dirs[request.param]

@@ -28,11 +28,6 @@ HAND_CASES = {
 }
 
 
-@pytest.fixture(params=["medium", "odd"])
-def data_dir(request, data_dirs, odd_dir):
-    return {**data_dirs, "odd": odd_dir}[request.param]
-
-
 def awkward_series(length: int, count: int = 1) -> dict[int, np.ndarray]:
     """Shapes that strain the rank arithmetic: heavy ties, two far-apart modes, long tails, a stuck majority."""
     chance = np.random.default_rng(length)

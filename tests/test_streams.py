@@ -193,9 +193,7 @@ def test_a_following_stream_writes_as_messages_come(feed):
         query.stop()
 
 
-@pytest.mark.parametrize("fleet", ["medium", "odd"])
-def test_from_topic_to_outlier_counts(spark, data_dirs, odd_dir, fleet):
-    data_dir = {**data_dirs, "odd": odd_dir}[fleet]
+def test_from_topic_to_outlier_counts(spark, data_dir):
     series = f"SELECT id, list(downsample_avg ORDER BY start_ts) FROM ({streams_sql.DOWNSAMPLE_STREAM_JOB}) GROUP BY id"
     expected = [
         (sensor, len(values), len(brute_force.esd(brute_force.without_detrended_season(values), hybrid=True)))
