@@ -20,7 +20,7 @@ def archive_messages(messages: DataFrame, store: TableStore, capture: str) -> Ta
     rerun with that label replaces only its own.
     """
     archive = store.table(ARCHIVE)
-    with cached(wire.decode(messages)) as decoded:
+    with cached(wire.decode(wire.spread(messages))) as decoded:
         archive.append_batch(wire.accepted(decoded), capture)
         store.table(REJECTS).append_batch(wire.rejected(decoded), capture)
     return archive
@@ -29,7 +29,7 @@ def archive_messages(messages: DataFrame, store: TableStore, capture: str) -> Ta
 def quarantine_messages(messages: DataFrame, store: TableStore, capture: str) -> Table:
     """Only validate a capture: store each unusable message with its reason and unchanged bytes."""
     quarantine = store.table(REJECTS)
-    quarantine.append_batch(wire.rejected(wire.decode(messages)), capture)
+    quarantine.append_batch(wire.rejected(wire.decode(wire.spread(messages))), capture)
     return quarantine
 
 

@@ -43,8 +43,8 @@ def detect_windows(
         start_ts=floor_to(F.min("event_ts"), 1),
         end_ts=floor_to(F.max("event_ts"), 1),
         std_temp=F.max("std_temp"),
-        rol_avg_read=round_half_away(F.max("last_mean"), 3, F.max("noise")),
-        num_anomaly=F.count_if(_is_hit(width)).cast("int"),
+        rol_avg_read=round_half_away(_last_mean(), 3, F.max("noise")),
+        num_anomaly=_count_hits(width).cast("int"),
     )
     return verdicts.rows().withColumn("anomaly", _is_flagged("num_anomaly"))
 
@@ -57,21 +57,21 @@ def detect_whole_series(readings: DataFrame, width: float = BAND_WIDTH) -> DataF
         end_ts=F.max("event_ts"),
         n_readings=F.count("*"),
         std_temp=F.max("std_temp"),
-        num_anomaly=F.count_if(_is_hit(width)),
+        num_anomaly=_count_hits(width),
     )
     return verdicts.rows().withColumn("anomaly", _is_flagged("num_anomaly"))
 
 
 def rolling_means(readings: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Every reading with its own ``rolling_mean`` and the ``reference_mean`` that it is compared with."""
-    banded = _banded_windows(readings, ARCHIVE_ORDER, seconds).rows()
-    return banded.select("seq", "id", "event_ts", "val", "rolling_mean", "reference_mean")
+    compared = _with_reference_means(readings, seconds)
+    return compared.select("seq", "id", "event_ts", "val", "rolling_mean", "reference_mean")
 
 
 def hits(readings: DataFrame, seconds: int = WINDOW_SECONDS, width: float = BAND_WIDTH) -> DataFrame:
     """The readings outside the band, with the band's limits and the ``side`` on which they left it."""
     centre, reach = F.col("reference_mean"), F.col("std_temp") * width
-    outside = _banded_windows(readings, ARCHIVE_ORDER, seconds).rows().where(_is_hit(width))
+    outside = _with_reference_means(readings, seconds).where(_is_hit(width))
     return outside.select(
         "seq",
         "id",
@@ -89,7 +89,7 @@ def sweep_widths(
     """Hits and flagged windows per sensor for each band width, all from one pass over the readings."""
     counters = {f"hits_{number}": width for number, width in enumerate(widths)}
     per_window = _banded_windows(readings, ARCHIVE_ORDER, seconds).aggregate(
-        **{counter: F.count_if(_is_hit(width)) for counter, width in counters.items()}
+        **{counter: _count_hits(width) for counter, width in counters.items()}
     )
     per_width = [
         F.struct(
@@ -109,32 +109,52 @@ def _banded_windows(readings: DataFrame, order: Sequence[str], seconds: int) ->
 
 
 def _with_band(windows: OrderedGroups) -> OrderedGroups:
-    """Add each reading's rolling means and its window's rounded standard deviation."""
-    closes_window = F.col("pos") >= F.col("n") - 2
-    previous_mean = _mean_of_present("second_previous", "previous", "val")
+    """Add the rolling means and the rounded standard deviation, in a single pass over each window.
+
+    That pass cannot know the last rolling mean yet, so the first reading's ``reference_mean`` is null.
+    """
     return (
-        windows.with_totals(
-            std=F.stddev_samp("val"),
-            noise=F.max(binary_noise(F.abs("val"))),
-            last_mean=F.avg(F.when(closes_window, F.col("val"))),
-        )
+        windows.with_totals(std=F.stddev_samp("val"), lowest=F.min("val"), highest=F.max("val"))
         .with_neighbours("val", second_previous=-2, previous=-1, following=1)
         .with_columns(
-            std_temp=round_half_away(F.col("std"), 3, F.col("noise")),
+            noise=binary_noise(F.greatest(-F.col("lowest"), "highest")),
             rolling_mean=_mean_of_present("previous", "val", "following"),
-            reference_mean=F.when(F.col("pos") > 0, previous_mean).otherwise(F.col("last_mean")),
+            reference_mean=_mean_of_present("second_previous", "previous", "val"),
         )
+        .with_columns(std_temp=round_half_away(F.col("std"), 3, F.col("noise")))
     )
 
 
+def _with_reference_means(readings: DataFrame, seconds: int) -> DataFrame:
+    """Every reading with the mean that it is compared with, the first of each window too."""
+    wrapped = _banded_windows(readings, ARCHIVE_ORDER, seconds).with_totals(last_mean=_last_mean())
+    return wrapped.rows().withColumn("reference_mean", F.coalesce("reference_mean", "last_mean"))
+
+
 def _mean_of_present(left: str, middle: str, right: str) -> Column:
     """Mean of three consecutive values, of which the outer two may be missing."""
     a, b, c = F.col(left), F.col(middle), F.col(right)
     return F.coalesce((a + b + c) / 3, (a + b) / 2, (b + c) / 2, b)
 
 
+def _last_mean() -> Column:
+    """Aggregate: the rolling mean of a window's last reading."""
+    return F.max(F.when(F.isnull("following"), F.col("rolling_mean")))
+
+
+def _count_hits(width: float) -> Column:
+    """Aggregate: a window's hits, including that of its first reading."""
+    first_value = F.max(F.when(F.isnull("previous"), F.col("val")))
+    first_is_hit = _leaves_band(first_value - _last_mean(), F.max("std_temp") * width, F.max("noise"))
+    return F.count_if(_is_hit(width)) + F.when(first_is_hit, 1).otherwise(0)
+
+
 def _is_hit(width: float) -> Column:
-    return F.abs(F.col("val") - F.col("reference_mean")) > F.col("std_temp") * width + F.col("noise")
+    return _leaves_band(F.col("val") - F.col("reference_mean"), F.col("std_temp") * width, F.col("noise"))
+
+
+def _leaves_band(deviation: Column, reach: Column, noise: Column) -> Column:
+    return F.abs(deviation) > reach + noise
 
 
 def _is_flagged(hit_count: str) -> Column:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StructType
 
-_TARGET_ROWS = 200_000
+_TARGET_ROWS = 500_000
 _TYPES = {
     "boolean": (BooleanType(), pa.bool_()),
     "int": (IntegerType(), pa.int32()),

@@ -14,7 +14,7 @@ from kilnwatch.operators.batches import GroupBatch, StepResult, map_groups
 from kilnwatch.operators.cleaning import SENSOR_DAY, usable_means, usable_readings, with_moments
 from kilnwatch.operators.groups import BLOCK, OrderedGroups, block_of, split_groups
 from kilnwatch.operators.joins import Lookup
-from kilnwatch.session import max_group_rows
+from kilnwatch.session import block_rows
 from kilnwatch.sources.workspace import materialize
 
 _SUMS = {"pos": "bigint", "up": "double", "down": "double"}
@@ -151,7 +151,7 @@ def _cumulate_in_blocks(points: DataFrame, keys: list[str], step: partial, thres
     The sums forget their start whenever they return to zero, so the second run is nearly always the last.
     """
     block_keys = [*keys, BLOCK]
-    points = points.withColumn(BLOCK, block_of(max_group_rows(points.sparkSession)))
+    points = points.withColumn(BLOCK, block_of(block_rows(points.sparkSession)))
     zero = F.struct(F.lit(0.0).alias("up"), F.lit(0.0).alias("down"))
     leaving = F.when(F.greatest("up", "down") > threshold, zero).otherwise(F.struct("up", "down"))
 

@@ -23,7 +23,7 @@ from kilnwatch.operators.esd_settings import EsdTest
 from kilnwatch.operators.esd_steps import REMOVAL_COLUMNS, SortedSeries, remove_by_mean, remove_by_median
 from kilnwatch.operators.groups import OrderedGroups
 from kilnwatch.operators.joins import Lookup, lookup
-from kilnwatch.session import max_group_rows
+from kilnwatch.session import block_rows, max_group_rows
 from kilnwatch.sources.workspace import materialize
 
 _WAVE_COLUMNS = {
@@ -83,7 +83,8 @@ class LongSeriesTest:
         if not self._test.hybrid:
             return self._remove(self._with_rest_summed(remaining, near_an_end), top)
 
-        stride = math.ceil(ranges.table.agg(F.max(high - low + 1)).first()[0] / self._budget)
+        longest = ranges.table.agg(F.max(high - low + 1)).first()[0]
+        stride = math.ceil(longest / block_rows(remaining.sparkSession))
         near_the_middle = F.abs(2 * rank - low - high) <= self._wave + 2
         known = remaining.where(near_an_end | near_the_middle | (rank % stride == 0))
         removals = self._remove(known, top)
@@ -123,7 +124,8 @@ def _remove_one_wave(batch: GroupBatch, test: EsdTest, wave: int) -> StepResult:
     n, low, high = (batch[name][batch.starts] for name in ("n", "low", "high"))
     origin = np.cumsum(n) - n
     rank = batch["rank"]
-    ordered = SortedSeries(batch, rank + batch.per_row(origin), batch["value"], batch["from_below"], batch["from_above"])
+    on_one_axis = rank + batch.per_row(origin)
+    ordered = SortedSeries(batch, on_one_axis, batch["value"], batch["from_below"], batch["from_above"])
     done = n - (high - low + 1)
     allowed = test.limits(n) - done
     if test.hybrid:

@@ -17,11 +17,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kilnwatch.operators.joins import Lookup, lookup, oversized_keys
-from kilnwatch.session import max_group_rows
+from kilnwatch.session import block_rows, max_group_rows
 from kilnwatch.sources.workspace import cached, materialize
 
 BLOCK = "_block"
@@ -79,7 +79,7 @@ class Groups:
         keys = [*self.keys, *within]
 
         def by_window(rows: DataFrame) -> DataFrame:
-            group = Window.partitionBy(*keys)
+            group = Window.partitionBy(*keys) if within else self._whole_group()
             return rows.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()})
 
         def by_join(rows: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ class Groups:
         weight = F.col(copies) if copies else F.lit(1)
 
         def by_window(rows: DataFrame) -> DataFrame:
-            return rows.withColumn(name, F.percentile(column, 0.5, weight).over(Window.partitionBy(*self.keys)))
+            return rows.withColumn(name, F.percentile(column, 0.5, weight).over(self._whole_group()))
 
         def by_counting(rows: DataFrame) -> DataFrame:
             histogram = rows.groupBy(*self.keys, F.col(column).alias("_value")).agg(F.sum(weight).alias("_count"))
@@ -149,6 +149,9 @@ class Groups:
             .drop("_piece", "_serial", "_shift")
         )
 
+    def _whole_group(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys)
+
 
 @dataclass(frozen=True)
 class OrderedGroups(Groups):
@@ -174,10 +177,10 @@ class OrderedGroups(Groups):
         """
 
         def in_overlapping_blocks(rows: DataFrame) -> DataFrame:
-            size = max(max_group_rows(rows.sparkSession), before, after)
+            size = max(block_rows(rows.sparkSession), before, after)
             blocks = F.sequence(block_of(size, -after), block_of(size, before))
-            overlapping = rows.withColumn(BLOCK, F.explode(blocks))
-            return transform(overlapping, [*self.keys, BLOCK], ["pos"]).where(F.col(BLOCK) == block_of(size)).drop(BLOCK)
+            transformed = transform(rows.withColumn(BLOCK, F.explode(blocks)), [*self.keys, BLOCK], ["pos"])
+            return transformed.where(F.col(BLOCK) == block_of(size)).drop(BLOCK)
 
         return self.map(lambda rows: transform(rows, self.keys, self.order), in_overlapping_blocks)
 
@@ -189,6 +192,11 @@ class OrderedGroups(Groups):
         """Add the greatest ``value`` among the group's rows up to each one."""
         return self._with_running(name, value, F.max, F.greatest)
 
+    def _whole_group(self) -> WindowSpec:
+        """Naming the order lets Spark compute totals in the same pass as positions and neighbours."""
+        ordered = Window.partitionBy(*self.keys).orderBy(*self.order)
+        return ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
     def _with_running(
         self,
         name: str,
@@ -203,16 +211,15 @@ class OrderedGroups(Groups):
 
         def by_blocks(rows: DataFrame) -> DataFrame:
             keys = [*self.keys, BLOCK]
-            rows = rows.withColumn(BLOCK, block_of(max_group_rows(rows.sparkSession)))
+            rows = rows.withColumn(BLOCK, block_of(block_rows(rows.sparkSession)))
             earlier = Window.partitionBy(*self.keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
             carried = (
                 rows.groupBy(*keys)
                 .agg(aggregate(value).alias("_own"))
                 .select(*keys, aggregate("_own").over(earlier).alias("_carried"))
             )
-            return lookup(rows, carried, keys).withColumn(name, combine(F.col("_carried"), so_far(*keys))).drop(
-                BLOCK, "_carried"
-            )
+            running = combine(F.col("_carried"), so_far(*keys))
+            return lookup(rows, carried, keys).withColumn(name, running).drop(BLOCK, "_carried")
 
         return self.map(lambda rows: rows.withColumn(name, so_far(*self.keys)), by_blocks)
 

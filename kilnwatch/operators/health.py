@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kilnwatch.functions.clock import MICROS_PER_SECOND, WINDOW_SECONDS, floor_to, micros_between
 from kilnwatch.operators.cleaning import is_usable_reading
 from kilnwatch.operators.groups import split_groups
-from kilnwatch.operators.messages import decode
+from kilnwatch.operators.messages import decode, spread
 from kilnwatch.sources.workspace import materialize
 
 
@@ -16,7 +16,7 @@ def throughput(messages: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Messages, bytes, rejects, active sensors and exact delivery delays for each interval of arrival time."""
     valid = F.isnull("reason")
     facts = materialize(
-        decode(messages).select(
+        decode(spread(messages)).select(
             floor_to("broker_ts", seconds).alias("batch_ts"),
             "n_bytes",
             F.when(valid, F.col("id")).alias("id"),

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kilnwatch.session import max_broadcast_rows, max_group_rows
+from kilnwatch.session import block_rows, max_broadcast_rows, max_group_rows
 from kilnwatch.sources.workspace import materialize
 
 _PROBES_PER_FULL_GROUP = 200
@@ -50,7 +50,7 @@ class Lookup:
         return self._salted_join(rows, how, limit)
 
     def _salted_join(self, rows: DataFrame, how: str, most_keys: int) -> DataFrame:
-        shares = F.ceil(F.col("estimated_rows") / max_group_rows(rows.sparkSession))
+        shares = F.ceil(F.col("estimated_rows") / block_rows(rows.sparkSession))
         busiest = materialize(
             oversized_keys(rows, self.keys)
             .orderBy(F.desc("estimated_rows"))
@@ -77,7 +77,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:
     """Each row ``copies`` times, to unfold rows that were joined as counts. Many copies are made by many tasks."""
-    size = max_group_rows(rows.sparkSession)
+    size = block_rows(rows.sparkSession)
     lots = rows.withColumn("_done", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(size))))
     in_lot = F.sequence(F.lit(1), F.least(copies - F.col("_done"), F.lit(size)))
     return lots.repartition(*lots.columns).withColumn("_done", F.explode(in_lot)).drop("_done")

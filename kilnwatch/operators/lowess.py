@@ -21,6 +21,7 @@ from kilnwatch.operators.joins import lookup
 
 MIN_POINTS = 10
 _MAX_STRETCHES = 512
+_SUMS = ("w", "wx", "wxx", "wy", "wxy")
 
 
 @dataclass(frozen=True)
@@ -34,42 +35,41 @@ class Lowess:
         """The trend at every row; 0 in series too short for one. Series of equal length are fitted together."""
         trend = np.zeros(len(values))
         for n in np.unique(batch.sizes[batch.sizes >= MIN_POINTS]):
-            rows = np.arange(n)[:, None] + batch.starts[batch.sizes == n]
-            trend[rows] = self._fit_columns(values[rows])
+            rows = batch.starts[batch.sizes == n, None] + np.arange(n)
+            trend[rows] = self._fit_equally_long(values[rows])
         return trend
 
-    def _fit_columns(self, values: np.ndarray) -> np.ndarray:
-        smoother = _Smoother(len(values), self.span)
-        pos = np.arange(len(values))
-        stretch, offset = np.divmod(pos, smoother.width)
-        origin = np.median(values, axis=0)
-        x, y = (pos / len(values) - 0.5)[:, None], values - origin
-        weight, trend, settled = np.ones_like(y), np.zeros_like(y), np.zeros(y.shape[1], bool)
+    def _fit_equally_long(self, values: np.ndarray) -> np.ndarray:
+        """The trend of each row of a matrix."""
+        n = values.shape[1]
+        smoother, pos, origin = _Smoother(n, self.span), np.arange(n), _row_medians(values)
+        x, y = pos / n - 0.5, values - origin
+        factors = np.stack(np.broadcast_arrays(1.0, x, x * x, y, x * y))
+        weight, trend, settled = 1.0, 0.0, False
         for _ in range(self.passes + 1):
-            terms = np.stack([weight, weight * x, weight * x * x, weight * y, weight * x * y])
-            level, slope = smoother.fit(np.add.reduceat(terms, pos[:: smoother.width], axis=1))
-            fit = level[stretch] + np.nan_to_num(slope[stretch]) * offset[:, None]
+            fit = smoother.fit_points(weight * factors)
             trend = np.where(settled, trend, np.where(np.isnan(fit), y, fit))
-            scale = np.median(np.abs(y - trend), axis=0)
-            settled |= scale < TOLERANCE
-            weight = (1 - np.minimum(np.abs(y - trend) / (6 * np.maximum(scale, TOLERANCE)), 1) ** 2) ** 2
+            residual = np.abs(y - trend)
+            scale = _row_medians(residual)
+            settled = settled | (scale < TOLERANCE)
+            weight = (1 - np.minimum(residual / (6 * np.maximum(scale, TOLERANCE)), 1) ** 2) ** 2
         return trend + origin
 
     def fit_large(self, points: DataFrame, keys: list[str]) -> DataFrame:
         """Add ``trend`` to numbered points of long series. Only sums per stretch are shuffled."""
         width = F.ceil(F.col("n") / _MAX_STRETCHES)
         x, y, weight = F.col("pos") / F.col("n") - 0.5, F.col("downsample_avg"), F.col("weight")
-        terms = {"w": weight, "wx": weight * x, "wxx": weight * x * x, "wy": weight * y, "wxy": weight * x * y}
+        terms = {name: weight * factor for name, factor in zip(_SUMS, (1.0, x, x * x, y, x * y))}
         residual = F.abs(y - F.col("trend"))
         bisquare = (1 - F.least(residual / (6 * F.greatest("scale", F.lit(TOLERANCE))), F.lit(1.0)) ** 2) ** 2
 
         def refit(batch: GroupBatch) -> StepResult:
             level, slope = batch["level"].copy(), batch["slope"].copy()
-            sums = np.stack([batch[name] for name in ("w", "wx", "wxx", "wy", "wxy")])[:, :, None]
+            sums = np.stack([batch[name] for name in _SUMS])
             for start, end in zip(batch.starts, batch.starts + batch.sizes):
                 if batch["scale"][start] >= TOLERANCE:
-                    fitted = _Smoother(batch["n"][start], self.span).fit(sums[:, start:end])
-                    level[start:end], slope[start:end] = np.squeeze(fitted, axis=2)
+                    smoother = _Smoother(batch["n"][start], self.span)
+                    level[start:end], slope[start:end] = smoother.fit_stretches(sums[:, start:end])
             return batch.index, {"level": level, "slope": slope}
 
         points = points.withColumn("stretch", F.floor(F.col("pos") / width))
@@ -112,6 +112,12 @@ def _estimated_median(value: Column) -> Column:
     return (middle[0] + middle[1]) / 2
 
 
+def _row_medians(values: np.ndarray) -> np.ndarray:
+    """As a column. On small matrices this is several times faster than ``np.median``."""
+    ordered, n = np.sort(values), values.shape[1]
+    return (ordered[:, (n - 1) // 2, None] + ordered[:, n // 2, None]) / 2
+
+
 class _Smoother:
     """Tricube weights from the borders of a series' stretches to their centres."""
 
@@ -119,24 +125,38 @@ class _Smoother:
         self.width = -(-n // _MAX_STRETCHES)
         starts = np.arange(0, n, self.width)
         centres = (starts + np.minimum(starts + self.width, n) - 1) / 2
-        anchors = np.append(starts, n - 1)[:, None]
+        anchors = np.append(starts, n - 1)
         nearest = max(2, int(span * n + TOLERANCE))
         reach = np.maximum(nearest // 2, np.maximum(nearest - 1 - anchors, anchors - (n - nearest)))
-        distance = np.minimum(np.abs(centres - anchors) / reach, 1)
-        closeness = 1 - distance * distance * distance
-        self._weights = closeness * closeness * closeness
+        self._weights = _tricube(np.abs(centres[:, None] - anchors) / reach)
         self._x = anchors / n - 0.5
-        self._steps = np.maximum(np.diff(anchors, axis=0), 1)
-
-    def fit(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Level and slope per stretch and series, from sums shaped (5, stretches, series).
-
-        The level is NaN where the weight rests on fewer than two positions, so that no line is defined.
-        """
-        w, wx, wxx, wy, wxy = self._weights @ sums
+        self._steps = np.maximum(np.diff(anchors), 1)
+
+    def fit_points(self, terms: np.ndarray) -> np.ndarray:
+        """The fit at every point, from the five terms of every point; NaN where no line is defined."""
+        if self.width == 1:
+            return self._levels(terms)[..., :-1]
+        pos = np.arange(terms.shape[-1])
+        level, slope = self.fit_stretches(np.add.reduceat(terms, pos[:: self.width], axis=-1))
+        stretch, offset = np.divmod(pos, self.width)
+        return level[..., stretch] + np.nan_to_num(slope)[..., stretch] * offset
+
+    def fit_stretches(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The level at the start of each stretch and the slope along it, from sums shaped (5, ..., stretches)."""
+        levels = self._levels(sums)
+        return levels[..., :-1], np.diff(levels) / self._steps
+
+    def _levels(self, sums: np.ndarray) -> np.ndarray:
+        """The fit at every border; NaN where the weight rests on fewer than two positions."""
+        around = sums.reshape(-1, sums.shape[-1]) @ self._weights
+        w, wx, wxx, wy, wxy = around.reshape(*sums.shape[:-1], -1)
         with np.errstate(divide="ignore", invalid="ignore"):
             mean_x, mean_y = wx / w, wy / w
             variance = wxx / w - mean_x**2
             gradient = np.where(variance > 1e-15, (wxy / w - mean_x * mean_y) / variance, np.nan)
-        levels = mean_y + gradient * (self._x - mean_x)
-        return levels[:-1], np.diff(levels, axis=0) / self._steps
+        return mean_y + gradient * (self._x - mean_x)
+
+
+def _tricube(distance: np.ndarray) -> np.ndarray:
+    closeness = np.maximum(1 - distance * distance * distance, 0)
+    return closeness * closeness * closeness

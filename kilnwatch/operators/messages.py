@@ -1,7 +1,7 @@
 """The wire format of the topic: ``{"id": 58, "ts": "2024-05-13T23:56:02", "millis": "081", "val": 30.94}``.
 
 ``ts`` and ``millis`` together are the sensor's clock in UTC. Nearly all messages are spelled just like this
-example and are cut apart at their quotes; every other payload goes through Spark's JSON parser.
+example and are cut apart at their punctuation; every other payload goes through Spark's JSON parser.
 """
 
 from __future__ import annotations
@@ -26,22 +26,30 @@ _USUAL_SPELLING = (
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_broken"}
 
 
+def spread(messages: DataFrame) -> DataFrame:
+    """A batch of messages over all cores, if its own partitions would leave most of them idle while it is decoded."""
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    if 2 * messages.rdd.getNumPartitions() >= cores:
+        return messages
+    return messages.repartition(cores, "topic_partition", "topic_offset")
+
+
 def decode(messages: DataFrame) -> DataFrame:
     """Every message with its ``id``, ``event_ts`` and ``val``, or with the ``reason`` why it has none.
 
     The reason names the first failed check: empty, malformed, bad_id, bad_ts, bad_millis or bad_val. Only
     messages with a reason keep their ``payload``. No payload raises an error.
     """
-    text = F.col("payload").cast("string")
+    text, is_usual = F.col("payload").cast("string"), F.col("is_usual")
     typed = (
-        messages.withColumn("pieces", F.when(text.rlike(_USUAL_SPELLING), F.split(text, '"')))
-        .withColumn("parsed", F.when(F.isnull("pieces"), _parse_single_object(text)))
-        .withColumn("members", F.when(F.isnull("pieces"), _parsed_members()).otherwise(_cut_members()))
+        messages.withColumn("is_usual", F.isnotnull("payload") & text.rlike(_USUAL_SPELLING))
+        .withColumn("parsed", F.when(~is_usual, _parse_single_object(text)))
+        .withColumn("members", F.when(is_usual, _cut_members(text)).otherwise(_parsed_members()))
         .select(
             *ENVELOPE,
             "payload",
             F.coalesce(F.length("payload"), F.lit(0)).cast("bigint").alias("n_bytes"),
-            (F.isnull("pieces") & (F.isnull("parsed") | F.isnotnull("parsed._broken"))).alias("malformed"),
+            (~is_usual & (F.isnull("parsed") | F.isnotnull("parsed._broken"))).alias("malformed"),
             F.concat("members.ts", F.lit("Z")).try_cast("timestamp").alias("ts"),
             "members.id",
             "members.millis",
@@ -120,12 +128,16 @@ def _parsed_members() -> Column:
     )
 
 
-def _cut_members() -> Column:
-    """The members of a message in the usual spelling, from the pieces between its quotes."""
-    pieces, punctuation = F.col("pieces"), F.lit(":, }")
+def _cut_members(text: Column) -> Column:
+    """The members of a message in the usual spelling."""
     return F.struct(
-        F.btrim(pieces[2], punctuation).try_cast("bigint").alias("id"),
-        pieces[5].alias("ts"),
-        pieces[9].try_cast("int").alias("millis"),
-        F.btrim(pieces[12], punctuation).try_cast("double").alias("val"),
+        _piece(_piece(text, ",", 1), ":", -1).try_cast("bigint").alias("id"),
+        _piece(text, '"', 6).alias("ts"),
+        _piece(text, '"', -4).try_cast("int").alias("millis"),
+        _piece(_piece(text, ":", -1), "}", 1).try_cast("double").alias("val"),
     )
+
+
+def _piece(text: Column, separator: str, number: int) -> Column:
+    """Like ``split_part``, counting from 1 or back from -1, but without making the other pieces."""
+    return F.substring_index(F.substring_index(text, separator, number), separator, -1 if number > 0 else 1)

@@ -13,13 +13,23 @@ from pyspark.sql import SparkSession
 MAX_GROUP_ROWS = "spark.kilnwatch.maxGroupRows"
 MAX_BROADCAST_ROWS = "spark.kilnwatch.maxBroadcastRows"
 
+_BLOCK_ROWS = 125_000
+
+WRITER_SETTINGS = {
+    # Spark's default, INT96, carries no statistics, so time filters could not skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Telemetry comes roughly in time order, so a task fills few folders and need not sort its rows by folder.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Rows are cached for seconds only, and compressing them would take as long as decoding them.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
+
 RECOMMENDED_SETTINGS = {
+    **WRITER_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Spark's default, INT96, carries no statistics, so time filters could not skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -37,9 +47,21 @@ def build_session(master: str | None = None, settings: Mapping[str, object] | No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def fill_in_settings(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of ``settings`` for which the session has no value of its own."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """The size above which a group of rows is spread over several tasks."""
-    return int(spark.conf.get(MAX_GROUP_ROWS, "250000"))
+    return int(spark.conf.get(MAX_GROUP_ROWS, "1000000"))
+
+
+def block_rows(spark: SparkSession) -> int:
+    """The size of the blocks into which such a group is cut: small, so that they spread evenly over the tasks."""
+    return min(max_group_rows(spark), _BLOCK_ROWS)
 
 
 def max_broadcast_rows(spark: SparkSession) -> int:

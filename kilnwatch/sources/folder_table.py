@@ -36,15 +36,19 @@ class FolderTable(Table):
     def exists(self) -> bool:
         return self.path.exists()
 
-    def _days(self) -> list[date]:
+    def days(self) -> list[date]:
         names = (name.removeprefix(f"{BY_DAY}=") for name in self.path.names() if name.startswith(f"{BY_DAY}="))
         return sorted(date.fromisoformat(name) for name in names if name != _NULL_FOLDER)
 
     def append_batch(self, rows: DataFrame, batch: str) -> None:
-        self._replace_folders(self._conform(rows).withColumn(BY_BATCH, F.lit(batch)))
+        rows = self._conform(rows).withColumn(BY_BATCH, F.lit(batch))
+        if self.spec.live:
+            # Late rows reach many folders, and every task would leave a tiny file in each of them.
+            rows = rows.withColumns(self._levels).hint("rebalance", *self._levels)
+        self._replace_folders(rows)
 
     def replace_days(self, rows: DataFrame, days: Sequence[date]) -> None:
-        stored = [f"{BY_DAY}={day}" for day in set(days) & set(self._days())]
+        stored = [f"{BY_DAY}={day}" for day in set(days) & set(self.days())]
         with cached(self._conform(rows)) as rows:
             outdated = self._folders_of(self._read_folders(stored)) - self._folders_of(rows) if stored else ()
             self._replace_folders(rows)
@@ -58,7 +62,7 @@ class FolderTable(Table):
         self.recover()
         with cached(rows):
             scope = self._scope(rows, removed)
-            touched = self._stored_folders_of(scope)
+            touched = self._stored(self._folders_of(scope))
             if not touched:
                 self._replace_folders(rows)
                 return
@@ -97,28 +101,42 @@ class FolderTable(Table):
             return self._read_folders([""])
         first = start.astimezone(UTC).date()
         last = (end.astimezone(UTC) - timedelta.resolution).date() if end else date.max
-        folders = [f"{BY_DAY}={day}" for day in self._days() if first <= day <= last]
+        folders = [f"{BY_DAY}={day}" for day in self.days() if first <= day <= last]
         return self._read_folders(folders) if folders else self._no_rows()
 
     def _scan_near(self, rows: DataFrame) -> DataFrame | None:
-        folders = self._stored_folders_of(rows)
-        return self._read_folders(folders) if folders else None
+        per_folder = self._spans(rows, *self._row_levels()).select(self._folder_name(), "start", "end")
+        spans = {span.folder: span for span in per_folder.collect()}
+        folders = self._stored(set(spans))
+        if not folders:
+            return None
+        return self._read_folders(folders).where(self._within([spans[folder] for folder in folders]))
 
     def _read_folders(self, folders: Iterable[str]) -> DataFrame:
         schema = f"{self.spec.schema}, {BY_BATCH} string" if BY_BATCH in self._levels else self.spec.schema
         reader = self.spark.read.schema(schema).option("basePath", str(self.path))
         return reader.parquet(*[f"{self.path}/{folder}" for folder in sorted(folders)])
 
+    def _row_levels(self) -> list[Column]:
+        """The folder levels that follow from a row's own values."""
+        return [value.alias(name) for name, value in self._levels.items() if name != BY_BATCH]
+
+    def _folder_name(self) -> Column:
+        """The relative folder that the :meth:`_row_levels` stand for."""
+        parts = [
+            F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(_NULL_FOLDER)))
+            for name in self._levels
+            if name != BY_BATCH
+        ]
+        return F.concat_ws("/", *parts).alias("folder")
+
     def _folders_of(self, rows: DataFrame) -> set[str]:
-        """The relative folders that these rows belong in: one short name per folder, however many rows."""
-        levels = [value.cast("string").alias(name) for name, value in self._levels.items() if name != BY_BATCH]
-        return {
-            "/".join(f"{name}={value or _NULL_FOLDER}" for name, value in folder.asDict().items())
-            for folder in rows.select(*levels).distinct().collect()
-        }
-
-    def _stored_folders_of(self, rows: DataFrame) -> set[str]:
-        folders = self._folders_of(rows)
+        """The folders that these rows belong in: one short name per folder, however many rows."""
+        folders = rows.select(*self._row_levels()).distinct().select(self._folder_name())
+        return {row.folder for row in folders.collect()}
+
+    def _stored(self, folders: set[str]) -> set[str]:
+        """Those of ``folders`` that exist."""
         self._check_layout({folder.split("/")[0] for folder in folders})
         return {folder for folder in folders if self.path.holds(folder)}
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
-from datetime import date, datetime
+from datetime import UTC, date, datetime
+from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilnwatch.functions.clock import DAY, MINUTE, day_span, floor_to, from_micros, plus_seconds
+from kilnwatch.functions.clock import DAY, MINUTE, day_span, floor_to, plus_seconds
 from kilnwatch.schemas import BY_BATCH, TableSpec
 from kilnwatch.sources.table import SLOT, Table
 from kilnwatch.sources.workspace import cached
@@ -32,6 +33,7 @@ class JdbcTable(Table):
         super().__init__(spark, spec)
         self._url = url
         self._options = {"numPartitions": str(_DEFAULT_CONNECTIONS), **options}
+        self._connections = int(self._options["numPartitions"])
 
     def exists(self) -> bool:
         with self._connection() as connection:
@@ -40,6 +42,13 @@ class JdbcTable(Table):
             pattern = name.replace("_", f"{catalog.getSearchStringEscape()}_")
             return catalog.getTables(None, connection.getSchema(), pattern, None).next()
 
+    def days(self) -> list[date]:
+        """These are the database's own days, which may be some hours off UTC."""
+        day = f'CAST("{self.spec.time_column}" AS DATE)'
+        query = f"(SELECT DISTINCT {day} AS stored_day FROM {self.spec.name}) stored_days"
+        stored = self.spark.read.jdbc(self._url, query, properties=self._options).dropna()
+        return sorted(day for (day,) in stored.collect())
+
     def append_batch(self, rows: DataFrame, batch: str) -> None:
         label = F.lit(batch).alias(BY_BATCH)
         self._exchange(self._conform(rows).select("*", label), self.spark.range(1).select(label))
@@ -61,8 +70,9 @@ class JdbcTable(Table):
         table, time = self.spec.name, f'{self.spec.name}."{self.spec.time_column}"'
         in_time = {SLOT: f'{time} >= s."{SLOT}"', _SLOT_END: f'{time} < s."{_SLOT_END}"'}
         matches = " AND ".join(in_time.get(name, f'{table}."{name}" = s."{name}"') for name in scope.columns)
-        columns = ", ".join(f'"{name}"' for name in rows.columns)
-        self._save(rows.limit(0), "ignore")
+        columns = _quoted(rows.columns)
+        if not self.exists():
+            self._create(rows)
         with cached(rows), self._staged(rows) as new_rows, self._staged(scope) as replaced:
             self._check_count(new_rows, rows.count())
             self._execute(
@@ -70,6 +80,15 @@ class JdbcTable(Table):
                 f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {new_rows}",
             )
 
+    def _create(self, rows: DataFrame) -> None:
+        """Create the table for such rows, with the indexes that keep changes and reads by time from scanning it."""
+        self._save(rows.limit(0), "ignore")
+        time = [self.spec.time_column] if self.spec.time_column else []
+        indexes = {"by_time": time, "by_key": [BY_BATCH] if BY_BATCH in rows.columns else [*self.spec.key, *time]}
+        for suffix, columns in indexes.items():
+            if columns:
+                self._execute(f"CREATE INDEX {self.spec.name}_{suffix} ON {self.spec.name} ({_quoted(columns)})")
+
     def _check_count(self, staging_table: str, expected: int) -> None:
         """A task that is lost just after its commit loads its rows twice. Fail then, so that the retry is clean."""
         with self._connection() as connection:
@@ -89,19 +108,49 @@ class JdbcTable(Table):
             self._execute(f"DROP TABLE {name}")
 
     def _scan(self, start: datetime | None, end: datetime | None) -> DataFrame:
-        """One connection per residue of the sensor id, each getting the filters that Spark pushes down."""
-        if "id" not in self.schema.names:
-            return self.spark.read.jdbc(self._url, self.spec.name, properties=self._options)
-        connections = int(self._options["numPartitions"])
-        shares = [f'ABS(MOD(COALESCE("id", 0), {connections})) = {share}' for share in range(connections)]
-        return self.spark.read.jdbc(self._url, self.spec.name, predicates=shares, properties=self._options)
+        if not self.spec.time_column:
+            return self._read(self._parts_by_sensor())
+        if start and end:
+            return self._read(self._parts_by_time([(start, end)]))
+        days = [span for span in map(day_span, self.days()) if not start or span[1] > start]
+        return self._read(self._parts_by_time(days))
 
     def _scan_near(self, rows: DataFrame) -> DataFrame | None:
-        time, near = F.col(self.spec.time_column), F.lit(False)
-        for (micros,) in rows.select(F.unix_micros(floor_to(time, _NEAR_SECONDS))).distinct().collect():
-            start = F.lit(from_micros(micros))
-            near |= (time >= start) & (time < plus_seconds(start, _NEAR_SECONDS))
-        return self._scan(None, None).where(near)
+        stretch = floor_to(self.spec.time_column, _NEAR_SECONDS)
+        spans = self._spans(rows, stretch).select("start", "end").collect()
+        if not spans:
+            return None
+        busy = [(from_micros(span.start), from_micros(span.end)) for span in spans]
+        return self._read(self._parts_by_time(busy)).where(self._within(spans))
+
+    def _read(self, parts: list[str]) -> DataFrame:
+        """The whole table, one query per condition in ``parts``; each also gets the filters that Spark pushes down."""
+        rows = self.spark.read.jdbc(self._url, self.spec.name, predicates=parts or None, properties=self._options)
+        return rows.coalesce(self._connections)
+
+    def _parts_by_time(self, busy: Sequence[tuple[datetime, datetime]]) -> list[str]:
+        """Conditions that cut each ``busy`` span into one part per connection.
+
+        That suits the index, and divides even a sensor that holds most of the rows. The first and last parts are
+        open-ended, so the cuts decide only which connection reads a row.
+        """
+        shares = [number / self._connections for number in range(self._connections)]
+        moments = [(start + (end - start) * share).astimezone(UTC) for start, end in busy for share in shares]
+        cuts = sorted({moment.replace(tzinfo=None, microsecond=0) for moment in moments})[1:]
+        if not cuts:
+            return []
+        time = _quoted([self.spec.time_column])
+        return [
+            f"{time} < '{cuts[0]}' OR {time} IS NULL",
+            *[f"{time} >= '{start}' AND {time} < '{end}'" for start, end in pairwise(cuts)],
+            f"{time} >= '{cuts[-1]}'",
+        ]
+
+    def _parts_by_sensor(self) -> list[str]:
+        """Conditions for the tables without a time, which hold few rows per sensor."""
+        if "id" not in self.schema.names:
+            return []
+        return [f'ABS(MOD(COALESCE("id", 0), {self._connections})) = {share}' for share in range(self._connections)]
 
     def _save(self, rows: DataFrame, mode: str, name: str | None = None) -> None:
         writer = rows.write
@@ -129,3 +178,7 @@ class JdbcTable(Table):
                 self._options["driver"]
             )
         return closing(java.sql.DriverManager.getConnection(self._url, properties))
+
+
+def _quoted(columns: Sequence[str]) -> str:
+    return ", ".join(f'"{name}"' for name in columns)

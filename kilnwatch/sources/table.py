@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import operator
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kilnwatch.functions.clock import floor_to
+from kilnwatch.functions.clock import WINDOW_SECONDS, day_span, floor_to, from_micros, plus_seconds
 from kilnwatch.schemas import BY_BATCH, TableSpec
 
 WRITE_MODES = ("append", "overwrite", "ignore", "error")
 SLOT = "slot_start"
 
+_MOST_SPANS = 64
+
 
 class TableExistsError(RuntimeError):
     """A write in ``error`` mode was refused because the table is already there."""
@@ -38,6 +42,10 @@ class Table(ABC):
     def exists(self) -> bool:
         """Whether anything has created the table yet."""
 
+    @abstractmethod
+    def days(self) -> list[date]:
+        """The days of the time column for which rows may be stored, in order."""
+
     def read(self) -> DataFrame:
         """All rows; fails if the table does not exist."""
         return self._scan(None, None).select(*self.schema.names)
@@ -52,6 +60,14 @@ class Table(ABC):
         rows = self._scan(start, end).where(time >= start)
         return (rows if end is None else rows.where(time < end)).select(*self.schema.names)
 
+    def read_newest(self, count: int) -> DataFrame:
+        """At least the ``count`` rows with the latest times, from no more days than it takes."""
+        for day in reversed(self.days()):
+            rows = self.read_between(day_span(day)[0])
+            if rows.limit(count).count() == count:
+                return rows
+        return self.read()
+
     def read_near(self, rows: DataFrame, except_batch: str | None = None) -> DataFrame | None:
         """The stored rows in the stretches of time that ``rows`` fall into; None if there certainly are none."""
         stored = self._scan_near(rows) if self.exists() else None
@@ -106,6 +122,21 @@ class Table(ABC):
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
         return self.spark.range(0).select(*nulls).limit(0)
 
+    def _spans(self, rows: DataFrame, *stretch: Column) -> DataFrame:
+        """Per ``stretch`` of time, where the windows that hold ``rows`` start and end, in epoch microseconds."""
+        time = F.col(self.spec.time_column)
+        start = floor_to(F.min(time), WINDOW_SECONDS)
+        end = plus_seconds(floor_to(F.max(time), WINDOW_SECONDS), WINDOW_SECONDS)
+        by_stretch = rows.where(time.isNotNull()).groupBy(*stretch)
+        return by_stretch.agg(F.unix_micros(start).alias("start"), F.unix_micros(end).alias("end"))
+
+    def _within(self, spans: Sequence[Row]) -> Column:
+        """A filter for at least these :meth:`_spans`, short and plain enough for the scan to push down."""
+        time, bounds = F.col(self.spec.time_column), sorted((span.start, span.end) for span in spans)
+        if len(bounds) > _MOST_SPANS:
+            bounds = [(bounds[0][0], bounds[-1][1])]
+        return reduce(operator.or_, [(time >= from_micros(start)) & (time < from_micros(end)) for start, end in bounds])
+
     @property
     def _identity(self) -> list[str]:
         return [*self.spec.key, SLOT] if self.spec.slot_seconds else list(self.spec.key)

@@ -47,6 +47,7 @@ def _start(
 
     def judge(readings: DataFrame, batch: str) -> None:
         whole_windows = journal.record(readings.withColumn("window_ts", floor_to(order[0], WINDOW_SECONDS)), batch)
-        table.upsert(band.detect_windows(whole_windows, order).withColumnRenamed("window_ts", "batch_ts"))
+        verdicts = runner.previewed(band.detect_windows(whole_windows, order))
+        table.upsert(verdicts.withColumnRenamed("window_ts", "batch_ts"))
 
     return runner.start_on_topic(stream, messages, judge, WINDOW_SECONDS)

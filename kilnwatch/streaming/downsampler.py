@@ -34,7 +34,7 @@ def start_downsampler(messages: DataFrame, runner: StreamRunner) -> StreamingQue
 
     def average(readings: DataFrame, batch: str) -> None:
         with cached(partial_sums(readings)) as sums:
-            table.upsert(merge_partial_sums(journal.record(sums, batch)))
+            table.upsert(runner.previewed(merge_partial_sums(journal.record(sums, batch))))
 
     return runner.start_on_topic(stream, messages, average, TRIGGER_SECONDS)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -11,12 +13,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kilnwatch.operators import messages as wire
 from kilnwatch.schemas import REJECTS, TableSpec
+from kilnwatch.session import WRITER_SETTINGS, fill_in_settings
 from kilnwatch.sources.files import SharedPath
 from kilnwatch.sources.folder_table import FolderTable
 from kilnwatch.sources.store import TableStore
 from kilnwatch.sources.table import Table
 from kilnwatch.sources.workspace import cached, scratch_folder
 
+_LOG = logging.getLogger(__name__)
+
 LIVE_SLICE_MINUTES = 10
 DEFAULT_TRIGGER_SECONDS = 5
 
@@ -32,11 +37,13 @@ class StreamRunner:
         store: the destination of the result tables.
         checkpoints: a shared folder; each stream keeps its offsets and state in a subfolder of its name.
         follow: keep waiting for new data, instead of stopping once all that is there has been processed.
+        preview_rows: how many of each micro-batch's results the detector and the downsampler also print.
     """
 
     store: TableStore
     checkpoints: str
     follow: bool = False
+    preview_rows: int = 0
 
     @staticmethod
     def scratch(spark: SparkSession, slice_minutes: int | None = LIVE_SLICE_MINUTES) -> StreamRunner:
@@ -55,6 +62,12 @@ class StreamRunner:
         """The messages that a stream could not use."""
         return self.store.table(REJECTS.named(f"{stream}_rejects"))
 
+    def previewed(self, results: DataFrame) -> DataFrame:
+        """Print the first :attr:`preview_rows` of ``results``, at the cost of an extra job, and pass them on."""
+        if self.preview_rows:
+            results.show(self.preview_rows, truncate=False)
+        return results
+
     def start(
         self,
         stream: str,
@@ -62,15 +75,25 @@ class StreamRunner:
         write: BatchWriter,
         trigger_seconds: int = DEFAULT_TRIGGER_SECONDS,
         output_mode: str = "append",
+        prepare: Callable[[DataFrame], DataFrame] | None = None,
     ) -> StreamingQuery:
-        """Run ``write`` on every micro-batch of ``rows`` that is not empty. If it raises, the stream fails."""
+        """Run ``write`` on every micro-batch of ``rows`` that is not empty. If it raises, the stream fails.
+
+        ``prepare`` transforms each micro-batch before it is cached.
+        """
 
         def write_unless_empty(batch: DataFrame, batch_id: int) -> None:
+            started = time.monotonic()
+            # A stream runs in its own copy of the session, so the caller's settings stay as they are.
+            fill_in_settings(batch.sparkSession, WRITER_SETTINGS)
             # Batch numbers start again with a new checkpoint; the query id keeps the labels apart.
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            with cached(batch):
-                if batch.count():
-                    write(batch, f"{query_id}-{batch_id}")
+            with cached(prepare(batch) if prepare else batch) as prepared:
+                if size := prepared.count():
+                    write(prepared, f"{query_id}-{batch_id}")
+            seconds = time.monotonic() - started
+            level = logging.WARNING if self.follow and seconds > trigger_seconds else logging.INFO
+            _LOG.log(level, "%s: batch %d with %d rows took %.1f s", stream, batch_id, size, seconds)
 
         trigger = {"processingTime": f"{trigger_seconds} seconds"} if self.follow else {"availableNow": True}
         return (
@@ -87,11 +110,14 @@ class StreamRunner:
         """Like :meth:`start` for raw messages: ``write`` gets the readings, and the rest goes to :meth:`rejects`."""
         rejects = self.rejects(stream)
 
+        def decode(batch: DataFrame) -> DataFrame:
+            return wire.decode(wire.spread(batch))
+
         def route(decoded: DataFrame, batch: str) -> None:
             rejects.append_batch(wire.rejected(decoded), batch)
             write(wire.accepted(decoded), batch)
 
-        return self.start(stream, wire.decode(messages), route, trigger_seconds)
+        return self.start(stream, messages, route, trigger_seconds, prepare=decode)
 
 
 def wait_for(*queries: StreamingQuery) -> None:
