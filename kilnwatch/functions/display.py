@@ -25,7 +25,7 @@ def hover_label() -> Column:
         _plain_number(F.col("std_temp")),
         _plain_number(F.col("rol_avg_read")),
         F.col("num_anomaly").cast("string"),
-        F.initcap(F.col("anomaly").cast("string")),
+        F.when(F.col("anomaly"), "True").when(~F.col("anomaly"), "False"),
     ]
     return F.format_string(HOVER_LABEL, *[F.coalesce(part, F.lit("nan")) for part in parts])
 

@@ -10,26 +10,25 @@ from kilnwatch.schemas import ARCHIVE, REJECTS, ROLLUPS
 from kilnwatch.sources.store import TableStore
 from kilnwatch.sources.table import Table
 from kilnwatch.sources.topic import Topic
-from kilnwatch.sources.workspace import cached
 
 
 def archive_messages(messages: DataFrame, store: TableStore, capture: str) -> Table:
     """Decode a capture of the topic into the archive, by event day, and quarantine what cannot be decoded.
 
     Late readings put one capture's rows into the days of others. So rows are filed under the label ``capture``, and a
-    rerun with that label replaces only its own.
+    rerun with that label replaces only its own. The rejects take a second, light scan, as a capture may be far too
+    large to cache.
     """
     archive = store.table(ARCHIVE)
-    with cached(wire.decode(wire.spread(messages))) as decoded:
-        archive.append_batch(wire.accepted(decoded), capture)
-        store.table(REJECTS).append_batch(wire.rejected(decoded), capture)
+    archive.append_batch(wire.accepted(wire.decode(wire.spread(messages))), capture)
+    quarantine_messages(messages, store, capture)
     return archive
 
 
 def quarantine_messages(messages: DataFrame, store: TableStore, capture: str) -> Table:
     """Only validate a capture: store each unusable message with its reason and unchanged bytes."""
     quarantine = store.table(REJECTS)
-    quarantine.append_batch(wire.rejected(wire.decode(wire.spread(messages))), capture)
+    quarantine.append_batch(wire.find_rejects(messages), capture)
     return quarantine
 
 

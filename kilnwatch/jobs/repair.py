@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,12 +15,12 @@ from kilnwatch.sources.table import Table
 from kilnwatch.sources.workspace import materialize
 
 
-def backfill_windows(readings: DataFrame, windows: Table) -> DataFrame:
+def backfill_windows(readings: DataFrame, windows: Table, order: Sequence[str] = band.ARCHIVE_ORDER) -> DataFrame:
     """Judge archived readings again and put the verdicts in place of the stored ones. Returns the new rows.
 
     ``readings`` must hold all readings of each five-second window that it touches.
     """
-    recomputed = materialize(band.detect_windows(readings))
+    recomputed = materialize(band.detect_windows(readings, order))
     windows.upsert(recomputed)
     return recomputed
 

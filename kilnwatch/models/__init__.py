@@ -1 +1,5 @@
-"""Jobs that learn from the fleet. Each saves what it learned, and how well it did, in a model folder."""
+"""Jobs that learn from the fleet.
+
+Each saves what it learned, and how well it did, in a model folder. An earlier model is never replaced: every
+training needs a folder of its own.
+"""

@@ -38,7 +38,7 @@ def cluster_behaviour(windows: DataFrame, model_dir: str, groups: int = 4) -> Da
     centres = [centres[number] for number, _ in sorted(by_least_id, key=lambda cluster: cluster.least_id)]
 
     saved = {"means": F.lit(means), "factors": F.lit(factors), "centres": F.array(*map(F.lit, centres))}
-    windows.sparkSession.range(1).withColumns(saved).drop("id").write.mode("overwrite").json(f"{model_dir}/model")
+    windows.sparkSession.range(1).withColumns(saved).drop("id").write.json(f"{model_dir}/model")
     return points.select("id", "hit_rate", "mean_std", _nearest(centres).alias("cluster_no"))
 
 

@@ -29,7 +29,7 @@ def train_and_save(examples: DataFrame, features: Sequence[str], outcome: str, m
         VectorAssembler(inputCols=list(features), outputCol="features"),
         LogisticRegression(regParam=0.01, maxIter=30),
     ]
-    Pipeline(stages=stages).fit(known).write().overwrite().save(f"{model_dir}/model")
+    Pipeline(stages=stages).fit(known).save(f"{model_dir}/model")
 
 
 def score_with_saved(rows: DataFrame, model_dir: str, name: str) -> DataFrame:
@@ -50,6 +50,6 @@ def report_ranking(scored: DataFrame, score: str, outcome: str, model_dir: str)
 def report_quality(figures: DataFrame, model_dir: str) -> None:
     """Write a one-row summary to ``<model_dir>/quality`` as JSON, and log it."""
     folder = f"{model_dir}/quality"
-    figures.write.mode("overwrite").json(folder, ignoreNullFields=False)
+    figures.write.json(folder, ignoreNullFields=False)
     if _LOG.isEnabledFor(logging.INFO):
         _LOG.info("%s: %s", folder, figures.sparkSession.read.text(folder).first().value)

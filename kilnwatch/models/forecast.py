@@ -29,7 +29,7 @@ def backtest_forecasts(downsampled: DataFrame, model_dir: str, horizon: int = 20
 
     The fitted models go to ``<model_dir>/model``. The report compares them with repeating the last known value.
     """
-    seconds = daily_seconds(downsampled).drop("utc_day")
+    seconds = materialize(daily_seconds(downsampled).drop("utc_day"))
     recency = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("second")))
     newest = materialize(seconds.withColumn("recency", recency).where(F.col("recency") <= min_seconds))
     cutoffs = (
@@ -37,7 +37,7 @@ def backtest_forecasts(downsampled: DataFrame, model_dir: str, horizon: int = 20
         .join(newest.where(F.col("recency") == min_seconds), "id", "semi")
         .select("id", F.col("second").alias("last_second"), F.col("temperature").alias("last_value"))
     )
-    fit_models(seconds, cutoffs.drop("last_value")).write.mode("overwrite").parquet(f"{model_dir}/model")
+    fit_models(seconds, cutoffs.drop("last_value")).write.parquet(f"{model_dir}/model")
     models = downsampled.sparkSession.read.parquet(f"{model_dir}/model")
 
     held_out = newest.where(F.col("recency") <= horizon).withColumnRenamed("temperature", "actual")

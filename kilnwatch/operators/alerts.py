@@ -41,6 +41,19 @@ def episodes(windows: DataFrame) -> DataFrame:
     return runs.rows().drop("run")
 
 
+def reliability(incidents: DataFrame) -> DataFrame:
+    """Per sensor with :func:`episodes`: how many, how long they last, and the mean calm between two of them."""
+    start, end, count = F.unix_seconds("episode_start"), F.unix_seconds("episode_end"), F.count("*")
+    calm_seconds = F.max(end) - F.min(start) - F.sum(end - start)
+    return incidents.groupBy("id").agg(
+        count.alias("n_episodes"),
+        F.avg(end - start).alias("mean_episode_seconds"),
+        F.max(end - start).alias("longest_episode_seconds"),
+        F.try_divide(calm_seconds, count - 1).alias("mean_calm_seconds"),
+        F.max("episode_end").alias("last_episode_end"),
+    )
+
+
 def context_of_flagged(windows: DataFrame, downsampled: DataFrame, seconds: int = 60) -> DataFrame:
     """The stored temperatures in the ``seconds`` before each flagged window's start, and in those from it.
 

@@ -35,7 +35,8 @@ def maintenance_areas(sensors: DataFrame, nodes: DataFrame, metres: float = NEIG
     places = materialize(known_locations(nodes).join(sensors, "id", "semi").select("id", geo.point().alias("point")))
     cubes = _bounding_boxes(places, edge)
     roots = connected_components(_linked_cubes(places, cubes, edge, reach)).withColumnRenamed("node", "leader")
-    clustered = cubes.join(roots, "leader", "left").select("cube", "size", F.coalesce("root", "leader").alias("cluster_id"))
+    cluster_id = F.coalesce("root", "leader").alias("cluster_id")
+    clustered = cubes.join(roots, "leader", "left").select("cube", "size", cluster_id)
     sizes = clustered.groupBy("cluster_id").agg(F.sum("size").alias("cluster_size"))
     members = places.withColumn("cube", geo.cube_of(F.col("point"), edge))
     return members.join(clustered.join(sizes, "cluster_id"), "cube").select("id", "cluster_id", "cluster_size")

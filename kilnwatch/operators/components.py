@@ -28,7 +28,8 @@ def _downward(edges: DataFrame, one: str, other: str) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Every node hands its greater neighbours to the least node that it knows."""
     least = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return _downward(links.join(least, "root", "left").withColumn("least", F.coalesce("least", "root")), "node", "least")
+    handed = links.join(least, "root", "left").withColumn("least", F.coalesce("least", "root"))
+    return _downward(handed, "node", "least")
 
 
 def _small_star(links: DataFrame) -> DataFrame:

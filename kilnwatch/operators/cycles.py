@@ -23,13 +23,14 @@ def with_swing(seconds: DataFrame) -> DataFrame:
 
     The level is the median of two minutes, so drift and jumps do not pass for cycles; spikes in the swing are clipped.
     """
-    stretch = Window.partitionBy("id", F.floor(F.col("second") / _LEVEL_SECONDS))
+    stretch = Window.partitionBy("id", "stretch")
     swing = F.col("temperature") - F.col("level")
     return (
-        seconds.withColumn("level", F.median("temperature").over(stretch))
+        seconds.withColumn("stretch", F.floor(F.col("second") / _LEVEL_SECONDS))
+        .withColumn("level", F.median("temperature").over(stretch))
         .withColumn("limit", F.median(F.abs(swing)).over(stretch) * _CLIP_MADS)
         .withColumn("swing", F.signum(swing) * F.least(F.abs(swing), "limit"))
-        .drop("limit")
+        .drop("stretch", "limit")
     )
 
 
@@ -43,10 +44,12 @@ def dominant_periods(seconds: DataFrame, periods: Sequence[int] = CYCLE_SECONDS)
     """Each sensor's ``period`` with the most power, summed over ten-minute stretches so that its phase may wander."""
     swing = F.col("swing")
     power = F.sum(swing * F.cos(phase_angle())) ** 2 + F.sum(swing * F.sin(phase_angle())) ** 2
+    # One shuffle serves the medians and the sums alike.
+    steady = seconds.withColumn("steady", F.floor(F.col("second") / _STEADY_SECONDS)).repartition("id", "steady")
     return (
-        with_swing(seconds)
+        with_swing(steady)
         .withColumn("period", F.explode(F.lit(list(periods))))
-        .groupBy("id", "period", F.floor(F.col("second") / _STEADY_SECONDS))
+        .groupBy("id", "steady", "period")
         .agg(F.try_divide(power, F.sum(swing**2)).alias("power"))
         .groupBy("id", "period")
         .agg(F.round(F.sum("power"), 6).alias("power"))

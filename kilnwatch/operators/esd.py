@@ -11,6 +11,8 @@ Short series are detrended, deseasoned and tested after a single shuffle. Those
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,7 +62,8 @@ def count_outliers(series: OrderedGroups, test: EsdTest) -> DataFrame:
 
     def in_small(points: DataFrame) -> DataFrame:
         added = {"end_micros": "bigint", "n_points": "bigint", "num_anomaly": "int"}
-        return map_groups(points.select(*keys, *order, "end_micros"), keys, order, summarise, [*keys, "start_ts"], added)
+        needed = points.select(*keys, *order, "end_micros")
+        return map_groups(needed, keys, order, summarise, [*keys, "start_ts"], added)
 
     def in_large(points: DataFrame) -> DataFrame:
         extents = points.groupBy(*keys).agg(
@@ -70,7 +73,8 @@ def count_outliers(series: OrderedGroups, test: EsdTest) -> DataFrame:
         return extents.join(counts, keys, "left").fillna({"num_anomaly": 0})
 
     counted = series.with_columns(end_micros=F.unix_micros("end_ts")).map(in_small, in_large).rows()
-    return counted.select(*keys, "start_ts", F.timestamp_micros("end_micros").alias("end_ts"), "n_points", "num_anomaly")
+    end_ts = F.timestamp_micros("end_micros").alias("end_ts")
+    return counted.select(*keys, "start_ts", end_ts, "n_points", "num_anomaly")
 
 
 def grubbs_test(series: OrderedGroups, alpha: float = 0.05) -> DataFrame:
@@ -95,6 +99,19 @@ def grubbs_test(series: OrderedGroups, alpha: float = 0.05) -> DataFrame:
     )
 
 
+def critical_value_table(sizes: DataFrame, alphas: Sequence[float] = (0.1, 0.05, 0.01)) -> DataFrame:
+    """The score that a point must exceed, for each ``n_points`` in ``sizes`` and each significance level.
+
+    ``sizes`` has one row per series. Series too short to be tested are left out.
+    """
+    lengths = sizes.where(F.col("n_points") >= 3).groupBy("n_points").agg(F.count("*").alias("n_series"))
+    levels = [
+        F.struct(F.lit(alpha).alias("alpha"), critical_value("n_points", alpha).alias("critical_value"))
+        for alpha in alphas
+    ]
+    return lengths.select("n_points", "n_series", F.inline(F.array(*levels)))
+
+
 def _test_whole_series(batch: GroupBatch, test: EsdTest) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
     """Outliers per series; and for every removal, its series and its columns."""
     values = batch["downsample_avg"]

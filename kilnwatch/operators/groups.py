@@ -22,22 +22,31 @@ from pyspark.sql import functions as F
 
 from kilnwatch.operators.joins import Lookup, lookup, oversized_keys
 from kilnwatch.session import block_rows, max_group_rows
-from kilnwatch.sources.workspace import cached, materialize
+from kilnwatch.sources.workspace import materialize
 
 BLOCK = "_block"
 _MAX_SORT_TASKS = 100_000
+_MOST_LISTED_GROUPS = 200
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
 def split_groups(rows: DataFrame, keys: Sequence[str]) -> Groups:
-    """Group ``rows`` by ``keys``, which must not be null. Runs one light job to find the large groups."""
+    """Group ``rows`` by ``keys``, which must not be null. Runs one light job to find the large groups.
+
+    A few large groups are picked out by a filter on the hash of their keys; a small one that shares such a hash merely
+    takes the other lane. Very many are picked out by a join.
+    """
     keys = list(keys)
-    with cached(oversized_keys(rows, keys)) as census:
-        large_rows = census.agg(F.sum("estimated_rows")).first()[0]
-        if large_rows is None:
-            return Groups(keys, rows, None, 0)
-        oversized = Lookup(census.select(*keys), keys)
+    key_hash, census = F.xxhash64(*keys), oversized_keys(rows, keys)
+    found = census.select(key_hash.alias("key_hash"), "estimated_rows").take(_MOST_LISTED_GROUPS + 1)
+    if not found:
+        return Groups(keys, rows, None, 0)
+    if len(found) <= _MOST_LISTED_GROUPS:
+        is_large = key_hash.isin([group.key_hash for group in found])
+        return Groups(keys, rows.where(~is_large), rows.where(is_large), sum(group.estimated_rows for group in found))
+    oversized = Lookup(census, keys)
+    large_rows = oversized.table.agg(F.sum("estimated_rows")).first()[0]
     return Groups(keys, oversized.join_to(rows, "anti"), oversized.join_to(rows, "semi"), large_rows)
 
 

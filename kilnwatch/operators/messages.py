@@ -6,6 +6,8 @@ example and are cut apart at their punctuation; every other payload goes through
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +22,8 @@ _CLOCK = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d"
 _MILLIS = r"\d{3}"
 
 _INTEGER = r"-?(?:0|[1-9]\d{0,17})"
-_USUAL_SPELLING = (
-    rf'\A\{{"id": ?{_INTEGER}, ?"ts": ?"{_CLOCK}", ?"millis": ?"{_MILLIS}", ?"val": ?{_INTEGER}(?:\.\d+)?}}\z'
-)
+_DAY_OF_EVERY_YEAR = r"(?!02-(?:29|30)|(?:0[2469]|11)-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
+_SURELY_REAL_CLOCK = rf"(?!0000)\d{{4}}-{_DAY_OF_EVERY_YEAR}T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_broken"}
 
 
@@ -40,35 +41,33 @@ def decode(messages: DataFrame) -> DataFrame:
     The reason names the first failed check: empty, malformed, bad_id, bad_ts, bad_millis or bad_val. Only
     messages with a reason keep their ``payload``. No payload raises an error.
     """
+    return decoder()(messages)
+
+
+def decoder() -> Callable[[DataFrame], DataFrame]:
+    """:func:`decode` with its many expressions built in advance, for a stream to apply to every micro-batch."""
     text, is_usual = F.col("payload").cast("string"), F.col("is_usual")
-    typed = (
-        messages.withColumn("is_usual", F.isnotnull("payload") & text.rlike(_USUAL_SPELLING))
-        .withColumn("parsed", F.when(~is_usual, _parse_single_object(text)))
-        .withColumn("members", F.when(is_usual, _cut_members(text)).otherwise(_parsed_members()))
-        .select(
-            *ENVELOPE,
-            "payload",
-            F.coalesce(F.length("payload"), F.lit(0)).cast("bigint").alias("n_bytes"),
-            (~is_usual & (F.isnull("parsed") | F.isnotnull("parsed._broken"))).alias("malformed"),
-            F.concat("members.ts", F.lit("Z")).try_cast("timestamp").alias("ts"),
-            "members.id",
-            "members.millis",
-            "members.val",
-        )
-    )
-    reason = (
-        F.when(F.col("n_bytes") == 0, "empty")
-        .when(F.col("malformed"), "malformed")
-        .when(F.isnull("id"), "bad_id")
-        .when(F.isnull("ts"), "bad_ts")
-        .when(F.isnull("millis"), "bad_millis")
-        .when(F.isnull("val") | ~is_finite("val"), "bad_val")
-    )
-    event_ts = F.timestamp_millis(F.unix_millis("ts") + F.col("millis"))
-    outcome = F.struct("id", event_ts.alias("event_ts"), "val", reason.alias("reason"))
+    steps = [
+        {"is_usual": _has_usual_spelling(_CLOCK)},
+        {"parsed": F.when(~is_usual, _parse_single_object(text))},
+        {"members": F.when(is_usual, _cut_members(text)).otherwise(_parsed_members())},
+        {
+            "n_bytes": F.coalesce(F.length("payload"), F.lit(0)).cast("bigint"),
+            "malformed": ~is_usual & (F.isnull("parsed") | F.isnotnull("parsed._broken")),
+            "ts": F.concat("members.ts", F.lit("Z")).try_cast("timestamp"),
+            **{name: F.col("members")[name] for name in ("id", "millis", "val")},
+        },
+    ]
     # Filters are not pushed through a generator. Without it, each later filter would parse the payload again.
-    decoded = typed.select(*ENVELOPE, "n_bytes", "payload", F.inline(F.array(outcome)))
-    return decoded.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
+    outcome = F.inline(F.array(_outcome()))
+    rejected_payload = F.when(F.isnotnull("reason"), F.col("payload"))
+
+    def apply(messages: DataFrame) -> DataFrame:
+        for columns in steps:
+            messages = messages.withColumns(columns)
+        return messages.select(*ENVELOPE, "n_bytes", "payload", outcome).withColumn("payload", rejected_payload)
+
+    return apply
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
@@ -81,6 +80,11 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.isnotnull("reason")).select(*ENVELOPE, "reason", "n_bytes", "payload")
 
 
+def find_rejects(messages: DataFrame) -> DataFrame:
+    """The :func:`rejected` ones of raw messages, without decoding the many that are sound at a glance."""
+    return rejected(decode(messages.where(~_has_usual_spelling(_SURELY_REAL_CLOCK))))
+
+
 def encode(readings: DataFrame) -> DataFrame:
     """A JSON ``payload`` for every usable reading, beside the members that it holds."""
     utc_clock = F.expr("timestamp_ntz '1970-01-01 00:00:00' + unix_micros(event_ts) * interval 1 microsecond")
@@ -92,8 +96,28 @@ def encode(readings: DataFrame) -> DataFrame:
         F.lpad(F.pmod(F.unix_millis("event_ts"), 1000).cast("string"), 3, "0").alias("millis"),
         "val",
     )
-    names = ["id", "ts", "millis", "val"]
-    return members.select("seq", F.to_json(F.struct(*names)).alias("payload"), *names)
+    # No member needs escaping, and joining the text takes a fraction of the time of to_json.
+    payload = F.expr("""concat('{"id": ', id, ', "ts": "', ts, '", "millis": "', millis, '", "val": ', val, '}')""")
+    return members.select("seq", payload.alias("payload"), "id", "ts", "millis", "val")
+
+
+def _has_usual_spelling(clock: str) -> Column:
+    members = rf'"id": ?{_INTEGER}, ?"ts": ?"{clock}", ?"millis": ?"{_MILLIS}", ?"val": ?{_INTEGER}(?:\.\d+)?'
+    return F.isnotnull("payload") & F.col("payload").cast("string").rlike(rf"\A\{{{members}}}\z")
+
+
+def _outcome() -> Column:
+    """The reading that a message's typed members make, and the first check that they fail."""
+    reason = (
+        F.when(F.col("n_bytes") == 0, "empty")
+        .when(F.col("malformed"), "malformed")
+        .when(F.isnull("id"), "bad_id")
+        .when(F.isnull("ts"), "bad_ts")
+        .when(F.isnull("millis"), "bad_millis")
+        .when(F.isnull("val") | ~is_finite("val"), "bad_val")
+    )
+    event_ts = F.timestamp_millis(F.unix_millis("ts") + F.col("millis"))
+    return F.struct("id", event_ts.alias("event_ts"), "val", reason.alias("reason"))
 
 
 def _parse_single_object(text: Column) -> Column:

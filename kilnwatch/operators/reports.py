@@ -57,7 +57,7 @@ def daily_top_sensors(windows: DataFrame, count: int = CHART_BARS) -> DataFrame:
     """
     totals = timed_windows(windows).groupBy(*SENSOR_DAY).agg(F.sum("num_anomaly").alias("tot_anom"))
     place = F.row_number().over(Window.partitionBy("utc_day").orderBy(F.desc("tot_anom"), "id"))
-    day_before = totals.select("id", F.date_add("utc_day", 1).alias("utc_day"), F.col("tot_anom").alias("previous_anom"))
+    day_before = totals.withColumn("utc_day", F.date_add("utc_day", 1)).withColumnRenamed("tot_anom", "previous_anom")
     leaders = (
         totals.withColumn("place", place)
         .where(F.col("place") <= count)

@@ -19,6 +19,7 @@ from kilnwatch.operators.cleaning import SENSOR_DAY
 from kilnwatch.operators.cycles import dominant_periods
 from kilnwatch.operators.joins import lookup
 from kilnwatch.operators.seasonal import daily_seconds
+from kilnwatch.sources.workspace import materialize
 
 _INNER_PASSES = 2
 _ROBUSTNESS_PASSES = 2
@@ -34,9 +35,13 @@ def decompose(downsampled: DataFrame, period: int | None = None, cycles: int = 9
         cycles: odd number of cycles over which the season is smoothed; fewer let it change faster.
     """
     seconds = daily_seconds(downsampled)
-    cycling = seconds.withColumn("period", F.lit(period)) if period else lookup(seconds, dominant_periods(seconds), ["id"])
-    step = partial(_decompose_batch, cycles=cycles)
-    parts = map_groups(cycling, SENSOR_DAY, ["second"], step, cycling.columns, {"trend": "double", "seasonal": "double"})
+    if period:
+        cycling = seconds.withColumn("period", F.lit(period))
+    else:
+        seconds = materialize(seconds)
+        cycling = lookup(seconds, dominant_periods(seconds), ["id"])
+    step, added = partial(_decompose_batch, cycles=cycles), {"trend": "double", "seasonal": "double"}
+    parts = map_groups(cycling, SENSOR_DAY, ["second"], step, cycling.columns, added)
     return parts.select(
         *SENSOR_DAY,
         F.timestamp_seconds("second").alias("start_ts"),

@@ -96,6 +96,11 @@ TIMED_WINDOWS = f"""(
     SELECT *, {day_of("start_ts")} AS utc_day, {floor_of("start_ts", 5)} AS slot_ts FROM window_history
     WHERE id IS NOT NULL AND start_ts IS NOT NULL)"""
 
+NEWEST_WINDOWS = """(
+    SELECT * EXCLUDE (end_ts) FROM window_history WHERE start_ts IS NOT NULL
+    ORDER BY start_ts DESC, num_anomaly DESC, id NULLS LAST, std_temp NULLS LAST, rol_avg_read NULLS LAST, anomaly
+    LIMIT 90)"""
+
 KNOWN_LOCATIONS = """(
     SELECT * FROM nodes WHERE id IS NOT NULL AND abs(lat) <= 90 AND abs(lon) <= 180
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY lat, lon) = 1)"""

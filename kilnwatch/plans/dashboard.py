@@ -38,6 +38,11 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.episodes(_windows(spark, data_dir))
 
 
+def sensor_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's mean time in an incident and between two, for planning maintenance."""
+    return alerts.reliability(alert_episodes(spark, data_dir))
+
+
 def flagged_window_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The temperature in the minute before and the minute after each flagged window."""
     return alerts.context_of_flagged(_windows(spark, data_dir), read_input(spark, data_dir, "downsampled_history"))

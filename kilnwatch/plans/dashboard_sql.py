@@ -1,17 +1,12 @@
 """DuckDB specifications of :mod:`kilnwatch.plans.dashboard`."""
 
-from kilnwatch.plans.common_sql import COLOR, KNOWN_LOCATIONS, TIMED_WINDOWS, USABLE_MEANS, half_even
+from kilnwatch.plans.common_sql import COLOR, KNOWN_LOCATIONS, NEWEST_WINDOWS, TIMED_WINDOWS, USABLE_MEANS, half_even
 
 LIVE_MAP_REPORT = f"""
-WITH latest AS (
-    SELECT * FROM window_history WHERE start_ts IS NOT NULL
-    ORDER BY start_ts DESC, num_anomaly DESC, id NULLS LAST, std_temp NULLS LAST, rol_avg_read NULLS LAST, anomaly
-    LIMIT 90
-),
-rounded AS (
+WITH rounded AS (
     SELECT id, start_ts, {half_even("w.std_temp", 3)} AS std_temp, {half_even("w.rol_avg_read", 3)} AS rol_avg_read,
         num_anomaly, anomaly, {half_even("nodes.lat", 3)} AS lat, {half_even("nodes.lon", 3)} AS lon
-    FROM latest w LEFT JOIN nodes USING (id)
+    FROM {NEWEST_WINDOWS} w LEFT JOIN nodes USING (id)
 )
 SELECT *, {COLOR} AS color,
     'sensor_id: ' || coalesce(CAST(id AS VARCHAR), 'nan')
@@ -59,6 +54,17 @@ FROM (
 )
 GROUP BY id, run"""
 
+SENSOR_RELIABILITY = f"""
+SELECT id, count(*) AS n_episodes, avg(length) AS mean_episode_seconds,
+    CAST(max(length) AS BIGINT) AS longest_episode_seconds, avg(calm) AS mean_calm_seconds,
+    max(episode_end) AS last_episode_end
+FROM (
+    SELECT *, epoch(episode_end) - epoch(episode_start) AS length,
+        epoch(episode_start) - epoch(lag(episode_end) OVER (PARTITION BY id ORDER BY episode_start)) AS calm
+    FROM ({ALERT_EPISODES})
+)
+GROUP BY id"""
+
 FLAGGED_WINDOW_CONTEXT = f"""
 SELECT w.id, w.start_ts,
     count(*) FILTER (m.start_ts < w.start_ts) AS n_before,

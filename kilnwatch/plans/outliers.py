@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kilnwatch.jobs.global_anomalies import SEASONAL_HYBRID_ESD
 from kilnwatch.operators import alerts, esd, lowess, seasonal, stl
-from kilnwatch.operators.cleaning import daily_series
+from kilnwatch.operators.cleaning import SENSOR_DAY, daily_series, usable_means
 from kilnwatch.operators.esd_settings import EsdTest
 from kilnwatch.operators.groups import OrderedGroups
 from kilnwatch.operators.seasonal import Season
@@ -19,6 +20,12 @@ def grubbs_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return esd.grubbs_test(_days(spark, data_dir))
 
 
+def grubbs_critical_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outlier threshold for every length of day that occurs, at three significance levels."""
+    days = usable_means(read_input(spark, data_dir, "downsampled_history")).groupBy(*SENSOR_DAY).count()
+    return esd.critical_value_table(days.withColumnRenamed("count", "n_points"))
+
+
 def esd_outliers_plain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's outliers by mean and standard deviation."""
     return esd.find_outliers(_days(spark, data_dir), EsdTest())
@@ -44,6 +51,11 @@ def seasonal_esd_known_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return esd.find_outliers(_days(spark, data_dir), EsdTest(season=Season(MACHINE_CYCLE_POINTS)))
 
 
+def seasonal_esd_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seconds behind the daily job's counts: its seasonal hybrid outliers around a smooth trend."""
+    return esd.find_outliers(_days(spark, data_dir), SEASONAL_HYBRID_ESD)
+
+
 def detector_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the live detector and the daily hybrid test agree, per sensor and day."""
     daily_counts = _counts(spark, data_dir, EsdTest(hybrid=True))

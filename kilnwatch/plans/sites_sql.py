@@ -42,7 +42,9 @@ FROM minutes JOIN {KNOWN_LOCATIONS} USING (id)
 WINDOW peers AS (PARTITION BY floor(lat * 64), floor(lon * 64), minute_ts) QUALIFY n_sensors >= 3"""
 
 FAULT_CLUSTERS = f"""
-WITH RECURSIVE troubled AS (SELECT id FROM window_history GROUP BY id HAVING 20 * count(*) FILTER (anomaly) >= count(*)),
+WITH RECURSIVE troubled AS (
+    SELECT id FROM window_history GROUP BY id HAVING 20 * count(*) FILTER (anomaly) >= count(*)
+),
 links AS MATERIALIZED (SELECT * FROM {_NEIGHBOURS} WHERE id_a IN (FROM troubled) AND id_b IN (FROM troubled)),
 reached(id, other) AS (
     SELECT id_a, id_b FROM links UNION SELECT id, id_b FROM reached JOIN links ON id_a = other

@@ -40,6 +40,13 @@ def stream_downsample_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written(runner, downsampler.ON_TIME_SECONDS)
 
 
+def stream_closed_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-second means of timely messages, each appended once after a watermark has closed its second."""
+    runner = StreamRunner.scratch(spark)
+    wait_for(downsampler.start_closing_downsampler(_topic(spark, data_dir), runner))
+    return _written(runner, downsampler.CLOSED_SECONDS)
+
+
 def both_streams_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detector and downsampler side by side on one topic, their tables reconciled per sensor."""
     runner, messages = StreamRunner.scratch(spark), _topic(spark, data_dir)

@@ -32,6 +32,11 @@ SELECT id, start_ts, {rounded_mean_of("timely")} AS downsample_avg, count(timely
 FROM (SELECT *, CASE WHEN broker_ts <= start_ts + INTERVAL 11 SECOND THEN val END AS timely FROM {_MESSAGES_BY_SECOND})
 GROUP BY id, start_ts"""
 
+STREAM_CLOSED_SECONDS = f"""
+SELECT id, start_ts, start_ts + INTERVAL 1 SECOND AS end_ts, {rounded_mean_of("val")} AS downsample_avg
+FROM {_MESSAGES_BY_SECOND} WHERE abs(epoch_us(broker_ts) - epoch_us(event_ts)) <= 10000000
+GROUP BY id, start_ts QUALIFY end_ts <= max(max(event_ts)) OVER () - INTERVAL 30 SECOND"""
+
 BOTH_STREAMS_JOB = f"""
 SELECT *
 FROM (SELECT id, count(*) AS n_seconds, max(downsample_avg) AS max_avg FROM ({DOWNSAMPLE_STREAM_JOB}) GROUP BY id)

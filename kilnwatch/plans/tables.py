@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kilnwatch.functions.clock import from_micros, utc_day
 from kilnwatch.jobs import archive, global_anomalies, locations, repair
+from kilnwatch.operators import reports
 from kilnwatch.operators.joins import Lookup, lookup
 from kilnwatch.operators.locations import known_locations
 from kilnwatch.schemas import DOWNSAMPLED, LOCATIONS, WINDOWS, TableSpec
@@ -39,6 +40,18 @@ def scan_downsampled_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return global_anomalies.last_24_hours(_stored_copy(history, DOWNSAMPLED), as_of)
 
 
+def last_day_anomalies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outlier job on the 24 hours up to the newest stored second, for runs that do not start at midnight."""
+    last_day = scan_downsampled_day(spark, data_dir)
+    return global_anomalies.run_over_history(last_day, TableStore.scratch(spark), "last_day").read()
+
+
+def latest_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 90 latest windows as the dashboard polls them: from only the newest folders of the stored table."""
+    table = _stored_copy(read_input(spark, data_dir, "window_history"), WINDOWS)
+    return reports.latest_windows(table.read_newest(reports.MAP_MARKERS))
+
+
 def upsert_downsampled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The downsampled table after the archive's seconds have replaced provisional ones, with each row's outcome."""
     history = read_input(spark, data_dir, "downsampled_history")

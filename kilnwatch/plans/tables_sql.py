@@ -1,12 +1,22 @@
 """DuckDB specifications of :mod:`kilnwatch.plans.tables`, as far as SQL can state them."""
 
-from kilnwatch.plans.common_sql import KNOWN_LOCATIONS, USABLE_MEANS, USABLE_READINGS, day_of, floor_of, rounded_mean_of
+from kilnwatch.plans.common_sql import (
+    KNOWN_LOCATIONS,
+    NEWEST_WINDOWS,
+    USABLE_MEANS,
+    USABLE_READINGS,
+    day_of,
+    floor_of,
+    rounded_mean_of,
+)
 from kilnwatch.plans.detector_sql import BAND_WINDOWS, DOWNSAMPLE_SECONDS
 
 SCAN_DOWNSAMPLED_DAY = """
 SELECT * FROM downsampled_history
 QUALIFY start_ts >= max(end_ts) OVER () - INTERVAL 24 HOUR AND start_ts < max(end_ts) OVER ()"""
 
+LATEST_WINDOWS = f"SELECT * FROM {NEWEST_WINDOWS}"
+
 UPSERT_DOWNSAMPLED = f"""
 WITH fresh AS ({DOWNSAMPLE_SECONDS})
 SELECT *, CASE WHEN EXISTS (FROM downsampled_history old WHERE old.id = fresh.id AND old.start_ts = fresh.start_ts)

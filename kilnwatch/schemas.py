@@ -34,7 +34,8 @@ class TableSpec:
 
     For upserts, rows are the same if they agree in ``key`` and, where ``slot_seconds`` is set, their ``time_column``
     falls into the same epoch-aligned interval of that length. A table is ``live`` if streams revise or search it
-    every few seconds.
+    every few seconds. Appended rows are gathered into few files, unless they come in such ``bulk`` that every task
+    can fill its own.
     """
 
     name: str
@@ -44,6 +45,7 @@ class TableSpec:
     key: tuple[str, ...] = ("id",)
     slot_seconds: int | None = None
     live: bool = False
+    bulk: bool = False
 
     def named(self, name: str) -> TableSpec:
         return replace(self, name=name)
@@ -59,8 +61,10 @@ GLOBAL_ANOMALIES = TableSpec(
 DAILY_ANOMALIES = TableSpec(
     "daily_anomalies", "id bigint, utc_day date, start_ts timestamp, end_ts timestamp, num_anomaly int", "start_ts"
 )
-ARCHIVE = TableSpec("reading_archive", DECODED, "event_ts", (BY_DAY, BY_BATCH))
-REJECTS = TableSpec("rejects", f"{ENVELOPE}, reason string, n_bytes bigint, payload binary", "broker_ts", (BY_DAY, BY_BATCH))
+ARCHIVE = TableSpec("reading_archive", DECODED, "event_ts", (BY_DAY, BY_BATCH), bulk=True)
+REJECTS = TableSpec(
+    "rejects", f"{ENVELOPE}, reason string, n_bytes bigint, payload binary", "broker_ts", (BY_DAY, BY_BATCH)
+)
 LOCATIONS = TableSpec("locations", LOCATION, folders=(BY_SENSOR,))
 BAD_LOCATION_LINES = TableSpec("bad_location_lines", f"{LOCATION_LINE}, reason string", folders=(BY_BATCH,))
 LOCATION_LINES = TableSpec("location_lines", f"line_no bigint, {LOCATION}", folders=())

@@ -1,17 +1,19 @@
-"""A deployment's topic, destination and checkpoint folder, from a TOML file; see ``kilnwatch.example.toml``."""
+"""A deployment's topic, tables, checkpoints and outlier test, from a TOML file; see ``kilnwatch.example.toml``."""
 
 from __future__ import annotations
 
 import os
 import tomllib
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from pathlib import Path
 from string import Template
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+from kilnwatch.jobs.global_anomalies import SEASONAL_HYBRID_ESD
+from kilnwatch.operators.esd_settings import EsdTest
 from kilnwatch.sources.store import TableStore
 from kilnwatch.sources.topic import FolderTopic, KafkaTopic, Topic
 from kilnwatch.sources.workspace import CHECKPOINT_DIR
@@ -44,11 +46,20 @@ class Settings:
         slice_minutes = self.sections["tables"].get("slice_minutes", LIVE_SLICE_MINUTES)
         return TableStore(self.spark, destination, self._options("tables", "jdbc_options"), slice_minutes)
 
-    def runner(self, follow: bool) -> StreamRunner:
+    def runner(self, follow: bool, preview_rows: int = 0) -> StreamRunner:
         """Checkpoints go where the file says, or else to a fixed place under ``spark.checkpoint.dir``."""
         shared = self.spark.conf.get(CHECKPOINT_DIR, None)
         checkpoints = self._text("streams", "checkpoints", shared and f"{shared}/kilnwatch-streams")
-        return StreamRunner(self.store(), checkpoints, follow)
+        return StreamRunner(self.store(), checkpoints, follow, preview_rows)
+
+    def outlier_test(self) -> EsdTest:
+        """The seasonal hybrid test, with whatever the section ``[outlier_test]`` changes about it."""
+        changes = dict(self.sections.get("outlier_test", {}))
+        season = replace(SEASONAL_HYBRID_ESD.season, points=changes.pop("season_points", None))
+        try:
+            return replace(SEASONAL_HYBRID_ESD, season=season, **changes)
+        except (TypeError, ValueError) as error:
+            raise SettingsError(f"The section [outlier_test] is wrong: {error}") from None
 
     def _text(self, section: str, name: str, default: str | None = None) -> str:
         value = self.sections.get(section, {}).get(name, default)

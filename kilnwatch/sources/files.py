@@ -35,25 +35,22 @@ class SharedPath:
     def touch(self) -> None:
         self._file_system.create(self._path, True).close()
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        self._make_new_folder()
-        self._file_system.deleteOnExit(self._path)
-
-    def _make_new_folder(self) -> None:
-        if self.exists():
-            raise FileExistsError(self._location)
-        self._file_system.mkdirs(self._path)
-
 
-class StagingFolder(SharedPath):
+class OwnFolder(SharedPath):
     """A folder that this object creates, and therefore the only kind that can be discarded."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
-        self._make_new_folder()
+        if self.exists():
+            raise FileExistsError(location)
+        self._file_system.mkdirs(self._path)
+
+    def discard_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._file_system.deleteOnExit(self._path)
 
-    def discard(self, first: str) -> None:
+    def discard(self, first: str | None = None) -> None:
         """Remove the folder, beginning with the marker ``first`` so that a half-removed one is never trusted."""
-        self._file_system.delete(self._path.suffix(f"/{first}"), False)
+        if first:
+            self._file_system.delete(self._path.suffix(f"/{first}"), False)
         self._file_system.delete(self._path, True)

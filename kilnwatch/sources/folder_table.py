@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kilnwatch.functions.clock import DAY, MINUTE, utc_day
 from kilnwatch.schemas import BY_BATCH, BY_DAY, BY_SENSOR, TableSpec
-from kilnwatch.sources.files import SharedPath, StagingFolder
+from kilnwatch.sources.files import OwnFolder, SharedPath
 from kilnwatch.sources.table import Table
 from kilnwatch.sources.workspace import cached
 
@@ -42,8 +42,7 @@ class FolderTable(Table):
 
     def append_batch(self, rows: DataFrame, batch: str) -> None:
         rows = self._conform(rows).withColumn(BY_BATCH, F.lit(batch))
-        if self.spec.live:
-            # Late rows reach many folders, and every task would leave a tiny file in each of them.
+        if not self.spec.bulk:
             rows = rows.withColumns(self._levels).hint("rebalance", *self._levels)
         self._replace_folders(rows)
 
@@ -76,7 +75,7 @@ class FolderTable(Table):
         Spark drops an old folder just before it moves the new one in, and a crash in between would lose the rows that
         were to be kept. So a complete copy is staged first, from which the next upsert can finish the job.
         """
-        stage = StagingFolder(self.spark, f"{self.path}/{_MERGES}/{uuid.uuid4().hex}")
+        stage = OwnFolder(self.spark, f"{self.path}/{_MERGES}/{uuid.uuid4().hex}")
         content.write.mode("append").parquet(str(stage))
         (stage / _STAGED).touch()
         published = self._publish(stage)

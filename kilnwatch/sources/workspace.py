@@ -10,10 +10,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kilnwatch.sources.files import SharedPath
+from kilnwatch.sources.files import OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_SCOPE_FOLDER = "kilnwatch.scopeFolder"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a single-machine session may leave it unset."""
@@ -28,12 +30,28 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder under the shared root; it is removed again when the application ends."""
-    folder = SharedPath(spark, f"{shared_root(spark)}/kilnwatch-{purpose}-{uuid.uuid4().hex}")
-    folder.make_temporary_folder()
+    """Make a new folder under the shared root. It lasts until the :func:`scratch_scope` or the application ends."""
+    scope = spark.sparkContext.getLocalProperty(_SCOPE_FOLDER)
+    folder = _new_folder(spark, scope or shared_root(spark), purpose)
+    if not scope:
+        folder.discard_at_exit()
     return str(folder)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that this thread makes in the block at its end, so that a stream piles none up."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE_FOLDER)
+    folder = _new_folder(spark, shared_root(spark), "scope")
+    context.setLocalProperty(_SCOPE_FOLDER, str(folder))
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE_FOLDER, outer)
+        folder.discard()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table, cutting the lineage."""
     spark = rows.sparkSession
@@ -50,3 +68,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _new_folder(spark: SparkSession, parent: str, purpose: str) -> OwnFolder:
+    return OwnFolder(spark, f"{parent}/kilnwatch-{purpose}-{uuid.uuid4().hex}")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from kilnwatch.functions.clock import floor_to, from_micros, plus_seconds
 from kilnwatch.functions.numbers import exact_mean, hundredths, sample_std
 from kilnwatch.operators.cleaning import usable_readings
 from kilnwatch.schemas import TableSpec
-from kilnwatch.sources.workspace import cached
+from kilnwatch.sources.table import Table
 from kilnwatch.streaming.journal import Journal, decide_once
 from kilnwatch.streaming.runner import StreamRunner
 
@@ -50,10 +50,12 @@ def start_sliding_stats(
     count, total = F.col("n_readings"), F.col("total")
     statistics = {"mean_val": total / count / 100, "std_val": sample_std(count, total, F.col("squares"))}
 
-    def summarise(terms: DataFrame, batch: str) -> None:
-        per_step = _add_up(terms, "step_start").withColumn("window_start", F.explode(starts))
-        with cached(_add_up(per_step, "window_start")) as sums:
-            table.upsert(_add_up(journal.record(sums, batch), "window_start").withColumns(statistics))
+    def sum_per_window(terms: DataFrame) -> DataFrame:
+        per_step = _add_up(terms, "step_start")
+        return _add_up(per_step.withColumn("window_start", F.explode(starts)), "window_start")
+
+    def summarise(sums: DataFrame, batch: str) -> None:
+        table.upsert(_add_up(journal.record(sums, batch), "window_start").withColumns(statistics))
 
     terms = usable_readings(readings).select(
         "id",
@@ -64,7 +66,7 @@ def start_sliding_stats(
         F.col("val").alias("min_val"),
         F.col("val").alias("max_val"),
     )
-    return runner.start(stream, terms, summarise, step_seconds)
+    return runner.start(stream, terms, summarise, step_seconds, prepare=sum_per_window)
 
 
 def start_sessions(readings: DataFrame, runner: StreamRunner, gap_seconds: int = 10) -> StreamingQuery:
@@ -76,19 +78,19 @@ def start_sessions(readings: DataFrame, runner: StreamRunner, gap_seconds: int =
     stream = "sessions"
     table = runner.store.table(SESSIONS)
 
-    def changes(new_readings: DataFrame) -> DataFrame:
-        pieces = _pieces(new_readings, gap_seconds).withColumn("is_stored", F.lit(False))
+    def changes(new_pieces: DataFrame) -> DataFrame:
+        pieces = new_pieces.withColumn("is_stored", F.lit(False))
         if table.exists():
-            earliest = from_micros(new_readings.agg(F.unix_micros(F.min("event_ts"))).first()[0])
-            in_reach = table.read_between(earliest - timedelta(seconds=gap_seconds))
-            pieces = pieces.unionByName(in_reach.withColumn("is_stored", F.lit(True)))
+            stored = _sessions_in_reach(table, new_pieces, gap_seconds)
+            pieces = pieces.unionByName(stored.withColumn("is_stored", F.lit(True)))
         return _merge_pieces(pieces, gap_seconds)
 
-    def extend(new_readings: DataFrame, batch: str) -> None:
-        decided = decide_once(runner.state_folder(stream) / "changes", batch, lambda: changes(new_readings))
+    def extend(new_pieces: DataFrame, batch: str) -> None:
+        decided = decide_once(runner.state_folder(stream) / "changes", batch, lambda: changes(new_pieces))
         table.upsert(decided.where(~F.col("is_stored")), removed=decided.where("is_stored"))
 
-    return runner.start(stream, usable_readings(readings).select("id", "event_ts", "val"), extend)
+    usable = usable_readings(readings).select("id", "event_ts", "val")
+    return runner.start(stream, usable, extend, prepare=partial(_pieces, gap_seconds=gap_seconds))
 
 
 def _add_up(sums: DataFrame, interval: str) -> DataFrame:
@@ -114,6 +116,13 @@ def _pieces(readings: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
+def _sessions_in_reach(table: Table, pieces: DataFrame, gap_seconds: int) -> DataFrame:
+    """The stored sessions that do not end too early to meet a piece of their sensor."""
+    reach = pieces.groupBy("id").agg(plus_seconds(F.min("start_ts"), -gap_seconds).alias("reach_ts"))
+    earliest = from_micros(reach.agg(F.unix_micros(F.min("reach_ts"))).first()[0])
+    return table.read_between(earliest).join(reach, "id").where(F.col("end_ts") >= F.col("reach_ts")).drop("reach_ts")
+
+
 def _merge_pieces(pieces: DataFrame, gap_seconds: int) -> DataFrame:
     """The sessions that hold a new piece and, marked ``is_stored``, the stored sessions that they absorb."""
     in_time = Window.partitionBy("id").orderBy("start_ts", "is_stored")

@@ -11,7 +11,7 @@ from kilnwatch.operators.alerts import slots
 from kilnwatch.operators.cleaning import timed_windows, usable_means
 from kilnwatch.operators.joins import repeat_rows
 from kilnwatch.schemas import BY_BATCH, BY_DAY, TableSpec
-from kilnwatch.sources.workspace import cached, materialize
+from kilnwatch.sources.workspace import cached
 from kilnwatch.streaming.journal import Journal
 from kilnwatch.streaming.runner import StreamRunner
 
@@ -30,7 +30,9 @@ FLAGGED_SECONDS = TableSpec(
 )
 
 _SLOT = "slot_ts timestamp, flagged boolean, peak_anom int"
-_HOUR_ENDS = TableSpec("hour_ends", f"id bigint, hour_ts timestamp, ends array<struct<{_SLOT}>>", "hour_ts", slot_seconds=HOUR)
+_HOUR_ENDS = TableSpec(
+    "hour_ends", f"id bigint, hour_ts timestamp, ends array<struct<{_SLOT}>>", "hour_ts", slot_seconds=HOUR
+)
 
 
 def start_transitions(windows: DataFrame, runner: StreamRunner) -> StreamingQuery:
@@ -42,25 +44,19 @@ def start_transitions(windows: DataFrame, runner: StreamRunner) -> StreamingQuer
     stream = "transitions"
     journal = Journal(runner, stream, f"id bigint, hour_ts timestamp, {_SLOT}", "hour_ts")
     hour_ends, table = runner.state_table(stream, _HOUR_ENDS), runner.store.table(TRANSITIONS)
-    slot = F.struct("slot_ts", "flagged", "peak_anom")
-
-    def revise(new_windows: DataFrame, batch: str) -> None:
-        with cached(slots(new_windows).drop("tot_anom").withColumn("hour_ts", floor_to("slot_ts", HOUR))) as new_slots:
-            context = (
-                journal.record(new_slots, batch)
-                .groupBy("id", "hour_ts", "slot_ts")
-                .agg(F.bool_or("flagged").alias("flagged"), F.max("peak_anom").alias("peak_anom"))
-                .withColumn("touched", F.lit(True))
-            )
-            hour_ends.upsert(
-                context.groupBy("id", "hour_ts").agg(F.array_distinct(F.array(F.min(slot), F.max(slot))).alias("ends"))
-            )
-            others = hour_ends.read().join(new_slots.select("id", "hour_ts").distinct(), ["id", "hour_ts"], "anti")
-            borders = others.select("id", "hour_ts", F.inline("ends"), F.lit(False).alias("touched"))
-            judged = materialize(_judge(context.unionByName(borders)))
-        table.upsert(judged.where(F.isnotnull("transition")), removed=judged.where(F.isnull("transition")))
-
-    return runner.start(stream, timed_windows(windows).select("id", "start_ts", "num_anomaly", "anomaly"), revise)
+
+    def revise(new_slots: DataFrame, batch: str) -> None:
+        with cached(_whole_hours(journal.record(new_slots, batch))) as hours:
+            has_history = hour_ends.exists()
+            hour_ends.upsert(_ends_of(hours))
+            context = hours.withColumn("touched", F.lit(True))
+            if has_history:
+                context = context.unionByName(_borders(hour_ends.read(), hours))
+            with cached(_judge(context)) as judged:
+                table.upsert(judged.where(F.isnotnull("transition")), removed=judged.where(F.isnull("transition")))
+
+    timed = timed_windows(windows).select("id", "start_ts", "num_anomaly", "anomaly")
+    return runner.start(stream, timed, revise, prepare=_slots_by_hour)
 
 
 def start_flagged_seconds(windows: DataFrame, downsampled: DataFrame, runner: StreamRunner) -> StreamingQuery:
@@ -74,23 +70,52 @@ def start_flagged_seconds(windows: DataFrame, downsampled: DataFrame, runner: St
     table = runner.store.table(FLAGGED_SECONDS)
     is_window = F.isnotnull("window_ts")
 
-    def match(arrived: DataFrame, batch: str) -> None:
-        counted = arrived.groupBy(*arrived.columns).agg(F.count("*").alias("copies"))
-        with cached(counted.withColumn("arrival", F.lit(batch))) as facts:
-            known = journal.record(facts, batch)
-            flagged = known.where(is_window).drop("downsample_avg")
-            means = known.where(~is_window).select(
-                "id", "second_ts", "downsample_avg", F.struct("copies", "arrival").alias("other")
-            )
-            pairs = flagged.join(means, ["id", "second_ts"]).where(F.lit(batch).isin(F.col("arrival"), F.col("other.arrival")))
-            table.append_batch(repeat_rows(pairs, F.col("copies") * F.col("other.copies")), batch)
+    def count_copies(arrived: DataFrame) -> DataFrame:
+        return arrived.groupBy(*arrived.columns).agg(F.count("*").alias("copies"))
+
+    def match(counted: DataFrame, batch: str) -> None:
+        known = journal.record(counted.withColumn("arrival", F.lit(batch)), batch)
+        known = known.withColumn("is_new", F.col("arrival") == batch)
+        flagged = known.where(is_window).drop("downsample_avg")
+        means = known.where(~is_window).select(
+            "id", "second_ts", "downsample_avg", F.struct("copies", "is_new").alias("other")
+        )
+        pairs = flagged.join(means, ["id", "second_ts"]).where(F.col("is_new") | F.col("other.is_new"))
+        table.append_batch(repeat_rows(pairs, F.col("copies") * F.col("other.copies")), batch)
 
     covered = F.array(*[plus_seconds(ceil_to_second("start_ts"), step) for step in range(WINDOW_SECONDS)])
     flagged_side = timed_windows(windows).where("anomaly").select(
         "id", F.col("start_ts").alias("window_ts"), "num_anomaly", F.explode(covered).alias("second_ts")
     )
     mean_side = usable_means(downsampled).select("id", F.col("start_ts").alias("second_ts"), "downsample_avg")
-    return runner.start(stream, flagged_side.unionByName(mean_side, allowMissingColumns=True), match)
+    both_sides = flagged_side.unionByName(mean_side, allowMissingColumns=True)
+    return runner.start(stream, both_sides, match, prepare=count_copies)
+
+
+def _slots_by_hour(windows: DataFrame) -> DataFrame:
+    return slots(windows).drop("tot_anom").withColumn("hour_ts", floor_to("slot_ts", HOUR))
+
+
+def _whole_hours(recorded: DataFrame) -> DataFrame:
+    """One row per slot, however many batches brought its windows."""
+    by_slot = recorded.groupBy("id", "hour_ts", "slot_ts")
+    return by_slot.agg(F.bool_or("flagged").alias("flagged"), F.max("peak_anom").alias("peak_anom"))
+
+
+def _ends_of(hours: DataFrame) -> DataFrame:
+    """The first and the last slot of each sensor's hour."""
+    ends = [
+        F.struct(*[pick(name, "slot_ts").alias(name) for name in ("slot_ts", "flagged", "peak_anom")])
+        for pick in (F.min_by, F.max_by)
+    ]
+    return hours.groupBy("id", "hour_ts").agg(F.array_distinct(F.array(*ends)).alias("ends"))
+
+
+def _borders(hour_ends: DataFrame, hours: DataFrame) -> DataFrame:
+    """The end slots of all other hours of the sensors in ``hours``."""
+    touched = hours.select("id", "hour_ts").distinct()
+    others = hour_ends.join(touched, "id", "semi").join(touched, ["id", "hour_ts"], "anti")
+    return others.select("id", "hour_ts", F.inline("ends"), F.lit(False).alias("touched"))
 
 
 def _judge(context: DataFrame) -> DataFrame:

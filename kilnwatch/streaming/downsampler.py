@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kilnwatch.functions.clock import floor_to, plus_seconds
+from kilnwatch.functions.clock import MICROS_PER_SECOND, floor_to, micros_between, plus_seconds
+from kilnwatch.functions.numbers import decimal_sums, rounded_decimal_mean
+from kilnwatch.operators import messages as wire
 from kilnwatch.operators.downsample import merge_partial_sums, partial_sums
-from kilnwatch.schemas import BY_BATCH, BY_DAY, DECODED, DOWNSAMPLED, TableSpec
+from kilnwatch.schemas import BY_BATCH, BY_DAY, DECODED, DOWNSAMPLED, SECOND, TableSpec
 from kilnwatch.sources.workspace import cached
 from kilnwatch.streaming.journal import Journal
 from kilnwatch.streaming.runner import StreamRunner
@@ -23,6 +25,7 @@ ON_TIME_SECONDS = TableSpec(
     live=True,
 )
 LATE_MESSAGES = TableSpec("late_messages", DECODED, "broker_ts", (BY_DAY, BY_BATCH))
+CLOSED_SECONDS = TableSpec("downsampled_closed", SECOND, "start_ts", (BY_DAY, BY_BATCH), bulk=True)
 
 _SUMS = "id bigint, start_ts timestamp, total decimal(38,18), oversized double, n_counted bigint, n_skipped bigint"
 
@@ -57,3 +60,24 @@ def start_on_time_downsampler(messages: DataFrame, runner: StreamRunner, latenes
             table.upsert(seconds.withColumnsRenamed({"n_counted": "n_on_time", "n_skipped": "n_late"}))
 
     return runner.start_on_topic(stream, messages, average, TRIGGER_SECONDS)
+
+
+def start_closing_downsampler(messages: DataFrame, runner: StreamRunner, tolerance_seconds: int = 10) -> StreamingQuery:
+    """Append each second once, when a watermark has closed it: the cheapest form, as nothing is ever rewritten.
+
+    Only messages whose clock is within ``tolerance_seconds`` of the broker's count, so that no fast clock can push the
+    watermark ahead. Those are at most two tolerances out of order, and the watermark waits a third for topic partitions
+    that lag. This stream keeps no record of the other messages.
+    """
+    is_timely = F.abs(micros_between("event_ts", "broker_ts")) <= tolerance_seconds * MICROS_PER_SECOND
+    mean = rounded_decimal_mean(F.col("total"), F.col("oversized"), F.col("n_readings"))
+    seconds = (
+        wire.accepted(wire.decode(messages))
+        .where(is_timely)
+        .withWatermark("event_ts", f"{3 * tolerance_seconds} seconds")
+        .groupBy("id", F.window("event_ts", "1 second"))
+        .agg(*decimal_sums(F.col("val")), F.count("*").alias("n_readings"))
+        .withColumns({"start_ts": F.col("window.start"), "end_ts": F.col("window.end"), "downsample_avg": mean})
+    )
+    table = runner.store.table(CLOSED_SECONDS)
+    return runner.start("closing_downsampler", seconds.select(*table.schema.names), table.append_batch, TRIGGER_SECONDS)

@@ -19,6 +19,7 @@ SCORED_READINGS = TableSpec(
     "topic_partition bigint, topic_offset bigint, id bigint, event_ts timestamp, val double, z double",
     "event_ts",
     (BY_DAY, BY_BATCH),
+    bulk=True,
 )
 
 

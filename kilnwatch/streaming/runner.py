@@ -18,7 +18,7 @@ from kilnwatch.sources.files import SharedPath
 from kilnwatch.sources.folder_table import FolderTable
 from kilnwatch.sources.store import TableStore
 from kilnwatch.sources.table import Table
-from kilnwatch.sources.workspace import cached, scratch_folder
+from kilnwatch.sources.workspace import cached, scratch_folder, scratch_scope
 
 _LOG = logging.getLogger(__name__)
 
@@ -83,12 +83,12 @@ class StreamRunner:
         """
 
         def write_unless_empty(batch: DataFrame, batch_id: int) -> None:
-            started = time.monotonic()
+            spark, started = batch.sparkSession, time.monotonic()
             # A stream runs in its own copy of the session, so the caller's settings stay as they are.
-            fill_in_settings(batch.sparkSession, WRITER_SETTINGS)
+            fill_in_settings(spark, WRITER_SETTINGS)
             # Batch numbers start again with a new checkpoint; the query id keeps the labels apart.
-            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            with cached(prepare(batch) if prepare else batch) as prepared:
+            query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            with scratch_scope(spark), cached(prepare(batch) if prepare else batch) as prepared:
                 if size := prepared.count():
                     write(prepared, f"{query_id}-{batch_id}")
             seconds = time.monotonic() - started
@@ -108,16 +108,13 @@ class StreamRunner:
         self, stream: str, messages: DataFrame, write: BatchWriter, trigger_seconds: int = DEFAULT_TRIGGER_SECONDS
     ) -> StreamingQuery:
         """Like :meth:`start` for raw messages: ``write`` gets the readings, and the rest goes to :meth:`rejects`."""
-        rejects = self.rejects(stream)
-
-        def decode(batch: DataFrame) -> DataFrame:
-            return wire.decode(wire.spread(batch))
+        rejects, decode = self.rejects(stream), wire.decoder()
 
         def route(decoded: DataFrame, batch: str) -> None:
             rejects.append_batch(wire.rejected(decoded), batch)
             write(wire.accepted(decoded), batch)
 
-        return self.start(stream, messages, route, trigger_seconds, prepare=decode)
+        return self.start(stream, messages, route, trigger_seconds, prepare=lambda batch: decode(wire.spread(batch)))
 
 
 def wait_for(*queries: StreamingQuery) -> None:

@@ -62,7 +62,9 @@ def readings_of(spark: SparkSession, sensors: Mapping[int, Sequence[float]], ste
 
 def seconds_of(spark: SparkSession, sensors: Mapping[int, Sequence[float]]) -> DataFrame:
     """Each sensor's values as consecutive stored seconds, last row first."""
-    rows = [(sensor, at(pos), at(pos + 1), value) for sensor, values in sensors.items() for pos, value in enumerate(values)]
+    rows = [
+        (sensor, at(pos), at(pos + 1), value) for sensor, values in sensors.items() for pos, value in enumerate(values)
+    ]
     return frame(spark, schemas.SECOND, rows[::-1])
 
 

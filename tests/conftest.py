@@ -14,14 +14,14 @@ pytest.register_assert_rewrite("tests.compare")
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A session far from UTC, so that any reliance on the session's time zone shows."""
+    """A session far from UTC, so that any reliance on the session's time zone shows. It retries a task once."""
     settings = {
         "spark.sql.shuffle.partitions": 8,
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "3g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

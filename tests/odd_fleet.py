@@ -56,8 +56,9 @@ def _messages(chance: random.Random) -> list[tuple]:
             sent.append((at(moment + delay), payload(sensor, at(moment), value)))
     sent += [(at(800), body) for _, body in sent[::25]]
     sent += [(at(5), payload(1, datetime(1970, 1, 1, tzinfo=UTC), 30)), (at(11), payload(20, at(0), 1.0))]
-    sent += [(at(11.001), payload(21, at(0), 1.0))]
-    broken = (None, b"", b"\xff\xfe", b"[1]", b'{"id": 1', b"{}", b'{"id": 1}', payload(1, at(0), 1).replace(b"000", b"0"))
+    sent += [(at(11.001), payload(21, at(0), 1.0)), (at(900), payload(22, at(900), 1.0))]
+    short_millis = payload(1, at(0), 1).replace(b"000", b"0")
+    broken = (None, b"", b"\xff\xfe", b"[1]", b'{"id": 1', b"{}", b'{"id": 1}', short_millis)
     sent += [(at(40 * number), body) for number, body in enumerate(broken)]
     sent.sort(key=lambda message: message[0])
     return [(2**17 - 300 + number, chance.randrange(2), *message) for number, message in enumerate(sent)]
@@ -71,7 +72,8 @@ def _seconds(chance: random.Random) -> list[tuple]:
         for _ in range(chance.choice((0, 1, 1, 1, 1, 1, 1, 1, 1, 1, 2)))
         if sensor != 4 or not -3 < second < 4
     ]
-    rows += rows[::20] + [(None, at(0), at(1), 1.0), (1, at(0), at(1), None), (14, at(0), at(1), NAN), (1, at(3), at(900), INF)]
+    rows += rows[::20]
+    rows += [(None, at(0), at(1), 1.0), (1, at(0), at(1), None), (14, at(0), at(1), NAN), (1, at(3), at(900), INF)]
     chance.shuffle(rows)
     return rows
 

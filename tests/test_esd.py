@@ -1,3 +1,4 @@
+from collections import Counter
 from statistics import NormalDist
 
 import numpy as np
@@ -9,11 +10,11 @@ from kilnwatch.operators.esd import count_outliers, find_outliers
 from kilnwatch.operators.esd_settings import EsdTest
 from kilnwatch.operators.lowess import Lowess
 from kilnwatch.operators.seasonal import Season
-from kilnwatch.plans import outliers, tables
+from kilnwatch.plans import outliers, tables, tables_sql
 from kilnwatch.plans.common_sql import TIMED_WINDOWS
 from kilnwatch.session import MAX_GROUP_ROWS
 from tests import brute_force
-from tests.builders import seconds_of, table, tuples
+from tests.builders import seconds_of, table, tuples, write_input
 from tests.compare import assert_same_rows, run_sql
 
 OUTLIER = "test_round int, pos bigint, score double, critical_value double"
@@ -114,7 +115,10 @@ def test_series_too_long_for_one_task_are_counted_like_short_ones(spark, configu
     [
         (outliers.esd_outliers_plain, lambda values: brute_force.esd(values, False)),
         (outliers.esd_outliers_hybrid, lambda values: brute_force.esd(values, True)),
-        (outliers.seasonal_esd_known_period, lambda values: brute_force.esd(brute_force.without_season(values, 20), False)),
+        (
+            outliers.seasonal_esd_known_period,
+            lambda values: brute_force.esd(brute_force.without_season(values, 20), False),
+        ),
     ],
 )
 def test_listed_outliers(spark, data_dir, query, find):
@@ -138,10 +142,43 @@ def test_listed_outliers(spark, data_dir, query, find):
 )
 def test_counted_outliers(spark, data_dir, query, keys, prepare, limit):
     series = brute_force.stored_series(data_dir, by_day="utc_day" in keys)
-    expected = [(*key, len(brute_force.esd(prepare(values), True, limit(len(values))))) for key, values in series.items()]
+    expected = [
+        (*key, len(brute_force.esd(prepare(values), True, limit(len(values))))) for key, values in series.items()
+    ]
     assert tuples(query(spark, data_dir), *keys, "num_anomaly") == sorted(expected)
 
 
+def test_the_seconds_behind_the_daily_counts(spark, data_dir):
+    expected = [
+        (*key, number, pos)
+        for key, values in brute_force.stored_series(data_dir).items()
+        for number, pos, _, _ in brute_force.esd(brute_force.without_detrended_season(values), True)
+    ]
+    found = outliers.seasonal_esd_outliers(spark, data_dir)
+    assert tuples(found, "id", "utc_day", "test_round", "pos") == sorted(expected)
+
+
+def test_outliers_of_the_last_24_hours(spark, data_dir, tmp_path):
+    write_input(tmp_path, "downsampled_history", run_sql(tables_sql.SCAN_DOWNSAMPLED_DAY, data_dir))
+    expected = [
+        (*key, len(brute_force.esd(brute_force.without_detrended_season(values), True)))
+        for key, values in brute_force.stored_series(tmp_path, by_day=False).items()
+    ]
+    assert tuples(tables.last_day_anomalies_job(spark, data_dir), "id", "num_anomaly") == sorted(expected)
+
+
+def test_the_table_of_critical_values(spark, odd_dir):
+    lengths = Counter(map(len, brute_force.stored_series(odd_dir).values()))
+    expected = [
+        (n, count, alpha, brute_force.critical_value(n, alpha))
+        for n, count in lengths.items()
+        for alpha in (0.1, 0.05, 0.01)
+        if n >= 3
+    ]
+    schema = "n_points bigint, n_series bigint, alpha double, critical_value double"
+    assert_same_rows(outliers.grubbs_critical_values(spark, odd_dir), table(schema, expected), 1e-8)
+
+
 def test_grubbs_test(spark, data_dir):
     expected = []
     for key, values in brute_force.stored_series(data_dir).items():

@@ -41,6 +41,15 @@ def test_every_window_function_agrees_between_the_lanes(skewed, configure):
     assert_same_rows(split.rows().select(*expected.column_names), expected)
 
 
+def test_the_lanes_agree_when_hundreds_of_groups_are_large(spark, configure):
+    rows = spark.range(9_000).select(F.floor(F.sqrt("id") * 10).alias("key"), "id", (F.hash("id") % 50).alias("value"))
+    expected = annotate(rows).rows().toArrow()
+    configure(MAX_GROUP_ROWS, 12)
+    split = annotate(rows)
+    assert split.large.select("key").distinct().count() > 300
+    assert_same_rows(split.rows().select(*expected.column_names), expected)
+
+
 def test_even_identical_rows_are_numbered_by_many_tasks(spark, configure):
     configure(MAX_GROUP_ROWS, 1_000)
     copies = spark.range(8_000, numPartitions=8).select(F.lit(1).alias("key"), F.lit(2).alias("value"))

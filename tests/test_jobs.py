@@ -4,17 +4,23 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from kilnwatch import cli, schemas
-from kilnwatch.jobs import global_anomalies, locations, repair
+from kilnwatch.jobs import archive, global_anomalies, locations, repair
+from kilnwatch.operators.esd_settings import EsdTest
+from kilnwatch.operators.lowess import Lowess
+from kilnwatch.operators.seasonal import Season
 from kilnwatch.plans import dashboard_sql, detector_sql, streams_sql, tables_sql
 from kilnwatch.settings import Settings, SettingsError
 from kilnwatch.sources.dataset import read_input
 from kilnwatch.sources.location_file import read_location_lines
 from kilnwatch.sources.store import TableStore
 from kilnwatch.sources.topic import KafkaTopic
-from tests.builders import tuples, write_input
+from kilnwatch.streaming import dashboard
+from kilnwatch.streaming.readings import SCORED_READINGS
+from tests.builders import at, seconds_of, tuples, write_input
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -40,8 +46,8 @@ def test_a_day_is_replaced_alone_and_from_its_own_rows(spark, store, odd_dir):
     history, day = read_input(spark, odd_dir, "downsampled_history"), date(2024, 3, 10)
     stored = global_anomalies.run_for_days(history, store, global_anomalies.stored_days(history))
     everything = tuples(stored.read())
-    extents = "SELECT id, utc_day, min(start_ts), max(end_ts)"
-    assert [row[:4] for row in everything] == tuples(run_sql(f"{extents} FROM {tables_sql.USABLE_MEANS} GROUP BY ALL", odd_dir))
+    extents = f"SELECT id, utc_day, min(start_ts), max(end_ts) FROM {tables_sql.USABLE_MEANS} GROUP BY ALL"
+    assert [row[:4] for row in everything] == tuples(run_sql(extents, odd_dir))
     assert tuples(global_anomalies.run_for_days(history, store, [day]).read()) == everything
     global_anomalies.run_for_days(history.where("id = 1"), store, [day])
     assert tuples(stored.read()) == [row for row in everything if row[0] == 1 or row[1] != day]
@@ -117,6 +123,45 @@ def test_maintenance_commands(run, store, odd_dir, capsys):
     assert_same_rows(store.table(schemas.COMPACTED).read(), run_sql(tables_sql.COMPACT_DOWNSAMPLED, odd_dir))
 
 
+def test_a_day_is_backfilled_from_the_archive(spark, run, store, odd_dir):
+    archive.archive_messages(read_input(spark, odd_dir, "topic_messages"), store, "all")
+    run("backfill", "--day", "2024-03-10")
+    of_the_day = f"FROM ({streams_sql.ANOMALY_STREAM_JOB}) WHERE start_ts >= TIMESTAMPTZ '2024-03-10 00:00:00Z'"
+    assert_same_rows(store.table(schemas.WINDOWS).read(), run_sql(of_the_day, odd_dir))
+
+
+def test_the_outlier_job_as_of_a_time(spark, run, store):
+    store.table(schemas.DOWNSAMPLED).write(seconds_of(spark, {1: [31.0] * 30}), "error")
+    run("global-anomalies", "--label", "night", "--as-of", "2024-03-11T00:00:10")
+    assert tuples(store.table(schemas.GLOBAL_ANOMALIES).read()) == [(1, at(10), at(30), 0)]
+
+
+def test_following_a_data_folder(run, store, odd_dir):
+    run("follow", "status", odd_dir, "--once")
+    assert_same_rows(store.table(dashboard.STATUS).read(), run_sql(streams_sql.STREAM_LIVE_STATUS, odd_dir))
+
+
+def test_scoring_the_topic(spark, run, store, odd_dir, tmp_path):
+    read_input(spark, odd_dir, "topic_messages").write.parquet(str(tmp_path / "topic"))
+    run("score", f"{odd_dir}/readings.parquet", "--once")
+    assert_same_rows(store.table(SCORED_READINGS).read(), run_sql(streams_sql.STREAM_BASELINE_SCORES, odd_dir))
+
+
+def test_the_map_from_the_stored_tables(spark, run, store, odd_dir, tmp_path):
+    for spec, name in ((schemas.WINDOWS, "window_history"), (schemas.LOCATIONS, "nodes")):
+        store.table(spec).write(read_input(spark, odd_dir, name), "error")
+    run("report", "map", "--output", tmp_path / "map")
+    assert_same_rows(pq.read_table(tmp_path / "map"), run_sql(dashboard_sql.LIVE_MAP_REPORT, odd_dir))
+
+
+def test_a_learned_model_is_kept_and_never_replaced(run, odd_dir, tmp_path):
+    run("learn", "unusual-windows", odd_dir, tmp_path / "learned")
+    saved = set((tmp_path / "learned" / "model").glob("*.parquet"))
+    with pytest.raises(AnalysisException, match="already exists"):
+        run("learn", "unusual-windows", odd_dir, tmp_path / "learned")
+    assert saved and all(file.exists() for file in saved)
+
+
 def test_a_query_by_name(run, odd_dir, tmp_path):
     run("query", "topic_to_top_sensors", odd_dir, "--output", tmp_path / "top")
     assert_same_rows(pq.read_table(tmp_path / "top"), run_sql(streams_sql.TOPIC_TO_TOP_SENSORS, odd_dir))
@@ -127,6 +172,15 @@ def test_the_example_settings_load(spark, pytestconfig):
     assert isinstance(settings.topic(), KafkaTopic)
     assert settings.topic().reader_options()["minPartitions"] == "36"
     assert settings.runner(follow=True).store.slice_minutes == 10
+    assert settings.outlier_test() == global_anomalies.SEASONAL_HYBRID_ESD
+
+
+def test_the_outlier_test_can_be_configured(spark):
+    settings = Settings(spark, {"outlier_test": {"season_points": 20, "alpha": 0.01}})
+    assert settings.outlier_test() == EsdTest(hybrid=True, season=Season(20, Lowess()), alpha=0.01)
+    for wrong in ({"alpha": 5}, {"alfa": 0.01}):
+        with pytest.raises(SettingsError, match="outlier_test"):
+            Settings(spark, {"outlier_test": wrong}).outlier_test()
 
 
 def test_secrets_come_from_the_environment_and_are_never_printed(spark, monkeypatch):

@@ -60,9 +60,12 @@ REASONS = {
 }
 
 
+def as_messages(spark, payloads):
+    return frame(spark, schemas.MESSAGE, [(offset, 0, at(0), body) for offset, body in enumerate(payloads)])
+
+
 def decode_all(spark, payloads):
-    rows = [(offset, 0, at(0), body) for offset, body in enumerate(payloads)]
-    return messages.decode(frame(spark, schemas.MESSAGE, rows))
+    return messages.decode(as_messages(spark, payloads))
 
 
 def decode_in_python(body: bytes) -> tuple | str:
@@ -95,14 +98,24 @@ def test_each_payload_gets_the_first_reason_that_applies(spark):
 def test_mutated_payloads_decode_as_in_python(spark):
     chance, payloads = random.Random(3), []
     for _ in range(20_000):
-        body = bytearray(SOUND)
+        body = bytearray(chance.choice([SOUND, SOUND.replace(b"02-29", b"10-30")]))
         for _ in range(chance.randint(1, 2)):
             start = chance.randrange(len(body) + 1)
-            body[start : start + chance.randrange(2)] = chance.choices(b'0123999 \n\t"\\,:.-+eE{}[]\xc3\0', k=chance.randrange(2))
+            inserted = chance.choices(b'0123999 \n\t"\\,:.-+eE{}[]\xc3\0', k=chance.randrange(2))
+            body[start : start + chance.randrange(2)] = inserted
         payloads.append(bytes(body))
     decoded = tuples(decode_all(spark, payloads), "topic_offset", "reason", "id", "event_ts", "val")
     for offset, reason, *reading in decoded:
         assert (reason or tuple(reading)) == decode_in_python(payloads[offset]), payloads[offset]
+    rejects = tuples(messages.find_rejects(as_messages(spark, payloads)), "topic_offset", "reason")
+    assert rejects == [(offset, reason) for offset, reason, *_ in decoded if reason]
+
+
+def test_the_search_for_rejects_misses_no_impossible_date(spark):
+    days = [f"{year}-{month:02}-{day:02}" for year in (1900, 2023, 2024) for month in range(14) for day in range(33)]
+    payloads = [SOUND.replace(b"2024-02-29", day.encode()) for day in days]
+    expected = [(offset,) for offset, body in enumerate(payloads) if decode_in_python(body) == "bad_ts"]
+    assert tuples(messages.find_rejects(as_messages(spark, payloads)), "topic_offset") == expected
 
 
 def test_published_readings_decode_to_themselves(spark, odd_dir, tmp_path):

@@ -38,12 +38,14 @@ def test_faults_are_recognised_on_held_out_sensors(spark, data_dirs, tmp_path):
     assert saved_json(tmp_path / "quality")["area_under_roc"] == pytest.approx(area, abs=0.01)
 
     flipped = inspections.withColumn("faulty", F.col("faulty") != (F.col("id") % 4 == 0))
-    assert_same_rows(faults.classify_faults(readings, flipped, str(tmp_path)).drop("verdict"), scored.drop("verdict"))
+    again = faults.classify_faults(readings, flipped, str(tmp_path / "again"))
+    assert_same_rows(again.drop("verdict"), scored.drop("verdict"))
 
 
 @pytest.mark.parametrize("verdicts", [[], [True, True]], ids=["no_verdicts", "one_class"])
 def test_without_both_verdicts_all_fault_scores_are_equal(spark, odd_dir, tmp_path, verdicts):
-    visits = frame(spark, schemas.INSPECTION, [(sensor, sensor, at(0), verdict) for sensor, verdict in enumerate(verdicts, 1)])
+    rows = [(sensor, sensor, at(0), verdict) for sensor, verdict in enumerate(verdicts, 1)]
+    visits = frame(spark, schemas.INSPECTION, rows)
     scored = faults.classify_faults(read_input(spark, odd_dir, "readings"), visits, str(tmp_path))
     assert set(tuples(scored, "fault_score")) == {(0.5,)}
 
@@ -66,7 +68,8 @@ def test_alert_risk_predicts_the_last_day_without_seeing_it(spark, data_dirs, tm
     changed = windows.withColumns(
         {"anomaly": F.col("anomaly") != on_target_day, "num_anomaly": F.col("num_anomaly") + on_target_day.cast("int")}
     )
-    assert_same_rows(alert_risk.predict_alert_risk(changed, str(tmp_path)).drop("flagged"), predicted.drop("flagged"))
+    again = alert_risk.predict_alert_risk(changed, str(tmp_path / "again"))
+    assert_same_rows(again.drop("flagged"), predicted.drop("flagged"))
 
 
 @pytest.mark.parametrize("fleet", ["small", "medium", "large"])
@@ -84,7 +87,8 @@ def test_behaviour_clusters_are_tight_and_settled(spark, data_dirs, tmp_path, fl
 
 
 def test_fewer_distinct_behaviours_than_clusters(spark, tmp_path):
-    windows = frame(spark, schemas.WINDOW, [(sensor, None, None, 0.1, None, sensor % 2, False) for sensor in range(1, 6)])
+    rows = [(sensor, None, None, 0.1, None, sensor % 2, False) for sensor in range(1, 6)]
+    windows = frame(spark, schemas.WINDOW, rows)
     clusters = behaviour.cluster_behaviour(windows, str(tmp_path))
     assert tuples(clusters, "id", "cluster_no") == [(1, 0), (2, 1), (3, 0), (4, 1), (5, 0)]
 

@@ -19,7 +19,8 @@ CLIPPED = "id bigint, n_readings bigint, n_kept bigint, n_passes int, mean_val d
 
 
 def sensor_values(data_dir):
-    return dict(tuples(run_sql(f"SELECT id, list(val ORDER BY event_ts, seq) FROM {USABLE_READINGS} GROUP BY id", data_dir)))
+    in_order = f"SELECT id, list(val ORDER BY event_ts, seq) FROM {USABLE_READINGS} GROUP BY id"
+    return dict(tuples(run_sql(in_order, data_dir)))
 
 
 def smoothed(values):
@@ -55,7 +56,7 @@ def test_lowess_of_long_series_stays_close_to_the_exact_fit(spark, configure, gr
 def test_lowess_of_tiny_series_with_spikes(spark):
     chance = np.random.default_rng(1)
     series = {sensor: (31 + chance.standard_t(1, 10 + sensor % 12) / 10).round(2) for sensor in range(600)}
-    expected = [(sensor, *point) for sensor, values in series.items() for point in enumerate(brute_force.lowess(values))]
+    expected = [(sensor, *point) for sensor in series for point in enumerate(brute_force.lowess(series[sensor]))]
     fitted = lowess.with_trend(daily_series(seconds_of(spark, series))).select("id", "pos", "trend")
     assert_same_rows(fitted, table("id bigint, pos bigint, trend double", expected), 1e-6)
 
@@ -63,7 +64,8 @@ def test_lowess_of_tiny_series_with_spikes(spark):
 def test_cusum_alarms(spark, data_dir):
     series = brute_force.stored_series(data_dir)
     expected = [(*key, *alarm) for key, values in series.items() for alarm in brute_force.cusum(values)]
-    assert_same_rows(history.cusum_alarms(spark, data_dir).drop("start_ts"), table(f"id bigint, utc_day date, {ALARM}", expected))
+    alarms = history.cusum_alarms(spark, data_dir).drop("start_ts")
+    assert_same_rows(alarms, table(f"id bigint, utc_day date, {ALARM}", expected))
 
 
 def test_cusum_across_blocks_even_when_the_sums_never_forget(spark, configure):
@@ -89,7 +91,8 @@ def test_sigma_clipping_with_too_many_distinct_values_for_a_task(spark, configur
 def test_low_and_high_pass(spark, data_dir):
     readings = run_sql(f"SELECT seq, id, val FROM {USABLE_READINGS} ORDER BY event_ts, seq", data_dir)
     low_pass = readings.to_pandas().groupby("id")["val"].transform(smoothed).to_numpy()
-    expected = readings.append_column("low_pass", [low_pass]).append_column("high_pass", [readings["val"].to_numpy() - low_pass])
+    high_pass = readings["val"].to_numpy() - low_pass
+    expected = readings.append_column("low_pass", [low_pass]).append_column("high_pass", [high_pass])
     assert_same_rows(detector.low_high_pass_filter(spark, data_dir), expected)
 
 

@@ -22,7 +22,8 @@ def scattered_dir(tmp_path_factory):
     for lon, gap in ((20, 199.5), (21, 200.5)):
         for north in (0, gap / METRES_PER_DEGREE):
             places += [(10 + north, lon + east / METRES_PER_DEGREE) for east in chance.uniform(0, 60, 60)]
-    write_input(folder, "nodes", [(sensor, *places[index]) for sensor, index in enumerate(chance.permutation(len(places)))])
+    shuffled = chance.permutation(len(places))
+    write_input(folder, "nodes", [(sensor, *places[index]) for sensor, index in enumerate(shuffled)])
     windows = [(sensor, at(5 * (sensor % 2)), None, None, None, 2, True) for sensor in range(len(places))]
     write_input(folder, "window_history", windows)
     return str(folder)

@@ -11,8 +11,10 @@ from kilnwatch import schemas
 from kilnwatch.operators.baselines import robust_baselines
 from kilnwatch.plans import feed_sql, streams, streams_sql
 from kilnwatch.sources.dataset import read_input, stream_input
+from kilnwatch.sources.files import SharedPath
 from kilnwatch.sources.folder_table import FolderTable
 from kilnwatch.sources.store import TableStore
+from kilnwatch.sources.workspace import shared_root
 from kilnwatch.streaming import activity, alerts, dashboard, detector, downsampler, readings
 from kilnwatch.streaming.runner import StreamRunner, wait_for
 from tests import brute_force
@@ -75,7 +77,12 @@ def run_in_thirds(feed, odd_dir, inputs, start) -> None:
     ("stream", "start", "spec", "sql"),
     [
         ("detector", detector.start_detector, schemas.WINDOWS, streams_sql.ANOMALY_STREAM_JOB),
-        ("arrival_detector", detector.start_arrival_detector, detector.ARRIVAL_WINDOWS, streams_sql.ARRIVAL_BATCH_ANOMALY_JOB),
+        (
+            "arrival_detector",
+            detector.start_arrival_detector,
+            detector.ARRIVAL_WINDOWS,
+            streams_sql.ARRIVAL_BATCH_ANOMALY_JOB,
+        ),
         ("downsampler", downsampler.start_downsampler, schemas.DOWNSAMPLED, streams_sql.DOWNSAMPLE_STREAM_JOB),
         ("deduplicator", readings.start_deduplicator, readings.CLEAN_READINGS, streams_sql.STREAM_DEDUPE_RESENDS),
     ],
@@ -117,7 +124,9 @@ def test_status_survives_restarts(spark, feed, odd_dir):
 def test_scores_keep_their_first_baselines_across_restarts(spark, feed, odd_dir):
     baselines = robust_baselines(read_input(spark, odd_dir, "readings"))
     offered = iter([baselines, *[baselines.limit(0)] * 3])
-    run_in_thirds(feed, odd_dir, ["topic_messages"], lambda rows, runner: readings.start_scorer(rows, next(offered), runner))
+    run_in_thirds(
+        feed, odd_dir, ["topic_messages"], lambda rows, runner: readings.start_scorer(rows, next(offered), runner)
+    )
     assert_same_rows(feed.written(readings.SCORED_READINGS), run_sql(streams_sql.STREAM_BASELINE_SCORES, odd_dir))
 
 
@@ -143,10 +152,12 @@ def test_a_second_split_over_batches_gets_one_exactly_rounded_row(feed):
 
 
 def test_a_late_reading_joins_two_sessions(feed):
-    for moments, expected in (((-10, 10, 20.001), [(-10, -10), (10, 10), (20.001, 20.001)]), ((0,), [(-10, 10), (20.001, 20.001)])):
+    apart, joined = [(-10, -10), (10, 10), (20.001, 20.001)], [(-10, 10), (20.001, 20.001)]
+    for moments, expected in (((-10, 10, 20.001), apart), ((0,), joined)):
         feed.deliver("readings", table(schemas.READING, [(0, 1, at(moment), 1.0) for moment in moments]))
         wait_for(activity.start_sessions(feed.stream("readings"), feed.runner))
-        assert tuples(feed.written(activity.SESSIONS), "start_ts", "end_ts") == [tuple(map(at, span)) for span in expected]
+        sessions = tuples(feed.written(activity.SESSIONS), "start_ts", "end_ts")
+        assert sessions == [tuple(map(at, span)) for span in expected]
 
 
 def test_a_late_window_withdraws_an_alert_raised_days_later(feed):
@@ -156,6 +167,35 @@ def test_a_late_window_withdraws_an_alert_raised_days_later(feed):
         assert tuples(feed.written(alerts.TRANSITIONS)) == [(1, at(start), "raised", 2)]
 
 
+def test_closed_seconds_are_appended_once_across_a_crash(feed, data_dirs):
+    arrivals = pq.read_table(f"{data_dirs['small']}/topic_messages.parquet").sort_by("broker_ts")
+    half, start = arrivals.num_rows // 2, downsampler.start_closing_downsampler
+    feed.deliver("topic_messages", arrivals[:half])
+    wait_for(start(feed.stream("topic_messages"), feed.runner))
+    feed.deliver("topic_messages", arrivals[half:])
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        wait_for(start(feed.stream("topic_messages"), CrashingRunner(feed.runner.store, feed.runner.checkpoints)))
+    wait_for(start(feed.stream("topic_messages"), feed.runner))
+    expected = run_sql(streams_sql.STREAM_CLOSED_SECONDS, data_dirs["small"])
+    assert_same_rows(feed.written(downsampler.CLOSED_SECONDS), expected)
+
+
+def test_micro_batches_leave_no_scratch_folders_behind(spark, feed):
+    root = SharedPath(spark, shared_root(spark))
+    before = set(root.names())
+    for value in (30.0, 31.0):
+        feed.send(payload(1, at(0), value))
+        wait_for(detector.start_detector(feed.stream("topic_messages"), feed.runner))
+    assert set(root.names()) == before
+
+
+def test_results_can_be_previewed(feed, capsys):
+    feed.send(payload(1, at(0), 123.45))
+    runner = StreamRunner(feed.runner.store, feed.runner.checkpoints, preview_rows=5)
+    wait_for(downsampler.start_downsampler(feed.stream("topic_messages"), runner))
+    assert "123.45" in capsys.readouterr().out
+
+
 def test_an_empty_batch_writes_nothing(feed):
     feed.send()
     wait_for(detector.start_detector(feed.stream("topic_messages"), feed.runner))
@@ -183,7 +223,8 @@ def test_a_failed_write_fails_only_its_own_stream(feed, monkeypatch):
 def test_a_following_stream_writes_as_messages_come(feed):
     feed.send(payload(1, at(0), 30.0))
     runner = StreamRunner(feed.runner.store, feed.runner.checkpoints, follow=True)
-    query = runner.start_on_topic("copy", feed.stream("topic_messages"), runner.store.table(schemas.ARCHIVE).append_batch, 1)
+    copies = runner.store.table(schemas.ARCHIVE)
+    query = runner.start_on_topic("copy", feed.stream("topic_messages"), copies.append_batch, 1)
     try:
         for count in (1, 2):
             query.processAllAvailable()

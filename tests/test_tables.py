@@ -43,7 +43,8 @@ def test_save_modes(spark, store):
     stored = store.table(DOWNSAMPLED)
     assert not stored.exists()
     assert stored.read_or_empty().count() == 0
-    for sensor, mode, expected in ((1, "error", [1]), (2, "append", [1, 2]), (3, "ignore", [1, 2]), (4, "overwrite", [4])):
+    writes = [(1, "error", [1]), (2, "append", [1, 2]), (3, "ignore", [1, 2]), (4, "overwrite", [4])]
+    for sensor, mode, expected in writes:
         stored.write(seconds(spark, (sensor, sensor * DAY, 1.0)), mode)
         assert [sensor for (sensor,) in tuples(stored.read(), "id")] == expected
     with pytest.raises(TableExistsError):
@@ -102,6 +103,36 @@ def test_reading_by_time(spark, store):
     assert tuples(stored.read_near(seconds(spark, (5, DAY + 2, 0.0))), "start_ts") == [(at(DAY),)]
 
 
+def test_reading_near_rows_skips_the_rest_of_their_folders(spark, store):
+    stored = store.table(DOWNSAMPLED)
+    stored.write(seconds(spark, *[(1, start, 1.0) for start in (-3, 0, 29, 30, 34, 35, 9 * DAY)]), "error")
+    near = stored.read_near(seconds(spark, (2, 31, 0.0), (2, -1, 0.0), (2, 5 * DAY, 0.0)))
+    assert tuples(near, "start_ts") == [(at(-3),), (at(30),), (at(34),)]
+    assert stored.read_near(seconds(spark)) is None
+
+
+def test_reading_near_rows_from_very_many_stretches(spark, store):
+    stored, scattered = store.table(DOWNSAMPLED), seconds(spark, *[(1, 600 * step, 1.0) for step in range(70)])
+    stored.write(scattered, "error")
+    assert tuples(stored.read_near(scattered)) == tuples(scattered)
+
+
+def test_the_newest_rows_come_from_as_few_days_as_possible(spark, store):
+    stored = store.table(DOWNSAMPLED)
+    stored.write(seconds(spark, *[(1, day * DAY + DAY / 2, 1.0) for day in (0, 4, 4, 9)]), "error")
+    assert [stored.read_newest(count).count() for count in (1, 2, 5)] == [1, 3, 4]
+
+
+def test_all_connections_share_the_rows_of_a_single_sensor(spark):
+    database = TableStore(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", {"numPartitions": "4"})
+    starts = [None, *(at(second) for second in range(0, DAY, 900))]
+    windows = frame(spark, schemas.WINDOW, [(1, start, None, None, None, 0, False) for start in starts])
+    database.table(WINDOWS).upsert(windows)
+    stored = database.table(WINDOWS).read()
+    assert tuples(stored) == tuples(windows)
+    assert max(tuples(stored.groupBy(F.spark_partition_id()).count(), "count")) <= (len(starts) // 2 + 1,)
+
+
 def test_a_failed_write_is_raised_and_changes_nothing(spark, store):
     stored, before = store.table(DOWNSAMPLED), seconds(spark, (1, 0, 1.0))
     stored.write(before, "error")
