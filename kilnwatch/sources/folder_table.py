@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Sequence
+from contextlib import nullcontext
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,8 @@ from kilnwatch.sources.workspace import cached
 
 SENSOR_BUCKETS = 8
 
+# Batches that later ones search are sorted and cut into small pages, most of which a filter can skip.
+_SEARCHED_PAGE_ROWS = 2_000
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _MERGES, _STAGED, _PUBLISHED = "_merges", "_STAGED", "_PUBLISHED"
 
@@ -44,6 +47,8 @@ class FolderTable(Table):
         rows = self._conform(rows).withColumn(BY_BATCH, F.lit(batch))
         if not self.spec.bulk:
             rows = rows.withColumns(self._levels).hint("rebalance", *self._levels)
+        if self.spec.live:
+            rows = rows.sortWithinPartitions(self.spec.time_column, *self.spec.key)
         self._replace_folders(rows)
 
     def replace_days(self, rows: DataFrame, days: Sequence[date]) -> None:
@@ -53,14 +58,14 @@ class FolderTable(Table):
             self._replace_folders(rows)
         self._empty(outdated)
 
-    def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
+    def upsert(self, rows: DataFrame, removed: DataFrame | None = None, identities: DataFrame | None = None) -> None:
         rows = self._conform(rows)
         if not self.exists():
             self._replace_folders(rows)
             return
         self.recover()
-        with cached(rows):
-            scope = self._scope(rows, removed)
+        with cached(rows) if identities is None else nullcontext(identities) as incoming:
+            scope = self._scope(incoming, removed)
             touched = self._stored(self._folders_of(scope))
             if not touched:
                 self._replace_folders(rows)
@@ -149,6 +154,8 @@ class FolderTable(Table):
 
     def _save(self, rows: DataFrame, mode: str, overwrite: str = "static") -> None:
         writer = rows.withColumns(self._levels).write.partitionBy(*self._levels)
+        if self.spec.live and BY_BATCH in self._levels:
+            writer = writer.option("parquet.page.row.count.limit", _SEARCHED_PAGE_ROWS)
         writer.mode(mode).option("partitionOverwriteMode", overwrite).parquet(str(self.path))
 
     def _replace_folders(self, rows: DataFrame) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kilnwatch.functions.clock import DAY, MINUTE, day_span, floor_to, from_micros, plus_seconds
 from kilnwatch.schemas import BY_BATCH, TableSpec
 from kilnwatch.sources.table import SLOT, Table
-from kilnwatch.sources.workspace import cached
+from kilnwatch.sources.workspace import materialize, scratch_scope
 
 _SLOT_END = "slot_end"
 _NEAR_SECONDS = 10 * MINUTE
@@ -51,19 +51,27 @@ class JdbcTable(Table):
 
     def append_batch(self, rows: DataFrame, batch: str) -> None:
         label = F.lit(batch).alias(BY_BATCH)
-        self._exchange(self._conform(rows).select("*", label), self.spark.range(1).select(label))
+        with self._computed(rows) as rows:
+            self._exchange(rows.select("*", label), self.spark.range(1).select(label))
 
     def replace_days(self, rows: DataFrame, days: Sequence[date]) -> None:
         starts = F.array(*[F.lit(day_span(day)[0]) for day in days]).cast("array<timestamp>")
         scope = self.spark.range(1).select(F.explode(starts).alias(SLOT))
-        self._exchange(self._conform(rows), scope.withColumn(_SLOT_END, plus_seconds(SLOT, DAY)))
+        with self._computed(rows) as rows:
+            self._exchange(rows, scope.withColumn(_SLOT_END, plus_seconds(SLOT, DAY)))
 
-    def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        rows = self._conform(rows)
-        scope = self._with_slot(self._scope(rows, removed)).select(*self._identity)
-        if self.spec.slot_seconds:
-            scope = scope.withColumn(_SLOT_END, plus_seconds(SLOT, self.spec.slot_seconds))
-        self._exchange(rows, scope)
+    def upsert(self, rows: DataFrame, removed: DataFrame | None = None, identities: DataFrame | None = None) -> None:
+        with self._computed(rows) as rows:
+            scope = self._with_slot(self._scope(rows, removed)).select(*self._identity)
+            if self.spec.slot_seconds:
+                scope = scope.withColumn(_SLOT_END, plus_seconds(SLOT, self.spec.slot_seconds))
+            self._exchange(rows, scope)
+
+    @contextmanager
+    def _computed(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """The rows, computed once by the whole cluster and not by the few tasks that hold a connection."""
+        with scratch_scope(self.spark):
+            yield materialize(self._conform(rows))
 
     def _exchange(self, rows: DataFrame, scope: DataFrame) -> None:
         """In one transaction, delete the stored rows that match a row of ``scope`` and insert ``rows``."""
@@ -73,7 +81,7 @@ class JdbcTable(Table):
         columns = _quoted(rows.columns)
         if not self.exists():
             self._create(rows)
-        with cached(rows), self._staged(rows) as new_rows, self._staged(scope) as replaced:
+        with self._staged(rows) as new_rows, self._staged(scope) as replaced:
             self._check_count(new_rows, rows.count())
             self._execute(
                 f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {replaced} s WHERE {matches})",

@@ -97,8 +97,12 @@ class Table(ABC):
         """Make ``rows`` the whole content of these UTC days, and leave the other days alone."""
 
     @abstractmethod
-    def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """Put ``rows`` in place of the stored rows with their identity, and drop those with one in ``removed``."""
+    def upsert(self, rows: DataFrame, removed: DataFrame | None = None, identities: DataFrame | None = None) -> None:
+        """Put ``rows`` in place of the stored rows with their identity, and drop those with one in ``removed``.
+
+        A caller that has the key and time of exactly these rows at hand can pass them as ``identities``. That spares
+        the table from keeping the rows while it finds out where they belong.
+        """
 
     def recover(self) -> None:
         """Finish an upsert that was cut short. The next upsert does so itself; a store with transactions has none."""

@@ -55,7 +55,8 @@ def start_sliding_stats(
         return _add_up(per_step.withColumn("window_start", F.explode(starts)), "window_start")
 
     def summarise(sums: DataFrame, batch: str) -> None:
-        table.upsert(_add_up(journal.record(sums, batch), "window_start").withColumns(statistics))
+        with journal.recording(sums, batch) as all_sums:
+            table.upsert(_add_up(all_sums, "window_start").withColumns(statistics), identities=sums)
 
     terms = usable_readings(readings).select(
         "id",

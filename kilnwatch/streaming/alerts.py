@@ -11,7 +11,7 @@ from kilnwatch.operators.alerts import slots
 from kilnwatch.operators.cleaning import timed_windows, usable_means
 from kilnwatch.operators.joins import repeat_rows
 from kilnwatch.schemas import BY_BATCH, BY_DAY, TableSpec
-from kilnwatch.sources.workspace import cached
+from kilnwatch.sources.workspace import cached, materialize
 from kilnwatch.streaming.journal import Journal
 from kilnwatch.streaming.runner import StreamRunner
 
@@ -46,14 +46,15 @@ def start_transitions(windows: DataFrame, runner: StreamRunner) -> StreamingQuer
     hour_ends, table = runner.state_table(stream, _HOUR_ENDS), runner.store.table(TRANSITIONS)
 
     def revise(new_slots: DataFrame, batch: str) -> None:
-        with cached(_whole_hours(journal.record(new_slots, batch))) as hours:
-            has_history = hour_ends.exists()
-            hour_ends.upsert(_ends_of(hours))
-            context = hours.withColumn("touched", F.lit(True))
-            if has_history:
-                context = context.unionByName(_borders(hour_ends.read(), hours))
-            with cached(_judge(context)) as judged:
-                table.upsert(judged.where(F.isnotnull("transition")), removed=judged.where(F.isnull("transition")))
+        with journal.recording(new_slots, batch) as recorded:
+            hours = materialize(_whole_hours(recorded))
+        has_history = hour_ends.exists()
+        hour_ends.upsert(_ends_of(hours))
+        context = hours.withColumn("touched", F.lit(True))
+        if has_history:
+            context = context.unionByName(_borders(hour_ends.read(), hours))
+        with cached(_judge(context)) as judged:
+            table.upsert(judged.where(F.isnotnull("transition")), removed=judged.where(F.isnull("transition")))
 
     timed = timed_windows(windows).select("id", "start_ts", "num_anomaly", "anomaly")
     return runner.start(stream, timed, revise, prepare=_slots_by_hour)
@@ -68,20 +69,13 @@ def start_flagged_seconds(windows: DataFrame, downsampled: DataFrame, runner: St
     stream = "flagged_seconds"
     journal = Journal(runner, stream, f"{FLAGGED_SECONDS.schema}, copies bigint, arrival string", "second_ts")
     table = runner.store.table(FLAGGED_SECONDS)
-    is_window = F.isnotnull("window_ts")
 
     def count_copies(arrived: DataFrame) -> DataFrame:
         return arrived.groupBy(*arrived.columns).agg(F.count("*").alias("copies"))
 
     def match(counted: DataFrame, batch: str) -> None:
-        known = journal.record(counted.withColumn("arrival", F.lit(batch)), batch)
-        known = known.withColumn("is_new", F.col("arrival") == batch)
-        flagged = known.where(is_window).drop("downsample_avg")
-        means = known.where(~is_window).select(
-            "id", "second_ts", "downsample_avg", F.struct("copies", "is_new").alias("other")
-        )
-        pairs = flagged.join(means, ["id", "second_ts"]).where(F.col("is_new") | F.col("other.is_new"))
-        table.append_batch(repeat_rows(pairs, F.col("copies") * F.col("other.copies")), batch)
+        with journal.recording(counted.withColumn("arrival", F.lit(batch)), batch) as known:
+            table.append_batch(_new_pairs(known.withColumn("is_new", F.col("arrival") == batch)), batch)
 
     covered = F.array(*[plus_seconds(ceil_to_second("start_ts"), step) for step in range(WINDOW_SECONDS)])
     flagged_side = timed_windows(windows).where("anomaly").select(
@@ -92,6 +86,15 @@ def start_flagged_seconds(windows: DataFrame, downsampled: DataFrame, runner: St
     return runner.start(stream, both_sides, match, prepare=count_copies)
 
 
+def _new_pairs(known: DataFrame) -> DataFrame:
+    """The pairs of a window and a second of which either ``is_new``, as often as their ``copies`` multiply."""
+    is_window, other = F.isnotnull("window_ts"), F.struct("copies", "is_new").alias("other")
+    flagged = known.where(is_window).drop("downsample_avg")
+    means = known.where(~is_window).select("id", "second_ts", "downsample_avg", other)
+    pairs = flagged.join(means, ["id", "second_ts"]).where(F.col("is_new") | F.col("other.is_new"))
+    return repeat_rows(pairs, F.col("copies") * F.col("other.copies"))
+
+
 def _slots_by_hour(windows: DataFrame) -> DataFrame:
     return slots(windows).drop("tot_anom").withColumn("hour_ts", floor_to("slot_ts", HOUR))
 

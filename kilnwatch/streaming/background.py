@@ -1,0 +1,19 @@
+"""Overlapping the independent writes of a micro-batch, each of which is too small to keep the cluster busy."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+@contextmanager
+def in_background(spark: SparkSession, action: Callable[[], None]) -> Iterator[None]:
+    """Run ``action`` beside the block. Both have ended when the block is left, and a failure of either is raised."""
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        outcome = pool.submit(inheritable_thread_target(spark)(action))
+        yield
+        outcome.result()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kilnwatch.functions.clock import WINDOW_SECONDS, floor_to
@@ -46,8 +47,10 @@ def _start(
     table = runner.store.table(spec)
 
     def judge(readings: DataFrame, batch: str) -> None:
-        whole_windows = journal.record(readings.withColumn("window_ts", floor_to(order[0], WINDOW_SECONDS)), batch)
-        verdicts = runner.previewed(band.detect_windows(whole_windows, order))
-        table.upsert(verdicts.withColumnRenamed("window_ts", "batch_ts"))
+        windowed = readings.withColumn("window_ts", floor_to(order[0], WINDOW_SECONDS))
+        touched = windowed.select("id", F.col("window_ts").alias(spec.time_column)).distinct()
+        with journal.recording(windowed, batch) as whole_windows:
+            verdicts = runner.previewed(band.detect_windows(whole_windows, order))
+            table.upsert(verdicts.withColumnRenamed("window_ts", "batch_ts"), identities=touched)
 
     return runner.start_on_topic(stream, messages, judge, WINDOW_SECONDS)

@@ -36,8 +36,8 @@ def start_downsampler(messages: DataFrame, runner: StreamRunner) -> StreamingQue
     journal, table = Journal(runner, stream, _SUMS, "start_ts"), runner.store.table(DOWNSAMPLED)
 
     def average(readings: DataFrame, batch: str) -> None:
-        with cached(partial_sums(readings)) as sums:
-            table.upsert(runner.previewed(merge_partial_sums(journal.record(sums, batch))))
+        with cached(partial_sums(readings)) as sums, journal.recording(sums, batch) as all_sums:
+            table.upsert(runner.previewed(merge_partial_sums(all_sums)), identities=sums)
 
     return runner.start_on_topic(stream, messages, average, TRIGGER_SECONDS)
 
@@ -55,9 +55,9 @@ def start_on_time_downsampler(messages: DataFrame, runner: StreamRunner, latenes
 
     def average(readings: DataFrame, batch: str) -> None:
         set_aside.append_batch(readings.where(~on_time), batch)
-        with cached(partial_sums(readings, counted=on_time)) as sums:
-            seconds = merge_partial_sums(journal.record(sums, batch))
-            table.upsert(seconds.withColumnsRenamed({"n_counted": "n_on_time", "n_skipped": "n_late"}))
+        with cached(partial_sums(readings, counted=on_time)) as sums, journal.recording(sums, batch) as all_sums:
+            seconds = merge_partial_sums(all_sums).withColumnsRenamed({"n_counted": "n_on_time", "n_skipped": "n_late"})
+            table.upsert(seconds, identities=sums)
 
     return runner.start_on_topic(stream, messages, average, TRIGGER_SECONDS)
 

@@ -8,15 +8,22 @@ itself, so its cost follows the batch and not the history, and no row is too lat
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kilnwatch.operators.joins import lookup
 from kilnwatch.schemas import BY_BATCH, BY_DAY, TableSpec
 from kilnwatch.sources.files import SharedPath
+from kilnwatch.streaming.background import in_background
 from kilnwatch.streaming.runner import StreamRunner
 
+_MOST_LISTED_KEYS = 2_000
+_MOST_LISTED_INTERVALS = 100
+
 
 class Journal:
     """The facts of one stream, each belonging to a sensor and to the interval that starts at ``interval_column``."""
@@ -24,15 +31,32 @@ class Journal:
     def __init__(self, runner: StreamRunner, stream: str, schema: str, interval_column: str) -> None:
         spec = TableSpec("journal", schema, interval_column, (BY_DAY, BY_BATCH), live=True)
         self._table = runner.state_table(stream, spec)
-        self._keys = ["id", interval_column]
-
-    def record(self, facts: DataFrame, batch: str) -> DataFrame:
-        """Store a batch's facts, and return them with all earlier facts of the same sensors and intervals."""
-        earlier = self._table.read_near(facts, except_batch=batch)
-        self._table.append_batch(facts, batch)
-        if earlier is None:
-            return facts
-        return facts.unionByName(lookup(earlier, facts.select(*self._keys).distinct(), self._keys, "semi"))
+        self._interval = interval_column
+
+    @contextmanager
+    def recording(self, facts: DataFrame, batch: str) -> Iterator[DataFrame]:
+        """Store a batch's facts, while the block gets them with all earlier facts of the same sensors and intervals.
+
+        The block should not cache what it gets, because Spark drops that cache as soon as the facts are stored.
+        """
+        stored = self._table.read_near(facts, except_batch=batch)
+        with in_background(facts.sparkSession, lambda: self._table.append_batch(facts, batch)):
+            yield facts if stored is None else facts.unionByName(self._touched_by(facts, stored))
+
+    def _touched_by(self, facts: DataFrame, stored: DataFrame) -> DataFrame:
+        """A few keys become a filter, with which the scan skips all other pages. Many keys are joined."""
+        keys = facts.select("id", self._interval).distinct()
+        listed = keys.select("id", F.unix_micros(self._interval)).take(_MOST_LISTED_KEYS + 1)
+        sensors_at = defaultdict(list)
+        for sensor, micros in listed:
+            sensors_at[micros].append(f"{sensor}L")
+        if len(listed) > _MOST_LISTED_KEYS or len(sensors_at) > _MOST_LISTED_INTERVALS:
+            return lookup(stored, keys, keys.columns, "semi")
+        conditions = [
+            f"{self._interval} = timestamp_micros({micros}) AND id IN ({', '.join(sensors)})"
+            for micros, sensors in sensors_at.items()
+        ]
+        return stored.where(" OR ".join(conditions))
 
 
 def decide_once(folder: SharedPath, batch: str, decide: Callable[[], DataFrame]) -> DataFrame:

@@ -19,6 +19,7 @@ from kilnwatch.sources.folder_table import FolderTable
 from kilnwatch.sources.store import TableStore
 from kilnwatch.sources.table import Table
 from kilnwatch.sources.workspace import cached, scratch_folder, scratch_scope
+from kilnwatch.streaming.background import in_background
 
 _LOG = logging.getLogger(__name__)
 
@@ -111,8 +112,8 @@ class StreamRunner:
         rejects, decode = self.rejects(stream), wire.decoder()
 
         def route(decoded: DataFrame, batch: str) -> None:
-            rejects.append_batch(wire.rejected(decoded), batch)
-            write(wire.accepted(decoded), batch)
+            with in_background(decoded.sparkSession, lambda: rejects.append_batch(wire.rejected(decoded), batch)):
+                write(wire.accepted(decoded), batch)
 
         return self.start(stream, messages, route, trigger_seconds, prepare=lambda batch: decode(wire.spread(batch)))
 

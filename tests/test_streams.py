@@ -205,10 +205,10 @@ def test_an_empty_batch_writes_nothing(feed):
 def test_a_failed_write_fails_only_its_own_stream(feed, monkeypatch):
     upsert = FolderTable.upsert
 
-    def fail_for_windows(self, rows):
+    def fail_for_windows(self, rows, **options):
         if self.spec == schemas.WINDOWS:
             raise OSError("disk full")
-        upsert(self, rows)
+        upsert(self, rows, **options)
 
     feed.send(payload(1, at(0), 30.0))
     messages = feed.stream("topic_messages")
@@ -220,6 +220,31 @@ def test_a_failed_write_fails_only_its_own_stream(feed, monkeypatch):
     assert feed.written(schemas.WINDOWS).count() == 1
 
 
+@pytest.mark.parametrize("doomed", ["journal", "detector_rejects"])
+def test_a_failed_side_write_fails_the_stream(feed, monkeypatch, doomed):
+    append_batch = FolderTable.append_batch
+
+    def fail_for_one_table(self, rows, batch):
+        if self.spec.name == doomed:
+            raise OSError("disk full")
+        append_batch(self, rows, batch)
+
+    feed.send(payload(1, at(0), 30.0))
+    monkeypatch.setattr(FolderTable, "append_batch", fail_for_one_table)
+    with pytest.raises(StreamingQueryException, match="disk full"):
+        wait_for(detector.start_detector(feed.stream("topic_messages"), feed.runner))
+
+
+@pytest.mark.parametrize("revised", [3, 2_500], ids=["few_keys", "many_keys"])
+def test_a_later_batch_finds_its_sensors_among_thousands(feed, revised):
+    sensors = [-(2**63), 2**63 - 1, *range(4_321, 0, -1)]
+    for senders, value in ((sensors, 30.0), (sensors[:revised], 32.0)):
+        feed.send(*[payload(sensor, at(0), value) for sensor in senders])
+        wait_for(downsampler.start_downsampler(feed.stream("topic_messages"), feed.runner))
+    expected = [(sensor, 31.0 if number < revised else 30.0) for number, sensor in enumerate(sensors)]
+    assert tuples(feed.written(schemas.DOWNSAMPLED), "id", "downsample_avg") == sorted(expected)
+
+
 def test_a_following_stream_writes_as_messages_come(feed):
     feed.send(payload(1, at(0), 30.0))
     runner = StreamRunner(feed.runner.store, feed.runner.checkpoints, follow=True)
