@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from argparse import Namespace
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -17,7 +18,7 @@ from kilnwatch.settings import Settings
 from kilnwatch.sources.dataset import read_input, stream_input
 from kilnwatch.sources.location_file import read_location_lines
 from kilnwatch.streaming import activity, alerts, dashboard, detector, downsampler, readings
-from kilnwatch.streaming.runner import wait_for
+from kilnwatch.streaming.runner import keep_running
 
 TOPIC_STREAMS = {
     "detector": detector.start_detector,
@@ -50,14 +51,15 @@ def run_streams(settings: Settings, options: Namespace) -> None:
     """Run streams on the topic; by default the detector and the downsampler."""
     runner = settings.runner(follow=not options.once, preview_rows=options.preview)
     messages = settings.topic().stream(settings.spark)
-    wait_for(*[TOPIC_STREAMS[name](messages, runner) for name in options.names or ("detector", "downsampler")])
+    names = options.names or ("detector", "downsampler")
+    keep_running(*[partial(TOPIC_STREAMS[name], messages, runner) for name in names])
 
 
 def score_topic(settings: Settings, options: Namespace) -> None:
     """Score every message against its sensor's baseline in stored readings."""
     normal = baselines.robust_baselines(_readings(settings, options))
     messages = settings.topic().stream(settings.spark)
-    wait_for(readings.start_scorer(messages, normal, settings.runner(follow=not options.once)))
+    keep_running(partial(readings.start_scorer, messages, normal, settings.runner(follow=not options.once)))
 
 
 def follow_folder(settings: Settings, options: Namespace) -> None:
@@ -68,7 +70,7 @@ def follow_folder(settings: Settings, options: Namespace) -> None:
         read = read_input if table == "nodes" else stream_input
         return read(settings.spark, options.data_dir, table)
 
-    wait_for(start(*map(source, tables), settings.runner(follow=not options.once)))
+    keep_running(partial(start, *map(source, tables), settings.runner(follow=not options.once)))
 
 
 def count_daily_anomalies(settings: Settings, options: Namespace) -> None:

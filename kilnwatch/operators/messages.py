@@ -82,7 +82,8 @@ def rejected(decoded: DataFrame) -> DataFrame:
 
 def find_rejects(messages: DataFrame) -> DataFrame:
     """The :func:`rejected` ones of raw messages, without decoding the many that are sound at a glance."""
-    return rejected(decode(messages.where(~_has_usual_spelling(_SURELY_REAL_CLOCK))))
+    suspects = messages.where(~_has_usual_spelling(_SURELY_REAL_CLOCK))
+    return rejected(decode(spread(suspects)))
 
 
 def encode(readings: DataFrame) -> DataFrame:

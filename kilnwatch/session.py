@@ -15,17 +15,20 @@ MAX_BROADCAST_ROWS = "spark.kilnwatch.maxBroadcastRows"
 
 _BLOCK_ROWS = 125_000
 
-WRITER_SETTINGS = {
+THROUGHPUT_SETTINGS = {
     # Spark's default, INT96, carries no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Telemetry comes roughly in time order, so a task fills few folders and need not sort its rows by folder.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Rows are cached for seconds only, and compressing them would take as long as decoding them.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Readings shrink to a few bytes each in a shuffle, so Spark's least megabyte per task would leave cores idle.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
+"""What streams apply to their micro-batches in any session that does not say otherwise."""
 
 RECOMMENDED_SETTINGS = {
-    **WRITER_SETTINGS,
+    **THROUGHPUT_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

@@ -72,7 +72,7 @@ class FolderTable(Table):
                 return
             stored = self._with_slot(self._read_folders(touched))
             kept = stored.join(self._with_slot(scope), self._identity, "anti")
-            self._merge(self._conform(kept).unionByName(rows), set() if removed is None else touched)
+            self._merge(rows.unionByName(self._conform(kept)), set() if removed is None else touched)
 
     def _merge(self, content: DataFrame, may_end_empty: set[str]) -> None:
         """Replace folders by ``content`` that was computed from them.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -13,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kilnwatch.operators import messages as wire
 from kilnwatch.schemas import REJECTS, TableSpec
-from kilnwatch.session import WRITER_SETTINGS, fill_in_settings
+from kilnwatch.session import THROUGHPUT_SETTINGS, fill_in_settings
 from kilnwatch.sources.files import SharedPath
 from kilnwatch.sources.folder_table import FolderTable
 from kilnwatch.sources.store import TableStore
@@ -86,7 +87,7 @@ class StreamRunner:
         def write_unless_empty(batch: DataFrame, batch_id: int) -> None:
             spark, started = batch.sparkSession, time.monotonic()
             # A stream runs in its own copy of the session, so the caller's settings stay as they are.
-            fill_in_settings(spark, WRITER_SETTINGS)
+            fill_in_settings(spark, THROUGHPUT_SETTINGS)
             # Batch numbers start again with a new checkpoint; the query id keeps the labels apart.
             query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             with scratch_scope(spark), cached(prepare(batch) if prepare else batch) as prepared:
@@ -128,3 +129,28 @@ def wait_for(*queries: StreamingQuery) -> None:
             failures.append(failure)
     if failures:
         raise failures[0]
+
+
+def keep_running(*starts: Callable[[], StreamingQuery], attempts: int = 3) -> None:
+    """Start streams and wait for them, resuming any that fails from its checkpoint while the others go on.
+
+    When one has failed ``attempts`` times without finishing a batch in between, all stop and its failure is raised.
+    """
+    running, failures = {}, Counter()
+    try:
+        for start in starts:
+            running[start] = start()
+        while running:
+            for start, query in list(running.items()):
+                try:
+                    if query.awaitTermination(timeout=1):
+                        del running[start]
+                except StreamingQueryException:
+                    failures[start] = 1 if query.lastProgress else failures[start] + 1
+                    if failures[start] >= attempts:
+                        raise
+                    _LOG.warning("Stream %s failed and is being resumed.", query.id)
+                    running[start] = start()
+    finally:
+        for query in running.values():
+            query.stop()

@@ -16,7 +16,7 @@ from kilnwatch.sources.folder_table import FolderTable
 from kilnwatch.sources.store import TableStore
 from kilnwatch.sources.workspace import shared_root
 from kilnwatch.streaming import activity, alerts, dashboard, detector, downsampler, readings
-from kilnwatch.streaming.runner import StreamRunner, wait_for
+from kilnwatch.streaming.runner import StreamRunner, keep_running, wait_for
 from tests import brute_force
 from tests.builders import at, payload, table, tuples
 from tests.compare import assert_same_rows, run_sql
@@ -220,6 +220,20 @@ def test_a_failed_write_fails_only_its_own_stream(feed, monkeypatch):
     assert feed.written(schemas.WINDOWS).count() == 1
 
 
+def test_a_failed_stream_is_resumed_until_it_has_failed_too_often(feed):
+    crashing, batches = CrashingRunner(feed.runner.store, feed.runner.checkpoints), []
+
+    def stream_run_by(name, *runners):
+        turns = iter(runners)
+        return lambda: next(turns).start(name, feed.stream("topic_messages"), lambda *_: batches.append(name))
+
+    feed.send(payload(1, at(0), 30.0))
+    keep_running(stream_run_by("shaky", crashing, crashing, feed.runner), stream_run_by("steady", feed.runner))
+    assert sorted(batches) == ["shaky"] * 3 + ["steady"]
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        keep_running(stream_run_by("broken", crashing, crashing, crashing))
+
+
 @pytest.mark.parametrize("doomed", ["journal", "detector_rejects"])
 def test_a_failed_side_write_fails_the_stream(feed, monkeypatch, doomed):
     append_batch = FolderTable.append_batch
