@@ -95,6 +95,7 @@ def _add_maintenance(add: AddCommand) -> None:
 def _add_reports(add: AddCommand) -> None:
     report = add("report", commands.report)
     report.add_argument("name", choices=("map", "chart"))
+    report.add_argument("--locations", metavar="CSV", help="place sensors by this file instead of the location table")
     sql = add("sql", commands.run_sql)
     sql.add_argument("statement")
     learn = add("learn", commands.learn)

@@ -16,7 +16,7 @@ from kilnwatch.operators import band, baselines, reports
 from kilnwatch.plans.catalog import all_queries
 from kilnwatch.settings import Settings
 from kilnwatch.sources.dataset import read_input, stream_input
-from kilnwatch.sources.location_file import read_location_lines
+from kilnwatch.sources.location_file import read_location_csv, read_location_lines
 from kilnwatch.streaming import activity, alerts, dashboard, detector, downsampler, readings
 from kilnwatch.streaming.runner import keep_running
 
@@ -131,7 +131,11 @@ def merge_locations(settings: Settings, options: Namespace) -> DataFrame:
 def report(settings: Settings, options: Namespace) -> DataFrame:
     """Show the data of the dashboard's map or bar chart."""
     store = settings.store()
-    windows, places = store.table(schemas.WINDOWS), store.table(schemas.LOCATIONS).read_or_empty()
+    windows = store.table(schemas.WINDOWS)
+    if options.locations:
+        places = read_location_csv(settings.spark, options.locations)
+    else:
+        places = store.table(schemas.LOCATIONS).read_or_empty()
     if options.name == "map":
         return reports.live_map(windows.read_newest(reports.MAP_MARKERS), places)
     return reports.top_sensors_chart(windows.read(), places)

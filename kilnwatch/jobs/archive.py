@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from kilnwatch.operators import downsample
 from kilnwatch.operators import messages as wire
 from kilnwatch.schemas import ARCHIVE, REJECTS, ROLLUPS
+from kilnwatch.sources.background import in_background
 from kilnwatch.sources.store import TableStore
 from kilnwatch.sources.table import Table
 from kilnwatch.sources.topic import Topic
@@ -20,8 +21,8 @@ def archive_messages(messages: DataFrame, store: TableStore, capture: str) -> Ta
     large to cache.
     """
     archive = store.table(ARCHIVE)
-    archive.append_batch(wire.accepted(wire.decode(wire.spread(messages))), capture)
-    quarantine_messages(messages, store, capture)
+    with in_background(store.spark, lambda: quarantine_messages(messages, store, capture)):
+        archive.append_batch(wire.accepted(wire.decode(wire.spread(messages))), capture)
     return archive
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kilnwatch.operators import band, downsample
 from kilnwatch.operators.cleaning import is_usable_mean
 from kilnwatch.schemas import COMPACTED, UNUSABLE_SECONDS
+from kilnwatch.sources.background import in_background
 from kilnwatch.sources.store import TableStore
 from kilnwatch.sources.table import Table
 from kilnwatch.sources.workspace import materialize
@@ -37,7 +38,7 @@ def backfill_seconds(readings: DataFrame, downsampled: Table) -> DataFrame:
 
 def compact_seconds(downsampled: DataFrame, store: TableStore) -> Table:
     """Rebuild a copy with one row per sensor and second; rows without id or finite mean are quarantined."""
-    store.table(UNUSABLE_SECONDS).write(downsampled.where(~F.coalesce(is_usable_mean(), F.lit(False))), "overwrite")
-    compacted = store.table(COMPACTED)
-    compacted.write(downsample.compact(downsampled), "overwrite")
+    unusable, compacted = downsampled.where(~F.coalesce(is_usable_mean(), F.lit(False))), store.table(COMPACTED)
+    with in_background(store.spark, lambda: store.table(UNUSABLE_SECONDS).write(unusable, "overwrite")):
+        compacted.write(downsample.compact(downsampled), "overwrite")
     return compacted

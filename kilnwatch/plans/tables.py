@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,7 +116,9 @@ def result_table_write_modes(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("start_ts").alias("last_ts"),
         )
 
-    return reduce(DataFrame.unionByName, map(try_mode, WRITE_MODES))
+    with ThreadPoolExecutor(len(WRITE_MODES)) as pool:
+        trials = [pool.submit(inheritable_thread_target(spark)(try_mode), mode) for mode in WRITE_MODES]
+    return reduce(DataFrame.unionByName, [trial.result() for trial in trials])
 
 
 def _stored_copy(rows: DataFrame, spec: TableSpec) -> Table:

@@ -1,4 +1,4 @@
-"""Overlapping the independent writes of a micro-batch, each of which is too small to keep the cluster busy."""
+"""Overlapping independent writes, so that the cluster does not idle while a small one is planned and committed."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 
 @contextmanager
-def in_background(spark: SparkSession, action: Callable[[], None]) -> Iterator[None]:
+def in_background(spark: SparkSession, action: Callable[[], object]) -> Iterator[None]:
     """Run ``action`` beside the block. Both have ended when the block is left, and a failure of either is raised."""
     with ThreadPoolExecutor(max_workers=1) as pool:
         outcome = pool.submit(inheritable_thread_target(spark)(action))

@@ -4,8 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kilnwatch.operators.groups import split_groups
+from kilnwatch.schemas import LOCATION
+
+
+def read_location_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The columns ``id``, ``lat`` and ``lon`` of a CSV file with a header, wherever they stand among the others.
+
+    Every record is kept; a field that is no number becomes null.
+    """
+    records = spark.read.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=True)
+    fields = StructType.fromDDL(LOCATION)
+    return records.select(*[F.col(field.name).try_cast(field.dataType).alias(field.name) for field in fields])
 
 
 def read_location_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from kilnwatch.operators.joins import lookup
 from kilnwatch.schemas import BY_BATCH, BY_DAY, TableSpec
+from kilnwatch.sources.background import in_background
 from kilnwatch.sources.files import SharedPath
-from kilnwatch.streaming.background import in_background
 from kilnwatch.streaming.runner import StreamRunner
 
 _MOST_LISTED_KEYS = 2_000

@@ -15,12 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 from kilnwatch.operators import messages as wire
 from kilnwatch.schemas import REJECTS, TableSpec
 from kilnwatch.session import THROUGHPUT_SETTINGS, fill_in_settings
+from kilnwatch.sources.background import in_background
 from kilnwatch.sources.files import SharedPath
 from kilnwatch.sources.folder_table import FolderTable
 from kilnwatch.sources.store import TableStore
 from kilnwatch.sources.table import Table
 from kilnwatch.sources.workspace import cached, scratch_folder, scratch_scope
-from kilnwatch.streaming.background import in_background
 
 _LOG = logging.getLogger(__name__)
 

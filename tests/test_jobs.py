@@ -154,6 +154,13 @@ def test_the_map_from_the_stored_tables(spark, run, store, odd_dir, tmp_path):
     assert_same_rows(pq.read_table(tmp_path / "map"), run_sql(dashboard_sql.LIVE_MAP_REPORT, odd_dir))
 
 
+def test_a_report_can_take_its_places_from_a_file_with_other_columns(spark, run, store, odd_dir, tmp_path):
+    store.table(schemas.WINDOWS).write(read_input(spark, odd_dir, "window_history").where("id IN (1, 2)"), "error")
+    (tmp_path / "places.csv").write_text('address, lon, lat, id\n"Hall ""B"", east",16.5,48.25,1\nYard,?,47,2\n')
+    run("report", "chart", "--locations", tmp_path / "places.csv", "--output", tmp_path / "chart")
+    assert tuples(pq.read_table(tmp_path / "chart"), "id", "lat", "lon") == [(1, 48.25, 16.5), (2, 47.0, None)]
+
+
 def test_a_learned_model_is_kept_and_never_replaced(run, odd_dir, tmp_path):
     run("learn", "unusual-windows", odd_dir, tmp_path / "learned")
     saved = set((tmp_path / "learned" / "model").glob("*.parquet"))
