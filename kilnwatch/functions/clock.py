@@ -15,6 +15,9 @@ DAY = 86_400
 WINDOW_SECONDS = 5
 """Length of the live detector's window."""
 
+_EPOCH = datetime.fromtimestamp(0, UTC)
+_EARLIEST, _LATEST = datetime.min.replace(tzinfo=UTC), datetime.max.replace(tzinfo=UTC)
+
 
 def floor_to(ts: Column | str, seconds: int) -> Column:
     """Start of the epoch-aligned interval of the given length that holds ``ts``."""
@@ -44,11 +47,21 @@ def utc_day(ts: Column | str) -> Column:
 
 
 def from_micros(micros: int) -> datetime:
-    """The instant that many microseconds after the epoch."""
-    return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros)
+    """The instant that many microseconds after the epoch, or the nearest that Python can hold."""
+    return _EPOCH + min(max(timedelta(microseconds=micros), _EARLIEST - _EPOCH), _LATEST - _EPOCH)
+
+
+def to_micros(moment: datetime) -> int:
+    """Microseconds from the epoch to a time with a zone."""
+    return (moment - _EPOCH) // timedelta(microseconds=1)
+
+
+def instant(micros: int) -> Column:
+    """A constant timestamp. Unlike a ``datetime`` literal it does not pass through the Julian calendar."""
+    return F.timestamp_micros(F.lit(micros))
 
 
 def day_span(day: date) -> tuple[datetime, datetime]:
     """First instant of a UTC day and of the day after."""
     start = datetime.combine(day, time(), UTC)
-    return start, start + timedelta(days=1)
+    return start, from_micros(to_micros(start) + DAY * MICROS_PER_SECOND)

@@ -19,7 +19,7 @@ INPUT_SCHEMAS = {
     "inspections": schemas.INSPECTION,
 }
 
-_BATCH_BYTES_PER_CORE = 2**30
+_BATCH_BYTES_PER_CORE = 128 * 2**20
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

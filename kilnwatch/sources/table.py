@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kilnwatch.functions.clock import WINDOW_SECONDS, day_span, floor_to, from_micros, plus_seconds
+from kilnwatch.functions.clock import WINDOW_SECONDS, day_span, floor_to, instant, plus_seconds, to_micros
 from kilnwatch.schemas import BY_BATCH, TableSpec
 
 WRITE_MODES = ("append", "overwrite", "ignore", "error")
@@ -55,10 +55,13 @@ class Table(ABC):
         return self.read() if self.exists() else self._no_rows()
 
     def read_between(self, start: datetime, end: datetime | None = None) -> DataFrame:
-        """The rows whose time is at or after ``start`` and before ``end``; only their days are scanned."""
+        """The rows whose time is at or after ``start`` and before ``end``, which both carry a zone.
+
+        Only their days are scanned.
+        """
         time = F.col(self.spec.time_column)
-        rows = self._scan(start, end).where(time >= start)
-        return (rows if end is None else rows.where(time < end)).select(*self.schema.names)
+        rows = self._scan(start, end).where(time >= instant(to_micros(start)))
+        return (rows if end is None else rows.where(time < instant(to_micros(end)))).select(*self.schema.names)
 
     def read_newest(self, count: int) -> DataFrame:
         """At least the ``count`` rows with the latest times, from no more days than it takes."""
@@ -139,7 +142,7 @@ class Table(ABC):
         time, bounds = F.col(self.spec.time_column), sorted((span.start, span.end) for span in spans)
         if len(bounds) > _MOST_SPANS:
             bounds = [(bounds[0][0], bounds[-1][1])]
-        return reduce(operator.or_, [(time >= from_micros(start)) & (time < from_micros(end)) for start, end in bounds])
+        return reduce(operator.or_, [(time >= instant(start)) & (time < instant(end)) for start, end in bounds])
 
     @property
     def _identity(self) -> list[str]:

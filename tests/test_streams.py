@@ -151,6 +151,16 @@ def test_a_second_split_over_batches_gets_one_exactly_rounded_row(feed):
     assert tuples(feed.written(schemas.DOWNSAMPLED), "id", "downsample_avg") == [(1, 88.17), (2, -0.01), (3, 2e300)]
 
 
+def test_clocks_at_the_ends_of_the_calendar_are_revised_like_any_other(feed):
+    clocks = {1: b"0001-01-01T00:00:00", 2: b"1500-06-01T12:00:00", 3: b"9999-12-31T23:59:59"}
+    for value in (30.0, 32.0):
+        feed.send(*[payload(sensor, at(0), value).replace(b"2024-03-10T00:00:00", clocks[sensor]) for sensor in clocks])
+        wait_for(detector.start_detector(feed.stream("topic_messages"), feed.runner))
+    assert tuples(feed.written(schemas.WINDOWS), "id", "rol_avg_read") == [(sensor, 31.0) for sensor in clocks]
+    windows = feed.runner.store.table(schemas.WINDOWS)
+    assert [windows.read_newest(count).count() for count in (1, 2, 3)] == [1, 2, 3]
+
+
 def test_a_late_reading_joins_two_sessions(feed):
     apart, joined = [(-10, -10), (10, 10), (20.001, 20.001)], [(-10, 10), (20.001, 20.001)]
     for moments, expected in (((-10, 10, 20.001), apart), ((0,), joined)):
