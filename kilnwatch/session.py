@@ -22,6 +22,8 @@ THROUGHPUT_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Rows are cached for seconds only, and compressing them would take as long as decoding them.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Otherwise a few cached sums would keep all shuffle partitions, and be written as that many tiny files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Readings shrink to a few bytes each in a shuffle, so Spark's least megabyte per task would leave cores idle.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }

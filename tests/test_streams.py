@@ -199,6 +199,13 @@ def test_micro_batches_leave_no_scratch_folders_behind(spark, feed):
     assert set(root.names()) == before
 
 
+def test_a_small_batch_makes_few_files_however_many_shuffle_partitions_there_are(feed, configure):
+    configure("spark.sql.adaptive.coalescePartitions.initialPartitionNum", 200)
+    feed.send(*[payload(sensor, at(0), 30.0) for sensor in range(500)])
+    wait_for(downsampler.start_downsampler(feed.stream("topic_messages"), feed.runner))
+    assert len(feed.written(schemas.DOWNSAMPLED).inputFiles()) == 1
+
+
 def test_results_can_be_previewed(feed, capsys):
     feed.send(payload(1, at(0), 123.45))
     runner = StreamRunner(feed.runner.store, feed.runner.checkpoints, preview_rows=5)
