@@ -20,6 +20,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self._location}/{name}")
 
+    def uri(self) -> str:
+        """The location with its scheme and host, for readers that do not know Hadoop's default file system."""
+        return self._file_system.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
