@@ -34,7 +34,7 @@ class Sequences:
 
 @dataclass(frozen=True)
 class Crf:
-    """``weights`` by feature, relative place and label, and ``transitions`` from one label to the next."""
+    """``weights`` by feature, relative place and label, and ``transitions`` between labels. Feature 0 weighs nothing."""
 
     weights: np.ndarray
     transitions: np.ndarray
@@ -88,6 +88,7 @@ def fit_crf(
         sums = [[np.bincount(near, row, len(sequences.features)) for row in by_label] for near in sequences.around]
         slopes = [penalty * crf.weights.astype(float), penalty * crf.transitions + expected - observed]
         np.add.at(slopes[0], sequences.features, np.transpose(sums, (2, 0, 1))[:, None])
+        slopes[0][0] = 0
         for values, slope, square in zip((crf.weights, crf.transitions), slopes, squares):
             square += slope**2
             values -= slope / np.sqrt(square)

@@ -29,6 +29,7 @@ PERSONAL = [
     "{|IBAN |IBAN: }<id_number:{^^####################|^^## #### #### #### #### ##}>",
     '{token|TOKEN|password|secret|api_key|API_KEY|key} = "<secret:@>"',
     "{Bearer|token:|password:|secret:|api_key:} <secret:@>",
+    "{|access key }<secret:^^^^{^^^#^^^^|#^^^^#^^|^^^^^^^#}{^^^^^^^^|^^#^^^^#|^#^^#^^^}>",
 ]
 HARMLESS = [
     "{version|Version|release|section|page|chapter|Figure|No.} {#|##|#.#|#.##.#}",
@@ -37,19 +38,30 @@ HARMLESS = [
     "{#|##|###|####} {~|`|` `} ~",
     "{` `|` ` `|` ` ` `|^^^ ` ` `,|^^ ^^-^^ #.#|^^^ `|the ` `, ` #.#|(c) #### `}",
     "{the name|a name is|the street|the road|a call|the key|a token|the secret|a number|the phone|my account} ~",
-    "{is|at|me|je|ich|my|the|of|and|by|de|la|der} {~|`|` `}",
+    "{is|at|me|je|ich|my|the|of|and|de} {~|`|` `}",
     '{~|name|key} = {"~"|#|###|~}',
     "{commit|checksum|sha256|revision} @",
     "{https://~.com/~|www.~.org|~.~|~_~|~-~|(~)|[~]|~##}",
 ]
 
+_FUNCTION_WORDS = ["is", "my", "at", "the", "of", "and", "me", "je", "de", "ich"]
 _FILLERS = {"#": string.digits, "^": string.ascii_uppercase}
 
 
-def starter_examples(spark: SparkSession, lines: int = 2_500, seed: int = 0) -> DataFrame:
+def starter_examples(spark: SparkSession, lines: int = 4_000, seed: int = 0) -> DataFrame:
     """``text`` and ``spans`` of made-up lines, with personal data and with harmless things that look like it."""
     chance = random.Random(seed)
-    return spark.createDataFrame([_line(chance) for _ in range(lines)], f"text string, spans {SPANS}")
+    rows = [_line(chance) if number % 4 else (_lookalike(chance), []) for number in range(lines)]
+    return spark.createDataFrame(rows, f"text string, spans {SPANS}")
+
+
+def _lookalike(chance: random.Random) -> str:
+    """Headings, one-word sentences and stutters: runs of words that look like the inside of a name or an address."""
+    common = chance.choice(_FUNCTION_WORDS)
+    stutters = [common, common.capitalize(), f"{{`|`.|{common.capitalize()}.}}"]
+    template = chance.choice(["`", "`.", "`,", "{`|`.|`.|^.|~.|~}", "{`.|^.|~.}", "~.~", "{#|##|####}", *stutters])
+    run = [_fill(chance, template) for _ in range(chance.randint(2, 14))]
+    return " ".join([_prose(chance, "") for _ in range(chance.randint(0, 2))] + run + [_prose(chance, "")])
 
 
 def _line(chance: random.Random) -> tuple[str, list[tuple[str, int, int]]]:
@@ -68,11 +80,14 @@ def _line(chance: random.Random) -> tuple[str, list[tuple[str, int, int]]]:
 
 def _prose(chance: random.Random, noise: str) -> str:
     case = chance.choice([str.lower, str.lower, str.lower, str.capitalize, str.upper if noise else str.lower])
-    return case(_word(chance)) + chance.choice(["", "", "", "", "", "", ".", ".", ",", ":"]) + noise
+    word = chance.choice(_FUNCTION_WORDS) if chance.random() < 0.25 else _word(chance)
+    next_sentence = f".{noise} {_word(chance).capitalize()}"
+    return case(word) + chance.choice(["", "", "", "", "", "", ".", next_sentence, next_sentence, ",", ":"]) + noise
 
 
-def _word(chance: random.Random) -> str:
-    return "".join(chance.choices(string.ascii_lowercase, k=chance.choice([1, 2, 3, 3, 4, 5, 5, 6, 7, 8, 9, 12, 18])))
+def _word(chance: random.Random, shortest: int = 1) -> str:
+    length = max(shortest, chance.choice([1, 2, 3, 3, 4, 4, 5, 5, 6, 6, 7, 7, 8, 9, 10, 12, 18]))
+    return "".join(chance.choices(f"{string.ascii_lowercase}äçéèñöü", k=length))
 
 
 def _fill(chance: random.Random, template: str) -> str:
@@ -82,7 +97,7 @@ def _fill(chance: random.Random, template: str) -> str:
             return "".join(chance.choices(alphabet, k=chance.choice([16, 20, 32, 40, 64])))
         if match[0] in _FILLERS:
             return chance.choice(_FILLERS[match[0]])
-        return _word(chance) if match[0] == "~" else f"{_word(chance)}n".capitalize()
+        return _word(chance) if match[0] == "~" else _word(chance, shortest=2).capitalize()
 
     chosen = re.sub(r"\{(.*?)}", lambda match: chance.choice(match[1].split("|")), template)
     return re.sub(r"[#^~`@]", filled, chosen)

@@ -18,7 +18,9 @@ from kilnwatch.llm.support.steps import text_bytes
 from kilnwatch.llm.support.words import WORD_PATTERN, Words, as_strings, sorted_distinct
 
 _LEAST_CUE_COUNT = 8
-_EDGE = ["edge"] * 6
+_CUE = re.compile(r"[^\W\d].")
+_NO_CUE = "cue "
+_EDGE = ["brief ", "digits ", "classes ", "opening ", "closing ", _NO_CUE]
 _ASCII_SHAPES = bytes.maketrans(f"{string.ascii_letters}{string.digits}".encode(), b"a" * 26 + b"A" * 26 + b"9" * 10)
 _BEYOND_ASCII = re.compile(r"[^\x00-\x7f]")
 
@@ -56,9 +58,10 @@ def fit_tagger(labelled: DataFrame, max_examples: int = 5_000) -> Tagger:
     labels = [label(word, row) for text, row in zip(as_strings(texts), spans) for word in re.finditer(WORD_PATTERN, text)]
     words = Words(texts)
     counts = Counter(_cores(words.values).to_pylist())
-    cues = sorted(core for core, count in counts.items() if count >= _LEAST_CUE_COUNT and core[:1].isalpha())
+    cues = sorted(core for core, count in counts.items() if count >= _LEAST_CUE_COUNT and _CUE.match(core))
     symbols, features = _describe(words, cues)
-    numbers = {name: number for number, name in enumerate(sorted({name for row in features for name in row}), 1)}
+    names = sorted({name for row in features for name in row} - {_NO_CUE})
+    numbers = {name: number for number, name in enumerate(names, 1)}
     crf = fit_crf(_lines(words, symbols, features, numbers), np.array(labels, int), len(numbers) + 1, len(kinds) + 1)
     return Tagger(kinds, cues, numbers, crf)
 
