@@ -17,6 +17,10 @@ TOLERANCE = 1e-9
 
 _EXACT_DECIMAL = "decimal(38,18)"
 _EXACT_BELOW = 1e9
+_DECIMAL_BELOW = 1e19
+
+ORDINARY_BELOW = 1e5
+"""Up to this size doubles are accurate to billionths. Larger values take a detour through decimals."""
 
 
 def is_finite(name: str) -> Column:
@@ -70,11 +74,42 @@ def rounded_decimal_mean(total: Column, oversized: Column, count: Column) -> Col
     return F.coalesce(F.round(approximate, 2), F.round(F.try_divide(total, count), 2).cast("double"))
 
 
-def binary_noise(magnitude: Column) -> Column:
-    """How far doubles can stray from the decimal result when computing with values of this size."""
-    return magnitude * 2e-14
+def difference(one: Column, other: Column) -> Column:
+    """``one - other``, as accurate for two large values that lie close together as for ordinary ones."""
+    exact = (_as_decimal(one) - _as_decimal(other)).cast("double")
+    return F.when(_is_large(one) & _is_large(other), exact).otherwise(one - other)
+
+
+def folded(value: Column, seam: float) -> Column:
+    """A large value modulo four times :data:`ORDINARY_BELOW`, with its decimals intact; null for an ordinary one.
+
+    The result wraps round at the share ``seam`` of that range. Close values keep their distances unless they wrap.
+    """
+    turn = int(4 * ORDINARY_BELOW)
+    return F.when(_is_large(value), F.pmod(_as_decimal(value) - int(seam * turn), F.lit(turn)).cast("double"))
+
+
+def binary_noise(*values: Column) -> Column:
+    """How far doubles can stray from the decimal result when computing with the :func:`difference` of these values."""
+    return F.least(F.greatest(*map(F.abs, values)), F.lit(2 * ORDINARY_BELOW)) * 2e-14
 
 
 def round_half_away(value: Column, digits: int, noise: Column) -> Column:
     """Round halves away from zero, counting anything within ``noise`` of a half as that half."""
-    return F.rint((value + F.signum(value) * noise) * 10**digits) / 10**digits + 0.0
+    rounded = F.rint((value + F.signum(value) * noise) * 10**digits) / 10**digits + 0.0
+    return F.when(F.abs(value) < 2**53 / 10**digits, rounded).otherwise(value)
+
+
+def rounded_midpoint(one: Column, other: Column, digits: int) -> Column:
+    """The mean of two values, halves away from zero."""
+    exact = F.round((_as_decimal(one) + _as_decimal(other)) / 2, digits).cast("double")
+    ordinary = round_half_away(one / 2 + other / 2, digits, binary_noise(one, other))
+    return F.when(_is_large(F.greatest(F.abs(one), F.abs(other))), exact).otherwise(ordinary)
+
+
+def _is_large(value: Column) -> Column:
+    return (F.abs(value) >= ORDINARY_BELOW) & (F.abs(value) < _DECIMAL_BELOW)
+
+
+def _as_decimal(value: Column) -> Column:
+    return value.try_cast("decimal(31,12)")

@@ -5,18 +5,27 @@ it; the first reading is compared with that of the last. A reading is a *hit* if
 ``width`` standard deviations of the window from that mean. A window with more than one hit is *flagged*.
 
 The standard deviation is rounded to three decimals before use. Decimal ties, in that rounding and on the edge
-of the band, are decided as exact arithmetic decides them and not by the noise of binary doubles.
+of the band, are decided as exact arithmetic decides them and not by the noise of binary doubles. The allowance for
+that noise is at most four billionths, however large the values are.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilnwatch.functions.clock import WINDOW_SECONDS, floor_to
-from kilnwatch.functions.numbers import binary_noise, round_half_away
+from kilnwatch.functions.numbers import (
+    ORDINARY_BELOW,
+    binary_noise,
+    difference,
+    folded,
+    round_half_away,
+    rounded_midpoint,
+)
 from kilnwatch.operators.cleaning import usable_readings
 from kilnwatch.operators.groups import OrderedGroups, split_groups
 
@@ -43,7 +52,7 @@ def detect_windows(
         start_ts=floor_to(F.min("event_ts"), 1),
         end_ts=floor_to(F.max("event_ts"), 1),
         std_temp=F.max("std_temp"),
-        rol_avg_read=round_half_away(_last_mean(), 3, F.max("noise")),
+        rol_avg_read=rounded_midpoint(*_last_two(), 3),
         num_anomaly=_count_hits(width).cast("int"),
     )
     return verdicts.rows().withColumn("anomaly", _is_flagged("num_anomaly"))
@@ -113,11 +122,21 @@ def _with_band(windows: OrderedGroups) -> OrderedGroups:
 
     That pass cannot know the last rolling mean yet, so the first reading's ``reference_mean`` is null.
     """
+    value, lowest, highest = F.col("val"), F.col("lowest"), F.col("highest")
+    spreads = {"std": value, "std_folded": folded(value, 0), "std_refolded": folded(value, 0.5)}
+    # Large values that lie close together are measured folded. They wrap in at most one fold, which only widens them.
+    is_tight = (F.greatest(lowest, -highest) >= ORDINARY_BELOW) & (highest - lowest < ORDINARY_BELOW)
+    std = F.coalesce(F.when(is_tight, F.least("std_folded", "std_refolded")), "std")
+    steps = [difference(value, F.col(earlier)) for earlier in ("previous", "second_previous")]
     return (
-        windows.with_totals(std=F.stddev_samp("val"), lowest=F.min("val"), highest=F.max("val"))
+        windows.with_totals(
+            lowest=F.min(value), highest=F.max(value), **{name: F.stddev_samp(of) for name, of in spreads.items()}
+        )
         .with_neighbours("val", second_previous=-2, previous=-1, following=1)
         .with_columns(
-            noise=binary_noise(F.greatest(-F.col("lowest"), "highest")),
+            std=std,
+            noise=binary_noise(lowest, highest),
+            deviation=F.coalesce((steps[0] + steps[1]) / 3, steps[0] / 2),
             rolling_mean=_mean_of_present("previous", "val", "following"),
             reference_mean=_mean_of_present("second_previous", "previous", "val"),
         )
@@ -142,19 +161,25 @@ def _last_mean() -> Column:
     return F.max(F.when(F.isnull("following"), F.col("rolling_mean")))
 
 
+def _last_two() -> list[Column]:
+    """Aggregates: the values that the rolling mean of a window's last reading is made of; a lone one twice."""
+    return [F.max(F.when(F.isnull("following"), value)) for value in (F.coalesce("previous", "val"), F.col("val"))]
+
+
 def _count_hits(width: float) -> Column:
     """Aggregate: a window's hits, including that of its first reading."""
     first_value = F.max(F.when(F.isnull("previous"), F.col("val")))
-    first_is_hit = _leaves_band(first_value - _last_mean(), F.max("std_temp") * width, F.max("noise"))
+    one, other = (difference(first_value, value) / 2 for value in _last_two())
+    first_is_hit = _leaves_band(one + other, F.max("std_temp") * width, F.max("noise"))
     return F.count_if(_is_hit(width)) + F.when(first_is_hit, 1).otherwise(0)
 
 
 def _is_hit(width: float) -> Column:
-    return _leaves_band(F.col("val") - F.col("reference_mean"), F.col("std_temp") * width, F.col("noise"))
+    return _leaves_band(F.col("deviation"), F.col("std_temp") * width, F.col("noise"))
 
 
 def _leaves_band(deviation: Column, reach: Column, noise: Column) -> Column:
-    return F.abs(deviation) > reach + noise
+    return F.abs(deviation) > reach * (1 + 2 * sys.float_info.epsilon) + noise
 
 
 def _is_flagged(hit_count: str) -> Column:

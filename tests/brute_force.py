@@ -34,6 +34,12 @@ def band_verdict(values: Sequence[float]) -> tuple[float | None, int]:
     return float(std), sum(abs(value - rolling[pos - 1]) > 3 * std for pos, value in enumerate(exact))
 
 
+def last_rolling_mean(values: Sequence[float]) -> float:
+    """To three decimals, halves away from zero, in rational arithmetic."""
+    mean = sum(Fraction(str(value)) for value in values[-2:]) / len(values[-2:])
+    return math.copysign(Fraction(math.floor(abs(mean) * 1000 + Fraction(1, 2)), 1000), mean)
+
+
 @cache
 def critical_value(size: int, alpha: float = 0.05) -> float:
     """Bisects the finite series for Student's distribution (Abramowitz and Stegun, 26.7.3 and 26.7.4)."""

@@ -51,7 +51,9 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def data_dirs(odd_dir: str) -> dict[str, str]:
     """The sample fleets, from a dozen sensors to over a thousand, and the odd one."""
-    root = os.environ["TEST_DATA_DIR"]
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return {"small": f"{root}/sf0.001", "medium": f"{root}/sf0.01", "large": f"{root}/sf0.1", "odd": odd_dir}
 
 

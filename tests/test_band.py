@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from kilnwatch.operators import band, reports
 from tests import brute_force
-from tests.builders import readings_of, tuples
+from tests.builders import readings_of, table, tuples
+from tests.compare import assert_same_rows
 
 
 def spike(length: int, position: int) -> list[float]:
@@ -29,8 +30,11 @@ HAND_CASES = [
 
 def assert_exact(spark, windows):
     verdicts = band.detect_windows(readings_of(spark, dict(enumerate(windows))))
-    expected = [(sensor, *brute_force.band_verdict(values)) for sensor, values in enumerate(windows)]
-    assert tuples(verdicts, "id", "std_temp", "num_anomaly") == expected
+    expected = [
+        (sensor, *brute_force.band_verdict(values), brute_force.last_rolling_mean(values))
+        for sensor, values in enumerate(windows)
+    ]
+    assert tuples(verdicts, "id", "std_temp", "num_anomaly", "rol_avg_read") == expected
 
 
 @pytest.mark.parametrize("step", [0.001, 0], ids=["ordered_by_time", "ordered_by_seq"])
@@ -66,6 +70,32 @@ def test_any_window_matches_rational_arithmetic(spark, windows):
     assert_exact(spark, [[value / 100 for value in window] for window in windows])
 
 
+def test_large_values_that_lie_close_together_are_judged_like_small_ones(spark):
+    levels = (99_999.95, 2e5, 399_999.97, -8e5, 1e9 + 0.01, -1e12, 1e12 + 0.37)
+    windows = [
+        [round(level + (jump / 100 if pos == odd_one else 0), 2) for pos in range(length)]
+        for level in levels
+        for jump in range(-6, 13)
+        for length in (2, 4, 9, 16, 64)
+        for odd_one in (0, 2)
+    ]
+    assert_exact(spark, [[1e12, 1e12 + 0.25] * 3, *windows])
+
+
+def test_one_huge_value_does_not_blur_the_rest_of_its_window(spark):
+    chance = random.Random(2)
+    windows = [[31, huge, 31, 31.02, 31, 31.02] for huge in (1e12, 3.4e38)]
+    choices = [31.0] * 20 + [31.01, -19.005, 1e6, -1e9, 1e12, 3.4e38]
+    windows += [chance.choices(choices, k=chance.randrange(1, 60)) for _ in range(300)]
+    rows = [
+        (sensor, *brute_force.band_verdict(values), brute_force.last_rolling_mean(values))
+        for sensor, values in enumerate(windows)
+    ]
+    expected = table("id bigint, std_temp double, num_anomaly int, rol_avg_read double", rows)
+    verdicts = band.detect_windows(readings_of(spark, dict(enumerate(windows))))
+    assert_same_rows(verdicts.select(*expected.column_names), expected, 1e-14)
+
+
 def test_absurd_values_do_not_fail_the_detector(spark):
     verdicts = band.detect_windows(readings_of(spark, {1: [1e308, -1e308, 1e-300], 2: spike(82, 41)}))
     assert tuples(verdicts, "id", "anomaly") == [(1, False), (2, True)]
