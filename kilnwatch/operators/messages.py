@@ -1,7 +1,8 @@
 """The wire format of the topic: ``{"id": 58, "ts": "2024-05-13T23:56:02", "millis": "081", "val": 30.94}``.
 
 ``ts`` and ``millis`` together are the sensor's clock in UTC. Nearly all messages are spelled just like this
-example and are cut apart at their punctuation; every other payload goes through Spark's JSON parser.
+example and are cut apart at their punctuation; every other payload goes through Spark's JSON parser. That parser
+refuses some standard JSON, so the rare payloads that might exceed its limits are first reduced to their four members.
 """
 
 from __future__ import annotations
@@ -12,12 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilnwatch.functions.numbers import is_finite
+from kilnwatch.functions.oversized_json import reduced_json
 from kilnwatch.operators.cleaning import usable_readings
 
 ENVELOPE = ["topic_partition", "topic_offset", "broker_ts"]
 
 # The members of a message, and how its clock is written.
-MESSAGE_SCHEMA = "id variant, ts variant, millis variant, val variant"
+MEMBERS = ("id", "ts", "millis", "val")
+MESSAGE_SCHEMA = ", ".join(f"{name} variant" for name in MEMBERS)
 _CLOCK = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d"
 _MILLIS = r"\d{3}"
 
@@ -48,8 +51,8 @@ def decoder() -> Callable[[DataFrame], DataFrame]:
     """:func:`decode` with its many expressions built in advance, for a stream to apply to every micro-batch."""
     text, is_usual = F.col("payload").cast("string"), F.col("is_usual")
     steps = [
-        {"is_usual": _has_usual_spelling(_CLOCK)},
-        {"parsed": F.when(~is_usual, _parse_single_object(text))},
+        {"is_usual": _has_usual_spelling(_CLOCK), "reduced": reduced_json(F.col("payload"), MEMBERS)},
+        {"parsed": F.when(~is_usual, _parse_single_object(F.coalesce("reduced", text)))},
         {"members": F.when(is_usual, _cut_members(text)).otherwise(_parsed_members())},
         {
             "n_bytes": F.coalesce(F.length("payload"), F.lit(0)).cast("bigint"),

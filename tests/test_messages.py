@@ -28,6 +28,18 @@ REASONS = {
     SOUND.replace(b"30.94", b"1" + b"0" * 60): None,
     SOUND.replace(b"}", ', "meta": {"id": "x", "id": 2, "°": [null]}}'.encode()): None,
     SOUND.replace(b"}", b', "_broken": "no"}'): None,
+    SOUND.replace(b"}", b', "deep": ' + b"[" * 999 + b"]" * 999 + b"}"): None,
+    SOUND.replace(b"}", b', "deep": ' + b'{"a":' * 3_000 + b"1" + b"}" * 3_001): None,
+    SOUND.replace(b"}", b', "long": ' + b"7" * 1_500 + b"}"): None,
+    SOUND.replace(b"}", b', "' + b"n" * 60_000 + b'": 1}'): None,
+    SOUND.replace(b"30.94", b" 30." + b"9" * 1_500): None,
+    SOUND.replace(b"}", b', "deep": ' + b"[" * 999 + b"]" * 998 + b"}"): "malformed",
+    SOUND.replace(b"}", b', "long": 0' + b"7" * 1_500 + b"}"): "malformed",
+    SOUND.replace(b"30.94", b'{"a": NaN}'): "malformed",
+    SOUND.replace(b"58", b"5" * 1_500): "bad_id",
+    SOUND.replace(b"30.94", b"5" * 1_500): "bad_val",
+    SOUND.replace(b"30.94", b'{"a":1,"a":2}'): "bad_val",
+    SOUND.replace(b'"val": 30.94', rb'"\u0076al": [{"a":1,"a":2}]'): "bad_val",
     None: "empty",
     b"": "empty",
     b" ": "malformed",
