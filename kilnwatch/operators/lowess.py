@@ -1,13 +1,14 @@
 """Robust locally weighted regression over a series' positions (Cleveland, 1979).
 
-Each fit needs only five weighted sums per stretch of the series. A series of up to 512 points has one stretch
-per point, which is the exact method. A longer one is cut into 512 stretches, fitted at their borders and
-interpolated between them; every point still enters the sums. That keeps the cost linear, and lets Spark add up
-the sums of a series that is too long for one task.
+The tricube weight changes little from one position to the next, so it is taken as constant over stretches that are
+a small, fixed share of the neighbourhood. Each fit then needs five sums per stretch, which every point enters. Lines
+are fitted at the stretches' borders and interpolated between them. That keeps the cost linear, and lets Spark add up
+the sums of a series that is too long for one task. Where the share is less than a point, the fit is exact.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,20 +17,23 @@ from pyspark.sql import functions as F
 
 from kilnwatch.functions.numbers import TOLERANCE
 from kilnwatch.operators.batches import GroupBatch, StepResult, map_groups
-from kilnwatch.operators.groups import OrderedGroups
+from kilnwatch.operators.groups import OrderedGroups, split_groups
 from kilnwatch.operators.joins import lookup
 
 MIN_POINTS = 10
-_MAX_STRETCHES = 512
 _SUMS = ("w", "wx", "wxx", "wy", "wxy")
 
 
 @dataclass(frozen=True)
 class Lowess:
-    """Local lines through the nearest ``span`` of a series, refitted ``passes`` times to discount outliers."""
+    """Local lines through the nearest ``span`` of a series, refitted ``passes`` times to discount outliers.
+
+    A stretch is the share ``resolution`` of that span, rounded up to whole points.
+    """
 
     span: float = 0.6
     passes: int = 3
+    resolution: float = 0.003
 
     def fit_batch(self, batch: GroupBatch, values: np.ndarray) -> np.ndarray:
         """The trend at every row; 0 in series too short for one. Series of equal length are fitted together."""
@@ -42,7 +46,7 @@ class Lowess:
     def _fit_equally_long(self, values: np.ndarray) -> np.ndarray:
         """The trend of each row of a matrix."""
         n = values.shape[1]
-        smoother, pos, origin = _Smoother(n, self.span), np.arange(n), _row_medians(values)
+        smoother, pos, origin = _Smoother(n, self), np.arange(n), _row_medians(values)
         x, y = pos / n - 0.5, values - origin
         factors = np.stack(np.broadcast_arrays(1.0, x, x * x, y, x * y))
         weight, trend, settled = 1.0, 0.0, False
@@ -56,10 +60,11 @@ class Lowess:
         return trend + origin
 
     def fit_large(self, points: DataFrame, keys: list[str]) -> DataFrame:
-        """Add ``trend`` to numbered points of long series. Only sums per stretch are shuffled."""
-        width = F.ceil(F.col("n") / _MAX_STRETCHES)
+        """Add ``trend`` to numbered points of long series. The result is that of :meth:`fit_batch`."""
+        width = F.ceil(F.col("n") * (self.span * self.resolution))
         x, y, weight = F.col("pos") / F.col("n") - 0.5, F.col("downsample_avg"), F.col("weight")
         terms = {name: weight * factor for name, factor in zip(_SUMS, (1.0, x, x * x, y, x * y))}
+        on_line = F.col("level") + F.nanvl("slope", F.lit(0.0)) * (F.col("pos") % width)
         residual = F.abs(y - F.col("trend"))
         bisquare = (1 - F.least(residual / (6 * F.greatest("scale", F.lit(TOLERANCE))), F.lit(1.0)) ** 2) ** 2
 
@@ -68,7 +73,7 @@ class Lowess:
             sums = np.stack([batch[name] for name in _SUMS])
             for start, end in zip(batch.starts, batch.starts + batch.sizes):
                 if batch["scale"][start] >= TOLERANCE:
-                    smoother = _Smoother(batch["n"][start], self.span)
+                    smoother = _Smoother(batch["n"][start], self)
                     level[start:end], slope[start:end] = smoother.fit_stretches(sums[:, start:end])
             return batch.index, {"level": level, "slope": slope}
 
@@ -81,12 +86,10 @@ class Lowess:
             lines = map_groups(
                 stretches, keys, ["stretch"], refit, [*keys, "stretch"], {"level": "double", "slope": "double"}
             )
-            fitted = lookup(points, lines, [*keys, "stretch"]).withColumn(
-                "trend", F.col("level") + F.col("slope") * (F.col("pos") % width)
-            )
+            fitted = lookup(points, lines, [*keys, "stretch"]).withColumn("trend", F.nanvl(on_line, y))
             if passes_left:
-                scales = fitted.groupBy(*keys).agg(_estimated_median(residual).alias("scale"))
-                weighted = lookup(fitted, scales, keys).withColumn("weight", bisquare)
+                scaled = split_groups(fitted.withColumn("residual", residual), keys).with_median("scale", "residual")
+                weighted = scaled.rows().withColumn("weight", bisquare)
         return fitted.drop("stretch", "level", "slope")
 
 
@@ -106,12 +109,6 @@ def with_trend(series: OrderedGroups, lowess: Lowess = Lowess()) -> DataFrame:
     return fitted.map(lambda points: points.select(*keys, "pos", *order, "trend")).rows()
 
 
-def _estimated_median(value: Column) -> Column:
-    """Aggregate: the mean of the two middle values, each found to within a ten-thousandth of the rows."""
-    middle = F.percentile_approx(value, [0.5, 0.5 + 1e-12], 10_000)
-    return (middle[0] + middle[1]) / 2
-
-
 def _row_medians(values: np.ndarray) -> np.ndarray:
     """As a column. On small matrices this is several times faster than ``np.median``."""
     ordered, n = np.sort(values), values.shape[1]
@@ -121,12 +118,12 @@ def _row_medians(values: np.ndarray) -> np.ndarray:
 class _Smoother:
     """Tricube weights from the borders of a series' stretches to their centres."""
 
-    def __init__(self, n: int, span: float) -> None:
-        self.width = -(-n // _MAX_STRETCHES)
+    def __init__(self, n: int, lowess: Lowess) -> None:
+        self.width = math.ceil(n * (lowess.span * lowess.resolution))
         starts = np.arange(0, n, self.width)
         centres = (starts + np.minimum(starts + self.width, n) - 1) / 2
         anchors = np.append(starts, n - 1)
-        nearest = max(2, int(span * n + TOLERANCE))
+        nearest = max(2, int(lowess.span * n + TOLERANCE))
         reach = np.maximum(nearest // 2, np.maximum(nearest - 1 - anchors, anchors - (n - nearest)))
         self._weights = _tricube(np.abs(centres[:, None] - anchors) / reach)
         self._x = anchors / n - 0.5

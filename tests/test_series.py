@@ -53,6 +53,17 @@ def test_lowess_of_long_series_stays_close_to_the_exact_fit(spark, configure, gr
         assert np.abs(error).max() < 1e-3 * np.ptp(values)
 
 
+def test_lowess_is_the_same_in_one_task_and_across_tasks(spark, configure):
+    pos = np.arange(30_000)
+    noisy = 31 + np.sin(pos / 4_000) + np.random.default_rng(3).standard_t(2, len(pos)) / 10
+    seconds = seconds_of(spark, {1: noisy.round(2)})
+    in_one_task = lowess.with_trend(daily_series(seconds)).toArrow()
+    configure(MAX_GROUP_ROWS, 10_000)
+    series = daily_series(seconds)
+    assert series.large is not None
+    assert_same_rows(lowess.with_trend(series), in_one_task, 1e-11)
+
+
 def test_lowess_of_tiny_series_with_spikes(spark):
     chance = np.random.default_rng(1)
     series = {sensor: (31 + chance.standard_t(1, 10 + sensor % 12) / 10).round(2) for sensor in range(600)}
