@@ -17,6 +17,7 @@ from kilnwatch.operators.joins import Lookup
 from kilnwatch.session import block_rows
 from kilnwatch.sources.workspace import materialize
 
+_LANE_ROWS = 128
 _SUMS = {"pos": "bigint", "up": "double", "down": "double"}
 
 
@@ -132,17 +133,30 @@ def cusum_alarms(series: OrderedGroups, allowance: float = 0.5, threshold: float
 
 
 def _cumulate(batch: GroupBatch, allowance: float, threshold: float) -> StepResult:
-    """Both sums at every alarm and at each group's last row, starting from the sums on its first row."""
-    scores, marked = batch["z"].tolist(), []
-    entries = zip(batch["up"][batch.starts].tolist(), batch["down"][batch.starts].tolist())
-    for start, end, (up, down) in zip(batch.starts.tolist(), (batch.starts + batch.sizes).tolist(), entries):
-        for row in range(start, end):
-            up, down = max(0.0, up + scores[row] - allowance), max(0.0, down - scores[row] - allowance)
-            if up > threshold or down > threshold or row == end - 1:
-                marked.append((row, up, down))
-                up = down = 0.0
-    rows, ups, downs = (np.array(column) for column in zip(*marked))
-    return rows, {"pos": batch["pos"][rows], "up": ups, "down": downs}
+    """Both sums at every alarm and at each group's last row, starting from the sums on its first row.
+
+    Groups are cut into lanes that all step together. As in :func:`_cumulate_in_blocks`, a lane starts from zero and is
+    run again if the one before it ends otherwise.
+    """
+    starts = np.flatnonzero(batch.pos % _LANE_ROWS == 0)
+    follows = batch.pos[starts] > 0
+    place = (batch.pos % _LANE_ROWS, np.searchsorted(starts, batch.index, "right") - 1)
+    scores = np.zeros((place[0].max() + 1, len(starts), 2))
+    scores[place] = np.column_stack([batch["z"], -batch["z"]])
+    entries = np.column_stack([batch["up"][starts], batch["down"][starts]]) * ~follows[:, None]
+    sums, exits, stale = np.zeros_like(scores), np.zeros_like(entries), np.arange(len(starts))
+    while len(stale):
+        state = entries[stale]
+        for step, row in enumerate(scores):
+            state = sums[step, stale] = np.maximum(state + row[stale] - allowance, 0)
+            state[(state > threshold).any(axis=1)] = 0
+        exits[stale] = state
+        handed = np.roll(exits, 1, axis=0)
+        stale = np.flatnonzero(follows & (np.abs(handed - entries) > 0).any(axis=1))
+        entries[stale] = handed[stale]
+    up, down = sums[place].T
+    rows = np.flatnonzero((np.maximum(up, down) > threshold) | (batch.pos == batch.per_row(batch.sizes) - 1))
+    return rows, {"pos": batch["pos"][rows], "up": up[rows], "down": down[rows]}
 
 
 def _cumulate_in_blocks(points: DataFrame, keys: list[str], step: partial, threshold: float) -> DataFrame:
