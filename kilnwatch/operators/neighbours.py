@@ -1,7 +1,8 @@
 """Sensors compared with those that stand near them, to tell a bad device from a real event at its site.
 
 Two sensors meet only where they share a cube of space *and* a moment. So pairs arise from evidence and are
-never listed for a whole site, and none is lost at the edge of a cube, the date line or a pole.
+never listed for a whole site, and none is lost at the edge of a cube, the date line or a pole. The distance is
+part of that join, and a crowded cube is divided into blocks of sensors that go to different tasks.
 """
 
 from __future__ import annotations
@@ -21,18 +22,20 @@ from kilnwatch.sources.workspace import materialize
 
 NEIGHBOUR_METRES = 200.0
 
+_BLOCK_SENSORS = 128
 _BITS_PER_AXIS = 21
 _SMALLEST_CUBE_M = 2 * geo.EARTH_RADIUS_M / (2**_BITS_PER_AXIS - 8)
 
 
 def flagged_together(windows: DataFrame, nodes: DataFrame, metres: float = NEIGHBOUR_METRES) -> DataFrame:
     """Pairs of sensors within ``metres`` that were flagged in the same slot, and how often."""
-    places = _places(nodes)
     flagged = slots(windows.where("anomaly")).select("id", "slot_ts")
-    pairs = _coincidences(flagged, "slot_ts", places, metres).groupBy("id_a", "id_b").count()
-    sensors = places.join(flagged.groupBy("id").agg(F.count("*").alias("slots")), "id")
+    pairs = coincidences(flagged, "slot_ts", nodes, metres).groupBy("id_a", "id_b", "distance_m").count()
+    totals = flagged.groupBy("id").count()
+    for side in "ab":
+        pairs = pairs.join(totals.toDF(f"id_{side}", f"slots_{side}"), f"id_{side}")
     shared = F.col("count")
-    return _within(pairs, sensors, metres).select(
+    return pairs.select(
         "id_a",
         "id_b",
         "distance_m",
@@ -45,17 +48,16 @@ def correlations(
     downsampled: DataFrame, nodes: DataFrame, metres: float = NEIGHBOUR_METRES, min_seconds: int = 30
 ) -> DataFrame:
     """Pearson's correlation of sensors within ``metres``, over the seconds in which both have a value."""
-    places = _places(nodes)
+    reporting = usable_means(downsampled).groupBy("id").count().where(F.col("count") >= min_seconds)
     a, b = F.col("temperature_a"), F.col("temperature_b")
     both_vary = F.least(F.max(a) - F.min(a), F.max(b) - F.min(b)) >= TOLERANCE
     correlation = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
-    pairs = (
-        _coincidences(second_values(downsampled), "start_ts", places, metres)
+    return (
+        coincidences(second_values(downsampled), "start_ts", nodes.join(reporting, "id", "semi"), metres)
         .groupBy("id_a", "id_b")
         .agg(F.count("*").alias("n_seconds"), F.when(both_vary, correlation).alias("correlation"))
         .where(F.col("n_seconds") >= min_seconds)
     )
-    return _within(pairs, places, metres).select("id_a", "id_b", "n_seconds", "correlation")
 
 
 def peer_deviations(
@@ -79,29 +81,31 @@ def peer_deviations(
     return compared.rows().select("id", "minute_ts", "n_sensors", "minute_mean", "peer_median", "deviation")
 
 
-def _places(nodes: DataFrame) -> DataFrame:
-    return known_locations(nodes).select("id", geo.point().alias("point"))
-
-
-def _coincidences(facts: DataFrame, moment: str, places: DataFrame, metres: float) -> DataFrame:
-    """Facts of two possible neighbours at the same moment, each such meeting once.
+def coincidences(facts: DataFrame, moment: str, nodes: DataFrame, metres: float) -> DataFrame:
+    """Facts of two sensors within ``metres`` at the same moment, each such meeting once, with their ``distance_m``.
 
     ``facts`` has one row per sensor and moment. Its other columns come back with the suffixes ``_a`` and ``_b``;
     ``id_a`` is the smaller id, while the remaining ones are in some fixed order per pair.
     """
+    places = materialize(known_locations(nodes).select("id", geo.point().alias("point")))
     located = Lookup(_visits(places, metres), ["id"]).join_to(facts)
-    carried = [name for name in facts.columns if name != moment]
-    guests = located.select("cube", moment, "at_home", *[F.col(name).alias(f"{name}_a") for name in carried])
-    hosts = located.where("at_home").select("cube", moment, *[F.col(name).alias(f"{name}_b") for name in carried])
+    venue, carried = ["cube", "block", moment], ["point", *(name for name in facts.columns if name != moment)]
+    guests = located.select(*venue, "at_home", *[F.col(name).alias(f"{name}_a") for name in carried])
+    hosts = located.where("hosts").select(*venue, *[F.col(name).alias(f"{name}_b") for name in carried])
     return (
-        guests.join(hosts, ["cube", moment])
-        .where(~F.col("at_home") | (F.col("id_a") < F.col("id_b")))
+        guests.join(hosts, venue)
+        .withColumn("distance_m", geo.great_circle_between(F.col("point_a"), F.col("point_b")))
+        .where((~F.col("at_home") | (F.col("id_a") < F.col("id_b"))) & (F.col("distance_m") <= metres))
         .withColumns({"id_a": F.least("id_a", "id_b"), "id_b": F.greatest("id_a", "id_b")})
+        .drop("cube", "block", "at_home", "point_a", "point_b")
     )
 
 
 def _visits(places: DataFrame, metres: float) -> DataFrame:
-    """Each sensor's own cube, and the inhabited cubes with a higher number that come within ``metres`` of it."""
+    """Every block of each sensor's own cube, and of the cubes with a higher number that come within ``metres`` of it.
+
+    A sensor ``hosts`` in one block of its own cube.
+    """
     edge = max(metres, _SMALLEST_CUBE_M)
     homes = places.withColumn("home", geo.cube_of(F.col("point"), edge))
     around = homes
@@ -110,20 +114,16 @@ def _visits(places: DataFrame, metres: float) -> DataFrame:
     from_centre = [F.abs(F.col("point")[axis] - (F.col(axis) + 0.5) * edge) for axis in geo.AXES]
     distance = geo.length(*[F.greatest(offset - edge / 2, F.lit(0.0)) for offset in from_centre])
     cube, home = _cube_number(F.struct(*geo.AXES)), _cube_number(F.col("home"))
+    inhabited = homes.groupBy(home.alias("cube")).agg(F.ceil(F.count("*") / _BLOCK_SENSORS).alias("blocks"))
     return (
         around.where((distance <= metres) & (cube >= home))
-        .select("id", cube.alias("cube"), (cube == home).alias("at_home"))
-        .join(homes.select(home.alias("cube")).distinct(), "cube", "semi")
+        .select("id", "point", cube.alias("cube"), (cube == home).alias("at_home"))
+        .join(inhabited, "cube")
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("hosts", F.col("at_home") & (F.col("block") == F.pmod(F.xxhash64("id"), "blocks")))
+        .drop("blocks")
     )
 
 
 def _cube_number(cube: Column) -> Column:
     return (cube["x"] * 2**_BITS_PER_AXIS + cube["y"]) * 2**_BITS_PER_AXIS + cube["z"]
-
-
-def _within(pairs: DataFrame, sensors: DataFrame, metres: float) -> DataFrame:
-    """The pairs at most ``metres`` apart, with ``distance_m`` and both sensors' columns."""
-    for side in "ab":
-        pairs = pairs.join(sensors.toDF(*[f"{name}_{side}" for name in sensors.columns]), f"id_{side}")
-    measured = pairs.withColumn("distance_m", geo.great_circle_between(F.col("point_a"), F.col("point_b")))
-    return measured.where(F.col("distance_m") <= metres)

@@ -2,8 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from kilnwatch import schemas
 from kilnwatch.operators.components import connected_components
+from kilnwatch.operators.neighbours import coincidences
 from kilnwatch.plans import sites, sites_sql
 from tests.builders import at, frame, tuples, write_input
 from tests.compare import assert_same_rows, run_sql
@@ -34,6 +37,17 @@ def test_no_pair_is_missed_anywhere(spark, scattered_dir):
     assert_same_rows(sites.co_flagged_neighbours(spark, scattered_dir), expected)
 
 
+def test_a_crowded_site_is_joined_by_many_tasks_that_make_only_close_pairs(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    sensors, spacing = 2_000, 0.3
+    nodes = frame(spark, schemas.LOCATION, [(n, n * spacing / METRES_PER_DEGREE, 0.0) for n in range(sensors)])
+    meetings = coincidences(nodes.select("id", F.lit(0).alias("moment")), "moment", nodes, 200.0)
+    per_task = [count for (count,) in tuples(meetings.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(per_task) == sum(sensors - apart for apart in range(1, int(200 / spacing) + 1))
+    assert max(per_task) < sum(per_task) / 3
+
+
 def test_clusters_equal_those_of_all_pairs(spark, scattered_dir):
     assert_same_rows(sites.fault_clusters(spark, scattered_dir), run_sql(sites_sql.FAULT_CLUSTERS, scattered_dir))
 
