@@ -63,8 +63,9 @@ def _add_streams(add: AddCommand) -> None:
     follow = add("follow", commands.follow_folder)
     follow.add_argument("name", choices=commands.FOLDER_STREAMS)
     follow.add_argument("data_dir")
-    for command in (streams, score, follow):
+    for command in (streams, add("dashboard", commands.run_dashboard), score, follow):
         command.add_argument("--once", action="store_true", help="stop when the present input is processed")
+        command.add_argument("--compact", action="store_true", help="first merge the small folders of the journals")
 
 
 def _add_outlier_jobs(add: AddCommand) -> None:
@@ -80,6 +81,11 @@ def _add_outlier_jobs(add: AddCommand) -> None:
 def _add_maintenance(add: AddCommand) -> None:
     compact = add("compact", commands.compact)
     compact.add_argument("--source", metavar="PARQUET", help="read this instead of the stored downsampled table")
+    settle = add("settle", commands.settle)
+    settle.add_argument("--everything", action="store_true", help="the latest revisions too; stop the streams first")
+    expire = add("expire", commands.expire)
+    expire.add_argument("--as-of", type=_instant, metavar="TIME", help="count back from this time instead of now")
+    expire.add_argument("--keep-hours", type=float, default=24, help="keep the days that ended more recently")
     _takes_label(add("archive", commands.archive_topic))
     _takes_readings(add("publish", commands.publish))
     _takes_readings(add("roll-up", commands.roll_up))
@@ -114,7 +120,7 @@ def _takes_label(command: ArgumentParser) -> None:
 
 
 def _takes_readings(command: ArgumentParser) -> None:
-    command.add_argument("readings", metavar="PARQUET", help=f"a table of {schemas.READING}")
+    command.add_argument("readings", metavar="PARQUET", help=f"the archive, or a table of {schemas.READING}")
 
 
 def _gives_rows(command: ArgumentParser) -> None:

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from kilnwatch import schemas
 from kilnwatch.functions.clock import day_span
-from kilnwatch.jobs import archive, global_anomalies, locations, repair
+from kilnwatch.jobs import archive, global_anomalies, locations, repair, retention
 from kilnwatch.models import alert_risk, behaviour, faults, forecast, unusual_windows
 from kilnwatch.operators import band, baselines, reports
 from kilnwatch.plans.catalog import all_queries
@@ -18,7 +20,7 @@ from kilnwatch.settings import Settings
 from kilnwatch.sources.dataset import read_input, stream_input
 from kilnwatch.sources.location_file import read_location_csv, read_location_lines
 from kilnwatch.streaming import activity, alerts, dashboard, detector, downsampler, readings
-from kilnwatch.streaming.runner import keep_running
+from kilnwatch.streaming.runner import StreamRunner, keep_running
 
 TOPIC_STREAMS = {
     "detector": detector.start_detector,
@@ -38,6 +40,16 @@ FOLDER_STREAMS = {
     "transitions": (alerts.start_transitions, ["window_history"]),
     "flagged-seconds": (alerts.start_flagged_seconds, ["window_history", "downsampled_history"]),
 }
+# The tables whose streams leave it to a separate job to settle their revisions.
+SETTLED_APART = (
+    schemas.WINDOWS,
+    schemas.DOWNSAMPLED,
+    detector.ARRIVAL_WINDOWS,
+    downsampler.ON_TIME_SECONDS,
+    downsampler.CLOSED_SECONDS,
+    activity.SLIDING_STATS,
+    alerts.TRANSITIONS,
+)
 MODELS = {
     "faults": (faults.classify_faults, ["readings", "inspections"]),
     "alert-risk": (alert_risk.predict_alert_risk, ["window_history"]),
@@ -49,17 +61,23 @@ MODELS = {
 
 def run_streams(settings: Settings, options: Namespace) -> None:
     """Run streams on the topic; by default the detector and the downsampler."""
-    runner = settings.runner(follow=not options.once, preview_rows=options.preview)
+    runner = replace(_runner(settings, options), preview_rows=options.preview)
     messages = settings.topic().stream(settings.spark)
     names = options.names or ("detector", "downsampler")
     keep_running(*[partial(TOPIC_STREAMS[name], messages, runner) for name in names])
 
 
+def run_dashboard(settings: Settings, options: Namespace) -> None:
+    """Run the detector, and keep every sensor's totals and map marker up to date from its verdicts."""
+    places = settings.store().table(schemas.LOCATIONS).read_or_empty()
+    dashboard.run_live_dashboard(settings.topic().stream(settings.spark), places, _runner(settings, options))
+
+
 def score_topic(settings: Settings, options: Namespace) -> None:
     """Score every message against its sensor's baseline in stored readings."""
     normal = baselines.robust_baselines(_readings(settings, options))
     messages = settings.topic().stream(settings.spark)
-    keep_running(partial(readings.start_scorer, messages, normal, settings.runner(follow=not options.once)))
+    keep_running(partial(readings.start_scorer, messages, normal, _runner(settings, options)))
 
 
 def follow_folder(settings: Settings, options: Namespace) -> None:
@@ -70,7 +88,7 @@ def follow_folder(settings: Settings, options: Namespace) -> None:
         read = read_input if table == "nodes" else stream_input
         return read(settings.spark, options.data_dir, table)
 
-    keep_running(partial(start, *map(source, tables), settings.runner(follow=not options.once)))
+    keep_running(partial(start, *map(source, tables), _runner(settings, options)))
 
 
 def count_daily_anomalies(settings: Settings, options: Namespace) -> None:
@@ -96,6 +114,17 @@ def compact(settings: Settings, options: Namespace) -> None:
     repair.compact_seconds(_downsampled(settings, options), settings.store())
 
 
+def settle(settings: Settings, options: Namespace) -> None:
+    """Fold the revisions that streams have appended into their tables; the streams may go on running."""
+    for spec in SETTLED_APART:
+        settings.store().table(spec).settle(options.everything)
+
+
+def expire(settings: Settings, options: Namespace) -> None:
+    """Replace the old days of the downsampled table by one summary per sensor and minute."""
+    retention.expire_seconds(settings.store(), options.as_of or datetime.now(UTC), timedelta(hours=options.keep_hours))
+
+
 def archive_topic(settings: Settings, options: Namespace) -> None:
     """Decode what the topic holds into the archive of readings."""
     archive.archive_messages(settings.topic().read(settings.spark), settings.store(), options.label)
@@ -157,6 +186,10 @@ def run_query(settings: Settings, options: Namespace) -> DataFrame:
     return all_queries()[options.name](settings.spark, options.data_dir)
 
 
+def _runner(settings: Settings, options: Namespace) -> StreamRunner:
+    return replace(settings.runner(follow=not options.once), compact_journals=options.compact)
+
+
 def _downsampled(settings: Settings, options: Namespace) -> DataFrame:
     if options.source:
         return settings.spark.read.schema(schemas.SECOND).parquet(options.source)
@@ -164,4 +197,6 @@ def _downsampled(settings: Settings, options: Namespace) -> DataFrame:
 
 
 def _readings(settings: Settings, options: Namespace) -> DataFrame:
-    return settings.spark.read.schema(schemas.READING).parquet(options.readings)
+    stored = settings.spark.read.parquet(options.readings)
+    readings = stored if "seq" in stored.columns else archive.in_arrival_order(stored)
+    return readings.to(StructType.fromDDL(schemas.READING))

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kilnwatch.operators import downsample
 from kilnwatch.operators import messages as wire
+from kilnwatch.operators.band import ARRIVAL_ORDER
 from kilnwatch.schemas import ARCHIVE, REJECTS, ROLLUPS
 from kilnwatch.sources.background import in_background
 from kilnwatch.sources.store import TableStore
 from kilnwatch.sources.table import Table
 from kilnwatch.sources.topic import Topic
+from kilnwatch.sources.workspace import materialize
 
 
 def archive_messages(messages: DataFrame, store: TableStore, capture: str) -> Table:
@@ -33,6 +36,12 @@ def quarantine_messages(messages: DataFrame, store: TableStore, capture: str) ->
     return quarantine
 
 
+def in_arrival_order(archived: DataFrame) -> DataFrame:
+    """Rows of the archive as readings, whose ``seq`` rises with their arrival at the broker."""
+    ordered = archived.orderBy(*ARRIVAL_ORDER)
+    return materialize(ordered.select(F.monotonically_increasing_id().alias("seq"), "id", "event_ts", "val"))
+
+
 def replay_readings(readings: DataFrame, topic: Topic) -> DataFrame:
     """Publish archived readings to a topic, and return what was sent."""
     encoded = wire.encode(readings)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kilnwatch.operators.joins import Lookup, lookup, oversized_keys
-from kilnwatch.session import block_rows, max_group_rows
+from kilnwatch.session import block_rows, groups_are_small, max_group_rows
 from kilnwatch.sources.workspace import materialize
 
 BLOCK = "_block"
@@ -38,6 +38,8 @@ def split_groups(rows: DataFrame, keys: Sequence[str]) -> Groups:
     takes the other lane. Very many are picked out by a join.
     """
     keys = list(keys)
+    if groups_are_small(rows.sparkSession):
+        return Groups(keys, rows, None, 0)
     key_hash, census = F.xxhash64(*keys), oversized_keys(rows, keys)
     found = census.select(key_hash.alias("key_hash"), "estimated_rows").take(_MOST_LISTED_GROUPS + 1)
     if not found:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kilnwatch.jobs import global_anomalies
 from kilnwatch.operators import baselines, health, reports
-from kilnwatch.schemas import DOWNSAMPLED, WINDOWS, TableSpec
+from kilnwatch.schemas import DOWNSAMPLED, LOCATIONS, WINDOWS, TableSpec
 from kilnwatch.sources.dataset import read_input, stream_input
 from kilnwatch.streaming import activity, alerts, dashboard, detector, downsampler, readings
 from kilnwatch.streaming.runner import StreamRunner, wait_for
@@ -41,7 +41,7 @@ def stream_downsample_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_closed_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-second means of timely messages, each appended once after a watermark has closed its second."""
+    """One-second means of the messages whose clock is within ten seconds of the broker's; the rest are set aside."""
     runner = StreamRunner.scratch(spark)
     wait_for(downsampler.start_closing_downsampler(_topic(spark, data_dir), runner))
     return _written(runner, downsampler.CLOSED_SECONDS)
@@ -59,6 +59,14 @@ def topic_to_top_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_sensors(anomaly_stream_job(spark, data_dir))
 
 
+def topic_to_live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's totals and latest window, as a stream keeps them beside the running detector."""
+    runner = StreamRunner.scratch(spark)
+    dashboard.run_live_dashboard(_topic(spark, data_dir), _written(runner, LOCATIONS), runner)
+    status = _written(runner, dashboard.LIVE_STATUS).select("id", "start_ts", "num_anomaly", "anomaly")
+    return _written(runner, dashboard.LIVE_TOTALS).join(status, "id")
+
+
 def topic_to_global_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole batch path: topic, downsampled table, seasonal outlier counts."""
     runner = StreamRunner.scratch(spark)

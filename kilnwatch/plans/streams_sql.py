@@ -35,7 +35,7 @@ GROUP BY id, start_ts"""
 STREAM_CLOSED_SECONDS = f"""
 SELECT id, start_ts, start_ts + INTERVAL 1 SECOND AS end_ts, {rounded_mean_of("val")} AS downsample_avg
 FROM {_MESSAGES_BY_SECOND} WHERE abs(epoch_us(broker_ts) - epoch_us(event_ts)) <= 10000000
-GROUP BY id, start_ts QUALIFY end_ts <= max(max(event_ts)) OVER () - INTERVAL 30 SECOND"""
+GROUP BY id, start_ts"""
 
 BOTH_STREAMS_JOB = f"""
 SELECT *
@@ -50,6 +50,11 @@ SELECT CAST(row_number() OVER (ORDER BY sum(num_anomaly) DESC, id) AS INT) AS pl
     CAST(sum(num_anomaly) AS BIGINT) AS tot_anom
 FROM ({ANOMALY_STREAM_JOB}) GROUP BY id QUALIFY place <= 10"""
 
+TOPIC_TO_LIVE_DASHBOARD = f"""
+SELECT id, count(*) OVER own AS n_windows, count(*) FILTER (anomaly) OVER own AS n_flagged,
+    CAST(sum(num_anomaly) OVER own AS BIGINT) AS tot_anom, start_ts, num_anomaly, anomaly
+FROM ({ANOMALY_STREAM_JOB}) WINDOW own AS (PARTITION BY id) QUALIFY start_ts = max(start_ts) OVER own"""
+
 STREAM_DEDUPE_RESENDS = f"SELECT DISTINCT id, event_ts, val FROM {VALID_MESSAGES}"
 
 STREAM_BASELINE_SCORES = f"""

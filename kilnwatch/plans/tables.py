@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilnwatch.functions.clock import from_micros, utc_day
-from kilnwatch.jobs import archive, global_anomalies, locations, repair
+from kilnwatch.jobs import archive, global_anomalies, locations, repair, retention
 from kilnwatch.operators import reports
 from kilnwatch.operators.joins import Lookup, lookup
 from kilnwatch.operators.locations import known_locations
@@ -21,6 +21,22 @@ from kilnwatch.sources.table import WRITE_MODES, Table, TableExistsError
 
 _SENSOR_SECOND = ["id", "start_ts"]
 
+_SENSOR_REPORT = """
+WITH alerts AS (
+    SELECT id, count(*) AS n_windows, sum(num_anomaly) AS tot_anom, count_if(num_anomaly >= :min_hits) AS n_alerts,
+        max(start_ts) FILTER (WHERE num_anomaly >= :min_hits) AS last_alert_ts
+    FROM anomaly_window_tbl WHERE id IS NOT NULL GROUP BY id
+),
+temperatures AS (
+    SELECT id, count(finite) AS n_points, min(finite) AS min_temp, max(finite) AS max_temp
+    FROM (SELECT id, if(abs(downsample_avg) < double('inf'), downsample_avg, NULL) AS finite FROM downsampled_table)
+    WHERE id IS NOT NULL GROUP BY id
+)
+SELECT id, zeroifnull(n_windows) AS n_windows, zeroifnull(tot_anom) AS tot_anom, zeroifnull(n_alerts) AS n_alerts,
+    last_alert_ts, zeroifnull(n_points) AS n_points, min_temp, max_temp
+FROM alerts FULL JOIN temperatures USING (id)
+"""
+
 
 def global_anomalies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's seasonal hybrid outlier count over the whole downsampled table, as stored."""
@@ -54,6 +70,22 @@ def latest_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.latest_windows(table.read_newest(reports.MAP_MARKERS))
 
 
+def sql_sensor_report(spark: SparkSession, data_dir: str, min_hits: int = 2) -> DataFrame:
+    """Each sensor's windows with at least ``min_hits`` beside its temperature range, by SQL over the stored tables."""
+    store = TableStore.scratch(spark)
+    store.table(WINDOWS).write(read_input(spark, data_dir, "window_history"), "error")
+    store.table(DOWNSAMPLED).write(read_input(spark, data_dir, "downsampled_history"), "error")
+    return store.sql(_SENSOR_REPORT, {"min_hits": min_hits})
+
+
+def downsampled_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The downsampled table after the days that ended 24 hours before its newest second have become minutes."""
+    history, store = read_input(spark, data_dir, "downsampled_history"), TableStore.scratch(spark)
+    store.table(DOWNSAMPLED).write(history, "error")
+    retention.expire_seconds(store, global_anomalies.latest_end(history) or from_micros(0))
+    return retention.retained_history(store)
+
+
 def upsert_downsampled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The downsampled table after the archive's seconds have replaced provisional ones, with each row's outcome."""
     history = read_input(spark, data_dir, "downsampled_history")

@@ -17,6 +17,29 @@ QUALIFY start_ts >= max(end_ts) OVER () - INTERVAL 24 HOUR AND start_ts < max(en
 
 LATEST_WINDOWS = f"SELECT * FROM {NEWEST_WINDOWS}"
 
+SQL_SENSOR_REPORT = """
+SELECT id, count(num_anomaly) AS n_windows, CAST(coalesce(sum(num_anomaly), 0) AS BIGINT) AS tot_anom,
+    count(*) FILTER (num_anomaly >= 2) AS n_alerts, max(start_ts) FILTER (num_anomaly >= 2) AS last_alert_ts,
+    count(finite) AS n_points, min(finite) AS min_temp, max(finite) AS max_temp
+FROM (
+    FROM window_history
+    UNION ALL BY NAME SELECT id, CASE WHEN isfinite(downsample_avg) THEN downsample_avg END AS finite
+    FROM downsampled_history
+)
+WHERE id IS NOT NULL GROUP BY id"""
+
+DOWNSAMPLED_RETENTION_JOB = f"""
+WITH dated AS (
+    SELECT *, epoch({floor_of("start_ts", 86400)}) + 86400 <= epoch(max(end_ts) OVER ()) - 86400 AS expires
+    FROM downsampled_history
+)
+SELECT 'minute' AS grain, id, {floor_of("start_ts", 60)} AS start_ts,
+    {floor_of("dated.start_ts", 60)} + INTERVAL 60 SECOND AS end_ts, count(*) AS n_points,
+    avg(downsample_avg) AS downsample_avg, min(downsample_avg) AS min_val, max(downsample_avg) AS max_val
+FROM dated WHERE expires AND id IS NOT NULL AND isfinite(downsample_avg) GROUP BY 2, 3, 4
+UNION ALL
+SELECT 'second', id, start_ts, end_ts, 1, downsample_avg, NULL, NULL FROM dated WHERE NOT expires"""
+
 UPSERT_DOWNSAMPLED = f"""
 WITH fresh AS ({DOWNSAMPLE_SECONDS})
 SELECT *, CASE WHEN EXISTS (FROM downsampled_history old WHERE old.id = fresh.id AND old.start_ts = fresh.start_ts)

@@ -33,9 +33,9 @@ class TableSpec:
     """A table's name, columns and layout.
 
     For upserts, rows are the same if they agree in ``key`` and, where ``slot_seconds`` is set, their ``time_column``
-    falls into the same epoch-aligned interval of that length. A table is ``live`` if streams revise or search it
-    every few seconds. Appended rows are gathered into few files, unless they come in such ``bulk`` that every task
-    can fill its own.
+    falls into the same epoch-aligned interval of that length. A table is ``live`` if streams change or search it
+    every few seconds, and its rows are then stored in time order. It is ``revised`` if they replace rows in it.
+    Appended rows are gathered into few files, unless they come in such ``bulk`` that every task can fill its own.
     """
 
     name: str
@@ -45,6 +45,7 @@ class TableSpec:
     key: tuple[str, ...] = ("id",)
     slot_seconds: int | None = None
     live: bool = False
+    revised: bool = False
     bulk: bool = False
 
     def named(self, name: str) -> TableSpec:
@@ -52,8 +53,8 @@ class TableSpec:
 
 
 # The three tables that the dashboard and the daily job know by name.
-WINDOWS = TableSpec("anomaly_window_tbl", WINDOW, "start_ts", slot_seconds=WINDOW_SECONDS, live=True)
-DOWNSAMPLED = TableSpec("downsampled_table", SECOND, "start_ts", slot_seconds=1, live=True)
+WINDOWS = TableSpec("anomaly_window_tbl", WINDOW, "start_ts", slot_seconds=WINDOW_SECONDS, live=True, revised=True)
+DOWNSAMPLED = TableSpec("downsampled_table", SECOND, "start_ts", slot_seconds=1, live=True, revised=True)
 GLOBAL_ANOMALIES = TableSpec(
     "global_anomalies_table", "id bigint, start_ts timestamp, end_ts timestamp, num_anomaly int", folders=(BY_BATCH,)
 )

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.kilnwatch.maxGroupRows"
 MAX_BROADCAST_ROWS = "spark.kilnwatch.maxBroadcastRows"
+GROUPS_ARE_SMALL = "spark.kilnwatch.groupsAreSmall"
 
 _BLOCK_ROWS = 125_000
 
@@ -64,6 +65,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "1000000"))
 
 
+def groups_are_small(spark: SparkSession) -> bool:
+    """Whether looking for larger groups would be a waste, as in a small micro-batch."""
+    return spark.conf.get(GROUPS_ARE_SMALL, "false") == "true"
+
+
 def block_rows(spark: SparkSession) -> int:
     """The size of the blocks into which such a group is cut: small, so that they spread evenly over the tasks."""
     return min(max_group_rows(spark), _BLOCK_ROWS)

@@ -36,6 +36,13 @@ class SharedPath:
             return []
         return [status.getPath().getName() for status in self._file_system.listStatus(self._path)]
 
+    def move_to(self, target: SharedPath) -> None:
+        if not self._file_system.rename(self._path, target._path):
+            raise OSError(f"{self} could not be moved to {target}.")
+
+    def make_folder(self) -> None:
+        self._file_system.mkdirs(self._path)
+
     def touch(self) -> None:
         self._file_system.create(self._path, True).close()
 
@@ -47,7 +54,7 @@ class OwnFolder(SharedPath):
         super().__init__(spark, location)
         if self.exists():
             raise FileExistsError(location)
-        self._file_system.mkdirs(self._path)
+        self.make_folder()
 
     def discard_at_exit(self) -> None:
         """Have the folder removed when the application ends."""

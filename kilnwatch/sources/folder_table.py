@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Sequence
-from contextlib import nullcontext
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from kilnwatch.functions.clock import DAY, MINUTE, utc_day
@@ -21,6 +20,7 @@ SENSOR_BUCKETS = 8
 # Batches that later ones search are sorted and cut into small pages, most of which a filter can skip.
 _SEARCHED_PAGE_ROWS = 2_000
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_MERGED_BATCH = "merged"
 _MERGES, _STAGED, _PUBLISHED = "_merges", "_STAGED", "_PUBLISHED"
 
 
@@ -47,8 +47,6 @@ class FolderTable(Table):
         rows = self._conform(rows).withColumn(BY_BATCH, F.lit(batch))
         if not self.spec.bulk:
             rows = rows.withColumns(self._levels).hint("rebalance", *self._levels)
-        if self.spec.live:
-            rows = rows.sortWithinPartitions(self.spec.time_column, *self.spec.key)
         self._replace_folders(rows)
 
     def replace_days(self, rows: DataFrame, days: Sequence[date]) -> None:
@@ -58,14 +56,14 @@ class FolderTable(Table):
             self._replace_folders(rows)
         self._empty(outdated)
 
-    def upsert(self, rows: DataFrame, removed: DataFrame | None = None, identities: DataFrame | None = None) -> None:
+    def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
         rows = self._conform(rows)
         if not self.exists():
             self._replace_folders(rows)
             return
         self.recover()
-        with cached(rows) if identities is None else nullcontext(identities) as incoming:
-            scope = self._scope(incoming, removed)
+        with cached(rows):
+            scope = self._scope(rows, removed)
             touched = self._stored(self._folders_of(scope))
             if not touched:
                 self._replace_folders(rows)
@@ -74,6 +72,14 @@ class FolderTable(Table):
             kept = stored.join(self._with_slot(scope), self._identity, "anti")
             self._merge(rows.unionByName(self._conform(kept)), set() if removed is None else touched)
 
+    def merge_batches(self, except_batch: str) -> None:
+        """Fold each folder's batches into one, a day at a time. The rows of ``except_batch`` may be dropped."""
+        for day in self.days():
+            stored = self._read_folders([f"{BY_DAY}={day}"])
+            batches = stored.groupBy(*self._row_levels()).agg(F.count_distinct(BY_BATCH).alias("batches"))
+            if scattered := [row.folder for row in batches.where("batches > 1").select(self._folder_name()).collect()]:
+                self._merge(self._conform(self._read_folders(scattered).where(F.col(BY_BATCH) != except_batch)), set())
+
     def _merge(self, content: DataFrame, may_end_empty: set[str]) -> None:
         """Replace folders by ``content`` that was computed from them.
 
@@ -96,7 +102,11 @@ class FolderTable(Table):
 
     def _publish(self, stage: SharedPath) -> DataFrame:
         content = self.spark.read.schema(self.schema).parquet(str(stage))
-        self._replace_folders(content)
+        if BY_BATCH in self._levels:
+            self._empty(self._folders_of(content))
+            self.append_batch(content, _MERGED_BATCH)
+        else:
+            self._replace_folders(content)
         (stage / _PUBLISHED).touch()
         return content
 
@@ -108,13 +118,19 @@ class FolderTable(Table):
         folders = [f"{BY_DAY}={day}" for day in self.days() if first <= day <= last]
         return self._read_folders(folders) if folders else self._no_rows()
 
-    def _scan_near(self, rows: DataFrame) -> DataFrame | None:
-        per_folder = self._spans(rows, *self._row_levels()).select(self._folder_name(), "start", "end")
-        spans = {span.folder: span for span in per_folder.collect()}
-        folders = self._stored(set(spans))
+    def spans_by_folder(self, rows: DataFrame) -> list[Row]:
+        """For each ``folder`` that these rows belong in, the ``start`` and ``end`` of their windows there."""
+        return self._spans(rows, *self._row_levels()).select(self._folder_name(), "start", "end").collect()
+
+    def read_spans(self, spans: Sequence[Row]) -> DataFrame | None:
+        """The stored rows in some :meth:`spans_by_folder`; None if none of those folders exists."""
+        folders = self._stored({span.folder for span in spans})
         if not folders:
             return None
-        return self._read_folders(folders).where(self._within([spans[folder] for folder in folders]))
+        return self._read_folders(folders).where(self._within([span for span in spans if span.folder in folders]))
+
+    def _scan_near(self, rows: DataFrame) -> DataFrame | None:
+        return self.read_spans(self.spans_by_folder(rows))
 
     def _read_folders(self, folders: Iterable[str]) -> DataFrame:
         schema = f"{self.spec.schema}, {BY_BATCH} string" if BY_BATCH in self._levels else self.spec.schema
@@ -153,7 +169,8 @@ class FolderTable(Table):
                     raise ValueError(f"{self.path}/{folder} was written with a different slice length.")
 
     def _save(self, rows: DataFrame, mode: str, overwrite: str = "static") -> None:
-        writer = rows.withColumns(self._levels).write.partitionBy(*self._levels)
+        rows = rows.withColumns(self._levels)
+        writer = (self._in_time_order(rows, *self._levels) if self.spec.live else rows).write.partitionBy(*self._levels)
         if self.spec.live and BY_BATCH in self._levels:
             writer = writer.option("parquet.page.row.count.limit", _SEARCHED_PAGE_ROWS)
         writer.mode(mode).option("partitionOverwriteMode", overwrite).parquet(str(self.path))
@@ -162,9 +179,11 @@ class FolderTable(Table):
         self._save(rows, "overwrite", "dynamic")
 
     def _empty(self, folders: Iterable[str]) -> None:
-        """A dynamic overwrite passes over folders for which it has no rows, so those get an empty file."""
+        """A dynamic overwrite passes over folders for which it has no rows, so those are overwritten one by one."""
         for folder in folders:
-            self._no_rows().drop(*self._levels).write.mode("overwrite").parquet(f"{self.path}/{folder}")
+            below = [BY_BATCH] if BY_BATCH in self._levels else []
+            nothing = self._no_rows().drop(*self._levels).withColumns(dict.fromkeys(below, F.lit("")))
+            nothing.write.partitionBy(*below).mode("overwrite").parquet(f"{self.path}/{folder}")
 
 
 def _folder_levels(spec: TableSpec, slice_minutes: int | None) -> dict[str, Column]:

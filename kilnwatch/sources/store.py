@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kilnwatch.schemas import DAILY_ANOMALIES, DOWNSAMPLED, GLOBAL_ANOMALIES, LOCATIONS, WINDOWS, TableSpec
 from kilnwatch.sources.folder_table import FolderTable
 from kilnwatch.sources.jdbc_table import JdbcTable
+from kilnwatch.sources.revised_table import RevisedTable
 from kilnwatch.sources.table import Table
 from kilnwatch.sources.workspace import scratch_folder
 
@@ -36,7 +37,7 @@ class TableStore:
     def table(self, spec: TableSpec) -> Table:
         if self.destination.startswith("jdbc:"):
             return JdbcTable(self.spark, spec, self.destination, self.jdbc_options)
-        return FolderTable(self.spark, spec, self.destination, self.slice_minutes)
+        return (RevisedTable if spec.revised else FolderTable)(self.spark, spec, self.destination, self.slice_minutes)
 
     def sql(self, statement: str, arguments: Mapping[str, object] | None = None) -> DataFrame:
         """Run Spark SQL, with ``:name`` parameters, over those of the main tables that exist, by their names."""

@@ -100,11 +100,18 @@ class Table(ABC):
         """Make ``rows`` the whole content of these UTC days, and leave the other days alone."""
 
     @abstractmethod
-    def upsert(self, rows: DataFrame, removed: DataFrame | None = None, identities: DataFrame | None = None) -> None:
-        """Put ``rows`` in place of the stored rows with their identity, and drop those with one in ``removed``.
+    def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
+        """Put ``rows`` in place of the stored rows with their identity, and drop those with one in ``removed``."""
 
-        A caller that has the key and time of exactly these rows at hand can pass them as ``identities``. That spares
-        the table from keeping the rows while it finds out where they belong.
+    def revise(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
+        """An :meth:`upsert` of at most one row per identity, which a stream can afford in every micro-batch."""
+        self.upsert(rows, removed)
+
+    def settle(self, everything: bool = False) -> None:
+        """Do the work that :meth:`revise` has put off, so that reading is cheap again. No row changes.
+
+        One process may do this beside the stream that revises the table, except for ``everything``, which includes the
+        latest revisions.
         """
 
     def recover(self) -> None:
@@ -125,6 +132,10 @@ class Table(ABC):
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.to(self.schema)
 
+    def _in_time_order(self, rows: DataFrame, *folders: str) -> DataFrame:
+        """Sorted within each file, so that filters on time and key can skip most of it."""
+        return rows.sortWithinPartitions(*folders, *filter(None, [self.spec.time_column]), *self.spec.key)
+
     def _no_rows(self) -> DataFrame:
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
         return self.spark.range(0).select(*nulls).limit(0)

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kilnwatch.functions.clock import floor_to, from_micros, plus_seconds
+from kilnwatch.functions.clock import MICROS_PER_SECOND, floor_to, from_micros, instant, plus_seconds, utc_day
 from kilnwatch.functions.numbers import exact_mean, hundredths, sample_std
 from kilnwatch.operators.cleaning import usable_readings
 from kilnwatch.schemas import TableSpec
+from kilnwatch.sources.files import SharedPath
 from kilnwatch.sources.table import Table
 from kilnwatch.streaming.journal import Journal, decide_once
 from kilnwatch.streaming.runner import StreamRunner
@@ -23,6 +24,7 @@ SLIDING_STATS = TableSpec(
     "window_start",
     slot_seconds=1,
     live=True,
+    revised=True,
 )
 SESSIONS = TableSpec(
     "activity_sessions",
@@ -30,8 +32,10 @@ SESSIONS = TableSpec(
     "end_ts",
     slot_seconds=1,
     live=True,
+    revised=True,
 )
 
+_MOST_SEPARATE_DAYS = 16
 _SUMS = (
     "id bigint, window_start timestamp, n_readings bigint, total double, squares double, min_val double, max_val double"
 )
@@ -56,7 +60,7 @@ def start_sliding_stats(
 
     def summarise(sums: DataFrame, batch: str) -> None:
         with journal.recording(sums, batch) as all_sums:
-            table.upsert(_add_up(all_sums, "window_start").withColumns(statistics), identities=sums)
+            table.revise(_add_up(all_sums, "window_start").withColumns(statistics))
 
     terms = usable_readings(readings).select(
         "id",
@@ -73,27 +77,43 @@ def start_sliding_stats(
 def start_sessions(readings: DataFrame, runner: StreamRunner, gap_seconds: int = 10) -> StreamingQuery:
     """Cut each sensor's readings into sessions wherever it was silent for more than ``gap_seconds``.
 
-    The session table is the only state. New readings are merged with the stored sessions that they reach, so a late
-    one can still join two of them.
+    New readings are merged with the stored sessions that they reach, so a late one can still join two of them. Besides
+    that table, the stream only remembers how long a session has been at most, which limits how far it has to look.
     """
     stream = "sessions"
-    table = runner.store.table(SESSIONS)
+    table, longest = runner.store.table(SESSIONS), _LongestSession(runner.state_folder(stream) / "longest")
 
     def changes(new_pieces: DataFrame) -> DataFrame:
         pieces = new_pieces.withColumn("is_stored", F.lit(False))
         if table.exists():
-            stored = _sessions_in_reach(table, new_pieces, gap_seconds)
+            stored = _sessions_in_reach(table, new_pieces, gap_seconds, longest.seconds())
             pieces = pieces.unionByName(stored.withColumn("is_stored", F.lit(True)))
         return _merge_pieces(pieces, gap_seconds)
 
     def extend(new_pieces: DataFrame, batch: str) -> None:
         decided = decide_once(runner.state_folder(stream) / "changes", batch, lambda: changes(new_pieces))
-        table.upsert(decided.where(~F.col("is_stored")), removed=decided.where("is_stored"))
+        longest.cover(decided)
+        table.revise(decided.where(~F.col("is_stored")), removed=decided.where("is_stored"))
+        table.settle()
 
     usable = usable_readings(readings).select("id", "event_ts", "val")
     return runner.start(stream, usable, extend, prepare=partial(_pieces, gap_seconds=gap_seconds))
 
 
+class _LongestSession:
+    """An upper bound on the length of all stored sessions, kept as empty files named after powers of two."""
+
+    def __init__(self, folder: SharedPath) -> None:
+        self._folder = folder
+
+    def seconds(self) -> int:
+        return max(map(int, self._folder.names()), default=0)
+
+    def cover(self, sessions: DataFrame) -> None:
+        seconds = sessions.agg(F.max(F.unix_seconds("end_ts") - F.unix_seconds("start_ts"))).first()[0] + 1
+        (self._folder / str(2 ** seconds.bit_length())).touch()
+
+
 def _add_up(sums: DataFrame, interval: str) -> DataFrame:
     return sums.groupBy("id", interval).agg(
         *[F.sum(name).alias(name) for name in ("n_readings", "total", "squares")],
@@ -117,11 +137,28 @@ def _pieces(readings: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
-def _sessions_in_reach(table: Table, pieces: DataFrame, gap_seconds: int) -> DataFrame:
-    """The stored sessions that do not end too early to meet a piece of their sensor."""
-    reach = pieces.groupBy("id").agg(plus_seconds(F.min("start_ts"), -gap_seconds).alias("reach_ts"))
-    earliest = from_micros(reach.agg(F.unix_micros(F.min("reach_ts"))).first()[0])
-    return table.read_between(earliest).join(reach, "id").where(F.col("end_ts") >= F.col("reach_ts")).drop("reach_ts")
+def _sessions_in_reach(table: Table, pieces: DataFrame, gap_seconds: int, longest_seconds: int) -> DataFrame:
+    """The stored sessions that may meet a piece of their sensor.
+
+    The pieces of each day are looked up between bounds of their own, so a stray date widens no other read.
+    """
+    reach = pieces.groupBy("id", utc_day("start_ts").alias("day")).agg(
+        plus_seconds(F.min("start_ts"), -gap_seconds).alias("first_ts"),
+        plus_seconds(F.max("end_ts"), gap_seconds).alias("last_ts"),
+    )
+    days = reach.groupBy("day").agg(F.unix_micros(F.min("first_ts")), F.unix_micros(F.max("last_ts"))).drop("day")
+    spans = sorted(map(tuple, days.collect()))
+    while len(spans) > _MOST_SEPARATE_DAYS:
+        nearest = min(range(1, len(spans)), key=lambda place: spans[place][0] - spans[place - 1][1])
+        spans[nearest - 1 : nearest + 1] = [(spans[nearest - 1][0], spans[nearest][1])]
+
+    def overlapping(first: int, last: int) -> DataFrame:
+        by_end = table.read_between(from_micros(first), from_micros(last + longest_seconds * MICROS_PER_SECOND))
+        return by_end.where(F.col("start_ts") <= instant(last))
+
+    stored = reduce(DataFrame.union, [overlapping(*span) for span in spans]).join(reach, "id")
+    meets = (F.col("end_ts") >= F.col("first_ts")) & (F.col("start_ts") <= F.col("last_ts"))
+    return stored.where(meets).select(*table.schema.names).distinct()
 
 
 def _merge_pieces(pieces: DataFrame, gap_seconds: int) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kilnwatch.functions.clock import HOUR, WINDOW_SECONDS, ceil_to_second, floor_to, plus_seconds
+from kilnwatch.functions.clock import MINUTE, WINDOW_SECONDS, ceil_to_second, floor_to, plus_seconds
 from kilnwatch.operators.alerts import slots
 from kilnwatch.operators.cleaning import timed_windows, usable_means
-from kilnwatch.operators.joins import repeat_rows
-from kilnwatch.schemas import BY_BATCH, BY_DAY, TableSpec
-from kilnwatch.sources.workspace import cached, materialize
+from kilnwatch.operators.joins import Lookup, repeat_rows
+from kilnwatch.schemas import BY_BATCH, BY_DAY, BY_SENSOR, TableSpec
+from kilnwatch.sources.table import Table
+from kilnwatch.sources.workspace import materialize
 from kilnwatch.streaming.journal import Journal
 from kilnwatch.streaming.runner import StreamRunner
 
@@ -21,6 +22,7 @@ TRANSITIONS = TableSpec(
     "slot_ts",
     slot_seconds=WINDOW_SECONDS,
     live=True,
+    revised=True,
 )
 FLAGGED_SECONDS = TableSpec(
     "flagged_seconds",
@@ -30,34 +32,41 @@ FLAGGED_SECONDS = TableSpec(
 )
 
 _SLOT = "slot_ts timestamp, flagged boolean, peak_anom int"
-_HOUR_ENDS = TableSpec(
-    "hour_ends", f"id bigint, hour_ts timestamp, ends array<struct<{_SLOT}>>", "hour_ts", slot_seconds=HOUR
+_STRETCH_SECONDS = 5 * MINUTE
+_RECENT_STRETCHES = 4
+_ENDS = f"stretch_ts timestamp, ends array<struct<{_SLOT}>>"
+_ALL_ENDS = TableSpec(
+    "all_ends", f"id bigint, {_ENDS}", "stretch_ts", slot_seconds=_STRETCH_SECONDS, live=True, revised=True
 )
+_RECENT_ENDS = TableSpec("recent_ends", f"id bigint, recent array<struct<{_ENDS}>>", folders=(BY_SENSOR,), revised=True)
 
 
 def start_transitions(windows: DataFrame, runner: StreamRunner) -> StreamingQuery:
     """Keep a table of the slots in which a sensor turned red ("raised") or green again ("cleared").
 
     A late window can add or withdraw an alert in its own slot and in the next one, which may be days later. So each
-    touched hour is judged again in full, between the first and last slots of the sensor's other hours.
+    touched five-minute stretch is judged between the first and last slots of the sensor's other stretches. Those of its
+    newest few are kept at hand, and the rest are read only for a sensor with a window older than that.
     """
     stream = "transitions"
-    journal = Journal(runner, stream, f"id bigint, hour_ts timestamp, {_SLOT}", "hour_ts")
-    hour_ends, table = runner.state_table(stream, _HOUR_ENDS), runner.store.table(TRANSITIONS)
+    journal = Journal(runner, stream, f"id bigint, stretch_ts timestamp, {_SLOT}", "stretch_ts")
+    all_ends, recent_ends = runner.state_table(stream, _ALL_ENDS), runner.state_table(stream, _RECENT_ENDS)
+    table = runner.store.table(TRANSITIONS)
 
     def revise(new_slots: DataFrame, batch: str) -> None:
         with journal.recording(new_slots, batch) as recorded:
-            hours = materialize(_whole_hours(recorded))
-        has_history = hour_ends.exists()
-        hour_ends.upsert(_ends_of(hours))
-        context = hours.withColumn("touched", F.lit(True))
-        if has_history:
-            context = context.unionByName(_borders(hour_ends.read(), hours))
-        with cached(_judge(context)) as judged:
-            table.upsert(judged.where(F.isnotnull("transition")), removed=judged.where(F.isnull("transition")))
+            stretches = materialize(_whole_stretches(recorded))
+        touched = materialize(_ends_of(stretches))
+        others = materialize(_other_ends(touched, recent_ends, all_ends))
+        borders = others.select("id", "stretch_ts", F.inline("ends"), F.lit(False).alias("is_new"))
+        judged = materialize(_judge(stretches.unionByName(borders)))
+        table.revise(judged.where(F.isnotnull("transition")), removed=judged.where(F.isnull("transition")))
+        for state, rows in ((all_ends, touched), (recent_ends, _most_recent(touched.unionByName(others)))):
+            state.revise(rows)
+            state.settle()
 
     timed = timed_windows(windows).select("id", "start_ts", "num_anomaly", "anomaly")
-    return runner.start(stream, timed, revise, prepare=_slots_by_hour)
+    return runner.start(stream, timed, revise, prepare=_slots_by_stretch)
 
 
 def start_flagged_seconds(windows: DataFrame, downsampled: DataFrame, runner: StreamRunner) -> StreamingQuery:
@@ -67,15 +76,15 @@ def start_flagged_seconds(windows: DataFrame, downsampled: DataFrame, runner: St
     window is filed under the five seconds that it covers, which makes the range join an equi-join.
     """
     stream = "flagged_seconds"
-    journal = Journal(runner, stream, f"{FLAGGED_SECONDS.schema}, copies bigint, arrival string", "second_ts")
+    journal = Journal(runner, stream, f"{FLAGGED_SECONDS.schema}, copies bigint", "second_ts")
     table = runner.store.table(FLAGGED_SECONDS)
 
     def count_copies(arrived: DataFrame) -> DataFrame:
         return arrived.groupBy(*arrived.columns).agg(F.count("*").alias("copies"))
 
     def match(counted: DataFrame, batch: str) -> None:
-        with journal.recording(counted.withColumn("arrival", F.lit(batch)), batch) as known:
-            table.append_batch(_new_pairs(known.withColumn("is_new", F.col("arrival") == batch)), batch)
+        with journal.recording(counted, batch) as known:
+            table.append_batch(_new_pairs(known), batch)
 
     covered = F.array(*[plus_seconds(ceil_to_second("start_ts"), step) for step in range(WINDOW_SECONDS)])
     flagged_side = timed_windows(windows).where("anomaly").select(
@@ -95,39 +104,52 @@ def _new_pairs(known: DataFrame) -> DataFrame:
     return repeat_rows(pairs, F.col("copies") * F.col("other.copies"))
 
 
-def _slots_by_hour(windows: DataFrame) -> DataFrame:
-    return slots(windows).drop("tot_anom").withColumn("hour_ts", floor_to("slot_ts", HOUR))
+def _slots_by_stretch(windows: DataFrame) -> DataFrame:
+    return slots(windows).drop("tot_anom").withColumn("stretch_ts", floor_to("slot_ts", _STRETCH_SECONDS))
 
 
-def _whole_hours(recorded: DataFrame) -> DataFrame:
+def _whole_stretches(recorded: DataFrame) -> DataFrame:
     """One row per slot, however many batches brought its windows."""
-    by_slot = recorded.groupBy("id", "hour_ts", "slot_ts")
-    return by_slot.agg(F.bool_or("flagged").alias("flagged"), F.max("peak_anom").alias("peak_anom"))
+    by_slot = recorded.groupBy("id", "stretch_ts", "slot_ts")
+    return by_slot.agg(*[F.max(name).alias(name) for name in ("flagged", "peak_anom", "is_new")])
 
 
 def _ends_of(hours: DataFrame) -> DataFrame:
-    """The first and the last slot of each sensor's hour."""
+    """The first and the last slot of each sensor's stretch."""
     ends = [
         F.struct(*[pick(name, "slot_ts").alias(name) for name in ("slot_ts", "flagged", "peak_anom")])
         for pick in (F.min_by, F.max_by)
     ]
-    return hours.groupBy("id", "hour_ts").agg(F.array_distinct(F.array(*ends)).alias("ends"))
+    return hours.groupBy("id", "stretch_ts").agg(F.array_distinct(F.array(*ends)).alias("ends"))
 
 
-def _borders(hour_ends: DataFrame, hours: DataFrame) -> DataFrame:
-    """The end slots of all other hours of the sensors in ``hours``."""
-    touched = hours.select("id", "hour_ts").distinct()
-    others = hour_ends.join(touched, "id", "semi").join(touched, ["id", "hour_ts"], "anti")
-    return others.select("id", "hour_ts", F.inline("ends"), F.lit(False).alias("touched"))
+def _other_ends(touched: DataFrame, recent_ends: Table, all_ends: Table) -> DataFrame:
+    """Untouched stretches of the touched sensors, among them those next to every touched one."""
+    earliest = touched.groupBy("id").agg(F.min("stretch_ts").alias("earliest"))
+    known = recent_ends.read_or_empty().join(earliest, "id")
+    oldest_kept = F.get("recent", _RECENT_STRETCHES - 1)["stretch_ts"]
+    is_late = F.coalesce(F.col("earliest") <= oldest_kept, F.lit(False))
+    ends = known.where(~is_late).select("id", F.inline("recent"))
+    late = Lookup(known.where(is_late).select("id"), ["id"])
+    if late.size:
+        ends = ends.unionByName(late.join_to(all_ends.read(), "semi"))
+    return ends.join(touched, ["id", "stretch_ts"], "anti")
+
+
+def _most_recent(ends: DataFrame) -> DataFrame:
+    """Each sensor's newest stretches as one row, the newest first."""
+    age = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("stretch_ts")))
+    newest = ends.withColumn("age", age).where(F.col("age") <= _RECENT_STRETCHES)
+    return newest.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("stretch_ts", "ends")), False).alias("recent"))
 
 
 def _judge(context: DataFrame) -> DataFrame:
-    """The ``transition``, or null, of every touched slot and of the slot after it."""
+    """The ``transition``, or null, of every slot with a new window and of the slot after it."""
     before = Window.partitionBy("id").orderBy("slot_ts")
     turned = F.col("flagged") != F.lag("flagged", default=False).over(before)
     return (
         context.withColumn("transition", F.when(turned, F.when(F.col("flagged"), "raised").otherwise("cleared")))
-        .withColumn("affected", F.col("touched") | F.lag("touched", default=False).over(before))
+        .withColumn("affected", F.col("is_new") | F.lag("is_new", default=False).over(before))
         .where("affected")
         .select("id", "slot_ts", "transition", "peak_anom")
     )

@@ -1,32 +1,64 @@
 """Streams that keep one row per sensor for the dashboard.
 
 Their state is as large as the fleet and never expires, which suits Spark's own state store: it aggregates in
-update mode, and each micro-batch upserts the sensors that changed.
+update mode, and each micro-batch revises the sensors that changed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kilnwatch.functions.clock import WINDOW_SECONDS, floor_to
 from kilnwatch.functions.display import status_color
 from kilnwatch.operators.cleaning import timed_windows
 from kilnwatch.operators.locations import known_locations
 from kilnwatch.schemas import BY_SENSOR, TableSpec
+from kilnwatch.sources.table import Table
 from kilnwatch.sources.workspace import materialize
-from kilnwatch.streaming.runner import StreamRunner
+from kilnwatch.streaming import detector
+from kilnwatch.streaming.journal import Handover
+from kilnwatch.streaming.runner import StreamRunner, keep_running
 
 TOTALS = TableSpec(
     "anomaly_totals",
     "id bigint, n_windows bigint, n_flagged bigint, tot_anom bigint, last_flagged_ts timestamp",
     folders=(BY_SENSOR,),
+    revised=True,
 )
 STATUS = TableSpec(
     "sensor_status",
     "id bigint, start_ts timestamp, num_anomaly int, anomaly boolean, lat double, lon double, color string",
     folders=(BY_SENSOR,),
+    revised=True,
 )
+LIVE_TOTALS = replace(TOTALS, name="live_totals", schema="id bigint, n_windows bigint, n_flagged bigint, tot_anom bigint")
+LIVE_STATUS = STATUS.named("live_status")
+
+
+def run_live_dashboard(messages: DataFrame, nodes: DataFrame, runner: StreamRunner) -> None:
+    """Run the detector and, beside it, a stream that turns its verdicts into each sensor's totals and map marker.
+
+    A revised window comes with the verdict that it replaces, so it changes a total exactly once. Unless the runner
+    follows the topic, this returns when both streams have caught up.
+    """
+    changes = Handover(runner, "live_dashboard", detector.CHANGES)
+    detect = partial(detector.start_feeding_detector, messages, runner, changes)
+    follow = partial(_follow_changes, changes.stream(), nodes, replace(runner, follow=True))
+    if runner.follow:
+        keep_running(detect, follow)
+        return
+    follower = follow()
+    try:
+        keep_running(detect)
+        follower.processAllAvailable()
+    finally:
+        follower.stop()
 
 
 def start_totals(windows: DataFrame, runner: StreamRunner) -> StreamingQuery:
@@ -42,7 +74,7 @@ def start_totals(windows: DataFrame, runner: StreamRunner) -> StreamingQuery:
         )
     )
     table = runner.store.table(TOTALS)
-    return runner.start("totals", totals, lambda changed, _: table.upsert(changed), output_mode="update")
+    return runner.start("totals", totals, lambda changed, _: _update(table, changed), output_mode="update")
 
 
 def start_status(windows: DataFrame, nodes: DataFrame, runner: StreamRunner) -> StreamingQuery:
@@ -50,9 +82,34 @@ def start_status(windows: DataFrame, nodes: DataFrame, runner: StreamRunner) ->
     newest = F.max(F.struct("start_ts", "num_anomaly", "anomaly")).alias("newest")
     # Unlike "newest.*", inline drops the aggregate's sort order, with which Spark 4.1 cannot cache a micro-batch.
     markers = timed_windows(windows).groupBy("id").agg(newest).select("id", F.inline(F.array("newest")))
-    locations, table = materialize(known_locations(nodes)), runner.store.table(STATUS)
+    place = _placer(nodes, runner.store.table(STATUS))
+    return runner.start("status", markers, lambda changed, _: place(changed), output_mode="update")
+
+
+def _follow_changes(changes: DataFrame, nodes: DataFrame, runner: StreamRunner) -> StreamingQuery:
+    weight, window = F.col("weight"), floor_to("start_ts", WINDOW_SECONDS).alias("window_ts")
+    sensors = changes.groupBy("id").agg(
+        F.sum(weight).alias("n_windows"),
+        F.sum(weight * F.col("anomaly").cast("int")).alias("n_flagged"),
+        F.sum(weight * F.col("num_anomaly")).alias("tot_anom"),
+        F.max(F.struct(window, "batch_number", "weight", "start_ts", "num_anomaly", "anomaly")).alias("newest"),
+    )
+    totals, place = runner.store.table(LIVE_TOTALS), _placer(nodes, runner.store.table(LIVE_STATUS))
+
+    def write(changed: DataFrame, _: str) -> None:
+        _update(totals, changed)
+        place(changed)
+
+    rows = sensors.select(*totals.schema.names, F.inline(F.array("newest")))
+    return runner.start("live_dashboard", rows, write, trigger_seconds=1, output_mode="update")
+
+
+def _placer(nodes: DataFrame, table: Table) -> Callable[[DataFrame], None]:
+    locations = materialize(known_locations(nodes))
+    return lambda changed: _update(table, changed.join(locations, "id", "left").withColumn("color", status_color()))
 
-    def place(changed: DataFrame, _: str) -> None:
-        table.upsert(changed.join(locations, "id", "left").withColumn("color", status_color()))
 
-    return runner.start("status", markers, place, output_mode="update")
+def _update(table: Table, changed: DataFrame) -> None:
+    """These tables are no larger than the fleet, so their streams settle them as they go."""
+    table.revise(changed)
+    table.settle()

@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from kilnwatch.functions.clock import WINDOW_SECONDS, floor_to
 from kilnwatch.operators import band
 from kilnwatch.schemas import DECODED, WINDOWS, TableSpec
-from kilnwatch.streaming.journal import Journal
-from kilnwatch.streaming.runner import StreamRunner
+from kilnwatch.sources.workspace import materialize
+from kilnwatch.streaming.journal import Handover, Journal
+from kilnwatch.streaming.runner import StreamRunner, batch_number
 
 ARRIVAL_WINDOWS = TableSpec(
     "arrival_windows",
@@ -21,8 +22,12 @@ ARRIVAL_WINDOWS = TableSpec(
     "batch_ts",
     slot_seconds=WINDOW_SECONDS,
     live=True,
+    revised=True,
 )
 
+CHANGES = "id bigint, start_ts timestamp, num_anomaly int, anomaly boolean, batch_number bigint, weight int"
+"""What the detector hands on: each new verdict with the weight 1, and the one that it replaces with -1."""
+
 
 def start_detector(messages: DataFrame, runner: StreamRunner) -> StreamingQuery:
     """Keep the window table up to date, with windows cut by the sensors' clocks.
@@ -32,6 +37,11 @@ def start_detector(messages: DataFrame, runner: StreamRunner) -> StreamingQuery:
     return _start("detector", messages, runner, band.TOPIC_ORDER, WINDOWS)
 
 
+def start_feeding_detector(messages: DataFrame, runner: StreamRunner, changes: Handover) -> StreamingQuery:
+    """:func:`start_detector` with a checkpoint of its own, which also hands on its :data:`CHANGES`."""
+    return _start("feeding_detector", messages, runner, band.TOPIC_ORDER, WINDOWS, changes)
+
+
 def start_arrival_detector(messages: DataFrame, runner: StreamRunner) -> StreamingQuery:
     """Judge whatever reached the broker in each five seconds, regardless of the sensors' clocks.
 
@@ -41,16 +51,25 @@ def start_arrival_detector(messages: DataFrame, runner: StreamRunner) -> Streami
 
 
 def _start(
-    stream: str, messages: DataFrame, runner: StreamRunner, order: Sequence[str], spec: TableSpec
+    stream: str,
+    messages: DataFrame,
+    runner: StreamRunner,
+    order: Sequence[str],
+    spec: TableSpec,
+    changes: Handover | None = None,
 ) -> StreamingQuery:
     journal = Journal(runner, stream, f"{DECODED}, window_ts timestamp", "window_ts")
     table = runner.store.table(spec)
 
     def judge(readings: DataFrame, batch: str) -> None:
         windowed = readings.withColumn("window_ts", floor_to(order[0], WINDOW_SECONDS))
-        touched = windowed.select("id", F.col("window_ts").alias(spec.time_column)).distinct()
         with journal.recording(windowed, batch) as whole_windows:
             verdicts = runner.previewed(band.detect_windows(whole_windows, order))
-            table.upsert(verdicts.withColumnRenamed("window_ts", "batch_ts"), identities=touched)
+            verdicts = materialize(verdicts) if changes else verdicts
+            table.revise(verdicts.withColumnRenamed("window_ts", "batch_ts"))
+            if changes:
+                replaced = band.detect_windows(whole_windows.where(~F.col("is_new")), order)
+                both = verdicts.withColumn("weight", F.lit(1)).union(replaced.withColumn("weight", F.lit(-1)))
+                changes.offer(both.withColumn("batch_number", F.lit(batch_number(batch))).repartition("id"), batch)
 
     return runner.start_on_topic(stream, messages, judge, WINDOW_SECONDS)

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kilnwatch.functions.clock import MICROS_PER_SECOND, floor_to, micros_between, plus_seconds
-from kilnwatch.functions.numbers import decimal_sums, rounded_decimal_mean
-from kilnwatch.operators import messages as wire
 from kilnwatch.operators.downsample import merge_partial_sums, partial_sums
-from kilnwatch.schemas import BY_BATCH, BY_DAY, DECODED, DOWNSAMPLED, SECOND, TableSpec
+from kilnwatch.schemas import BY_BATCH, BY_DAY, DECODED, DOWNSAMPLED, TableSpec
 from kilnwatch.sources.workspace import cached
 from kilnwatch.streaming.journal import Journal
 from kilnwatch.streaming.runner import StreamRunner
@@ -23,23 +21,18 @@ ON_TIME_SECONDS = TableSpec(
     "start_ts",
     slot_seconds=1,
     live=True,
+    revised=True,
 )
 LATE_MESSAGES = TableSpec("late_messages", DECODED, "broker_ts", (BY_DAY, BY_BATCH))
-CLOSED_SECONDS = TableSpec("downsampled_closed", SECOND, "start_ts", (BY_DAY, BY_BATCH), bulk=True)
+CLOSED_SECONDS = DOWNSAMPLED.named("downsampled_closed")
+UNTIMELY_MESSAGES = LATE_MESSAGES.named("untimely_messages")
 
 _SUMS = "id bigint, start_ts timestamp, total decimal(38,18), oversized double, n_counted bigint, n_skipped bigint"
 
 
 def start_downsampler(messages: DataFrame, runner: StreamRunner) -> StreamingQuery:
     """Keep the downsampled table up to date: one row per sensor and second, revised by every late message."""
-    stream = "downsampler"
-    journal, table = Journal(runner, stream, _SUMS, "start_ts"), runner.store.table(DOWNSAMPLED)
-
-    def average(readings: DataFrame, batch: str) -> None:
-        with cached(partial_sums(readings)) as sums, journal.recording(sums, batch) as all_sums:
-            table.upsert(runner.previewed(merge_partial_sums(all_sums)), identities=sums)
-
-    return runner.start_on_topic(stream, messages, average, TRIGGER_SECONDS)
+    return _start("downsampler", messages, runner, DOWNSAMPLED)
 
 
 def start_on_time_downsampler(messages: DataFrame, runner: StreamRunner, lateness_seconds: int = 10) -> StreamingQuery:
@@ -57,27 +50,31 @@ def start_on_time_downsampler(messages: DataFrame, runner: StreamRunner, latenes
         set_aside.append_batch(readings.where(~on_time), batch)
         with cached(partial_sums(readings, counted=on_time)) as sums, journal.recording(sums, batch) as all_sums:
             seconds = merge_partial_sums(all_sums).withColumnsRenamed({"n_counted": "n_on_time", "n_skipped": "n_late"})
-            table.upsert(seconds, identities=sums)
+            table.revise(seconds)
 
     return runner.start_on_topic(stream, messages, average, TRIGGER_SECONDS)
 
 
 def start_closing_downsampler(messages: DataFrame, runner: StreamRunner, tolerance_seconds: int = 10) -> StreamingQuery:
-    """Append each second once, when a watermark has closed it: the cheapest form, as nothing is ever rewritten.
+    """Means that are final ``tolerance_seconds`` after their second has ended, by the broker's clock.
 
-    Only messages whose clock is within ``tolerance_seconds`` of the broker's count, so that no fast clock can push the
-    watermark ahead. Those are at most two tolerances out of order, and the watermark waits a third for topic partitions
-    that lag. This stream keeps no record of the other messages.
+    Only messages whose own clock is within that tolerance of the broker's count. Those from further behind or ahead
+    are set aside, so no sensor can write into the past or the future.
     """
     is_timely = F.abs(micros_between("event_ts", "broker_ts")) <= tolerance_seconds * MICROS_PER_SECOND
-    mean = rounded_decimal_mean(F.col("total"), F.col("oversized"), F.col("n_readings"))
-    seconds = (
-        wire.accepted(wire.decode(messages))
-        .where(is_timely)
-        .withWatermark("event_ts", f"{3 * tolerance_seconds} seconds")
-        .groupBy("id", F.window("event_ts", "1 second"))
-        .agg(*decimal_sums(F.col("val")), F.count("*").alias("n_readings"))
-        .withColumns({"start_ts": F.col("window.start"), "end_ts": F.col("window.end"), "downsample_avg": mean})
-    )
-    table = runner.store.table(CLOSED_SECONDS)
-    return runner.start("closing_downsampler", seconds.select(*table.schema.names), table.append_batch, TRIGGER_SECONDS)
+    return _start("closing_downsampler", messages, runner, CLOSED_SECONDS, F.coalesce(is_timely, F.lit(False)))
+
+
+def _start(
+    stream: str, messages: DataFrame, runner: StreamRunner, spec: TableSpec, is_timely: Column | None = None
+) -> StreamingQuery:
+    journal, table = Journal(runner, stream, _SUMS, "start_ts"), runner.store.table(spec)
+
+    def average(readings: DataFrame, batch: str) -> None:
+        if is_timely is not None:
+            runner.store.table(UNTIMELY_MESSAGES).append_batch(readings.where(~is_timely), batch)
+            readings = readings.where(is_timely)
+        with cached(partial_sums(readings)) as sums, journal.recording(sums, batch) as all_sums:
+            table.revise(runner.previewed(merge_partial_sums(all_sums)))
+
+    return runner.start_on_topic(stream, messages, average, TRIGGER_SECONDS)

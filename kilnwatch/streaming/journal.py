@@ -14,11 +14,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kilnwatch.operators.joins import lookup
 from kilnwatch.schemas import BY_BATCH, BY_DAY, TableSpec
 from kilnwatch.sources.background import in_background
+from kilnwatch.sources.dataset import stream_parquet
 from kilnwatch.sources.files import SharedPath
+from kilnwatch.sources.folder_table import FolderTable
 from kilnwatch.streaming.runner import StreamRunner
 
 _MOST_LISTED_KEYS = 2_000
@@ -30,18 +33,27 @@ class Journal:
 
     def __init__(self, runner: StreamRunner, stream: str, schema: str, interval_column: str) -> None:
         spec = TableSpec("journal", schema, interval_column, (BY_DAY, BY_BATCH), live=True)
-        self._table = runner.state_table(stream, spec)
+        self._table = FolderTable(runner.store.spark, spec, str(runner.state_folder(stream)), runner.store.slice_minutes)
         self._interval = interval_column
+        self._compact_first = runner.compact_journals
 
     @contextmanager
     def recording(self, facts: DataFrame, batch: str) -> Iterator[DataFrame]:
         """Store a batch's facts, while the block gets them with all earlier facts of the same sensors and intervals.
 
-        The block should not cache what it gets, because Spark drops that cache as soon as the facts are stored.
+        ``is_new`` tells them apart. The block should not cache what it gets, because Spark drops that cache as soon as
+        the facts are stored.
         """
+        self._table.recover()
+        if self._compact_first:
+            self._table.merge_batches(except_batch=batch)
+            self._compact_first = False
         stored = self._table.read_near(facts, except_batch=batch)
+        known = facts.withColumn("is_new", F.lit(True))
         with in_background(facts.sparkSession, lambda: self._table.append_batch(facts, batch)):
-            yield facts if stored is None else facts.unionByName(self._touched_by(facts, stored))
+            if stored is not None:
+                known = known.unionByName(self._touched_by(facts, stored).withColumn("is_new", F.lit(False)))
+            yield known
 
     def _touched_by(self, facts: DataFrame, stored: DataFrame) -> DataFrame:
         """A few keys become a filter, with which the scan skips all other pages. Many keys are joined."""
@@ -59,13 +71,42 @@ class Journal:
         return stored.where(" OR ".join(conditions))
 
 
+class Handover:
+    """A folder through which one stream passes rows to another, each exactly once.
+
+    A batch is stored apart and then moved in file by file, so its replay only moves what is left. The reader moves
+    the files that it is done with to a folder beside it.
+    """
+
+    def __init__(self, runner: StreamRunner, stream: str, schema: str) -> None:
+        self._staged, self._offered, self._taken = (
+            runner.state_folder(stream) / name for name in ("staged", "offered", "taken")
+        )
+        self._offered.make_folder()
+        self._schema = schema
+
+    def offer(self, rows: DataFrame, batch: str) -> None:
+        _store_once(self._staged, batch, lambda: rows.to(StructType.fromDDL(self._schema)))
+        for name in self._staged.names():
+            if name.endswith(".parquet"):
+                (self._staged / name).move_to(self._offered / name)
+
+    def stream(self) -> DataFrame:
+        options = {"cleanSource": "archive", "sourceArchiveDir": str(self._taken)}
+        return stream_parquet(self._offered.spark, str(self._offered), self._schema, options)
+
+
 def decide_once(folder: SharedPath, batch: str, decide: Callable[[], DataFrame]) -> DataFrame:
     """The changes that a batch makes to a table, when they are computed from that same table.
 
     They are stored before they are applied. A replay finds them, and does not add the batch to its own result.
     """
+    _store_once(folder, batch, decide)
+    return folder.spark.read.parquet(str(folder))
+
+
+def _store_once(folder: SharedPath, batch: str, decide: Callable[[], DataFrame]) -> None:
     marker = f"_decided_{batch}"
     if not folder.holds(marker):
         decide().write.mode("overwrite").parquet(str(folder))
         (folder / marker).touch()
-    return folder.spark.read.parquet(str(folder))

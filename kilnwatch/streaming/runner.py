@@ -6,7 +6,7 @@ import logging
 import time
 from collections import Counter
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kilnwatch.operators import messages as wire
 from kilnwatch.schemas import REJECTS, TableSpec
-from kilnwatch.session import THROUGHPUT_SETTINGS, fill_in_settings
+from kilnwatch.session import GROUPS_ARE_SMALL, THROUGHPUT_SETTINGS, fill_in_settings, max_group_rows
 from kilnwatch.sources.background import in_background
 from kilnwatch.sources.files import SharedPath
-from kilnwatch.sources.folder_table import FolderTable
 from kilnwatch.sources.store import TableStore
 from kilnwatch.sources.table import Table
 from kilnwatch.sources.workspace import cached, scratch_folder, scratch_scope
@@ -40,12 +39,14 @@ class StreamRunner:
         checkpoints: a shared folder; each stream keeps its offsets and state in a subfolder of its name.
         follow: keep waiting for new data, instead of stopping once all that is there has been processed.
         preview_rows: how many of each micro-batch's results the detector and the downsampler also print.
+        compact_journals: on starting, merge each journal's many small folders into one per slice of time.
     """
 
     store: TableStore
     checkpoints: str
     follow: bool = False
     preview_rows: int = 0
+    compact_journals: bool = False
 
     @staticmethod
     def scratch(spark: SparkSession, slice_minutes: int | None = LIVE_SLICE_MINUTES) -> StreamRunner:
@@ -56,9 +57,9 @@ class StreamRunner:
         """Where a stream keeps what it needs besides Spark's own checkpoint."""
         return SharedPath(self.store.spark, f"{self.checkpoints}/{stream}/tables")
 
-    def state_table(self, stream: str, spec: TableSpec) -> FolderTable:
+    def state_table(self, stream: str, spec: TableSpec) -> Table:
         """A table private to one stream, kept beside its checkpoint."""
-        return FolderTable(self.store.spark, spec, str(self.state_folder(stream)), self.store.slice_minutes)
+        return replace(self.store, destination=str(self.state_folder(stream))).table(spec)
 
     def rejects(self, stream: str) -> Table:
         """The messages that a stream could not use."""
@@ -92,6 +93,7 @@ class StreamRunner:
             query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             with scratch_scope(spark), cached(prepare(batch) if prepare else batch) as prepared:
                 if size := prepared.count():
+                    spark.conf.set(GROUPS_ARE_SMALL, 2 * size <= max_group_rows(spark))
                     write(prepared, f"{query_id}-{batch_id}")
             seconds = time.monotonic() - started
             level = logging.WARNING if self.follow and seconds > trigger_seconds else logging.INFO
@@ -119,6 +121,11 @@ class StreamRunner:
         return self.start(stream, messages, route, trigger_seconds, prepare=lambda batch: decode(wire.spread(batch)))
 
 
+def batch_number(batch: str) -> int:
+    """The place in its stream of the micro-batch with this label."""
+    return int(batch.rpartition("-")[2])
+
+
 def wait_for(*queries: StreamingQuery) -> None:
     """Wait until all streams have ended, then raise the first failure. One that fails does not stop the others."""
     failures = []

@@ -8,7 +8,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from kilnwatch import cli, schemas
-from kilnwatch.jobs import archive, global_anomalies, locations, repair
+from kilnwatch.jobs import archive, global_anomalies, locations, repair, retention
+from kilnwatch.operators import messages
+from kilnwatch.operators.band import ARRIVAL_ORDER
 from kilnwatch.operators.esd_settings import EsdTest
 from kilnwatch.operators.lowess import Lowess
 from kilnwatch.operators.seasonal import Season
@@ -17,7 +19,7 @@ from kilnwatch.settings import Settings, SettingsError
 from kilnwatch.sources.dataset import read_input
 from kilnwatch.sources.location_file import read_location_lines
 from kilnwatch.sources.store import TableStore
-from kilnwatch.sources.topic import KafkaTopic
+from kilnwatch.sources.topic import FolderTopic, KafkaTopic
 from kilnwatch.streaming import dashboard
 from kilnwatch.streaming.readings import SCORED_READINGS
 from tests.builders import at, seconds_of, tuples, write_input
@@ -130,6 +132,28 @@ def test_a_day_is_backfilled_from_the_archive(spark, run, store, odd_dir):
     assert_same_rows(store.table(schemas.WINDOWS).read(), run_sql(of_the_day, odd_dir))
 
 
+def test_the_archive_is_published_with_offsets_in_arrival_order(spark, run, store, odd_dir, tmp_path):
+    archived = archive.archive_messages(read_input(spark, odd_dir, "topic_messages"), store, "all").read()
+    run("publish", f"{store.destination}/{schemas.ARCHIVE.name}")
+    published = tuples(messages.decode(FolderTopic(f"{tmp_path}/topic").read(spark)), "topic_offset", "id", "val")
+    assert len({offset for offset, *_ in published} - {None}) == archived.count()
+    assert [row[1:] for row in published] == [row[3:] for row in tuples(archived, *ARRIVAL_ORDER, "id", "val")]
+
+
+def test_dashboard_settle_and_expire_commands(spark, run, store, odd_dir):
+    for _ in range(2):
+        run("publish", f"{odd_dir}/readings.parquet")
+        run("dashboard", "--once", "--compact")
+    windows = store.table(schemas.WINDOWS)
+    revised = tuples(windows.read())
+    run("settle", "--everything")
+    assert tuples(windows.settled.read()) == revised
+    assert store.table(dashboard.LIVE_TOTALS).read().agg(F.sum("n_windows")).first()[0] == len(revised)
+    store.table(schemas.DOWNSAMPLED).write(seconds_of(spark, {1: [31.0] * 90}), "error")
+    run("expire", "--as-of", "2024-03-11T06:00", "--keep-hours", 6)
+    assert tuples(retention.retained_history(store), "grain", "n_points") == [("minute", 30), ("minute", 60)]
+
+
 def test_the_outlier_job_as_of_a_time(spark, run, store):
     store.table(schemas.DOWNSAMPLED).write(seconds_of(spark, {1: [31.0] * 30}), "error")
     run("global-anomalies", "--label", "night", "--as-of", "2024-03-11T00:00:10")

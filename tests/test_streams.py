@@ -177,17 +177,20 @@ def test_a_late_window_withdraws_an_alert_raised_days_later(feed):
         assert tuples(feed.written(alerts.TRANSITIONS)) == [(1, at(start), "raised", 2)]
 
 
-def test_closed_seconds_are_appended_once_across_a_crash(feed, data_dirs):
-    arrivals = pq.read_table(f"{data_dirs['small']}/topic_messages.parquet").sort_by("broker_ts")
-    half, start = arrivals.num_rows // 2, downsampler.start_closing_downsampler
-    feed.deliver("topic_messages", arrivals[:half])
-    wait_for(start(feed.stream("topic_messages"), feed.runner))
-    feed.deliver("topic_messages", arrivals[half:])
-    with pytest.raises(StreamingQueryException, match="power cut"):
-        wait_for(start(feed.stream("topic_messages"), CrashingRunner(feed.runner.store, feed.runner.checkpoints)))
-    wait_for(start(feed.stream("topic_messages"), feed.runner))
+def test_closed_seconds_account_for_every_message_in_any_order_of_batches(feed, data_dirs):
+    messages = pq.read_table(f"{data_dirs['small']}/topic_messages.parquet")
+    start = downsampler.start_closing_downsampler
+    for number in range(3):
+        feed.deliver("topic_messages", messages.filter(messages["topic_partition"].to_numpy() % 3 == number))
+        if number == 1:
+            with pytest.raises(StreamingQueryException, match="power cut"):
+                wait_for(start(feed.stream("topic_messages"), CrashingRunner(feed.runner.store, feed.runner.checkpoints)))
+        wait_for(start(feed.stream("topic_messages"), feed.runner))
     expected = run_sql(streams_sql.STREAM_CLOSED_SECONDS, data_dirs["small"])
     assert_same_rows(feed.written(downsampler.CLOSED_SECONDS), expected)
+    timely = f"FROM {streams_sql.VALID_MESSAGES} WHERE abs(epoch_us(broker_ts) - epoch_us(event_ts)) <= 10000000"
+    others = [feed.written(downsampler.UNTIMELY_MESSAGES), feed.runner.rejects("closing_downsampler").read()]
+    assert run_sql(timely, data_dirs["small"]).num_rows + sum(rows.count() for rows in others) == messages.num_rows
 
 
 def test_micro_batches_leave_no_scratch_folders_behind(spark, feed):
