@@ -14,17 +14,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilnwatch.models.classifier import report_quality
-from kilnwatch.operators.cycles import CYCLE_SECONDS, phase_angle, with_swing
+from kilnwatch.operators.cycles import CYCLE_SECONDS, fourier_sums, phase_angle, with_swing
 from kilnwatch.operators.joins import Lookup, lookup
 from kilnwatch.operators.seasonal import daily_seconds
 from kilnwatch.sources.workspace import materialize
 
-_FREE_MEMORY_SECONDS = 120
+FREE_MEMORY_SECONDS = 120
+
 _LEVEL_HALF_LIFE_SECONDS = 20
 _NOISE_ALLOWANCE = 24
 
 
-def backtest_forecasts(downsampled: DataFrame, model_dir: str, horizon: int = 20, min_seconds: int = 100) -> DataFrame:
+def backtest_forecasts(
+    downsampled: DataFrame,
+    model_dir: str,
+    horizon: int = 20,
+    min_seconds: int = 100,
+    free_memory_seconds: int = FREE_MEMORY_SECONDS,
+) -> DataFrame:
     """Hold out each sensor's last ``horizon`` seconds, forecast them from the earlier ones, and report the error.
 
     The fitted models go to ``<model_dir>/model``. The report compares them with repeating the last known value.
@@ -37,7 +44,7 @@ def backtest_forecasts(downsampled: DataFrame, model_dir: str, horizon: int = 20
         .join(newest.where(F.col("recency") == min_seconds), "id", "semi")
         .select("id", F.col("second").alias("last_second"), F.col("temperature").alias("last_value"))
     )
-    fit_models(seconds, cutoffs.drop("last_value")).write.parquet(f"{model_dir}/model")
+    fit_models(seconds, cutoffs.drop("last_value"), free_memory_seconds).write.parquet(f"{model_dir}/model")
     models = downsampled.sparkSession.read.parquet(f"{model_dir}/model")
 
     held_out = newest.where(F.col("recency") <= horizon).withColumnRenamed("temperature", "actual")
@@ -46,14 +53,17 @@ def backtest_forecasts(downsampled: DataFrame, model_dir: str, horizon: int = 20
     return forecasts.select("id", F.timestamp_seconds("second").alias("start_ts"), "actual", "forecast")
 
 
-def fit_models(seconds: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """``level``, ``period``, ``cosine`` and ``sine`` per sensor, from its seconds up to its ``last_second``."""
+def fit_models(seconds: DataFrame, cutoffs: DataFrame, free_memory_seconds: int = FREE_MEMORY_SECONDS) -> DataFrame:
+    """``level``, ``period``, ``cosine`` and ``sine`` per sensor, from its seconds up to its ``last_second``.
+
+    Free-running waves are fitted to the last ``free_memory_seconds``, over which their phase is taken to hold.
+    """
     known = Lookup(cutoffs, ["id"]).join_to(seconds).withColumn("age", F.col("last_second") - F.col("second"))
     history = materialize(with_swing(known.where(F.col("age") >= 0)).select("id", "second", "age", "level", "swing"))
     recency = F.exp(F.col("age") * (-math.log(2) / _LEVEL_HALF_LIFE_SECONDS))
     without_wave = F.col("level") + F.col("swing") - _wave()
     return (
-        lookup(history, _strongest_waves(history), ["id"])
+        lookup(history, _strongest_waves(history, free_memory_seconds), ["id"])
         .groupBy("id", "period", "cosine", "sine")
         .agg((F.sum(recency * without_wave) / F.sum(recency)).alias("level"))
     )
@@ -68,21 +78,23 @@ def _wave() -> Column:
     return F.col("cosine") * F.cos(phase_angle()) + F.col("sine") * F.sin(phase_angle())
 
 
-def _strongest_waves(history: DataFrame) -> DataFrame:
+def _strongest_waves(history: DataFrame, free_memory_seconds: int) -> DataFrame:
     millihertz = range(1000 // CYCLE_SECONDS[-1], 1000 // CYCLE_SECONDS[0] + 1)
-    clocked = history.withColumns({"free": F.lit(False), "period": F.explode(F.lit([float(p) for p in CYCLE_SECONDS]))})
-    free = history.where(F.col("age") < _FREE_MEMORY_SECONDS).withColumns(
-        {"free": F.lit(True), "period": F.explode(F.lit([1000 / frequency for frequency in millihertz]))}
+    swing, count = F.col("swing"), F.col("count")
+    totals = [F.count("*").alias("count"), F.sum(swing * swing).alias("squares")]
+    clocked = history.groupBy("id").agg(*totals, fourier_sums(CYCLE_SECONDS).alias("waves"))
+    free_sums = [F.sum(swing * F.cos(phase_angle())).alias("cosine"), F.sum(swing * F.sin(phase_angle())).alias("sine")]
+    free = (
+        history.where(F.col("age") < free_memory_seconds)
+        .withColumn("period", F.explode(F.lit([1000 / frequency for frequency in millihertz])))
+        .groupBy("id", "period")
+        .agg(*totals, *free_sums)
     )
-    swing = F.col("swing")
-    waves = (
-        clocked.unionByName(free)
-        .groupBy("id", "free", "period")
-        .agg(
-            (2 * F.avg(swing * F.cos(phase_angle()))).alias("cosine"),
-            (2 * F.avg(swing * F.sin(phase_angle()))).alias("sine"),
-            (_NOISE_ALLOWANCE * F.avg(swing**2) / F.count("*")).alias("chance"),
-        )
+    waves = free.unionByName(clocked.select("id", "count", "squares", F.inline("waves"))).withColumns(
+        {
+            **{name: 2 * F.col(name) / count for name in ("cosine", "sine")},
+            "chance": _NOISE_ALLOWANCE * F.col("squares") / count / count,
+        }
     )
     power = F.col("cosine") ** 2 + F.col("sine") ** 2
     strength = F.greatest(power - F.col("chance"), F.lit(0.0))

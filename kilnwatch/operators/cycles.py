@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,19 +40,32 @@ def phase_angle() -> Column:
     return (turns - F.floor(turns)) * math.tau
 
 
+def fourier_sums(periods: Sequence[int]) -> Column:
+    """Aggregate: for each whole-second ``period``, the sums of ``swing`` times its ``cosine`` and its ``sine``.
+
+    All periods are columns of one aggregate, so no row is repeated, and the few values of each wave are looked up.
+    """
+
+    def summed(wave: Callable[[float], float], period: int) -> str:
+        values = ", ".join(f"{wave(math.tau * phase / period)!r}d" for phase in range(period))
+        return f"sum(swing * array({values})[pmod(second, {period})])"
+
+    sums = [f"struct({p} AS period, {summed(math.cos, p)} AS cosine, {summed(math.sin, p)} AS sine)" for p in periods]
+    return F.expr(f"array({', '.join(sums)})")
+
+
 def dominant_periods(seconds: DataFrame, periods: Sequence[int] = CYCLE_SECONDS) -> DataFrame:
     """Each sensor's ``period`` with the most power, summed over ten-minute stretches so that its phase may wander."""
-    swing = F.col("swing")
-    power = F.sum(swing * F.cos(phase_angle())) ** 2 + F.sum(swing * F.sin(phase_angle())) ** 2
+    power = F.try_divide(F.col("cosine") ** 2 + F.col("sine") ** 2, "squares")
     # One shuffle serves the medians and the sums alike.
     steady = seconds.withColumn("steady", F.floor(F.col("second") / _STEADY_SECONDS)).repartition("id", "steady")
     return (
         with_swing(steady)
-        .withColumn("period", F.explode(F.lit(list(periods))))
-        .groupBy("id", "steady", "period")
-        .agg(F.try_divide(power, F.sum(swing**2)).alias("power"))
+        .groupBy("id", "steady")
+        .agg(fourier_sums(periods).alias("waves"), F.sum(F.col("swing") ** 2).alias("squares"))
+        .select("id", "squares", F.inline("waves"))
         .groupBy("id", "period")
-        .agg(F.round(F.sum("power"), 6).alias("power"))
+        .agg(F.round(F.sum(power), 6).alias("power"))
         .groupBy("id")
         .agg(F.max(F.struct("power", "period"))["period"].alias("period"))
     )
