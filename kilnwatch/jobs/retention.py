@@ -25,7 +25,7 @@ _PROGRESS = TableSpec("retention_progress", "run bigint, is_done boolean, first_
 
 
 def expire_seconds(store: TableStore, as_of: datetime, retention: timedelta = timedelta(hours=24)) -> None:
-    """Summarise, and then remove, the stored seconds of every UTC day that ended ``retention`` or more before ``as_of``.
+    """Summarise, and then remove, the seconds of every UTC day that ended ``retention`` or more before ``as_of``.
 
     Expired rows without a sensor or a finite mean are dropped. A run notes when its summaries are complete. If it is
     cut short before that, the next one replaces them; if after, the next one first finishes the removal. Seconds that
@@ -34,8 +34,8 @@ def expire_seconds(store: TableStore, as_of: datetime, retention: timedelta = ti
     seconds, progress = store.table(DOWNSAMPLED), store.table(_PROGRESS)
 
     def note(run: int, is_done: bool, first_kept_day: date) -> None:
-        values = [F.lit(value).alias(name) for name, value in zip(progress.schema.names, (run, is_done, first_kept_day))]
-        progress.append_batch(store.spark.range(1).select(*values), f"{run}-{is_done}")
+        row = store.spark.range(1).select(*map(F.lit, (run, is_done, first_kept_day)))
+        progress.append_batch(row.toDF(*progress.schema.names), f"{run}-{is_done}")
 
     def remove(run: int, first_kept_day: date) -> None:
         expired = _before(seconds, first_kept_day)

@@ -37,7 +37,9 @@ STATUS = TableSpec(
     folders=(BY_SENSOR,),
     revised=True,
 )
-LIVE_TOTALS = replace(TOTALS, name="live_totals", schema="id bigint, n_windows bigint, n_flagged bigint, tot_anom bigint")
+LIVE_TOTALS = replace(
+    TOTALS, name="live_totals", schema="id bigint, n_windows bigint, n_flagged bigint, tot_anom bigint"
+)
 LIVE_STATUS = STATUS.named("live_status")
 
 

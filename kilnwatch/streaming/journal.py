@@ -33,7 +33,8 @@ class Journal:
 
     def __init__(self, runner: StreamRunner, stream: str, schema: str, interval_column: str) -> None:
         spec = TableSpec("journal", schema, interval_column, (BY_DAY, BY_BATCH), live=True)
-        self._table = FolderTable(runner.store.spark, spec, str(runner.state_folder(stream)), runner.store.slice_minutes)
+        folder = runner.state_folder(stream)
+        self._table = FolderTable(folder.spark, spec, str(folder), runner.store.slice_minutes)
         self._interval = interval_column
         self._compact_first = runner.compact_journals
 

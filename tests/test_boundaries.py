@@ -11,7 +11,8 @@ DAY = 86_400
 
 
 def write_windows(folder, *rows):
-    write_input(folder, "window_history", [(sensor, at(t), None, None, None, hits, hits > 1) for sensor, t, hits in rows])
+    windows = [(sensor, at(t), None, None, None, hits, hits > 1) for sensor, t, hits in rows]
+    write_input(folder, "window_history", windows)
 
 
 def write_seconds(folder, *rows):
@@ -56,7 +57,7 @@ def test_a_shift_needs_ten_points_on_each_side_and_ties_go_to_the_earliest(spark
 
 
 def test_drift_needs_two_times_and_a_fit_needs_two_values(spark, tmp_path):
-    write_seconds(tmp_path, (1, 0, 0.0), (1, DAY, 2.0), (1, 2 * DAY, 1.0), (2, 5, 1.0), (2, 5, 3.0), (3, 0, 7), (3, 1, 7))
+    write_seconds(tmp_path, (1, 0, 0), (1, DAY, 2), (1, 2 * DAY, 1), (2, 5, 1), (2, 5, 3), (3, 0, 7), (3, 1, 7))
     expected = [(1, 3, 1.0, 0.5, 0.25), (2, 2, 2.0, None, None), (3, 2, 7.0, 0.0, None)]
     assert tuples(history.sensor_drift(spark, str(tmp_path))) == [pytest.approx(row) for row in expected]
 

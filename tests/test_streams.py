@@ -179,12 +179,12 @@ def test_a_late_window_withdraws_an_alert_raised_days_later(feed):
 
 def test_closed_seconds_account_for_every_message_in_any_order_of_batches(feed, data_dirs):
     messages = pq.read_table(f"{data_dirs['small']}/topic_messages.parquet")
-    start = downsampler.start_closing_downsampler
+    start, crashing = downsampler.start_closing_downsampler, CrashingRunner(feed.runner.store, feed.runner.checkpoints)
     for number in range(3):
         feed.deliver("topic_messages", messages.filter(messages["topic_partition"].to_numpy() % 3 == number))
         if number == 1:
             with pytest.raises(StreamingQueryException, match="power cut"):
-                wait_for(start(feed.stream("topic_messages"), CrashingRunner(feed.runner.store, feed.runner.checkpoints)))
+                wait_for(start(feed.stream("topic_messages"), crashing))
         wait_for(start(feed.stream("topic_messages"), feed.runner))
     expected = run_sql(streams_sql.STREAM_CLOSED_SECONDS, data_dirs["small"])
     assert_same_rows(feed.written(downsampler.CLOSED_SECONDS), expected)
