@@ -5,6 +5,8 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +20,7 @@ from kilnwatch.sources.workspace import materialize, scratch_scope
 
 REVISIONS_PER_GENERATION = 32
 
-_MOST_GENERATIONS = 10**7
-_SETTLED = "_SETTLED"
+_OPENED, _SETTLED = "_OPENED", "_SETTLED"
 
 
 class RevisedTable(Table):
@@ -48,8 +49,8 @@ class RevisedTable(Table):
             self.settled.upsert(rows)
             return
         generation, filled = divmod(self._next_revision, REVISIONS_PER_GENERATION)
-        if not filled or self._is_settled(generation):
-            generation = self._generations()
+        if not filled or not self._lacks(_SETTLED, generation):
+            generation = self._open_generation()
             self._next_revision = generation * REVISIONS_PER_GENERATION
         # A removal has an even number and a row the odd one after it, so the row wins if a revision has both.
         changes = self._conform(rows).withColumn("revision", F.lit(2 * self._next_revision + 1))
@@ -68,7 +69,7 @@ class RevisedTable(Table):
             self.settled.upsert(newest.where("present"), removed=newest.where(~F.col("present")))
         for generation in generations:
             self._no_rows().write.mode("overwrite").parquet(self._folder(generation))
-            SharedPath(self.spark, f"{self._folder(generation)}/{_SETTLED}").touch()
+            (self._log / f"{generation:07}/{_SETTLED}").touch()
 
     def append_batch(self, rows: DataFrame, batch: str) -> None:
         raise TypeError(f"Table {self.spec.name} is revised by identity and has no batches.")
@@ -124,17 +125,23 @@ class RevisedTable(Table):
         return self.spark.read.schema(f"{self.spec.schema}, revision int").parquet(*map(self._folder, generations))
 
     def _folder(self, generation: int) -> str:
-        return f"{self._log}/{generation:07}"
+        """The rows lie one level below their generation's markers, which emptying them must not touch."""
+        return f"{self._log}/{generation:07}/rows"
 
-    def _is_settled(self, generation: int) -> bool:
-        return self._log.holds(f"{generation:07}/{_SETTLED}")
+    def _open_generation(self) -> int:
+        generation = self._generations()
+        SharedPath(self.spark, self._folder(generation)).make_folder()
+        (self._log / f"{generation:07}/{_OPENED}").touch()
+        return generation
+
+    def _lacks(self, marker: str, generation: int) -> bool:
+        return not self._log.holds(f"{generation:07}/{marker}")
 
     def _generations(self) -> int:
         """Generations are opened and settled in order, so bisection counts them without listing years of folders."""
-        if not self._log.exists():
-            return 0
-        return bisect_left(range(_MOST_GENERATIONS), True, key=lambda number: not self._log.holds(f"{number:07}"))
+        bound = next(2**power for power in count() if self._lacks(_OPENED, 2**power - 1))
+        return bisect_left(range(bound), True, key=partial(self._lacks, _OPENED))
 
     def _unsettled(self) -> range:
         generations = range(self._generations())
-        return generations[bisect_left(generations, True, key=lambda number: not self._is_settled(number)) :]
+        return generations[bisect_left(generations, True, key=partial(self._lacks, _SETTLED)) :]
