@@ -16,7 +16,7 @@ from kilnwatch.sources.dataset import INPUT_SCHEMAS
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL over those input tables that the folder has."""
     with duckdb.connect() as connection:
-        for name in INPUT_SCHEMAS:
+        for name in (*INPUT_SCHEMAS, "documents"):
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
