@@ -7,7 +7,8 @@ therefore brings every such pair together in some bucket.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
@@ -17,15 +18,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kilnwatch.llm.support.exchange import PARCELS, Exchange, gathered, unpack
 from kilnwatch.llm.support.linking import Linked, link_within_groups
-from kilnwatch.llm.support.steps import checkpoint, text_bytes
-from kilnwatch.llm.support.words import as_matrix
+from kilnwatch.llm.support.steps import BATCH_BYTES, checkpoint, map_batches, parts_for, text_bytes
+from kilnwatch.llm.support.words import as_matrix, run_opens, scramble
 from kilnwatch.operators.components import connected_components
 from kilnwatch.operators.joins import Lookup
 
 BLOCK_DOCS = "spark.kilnwatch.llm.blockDocs"
 
 _BLOCK_BYTES = 4 * 2**20
+_PART_KEYS = 1_000_000
 
 IsNear = Callable[[np.ndarray, np.ndarray], np.ndarray]
 """Whether each row of a matrix of signatures is close enough to one signature."""
@@ -53,6 +56,10 @@ class MultiIndex:
     def symbols(self) -> int:
         return self.chunks * self.chunk_symbols
 
+    @property
+    def keys(self) -> int:
+        return self.chunks * math.comb(self.chunk_symbols, self.errors)
+
     @property
     def radius(self) -> int:
         """The distance up to which every pair is found."""
@@ -92,7 +99,7 @@ def similar_groups(
     classes = signed.where(linkable).groupBy("digest").agg(first.alias("first"), F.max("doc_id").alias("last"))
     nodes = checkpoint(classes.select("digest", "first.*", "last"))
 
-    buckets = checkpoint(_shared_buckets(index.entries(nodes.repartition("node"))).withColumn("weight", one_doc))
+    buckets = checkpoint(_shared_buckets(nodes, index).withColumn("weight", one_doc))
     near = link_within_groups(buckets, nodes.select("node", "signature"), partial(_by_signature, is_near))
 
     neighbours = near.union(near.select("root", "root").distinct()).withColumnRenamed("root", "group")
@@ -112,14 +119,41 @@ def similar_groups(
     return labelled.withColumn("component_id", F.coalesce("root", "doc_id")).drop("root")
 
 
-def _shared_buckets(entries: DataFrame) -> DataFrame:
+def _shared_buckets(nodes: DataFrame, index: MultiIndex) -> DataFrame:
     """The members of buckets that have several. Close signatures share most keys, and one such bucket is enough."""
-    roster = [F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("roster")]
-    shared = entries.groupBy("key").agg(*roster).where(F.col("size") > 1)
-    keys = checkpoint(shared.groupBy("size", "roster").agg(F.min("key").alias("key")).select("key"))
+    spark, entries = nodes.sparkSession, index.entries(nodes)
+    exchange = Exchange.among(spark, parts_for(spark, nodes.count() * index.keys, _PART_KEYS), ["key"], ["size"])
+    tallies = exchange.deliver(map_batches(entries, lambda batches: exchange.pack(_tally(exchange, batches)), PARCELS))
+    shared = map_batches(tallies, _shared_keys, "key bigint, roster bigint")
+    keys = checkpoint(shared.groupBy("roster").agg(F.min("key").alias("key")).select("key"))
     return Lookup(keys, ["key"], is_stored=True).join_to(entries, "semi").withColumnRenamed("key", "group")
 
 
+def _tally(exchange: Exchange, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    for entries in gathered(map(pa.table, batches), BATCH_BYTES):
+        keys, nodes = entries["key"].to_numpy(), entries["node"].to_numpy()
+        keys, sizes, rosters = _merge_tallies(keys, np.ones(len(keys), np.int64), nodes)
+        buckets = exchange.bucket_of(scramble(keys.view(np.uint64)))
+        yield pa.table({"key": keys, "size": sizes, "roster": rosters, "bucket": buckets})
+
+
+def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for _, tables in unpack(batches):
+        tallies = pa.concat_tables(tables)
+        keys, sizes, rosters = _merge_tallies(*(tallies[name].to_numpy() for name in ("key", "size", "roster")))
+        yield {"key": keys[sizes > 1], "roster": rosters[sizes > 1]}
+
+
+def _merge_tallies(keys: np.ndarray, sizes: np.ndarray, rosters: np.ndarray) -> tuple[np.ndarray, ...]:
+    """One tally per key. The roster of a lone node is the node, and that of several is the sum of their hashes."""
+    order = np.argsort(keys)
+    keys, sizes, rosters = keys[order], sizes[order], rosters[order]
+    starts = np.flatnonzero(run_opens(keys))
+    terms = np.where(sizes == 1, scramble(~rosters.view(np.uint64)).view(np.int64) | 1, rosters)
+    merged = np.add.reduceat(sizes, starts)
+    return keys[starts], merged, np.where(merged == 1, rosters[starts], np.add.reduceat(terms, starts))
+
+
 def _by_signature(is_near: IsNear, tile: pa.RecordBatch) -> Linked:
     signatures = as_matrix(tile["signature"])
     return lambda row, others: others[is_near(signatures[row], signatures[others])]
