@@ -100,7 +100,8 @@ def similar_groups(
     nodes = checkpoint(classes.select("digest", "first.*", "last"))
 
     buckets = checkpoint(_shared_buckets(nodes, index).withColumn("weight", one_doc))
-    near = link_within_groups(buckets, nodes.select("node", "signature"), partial(_by_signature, is_near))
+    signatures = nodes.select("node", "signature")
+    near = link_within_groups(buckets, signatures, partial(_by_signature, is_near), overlapping=True)
 
     neighbours = near.union(near.select("root", "root").distinct()).withColumnRenamed("root", "group")
     wanted = Lookup(nodes.select("node", "text_hash", "signature").join(neighbours, "node"), ["node", "text_hash"])
@@ -110,7 +111,7 @@ def similar_groups(
     texts = texts.distinct().withColumn("weight", F.greatest(F.length("text") / _BLOCK_BYTES, one_doc))
     texts = checkpoint(texts)
     members, contents = texts.select("group", "node", "weight"), texts.select("node", "signature", "text")
-    confirmed = link_within_groups(members, contents, partial(_by_text, is_near, confirm))
+    confirmed = link_within_groups(members, contents, partial(_by_text, is_near, confirm), overlapping=False)
 
     copied = Lookup(nodes.where(F.col("last") > F.col("node")).select("digest", "node"), ["digest"])
     copies = copied.join_to(signed.where(linkable)).select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
