@@ -112,12 +112,21 @@ def similar_groups(
     texts = checkpoint(texts)
     members, contents = texts.select("group", "node", "weight"), texts.select("node", "signature", "text")
     confirmed = link_within_groups(members, contents, partial(_by_text, is_near, confirm), overlapping=False)
+    return _with_components(signed.drop("signature", "text_hash"), nodes, confirmed)
 
+
+def _with_components(signed: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """A copy takes the component of the node that stands for it, and needs a link only if its id has other texts."""
     copied = Lookup(nodes.where(F.col("last") > F.col("node")).select("digest", "node"), ["digest"])
-    copies = copied.join_to(signed.where(linkable)).select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
-    roots = connected_components(copies.union(confirmed)).withColumnRenamed("node", "doc_id")
-    labelled = Lookup(roots, ["doc_id"], is_stored=True).join_to(signed.drop("signature", "digest", "text_hash"), "left")
-    return labelled.withColumn("component_id", F.coalesce("root", "doc_id")).drop("root")
+    node = F.when(F.col("doc_id").isNotNull(), F.coalesce("node", "doc_id"))
+    rows = copied.join_to(signed, "left").withColumn("node", node).drop("digest")
+    spread = rows.groupBy("doc_id").agg((F.min("node") < F.max("node")).alias("is_spread"))
+    bridging = Lookup(spread.where("is_spread"), ["doc_id"])
+    if bridging.size:
+        bridges = bridging.join_to(rows, "semi").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
+        roots = connected_components(bridges.union(roots))
+    labelled = Lookup(roots, ["node"], is_stored=True).join_to(rows, "left")
+    return labelled.withColumn("component_id", F.coalesce("root", "node")).drop("root", "node")
 
 
 def _shared_buckets(nodes: DataFrame, index: MultiIndex) -> DataFrame:
