@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kilnwatch.operators.joins import lookup
 from kilnwatch.sources.workspace import materialize
 
 
@@ -26,9 +27,9 @@ def _downward(edges: DataFrame, one: str, other: str) -> DataFrame:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Every node hands its greater neighbours to the least node that it knows."""
+    """Every node hands its greater neighbours to the least node that it knows. One root may have most of the links."""
     least = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    handed = links.join(least, "root", "left").withColumn("least", F.coalesce("least", "root"))
+    handed = lookup(links, least, ["root"], "left").withColumn("least", F.coalesce("least", "root"))
     return _downward(handed, "node", "least")
 
 
