@@ -29,9 +29,10 @@ def path_columns(order: int) -> list[str]:
 
 
 def word_keys(words: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The 62-bit hashes by which shards know the different ``words``, and which of them each word has."""
+    """The ascending 62-bit hashes by which shards know the different ``words``, and which of them each word has."""
     encoded = pa.chunked_array(words).combine_chunks().dictionary_encode()
-    return hash_values(encoded.dictionary) >> 2, encoded.indices.to_numpy()
+    keys, places = np.unique(hash_values(encoded.dictionary) >> 2, return_inverse=True)
+    return keys, places[encoded.indices.to_numpy()]
 
 
 def context_keys(context: Sequence[np.ndarray]) -> np.ndarray:

@@ -11,7 +11,7 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -25,7 +25,9 @@ from kilnwatch.llm.support.words import run_opens
 PARCELS = "route bigint, parcel binary"
 MAX_FAN_OUT = "spark.kilnwatch.llm.maxFanOut"
 
-_BUFFER_BYTES = 32 * 2**20
+# Records are sorted out in runs that stay in the processor's cache.
+_RUN_BYTES = 4 * 2**20
+_RUNS_PER_PARCEL = 6
 
 
 @dataclass(frozen=True)
@@ -54,12 +56,10 @@ class Exchange:
 
     def pack(self, tables: Iterable[pa.Table], hop: int = 0) -> Iterator[dict]:
         """Rows of :data:`PARCELS`."""
-        for table in gathered(tables, _BUFFER_BYTES):
-            routes = table["bucket"].to_numpy() // self.spans[hop]
-            order = np.argsort(routes.astype(np.min_scalar_type(self.buckets)), kind="stable")
-            starts = np.flatnonzero(run_opens(routes[order]))
-            parcels = [self._wrap(table.take(order[start:stop])) for start, stop in pairwise([*starts, len(order)])]
-            yield {"route": routes[order[starts]], "parcel": parcels}
+        for runs in batched(map(partial(self._sorted_out, hop), gathered(tables, _RUN_BYTES)), _RUNS_PER_PARCEL):
+            routes = sorted(set().union(*runs))
+            parcels = [self._wrap(pa.concat_tables(run.pop(route) for run in runs if route in run)) for route in routes]
+            yield {"route": routes, "parcel": parcels}
 
     def deliver(self, parcels: DataFrame, divisible: bool = False) -> DataFrame:
         """Bring each bucket's parcels together. Spark may share a busy ``divisible`` bucket among several tasks."""
@@ -67,18 +67,29 @@ class Exchange:
             parcels = map_batches(_by_route(parcels, divisible=True), partial(self._forward, hop), PARCELS)
         return _by_route(parcels, divisible)
 
+    def _sorted_out(self, hop: int, records: pa.Table) -> dict[int, pa.Table]:
+        routes = records["bucket"].to_numpy() // self.spans[hop]
+        order = np.argsort(routes.astype(np.min_scalar_type(self.buckets)), kind="stable")
+        routes, records = routes[order], records.take(order)
+        bounds = pairwise([*np.flatnonzero(run_opens(routes)).tolist(), len(routes)])
+        return {int(routes[start]): records.slice(start, stop - start) for start, stop in bounds}
+
     def _forward(self, hop: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for _, tables in unpack(batches):
             yield from self.pack(tables, hop)
 
     def _wrap(self, records: pa.Table) -> bytes:
         sink = pa.BufferOutputStream()
+        texts = {field.name for field in records.schema if pa.types.is_binary(field.type)} - set(self.repetitive)
         pq.write_table(
             records,
             sink,
             compression="zstd",
             use_dictionary=["bucket", *self.repetitive],
-            column_encoding=dict.fromkeys(self.ascending, "DELTA_BINARY_PACKED"),
+            column_encoding={
+                **dict.fromkeys(self.ascending, "DELTA_BINARY_PACKED"),
+                **dict.fromkeys(texts, "DELTA_LENGTH_BYTE_ARRAY"),
+            },
             write_statistics=False,
             store_schema=False,
         )

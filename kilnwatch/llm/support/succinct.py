@@ -12,6 +12,7 @@ import numpy as np
 from kilnwatch.llm.support.words import offsets_of
 
 _BLOCK_WORDS = 4
+_CACHED_QUERIES = 16_384
 _ONE = np.uint64(1)
 
 
@@ -86,6 +87,13 @@ class Bitmap:
             inside, left = inside + np.uint8(half) * passed, left - count * passed
         return 64 * word + inside
 
+    def next_zero(self, places: np.ndarray, zeros_before: np.ndarray) -> np.ndarray:
+        """The first unset bit from each place on, which mostly lies in the same word."""
+        ahead = ~self.words[places >> 6] >> (places & 63).astype(np.uint64)
+        found, further = places + np.bitwise_count((ahead - _ONE) & ~ahead), ahead == 0
+        found[further] = self.select(zeros_before[further], 0)
+        return found
+
 
 @dataclass(frozen=True)
 class EliasFano:
@@ -109,10 +117,13 @@ class EliasFano:
 
     def successor(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of the first number that is not below each ``wanted`` one, and whether it is equal."""
+        if len(wanted) > _CACHED_QUERIES:
+            parts = map(self.successor, np.array_split(wanted, len(wanted) // _CACHED_QUERIES + 1))
+            return tuple(map(np.concatenate, zip(*parts)))
         bounded = np.minimum(wanted, self.last + 1)
         high, low = bounded >> self.low.width, bounded & (2**self.low.width - 1)
         start = np.where(high > 0, self.high.select(np.maximum(high - 1, 0), 0) - high + 1, 0)
-        end = self.high.select(high, 0) - high
+        end = self.high.next_zero(start + high, high) - high
         stop = end.copy()
         open_ = np.flatnonzero(start < stop)
         while len(open_):

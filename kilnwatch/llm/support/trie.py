@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from kilnwatch.llm.support.succinct import EliasFano
-from kilnwatch.llm.support.words import offsets_of, run_opens
+from kilnwatch.llm.support.words import offsets_of, run_opens, sort_rows
 
 
 @dataclass(frozen=True)
@@ -40,9 +40,9 @@ class TrieLevel:
         ids, *deeper = paths
         parents = np.zeros(len(ids), np.int64) if parents is None else parents
         alive = np.flatnonzero((parents >= 0) & (ids >= 0))
-        steps, step_of = np.unique(parents[alive] << 32 | ids[alive], return_inverse=True)
-        nodes = np.full(len(ids), -1)
-        nodes[alive] = self._children(steps >> 32, steps & 0xFFFFFFFF)[step_of]
+        order, opens = sort_rows(parents[alive], ids[alive])
+        rows, nodes = alive[order], np.full(len(ids), -1)
+        nodes[rows] = self._children(parents[rows[opens]], ids[rows[opens]])[np.cumsum(opens) - 1]
         return [nodes, *(self.below.walk(deeper, nodes) if deeper else ())]
 
     def _children(self, parents: np.ndarray, ids: np.ndarray) -> np.ndarray:

@@ -8,11 +8,11 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 _CACHED_WORDS = 2_000_000
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 class Words:
@@ -140,7 +140,15 @@ def is_space(data: np.ndarray) -> np.ndarray:
 
 
 def hash_values(values: pa.Array) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, values.to_numpy(zero_copy_only=False)), np.uint64, len(values))
+    """A 64-bit hash of each binary value: its eight-byte blocks, each scrambled with its place, are summed."""
+    data, bounds = flat_bytes(values)
+    blocks = np.diff(bounds) // 8 + 1
+    firsts = offsets_of(blocks)
+    places = np.repeat(bounds[:-1] - 8 * firsts[:-1], blocks) + 8 * np.arange(firsts[-1])
+    left = np.repeat(bounds[1:], blocks) - places
+    loaded = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))[places]
+    terms = scramble(scramble(loaded & _LOW_BYTES[np.minimum(left, 8)]) + (left + 1).view(np.uint64))
+    return np.diff(np.append(np.uint64(0), np.cumsum(terms))[firsts])
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -165,6 +173,24 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return values[run_opens(values)]
 
 
+def sort_rows(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending order of rows of small counting numbers, and whether each sorted row differs from the one before.
+
+    Where a row fits one number together with its place, plain sorting does, which is several times faster.
+    """
+    size = len(columns[0])
+    widths = [int(column.max(initial=0)).bit_length() for column in columns]
+    if sum(widths) + size.bit_length() > 63:
+        order = np.lexsort(columns[::-1])
+        return order, run_opens(*(column[order] for column in columns))
+    packed = np.zeros(size, np.int64)
+    for column, width in zip([*columns, np.arange(size)], [*widths, size.bit_length()]):
+        packed <<= width
+        packed |= column
+    packed.sort()
+    return packed & (2 ** size.bit_length() - 1), run_opens(packed >> size.bit_length())
+
+
 def run_opens(*columns: np.ndarray) -> np.ndarray:
     """Whether each row differs from the one before it in any of the ``columns``."""
     opens = np.zeros(len(columns[0]), bool)
