@@ -7,9 +7,8 @@ Within a segment, ids are renumbered by frequency, so that the common ones fit t
 
 from __future__ import annotations
 
-import os
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -20,17 +19,16 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from kilnwatch.llm.support import array_files
 from kilnwatch.llm.support.exchange import gathered
 from kilnwatch.llm.support.steps import CHUNK_BYTES, checkpoint, chunks, corpus_bytes, map_batches, parts_for, text_bytes
 from kilnwatch.llm.support.succinct import AddressableCodes, EliasFano
-from kilnwatch.llm.support.words import EncodingCache, Words, as_strings, cut_bytes, offsets_of
+from kilnwatch.llm.support.tokenising import batch_encoder
+from kilnwatch.llm.support.words import cut_bytes, offsets_of
 from kilnwatch.sources.files import OwnFolder, SharedPath
 
 _RANGE_BYTES = 256 * 2**20
-_SPACED_PROBE = " One  two,\tit's\n3 \r\n\x0b\x0c é ́x ΟΔΟΣ 45 . ! "
 
 
 @dataclass(frozen=True)
@@ -108,33 +106,13 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
     return map_batches(files, partial(_read_segments, packed), result)
 
 
-def _encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(texts: list[str]) -> pa.ListArray:
-        encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
-
-    def by_word(texts: pa.Array) -> pa.ListArray:
-        words = Words(texts)
-        return cache.encode(words.values, words.offsets)
-
-    # A tokenizer that drops white space encodes every word on its own, and most words come again.
-    cache = EncodingCache(encode)
-    drops_spaces = encode([_SPACED_PROBE]).flatten().equals(encode(_SPACED_PROBE.split()).flatten())
-    return by_word if drops_spaces else lambda texts: encode(as_strings(texts))
-
-
 def _write_segments(
     folder: str, definition: str, end_id: int, segment_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[dict]:
     def encoded() -> Iterator[pa.Table]:
         encode = None
         for chunk in chunks(batches, min(2 * CHUNK_BYTES, 2 * segment_tokens)):
-            encode = encode or _encoder(definition)
+            encode = encode or batch_encoder(definition)
             ids = encode(chunk["text"])
             offsets = ids.offsets.to_numpy()
             ended = np.insert(ids.values.to_numpy(), offsets[1:], end_id)
