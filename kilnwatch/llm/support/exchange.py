@@ -19,15 +19,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from kilnwatch.llm.support.steps import map_batches
+from kilnwatch.llm.support.steps import map_batches, parts_for
 from kilnwatch.llm.support.words import run_opens
 
-PARCELS = "route bigint, parcel binary"
+PARCELS = "route int, parcel binary"
 MAX_FAN_OUT = "spark.kilnwatch.llm.maxFanOut"
 
 # Records are sorted out in runs that stay in the processor's cache.
 _RUN_BYTES = 4 * 2**20
 _RUNS_PER_PARCEL = 6
+_BUCKETS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -64,8 +65,14 @@ class Exchange:
     def deliver(self, parcels: DataFrame, divisible: bool = False) -> DataFrame:
         """Bring each bucket's parcels together. Spark may share a busy ``divisible`` bucket among several tasks."""
         for hop in range(1, len(self.spans)):
-            parcels = map_batches(_by_route(parcels, divisible=True), partial(self._forward, hop), PARCELS)
-        return _by_route(parcels, divisible)
+            parcels = map_batches(self._by_route(parcels, divisible=True), partial(self._forward, hop), PARCELS)
+        return self._by_route(parcels, divisible)
+
+    def _by_route(self, parcels: DataFrame, divisible: bool) -> DataFrame:
+        """Whole buckets are dealt in turn, because hashing a few of them to each task would load the tasks unevenly."""
+        tasks = parts_for(parcels.sparkSession, self.buckets, _BUCKETS_PER_TASK)
+        dealt = parcels.hint("rebalance", "route") if divisible else parcels.repartitionById(tasks, "route")
+        return dealt.sortWithinPartitions("route")
 
     def _sorted_out(self, hop: int, records: pa.Table) -> dict[int, pa.Table]:
         routes = records["bucket"].to_numpy() // self.spans[hop]
@@ -121,8 +128,3 @@ def gathered(tables: Iterable[pa.Table], size: int) -> Iterator[pa.Table]:
             yield flush()
     if waiting:
         yield flush()
-
-
-def _by_route(parcels: DataFrame, divisible: bool) -> DataFrame:
-    dealt = parcels.hint("rebalance", "route") if divisible else parcels.repartition("route")
-    return dealt.sortWithinPartitions("route")
