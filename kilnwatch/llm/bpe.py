@@ -71,6 +71,16 @@ def decode(rows: DataFrame, model: bytes) -> DataFrame:
     return annotate(rows, {"ids": F.col("ids")}, partial(_decoder, model), "decoded binary")
 
 
+def round_trip(docs: DataFrame, model: bytes) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one Python process per task instead of two."""
+
+    def make_step() -> Step:
+        to_ids, to_bytes = _encoder(model), _decoder(model)
+        return lambda chunk: (ids := to_ids(chunk)) | to_bytes(pa.record_batch(ids))
+
+    return annotate(docs, {"text": text_bytes()}, make_step, "ids array<int>, decoded binary")
+
+
 def _field(number: int, value: bytes | float | int) -> bytes:
     """One field in the wire format of Protocol Buffers."""
     if isinstance(value, bytes):

@@ -49,7 +49,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's byte-level BPE ids, and the bytes that they decode to."""
     model = bpe.load_model(tokenizer_file(BYTE_BPE_FILE, tokenizer_dir))
-    return bpe.decode(bpe.encode(read_documents(spark, data_dir), model), model).select(
+    return bpe.round_trip(read_documents(spark, data_dir), model).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
