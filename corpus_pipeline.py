@@ -51,8 +51,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's byte-level BPE ``ids``, and whether they decode to its text. A null text has none."""
-    model = bpe.load_model(tokenizer_file(BYTE_BPE_FILE))
-    decoded = bpe.decode(bpe.encode(docs, model), model)
+    decoded = bpe.round_trip(docs, bpe.load_model(tokenizer_file(BYTE_BPE_FILE)))
     intact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     size = F.size("ids").cast("bigint")
     return decoded.select("doc_id", "lang", "source", size.alias("n_tokens"), "ids", intact.alias("round_trips"))
