@@ -53,7 +53,7 @@ def likeness(one: Column | str, other: Column | str) -> Column:
 
 
 def edit_distance_groups(docs: DataFrame, max_edits: int = 8, seed: int = 0) -> DataFrame:
-    """For every row its ``doc_id`` and ``component_id``, the least id among texts chained by at most ``max_edits`` edits.
+    """For every row its ``doc_id`` and ``component_id``, the least id that links of up to ``max_edits`` reach.
 
     Candidates share a band of their fingerprints, directly or through others, and the exact distance in code points
     decides. So every link is true. Equal texts are always linked; a pair is the likelier to be missed, the shorter its
@@ -130,7 +130,8 @@ class _Walks:
                 sampled.setdefault(step, []).append(bit)
                 step = int((step + 1) / (1 - random.random_sample()))
         self.samples = [
-            (step, bits, random.randint(0, 2, (256 * _WALKS, len(bits)), bool)) for step, bits in sorted(sampled.items())
+            (step, bits, random.randint(0, 2, (256 * _WALKS, len(bits)), bool))
+            for step, bits in sorted(sampled.items())
         ]
 
     def sample(self, texts: list[str]) -> np.ndarray:

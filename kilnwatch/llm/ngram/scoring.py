@@ -16,7 +16,15 @@ from kilnwatch.llm.ngram import layout
 from kilnwatch.llm.ngram.layout import Grams, Header, Shard, path_columns, probability, quantise, word_keys
 from kilnwatch.llm.support import array_files
 from kilnwatch.llm.support.exchange import PARCELS, Exchange, gathered, unpack
-from kilnwatch.llm.support.steps import BATCH_BYTES, CHUNK_BYTES, chunks, corpus_bytes, map_batches, parts_for, text_bytes
+from kilnwatch.llm.support.steps import (
+    BATCH_BYTES,
+    CHUNK_BYTES,
+    chunks,
+    corpus_bytes,
+    map_batches,
+    parts_for,
+    text_bytes,
+)
 from kilnwatch.llm.support.trie import TrieLevel
 from kilnwatch.llm.support.words import find_sorted, scramble
 from kilnwatch.sources.files import SharedPath
@@ -39,8 +47,9 @@ def score_texts(docs: DataFrame, folder: str) -> DataFrame:
     homeward = Exchange.among(spark, homes, ["slot"], ["origin", "total", "backoff", "own"])
 
     # A chunk is known by its place in its partition, so a task that is run again must meet its rows in the same order.
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes().alias("text")).sortWithinPartitions("doc_id", "text")
-    questions = map_batches(texts, lambda batches: outward.pack(_questions(uri, batches)), PARCELS)
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes().alias("text"))
+    ordered = texts.sortWithinPartitions("doc_id", "text")
+    questions = map_batches(ordered, lambda batches: outward.pack(_questions(uri, batches)), PARCELS)
     at_shards = outward.deliver(questions, divisible=True)
     answers = map_batches(at_shards, lambda batches: homeward.pack(_answers(uri, homeward, batches)), PARCELS)
     return map_batches(homeward.deliver(answers), partial(_scores, uri), _SCORES)

@@ -34,7 +34,7 @@ class Sequences:
 
 @dataclass(frozen=True)
 class Crf:
-    """``weights`` by feature, relative place and label, and ``transitions`` between labels. Feature 0 weighs nothing."""
+    """``weights`` by feature, relative place and label, and ``transitions`` between labels. Feature 0 has none."""
 
     weights: np.ndarray
     transitions: np.ndarray
@@ -55,7 +55,7 @@ class Crf:
         return labels
 
     def expectations(self, sequences: Sequences) -> tuple[np.ndarray, np.ndarray]:
-        """By forward and backward sums: each token's chance of each label, and the expected count of each transition."""
+        """By forward-backward: each token's chance of each label, and the expected count of each transition."""
         emissions = self.emissions(sequences).astype(float)
         local, moves = np.exp(emissions - emissions.max(axis=1, keepdims=True)), np.exp(self.transitions, dtype=float)
         forward, backward, counts = _normalised(local), np.ones_like(local), np.zeros_like(moves)

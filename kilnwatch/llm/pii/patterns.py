@@ -42,7 +42,7 @@ PATTERNS = {
 
 
 def pattern_spans(text: str) -> list[Span]:
-    """By kind, then by start: the leftmost matches of each pattern that do not overlap, less those that fail its check."""
+    """By kind, then by start: each pattern's leftmost matches that do not overlap, less those that fail its check."""
     has_digit = any(digit in text for digit in "0123456789")
     return [
         Span(kind, *match.span())

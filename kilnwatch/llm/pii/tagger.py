@@ -27,7 +27,7 @@ _BEYOND_ASCII = re.compile(r"[^\x00-\x7f]")
 
 @dataclass(frozen=True)
 class Tagger:
-    """Label 0 is ordinary text, and label i stands for ``kinds[i - 1]``. Feature 0 is any that training did not show."""
+    """Label 0 is ordinary text, and label i stands for ``kinds[i - 1]``. Feature 0 is any unknown one."""
 
     kinds: list[str]
     cues: list[str]
@@ -48,14 +48,17 @@ def fit_tagger(labelled: DataFrame, max_examples: int = 5_000) -> Tagger:
     rows = labelled.select(text_bytes().alias("text"), "spans")
     examples = rows.orderBy(F.xxhash64("text", "spans")).limit(max_examples).toArrow()
     texts = examples["text"].combine_chunks()
-    spans = [[span for span in row or [] if span and None not in span.values()] for row in examples["spans"].to_pylist()]
+    given = examples["spans"].to_pylist()
+    spans = [[span for span in row or [] if span and None not in span.values()] for row in given]
     kinds = sorted({span["kind"] for row in spans for span in row})
 
     def label(word: re.Match, row: list[dict]) -> int:
         covering = (span["kind"] for span in row if span["start"] < word.end() and word.start() < span["end"])
         return next((kinds.index(kind) + 1 for kind in covering), 0)
 
-    labels = [label(word, row) for text, row in zip(as_strings(texts), spans) for word in re.finditer(WORD_PATTERN, text)]
+    labels = [
+        label(word, row) for text, row in zip(as_strings(texts), spans) for word in re.finditer(WORD_PATTERN, text)
+    ]
     words = Words(texts)
     counts = Counter(_cores(words.values).to_pylist())
     cues = sorted(core for core, count in counts.items() if count >= _LEAST_CUE_COUNT and _CUE.match(core))

@@ -104,7 +104,7 @@ def quality_signals(docs: DataFrame) -> DataFrame:
 def fit_label_model(signals: DataFrame, rules: Sequence[Rule] = RULES) -> LabelModel:
     """Learn from the votes on all rows; there are at most 3 ** :data:`MAX_RULES` combinations of them.
 
-    A weak prior says that good documents pass rules. It tells the two classes apart, and alone decides on an empty table.
+    A weak prior says that good documents pass rules. It tells the classes apart, and alone decides on an empty table.
     """
     if not 0 < len(rules) <= MAX_RULES:
         raise ValueError(f"A model has from 1 to {MAX_RULES} rules.")

@@ -84,7 +84,8 @@ def repeated_spans(docs: DataFrame, window: int = 13) -> DataFrame:
 
     texts = docs.select(*_identity(), text_bytes().alias("text")).where(F.col("doc_id").isNotNull())
     buckets = exchange.deliver(map_batches(texts, send, PARCELS))
-    return checkpoint(map_batches(buckets, partial(_judge, window), "doc_id bigint, text_hash int, start int, stop int"))
+    spans = map_batches(buckets, partial(_judge, window), "doc_id bigint, text_hash int, start int, stop int")
+    return checkpoint(spans)
 
 
 def _identity() -> list:

@@ -50,7 +50,8 @@ def _encode(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
 def _word_ends(tokenizer: Tokenizer) -> np.ndarray:
     """The ids of the tokens that are marked as ending a word."""
     suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
-    return np.array([number for token, number in tokenizer.get_vocab().items() if suffix and token.endswith(suffix)], int)
+    vocabulary = tokenizer.get_vocab() if suffix else {}
+    return np.array([number for token, number in vocabulary.items() if token.endswith(suffix)], int)
 
 
 def _encode_words(tokenizer: Tokenizer, word_ends: np.ndarray, words: list[str]) -> pa.ListArray:
@@ -60,7 +61,8 @@ def _encode_words(tokenizer: Tokenizer, word_ends: np.ndarray, words: list[str])
     stops = np.flatnonzero(np.isin(ids, word_ends)) + 1
     if len(stops) != is_plain.sum():
         return _encode(tokenizer, words)
-    plain, others = pa.ListArray.from_arrays(np.append(0, stops), ids), _encode(tokenizer, [*compress(words, ~is_plain)])
+    plain = pa.ListArray.from_arrays(np.append(0, stops), ids)
+    others = _encode(tokenizer, list(compress(words, ~is_plain)))
     return pa.concat_arrays([plain, others]).take(np.argsort(np.argsort(~is_plain, kind="stable")))
 
 

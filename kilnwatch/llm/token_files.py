@@ -22,7 +22,15 @@ from pyspark.sql import functions as F
 
 from kilnwatch.llm.support import array_files
 from kilnwatch.llm.support.exchange import gathered
-from kilnwatch.llm.support.steps import CHUNK_BYTES, checkpoint, chunks, corpus_bytes, map_batches, parts_for, text_bytes
+from kilnwatch.llm.support.steps import (
+    CHUNK_BYTES,
+    checkpoint,
+    chunks,
+    corpus_bytes,
+    map_batches,
+    parts_for,
+    text_bytes,
+)
 from kilnwatch.llm.support.succinct import AddressableCodes, EliasFano
 from kilnwatch.llm.support.tokenising import batch_encoder
 from kilnwatch.llm.support.words import cut_bytes, offsets_of
@@ -98,7 +106,10 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_token_files(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
-    """Each document's ``doc_id``, ``start``, ``n_tokens`` and ``ids``: a list or, if ``packed``, little-endian uint32."""
+    """Each document's ``doc_id``, ``start``, ``n_tokens`` and ``ids``.
+
+    The ids are a list or, if ``packed``, little-endian unsigned integers of 32 bits.
+    """
     manifest = read_manifest(spark, folder)
     tokens = manifest.agg(F.sum("n_tokens")).first()[0] or 0
     files = manifest.select("file", "start").repartition(parts_for(spark, 4 * tokens, _RANGE_BYTES))
