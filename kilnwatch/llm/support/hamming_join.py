@@ -104,17 +104,21 @@ def similar_groups(
     near = link_within_groups(buckets, signatures, partial(_by_signature, is_near), overlapping=True)
 
     neighbours = near.union(near.select("root", "root").distinct()).withColumnRenamed("root", "group")
-    wanted = Lookup(nodes.select("node", "text_hash", "signature").join(neighbours, "node"), ["node", "text_hash"])
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("node"), F.xxhash64("text").alias("text_hash"), "text")
-    texts = wanted.join_to(texts).withColumn("text", text_bytes())
-    # Repeated rows must not be compared with each other again and again.
-    texts = texts.distinct().withColumn("weight", F.greatest(F.length("text") / _BLOCK_BYTES, one_doc))
-    texts = checkpoint(texts)
+    texts = _with_texts(checkpoint(nodes.select("node", "text_hash", "signature").join(neighbours, "node")), docs)
+    texts = checkpoint(texts.withColumn("weight", F.greatest(F.length("text") / _BLOCK_BYTES, one_doc)))
     members, contents = texts.select("group", "node", "weight"), texts.select("node", "signature", "text")
     confirmed = link_within_groups(members, contents, partial(_by_text, is_near, confirm), overlapping=False)
     return _with_components(signed.drop("signature", "text_hash"), nodes, confirmed)
 
 
+def _with_texts(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each node with its text, once however often its row is repeated."""
+    keys = ["node", "text_hash"]
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("node"), F.xxhash64("text").alias("text_hash"), "text")
+    wanted = Lookup(nodes.select(*keys), keys, is_stored=True).join_to(texts, "semi")
+    return wanted.dropDuplicates(keys).join(nodes, keys).withColumn("text", text_bytes())
+
+
 def _with_components(signed: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFrame:
     """A copy takes the component of the node that stands for it, and needs a link only if its id has other texts."""
     copied = Lookup(nodes.where(F.col("last") > F.col("node")).select("digest", "node"), ["digest"])
