@@ -8,10 +8,11 @@ are addressed to ranges of buckets and cut up further in another shuffle: two re
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, groupby, pairwise
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -27,7 +28,7 @@ MAX_FAN_OUT = "spark.kilnwatch.llm.maxFanOut"
 
 # Records are sorted out in runs that stay in the processor's cache.
 _RUN_BYTES = 4 * 2**20
-_RUNS_PER_PARCEL = 6
+_BUFFER_BYTES = 24 * 2**20
 _BUCKETS_PER_TASK = 8
 
 
@@ -57,10 +58,21 @@ class Exchange:
 
     def pack(self, tables: Iterable[pa.Table], hop: int = 0) -> Iterator[dict]:
         """Rows of :data:`PARCELS`."""
-        for runs in batched(map(partial(self._sorted_out, hop), gathered(tables, _RUN_BYTES)), _RUNS_PER_PARCEL):
-            routes = sorted(set().union(*runs))
-            parcels = [self._wrap(pa.concat_tables(run.pop(route) for run in runs if route in run)) for route in routes]
-            yield {"route": routes, "parcel": parcels}
+        waiting: dict[int, list[pa.Table]] = defaultdict(list)
+        filled = 0
+
+        def flush() -> dict:
+            routes = sorted(waiting)
+            return {"route": routes, "parcel": [self._wrap(pa.concat_tables(waiting.pop(route))) for route in routes]}
+
+        for run in gathered(tables, _RUN_BYTES):
+            for route, records in self._sorted_out(hop, run).items():
+                waiting[route].append(records)
+            filled += run.get_total_buffer_size()
+            if filled >= _BUFFER_BYTES:
+                filled = 0
+                yield flush()
+        yield flush()
 
     def deliver(self, parcels: DataFrame, divisible: bool = False) -> DataFrame:
         """Bring each bucket's parcels together. Spark may share a busy ``divisible`` bucket among several tasks."""

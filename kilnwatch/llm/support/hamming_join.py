@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from kilnwatch.llm.support.exchange import PARCELS, Exchange, gathered, unpack
 from kilnwatch.llm.support.linking import Linked, link_within_groups
-from kilnwatch.llm.support.steps import BATCH_BYTES, checkpoint, map_batches, parts_for, text_bytes
+from kilnwatch.llm.support.steps import CHUNK_BYTES, checkpoint, map_batches, parts_for, text_bytes
 from kilnwatch.llm.support.words import as_matrix, run_opens, scramble
 from kilnwatch.operators.components import connected_components
 from kilnwatch.operators.joins import Lookup
@@ -144,7 +144,7 @@ def _shared_buckets(nodes: DataFrame, index: MultiIndex) -> DataFrame:
 
 
 def _tally(exchange: Exchange, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    for entries in gathered(map(pa.table, batches), BATCH_BYTES):
+    for entries in gathered(map(pa.table, batches), 2 * CHUNK_BYTES):
         keys, nodes = entries["key"].to_numpy(), entries["node"].to_numpy()
         keys, sizes, rosters = _merge_tallies(keys, np.ones(len(keys), np.int64), nodes)
         buckets = exchange.bucket_of(scramble(keys.view(np.uint64)))

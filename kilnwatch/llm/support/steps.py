@@ -67,6 +67,8 @@ def annotate(
         for chunk in chunks(map(pa.RecordBatch.from_struct_array, batches), chunk_bytes):
             step = step or make_step()
             yield pa.RecordBatch.from_pydict(step(chunk), arrow_schema).to_struct_array()
+        del step
+        _release_memory()
 
     # Spark would evaluate a deterministic function once more for every filter on its result.
     result, name = F.arrow_udf(run, schema).asNondeterministic(), spare_name()
@@ -80,9 +82,12 @@ def map_batches(rows: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Itera
     _bound_batches(rows.sparkSession)
     schema = StructType.fromDDL(result)
     arrow_schema = to_arrow_schema(schema)
-    return rows.mapInArrow(
-        lambda batches: (pa.RecordBatch.from_pydict(columns, arrow_schema) for columns in run(batches)), schema
-    )
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (pa.RecordBatch.from_pydict(columns, arrow_schema) for columns in run(batches))
+        _release_memory()
+
+    return rows.mapInArrow(convert, schema)
 
 
 def chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
@@ -130,5 +135,10 @@ def frequent_keys(
     return keys[order], table["count"].to_numpy()[order] / CENSUS_RATE
 
 
+def _release_memory() -> None:
+    """Spark keeps idle Python workers for later tasks, and each would hold on to the most that it has ever used."""
+    pa.default_memory_pool().release_unused()
+
+
 def _bound_batches(spark: SparkSession) -> None:
     fill_in_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
