@@ -29,7 +29,7 @@ MAX_FAN_OUT = "spark.kilnwatch.llm.maxFanOut"
 # Records are sorted out in runs that stay in the processor's cache.
 _RUN_BYTES = 4 * 2**20
 _BUFFER_BYTES = 24 * 2**20
-_BUCKETS_PER_TASK = 8
+_BUCKETS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
