@@ -11,10 +11,10 @@ import string
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kilnwatch.llm.pii.patterns import SPANS
+from kilnwatch.llm.pii.patterns import SPANS, is_card
 
 # In a template, <kind:...> is a span and {a|b} a choice. # is a digit, ^ a capital letter, ~ a word, ` a word with a
-# capital, and @ a random key.
+# capital, ? a digit or capital letter, @ a random key and ¤ a number with a valid checksum.
 PERSONAL = [
     "{Mr.|Mrs.|Ms.|Dr.|Prof.|Mr|Mrs|Herr|Frau|Madame|Monsieur|Señor|Señora} <person:{`|` `|` `|` ^. `}>",
     "{my name is|My name is|Name:|name:|Signed:|Patient:|Customer:|je m'appelle|ich heiße|me llamo} <person:` `>",
@@ -29,7 +29,10 @@ PERSONAL = [
     "{|IBAN |IBAN: }<id_number:{^^####################|^^## #### #### #### #### ##}>",
     '{token|TOKEN|password|secret|api_key|API_KEY|key} = "<secret:@>"',
     "{Bearer|token:|password:|secret:|api_key:} <secret:@>",
-    "{|access key }<secret:^^^^{^^^#^^^^|#^^^^#^^|^^^^^^^#}{^^^^^^^^|^^#^^^^#|^#^^#^^^}>",
+    "<secret:{password|passwd|token|secret|api_key}=@>",
+    "<secret:^^^^{#???????????????|???????#????????|???????????????#}>",
+    "{###-####|1##.##.#.##|<local_phone:(###) ###-####>} <card_number:¤>",
+    "<card_number:¤> {########|1##.##.#.##|##.1##.1##.##}",
 ]
 HARMLESS = [
     "{version|Version|release|section|page|chapter|Figure|No.} {#|##|#.#|#.##.#}",
@@ -40,15 +43,17 @@ HARMLESS = [
     "{the name|a name is|the street|the road|a call|the key|a token|the secret|a number|the phone|my account} ~",
     "{is|at|me|je|ich|my|the|of|and|de} {~|`|` `}",
     '{~|name|key} = {"~"|#|###|~}',
+    "{~|page|id|hash}={~|#|###|@}",
+    "{|order }{#############|################}",
     "{commit|checksum|sha256|revision} @",
     "{https://~.com/~|www.~.org|~.~|~_~|~-~|(~)|[~]|~##}",
 ]
 
 _FUNCTION_WORDS = ["is", "my", "at", "the", "of", "and", "me", "je", "de", "ich"]
-_FILLERS = {"#": string.digits, "^": string.ascii_uppercase}
+_FILLERS = {"#": string.digits, "^": string.ascii_uppercase, "?": f"{string.ascii_uppercase}2345"}
 
 
-def starter_examples(spark: SparkSession, lines: int = 4_000, seed: int = 0) -> DataFrame:
+def starter_examples(spark: SparkSession, lines: int = 5_000, seed: int = 0) -> DataFrame:
     """``text`` and ``spans`` of made-up lines, with personal data and with harmless things that look like it."""
     chance = random.Random(seed)
     rows = [_line(chance) if number % 4 else (_lookalike(chance), []) for number in range(lines)]
@@ -71,11 +76,11 @@ def _line(chance: random.Random) -> tuple[str, list[tuple[str, int, int]]]:
         if chance.random() < 0.7:
             ending = chance.choice(["", "", "", ".", ","]) + noise
             parts.insert(chance.randint(0, len(parts)), _fill(chance, chance.choice(templates)) + ending)
-    line = " ".join(parts)
-    span = re.search(r"<(\w+):(.*?)>", line)
-    if not span:
-        return line, []
-    return line.replace(span[0], span[2]), [(span[1], span.start(), span.start() + len(span[2]))]
+    line, spans = " ".join(parts), []
+    while span := re.search(r"<(\w+):(.*?)>", line):
+        line = line.replace(span[0], span[2], 1)
+        spans.append((span[1], span.start(), span.start() + len(span[2])))
+    return line, spans
 
 
 def _prose(chance: random.Random, noise: str) -> str:
@@ -95,9 +100,12 @@ def _fill(chance: random.Random, template: str) -> str:
         if match[0] == "@":
             alphabet = chance.choice(["abcdef", "ABCDEF", string.ascii_letters]) + string.digits
             return "".join(chance.choices(alphabet, k=chance.choice([16, 20, 32, 40, 64])))
+        if match[0] == "¤":
+            start = "".join(chance.choices(string.digits, k=chance.choice([12, 14, 15, 15, 18])))
+            return next(filter(is_card, (start + digit for digit in string.digits)))
         if match[0] in _FILLERS:
             return chance.choice(_FILLERS[match[0]])
         return _word(chance) if match[0] == "~" else _word(chance, shortest=2).capitalize()
 
     chosen = re.sub(r"\{(.*?)}", lambda match: chance.choice(match[1].split("|")), template)
-    return re.sub(r"[#^~`@]", filled, chosen)
+    return re.sub(r"[#^~`?@¤]", filled, chosen)

@@ -26,7 +26,7 @@ def _is_ip(text: str) -> bool:
     return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
 
 
-def _is_card(text: str) -> bool:
+def is_card(text: str) -> bool:
     digits = _digits(text)[::-1]
     luhn = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
     return 13 <= len(digits) <= 19 and luhn % 10 == 0
@@ -36,7 +36,7 @@ def _is_card(text: str) -> bool:
 PATTERNS = {
     "email": (regex.compile(r"[A-Za-z0-9._%+-]+(*SKIP)@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"), bool),
     "ip": (regex.compile(r"[0-9]+(*SKIP)(?:\.[0-9]+){3}"), _is_ip),
-    "card": (regex.compile(r"[0-9](?:[ -]?[0-9])+"), _is_card),
+    "card": (regex.compile(r"[0-9](?:[ -]?[0-9])+"), is_card),
     "phone": (regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda text: 9 <= len(_digits(text)) <= 15),
 }
 

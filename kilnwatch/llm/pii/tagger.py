@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kilnwatch.llm.pii.crf import Crf, Sequences, fit_crf
+from kilnwatch.llm.pii.patterns import is_card
 from kilnwatch.llm.support.steps import text_bytes
 from kilnwatch.llm.support.words import WORD_PATTERN, Words, as_strings, sorted_distinct
 
@@ -70,7 +71,12 @@ def fit_tagger(labelled: DataFrame, max_examples: int = 5_000) -> Tagger:
 
 
 def _cores(words: pa.Array) -> pa.Array:
-    return pc.utf8_lower(pc.ascii_trim(words.view(pa.string()), string.punctuation))
+    """What may be a cue in each word: itself without punctuation, the name in ``name=value``, or a valid checksum."""
+    cores = pc.utf8_lower(pc.ascii_trim(words.view(pa.string()), string.punctuation))
+    is_number = pc.ascii_is_decimal(cores)
+    numbers = ["valid checksum" if is_card(number) else number for number in cores.filter(is_number).to_pylist()]
+    names = pc.replace_substring_regex(cores, "=.*", "=")
+    return pc.replace_with_mask(names, is_number, pa.array(numbers, pa.string()))
 
 
 def _shape_of(match: re.Match) -> str:
