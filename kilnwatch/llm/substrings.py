@@ -83,7 +83,8 @@ def repeated_spans(docs: DataFrame, window: int = 13) -> DataFrame:
         return exchange.pack(_super_kmers(chunk, window, phrase, common, exchange) for chunk in chunks(batches))
 
     texts = docs.select(*_identity(), text_bytes().alias("text")).where(F.col("doc_id").isNotNull())
-    buckets = exchange.deliver(map_batches(texts, send, PARCELS))
+    # Where a copy goes depends on its chunk, so a task that is run again must meet its rows in the same order.
+    buckets = exchange.deliver(map_batches(texts.sortWithinPartitions("doc_id", "text_hash"), send, PARCELS))
     spans = map_batches(buckets, partial(_judge, window), "doc_id bigint, text_hash int, start int, stop int")
     return checkpoint(spans)
 
