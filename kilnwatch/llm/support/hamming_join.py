@@ -105,7 +105,8 @@ def similar_groups(
 
     neighbours = near.union(near.select("root", "root").distinct()).withColumnRenamed("root", "group")
     texts = _with_texts(checkpoint(nodes.select("node", "text_hash", "signature").join(neighbours, "node")), docs)
-    texts = checkpoint(texts.withColumn("weight", F.greatest(F.length("text") / _BLOCK_BYTES, one_doc)))
+    weight = F.least(F.greatest(F.length("text") / _BLOCK_BYTES, one_doc), F.lit(1.0))
+    texts = checkpoint(texts.withColumn("weight", weight))
     members, contents = texts.select("group", "node", "weight"), texts.select("node", "signature", "text")
     confirmed = link_within_groups(members, contents, partial(_by_text, is_near, confirm), overlapping=False)
     return _with_components(signed.drop("signature", "text_hash"), nodes, confirmed)

@@ -70,7 +70,8 @@ def _every(parts: str) -> Column:
 def _blocks(members: DataFrame) -> DataFrame:
     largest = members.groupBy("node").agg(F.max(F.struct("size", "group", "blocks")).alias("crowd"))
     at_home = largest.select("node", "crowd.group", _own("crowd.blocks").alias("block"))
-    scouts = members.where(F.pmod(F.xxhash64("group", "node"), "size") < _SCOUTS)
+    wanted = F.least(F.lit(_SCOUTS), F.col("size") / F.col("blocks"))
+    scouts = members.where(F.pmod(F.xxhash64("group", "node"), "size") < wanted)
     placed = at_home.union(scouts.select("node", "group", F.explode(_every("blocks"))))
     return placed.select("node", F.xxhash64("group", "block").alias("tile"))
 
