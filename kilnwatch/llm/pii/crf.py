@@ -71,7 +71,7 @@ class Crf:
 
 
 def fit_crf(
-    sequences: Sequences, labels: np.ndarray, n_features: int, n_labels: int, epochs: int = 60, penalty: float = 0.05
+    sequences: Sequences, labels: np.ndarray, n_features: int, n_labels: int, epochs: int = 100, penalty: float = 0.05
 ) -> Crf:
     """Maximise the likelihood of ``labels``, less a squared ``penalty``, by AdaGrad over all sequences at once."""
     crf = Crf(np.zeros((n_features, 2 * REACH + 1, n_labels), np.float32), np.zeros((n_labels, n_labels), np.float32))
