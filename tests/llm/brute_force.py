@@ -72,7 +72,8 @@ def edit_distance(one: str, other: str) -> int:
 
 
 def tiktoken_encoding(ranks_file: Path, pattern: str) -> tiktoken.Encoding:
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.read_bytes().splitlines())}
+    lines = map(bytes.split, ranks_file.read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     return tiktoken.Encoding("plain", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
