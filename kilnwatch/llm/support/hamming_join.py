@@ -29,6 +29,7 @@ BLOCK_DOCS = "spark.kilnwatch.llm.blockDocs"
 
 _BLOCK_BYTES = 4 * 2**20
 _PART_KEYS = 1_000_000
+_SIGHTINGS = 16
 
 IsNear = Callable[[np.ndarray, np.ndarray], np.ndarray]
 """Whether each row of a matrix of signatures is close enough to one signature."""
@@ -91,24 +92,23 @@ def similar_groups(
     comparing, and null for those that link with nothing; any further columns are returned. One document stands for
     each digest. Near signatures form neighbourhoods, and only their texts are fetched, once, to confirm the pairs.
     """
-    spark = docs.sparkSession
-    one_doc = F.lit(1 / int(spark.conf.get(BLOCK_DOCS, "1024")))
+    block_docs = int(docs.sparkSession.conf.get(BLOCK_DOCS, "1024"))
+    one_doc = F.lit(1 / block_docs)
     signed = checkpoint(signed.withColumn("text_hash", F.xxhash64("text")).drop("text"))
     linkable = F.col("doc_id").isNotNull() & F.col("digest").isNotNull()
     first = F.min(F.struct(F.col("doc_id").alias("node"), "text_hash", "signature"))
     classes = signed.where(linkable).groupBy("digest").agg(first.alias("first"), F.max("doc_id").alias("last"))
     nodes = checkpoint(classes.select("digest", "first.*", "last"))
 
-    buckets = checkpoint(_shared_buckets(nodes, index).withColumn("weight", one_doc))
-    signatures = nodes.select("node", "signature")
-    near = link_within_groups(buckets, signatures, partial(_by_signature, is_near), overlapping=True)
+    buckets = checkpoint(_shared_buckets(nodes, index, block_docs).withColumn("weight", one_doc))
+    near = link_within_groups(buckets, nodes.select("node", "signature"), partial(_by_signature, is_near))
 
     neighbours = near.union(near.select("root", "root").distinct()).withColumnRenamed("root", "group")
     texts = _with_texts(checkpoint(nodes.select("node", "text_hash", "signature").join(neighbours, "node")), docs)
     weight = F.least(F.greatest(F.length("text") / _BLOCK_BYTES, one_doc), F.lit(1.0))
     texts = checkpoint(texts.withColumn("weight", weight))
     members, contents = texts.select("group", "node", "weight"), texts.select("node", "signature", "text")
-    confirmed = link_within_groups(members, contents, partial(_by_text, is_near, confirm), overlapping=False)
+    confirmed = link_within_groups(members, contents, partial(_by_text, is_near, confirm))
     return _with_components(signed.drop("signature", "text_hash"), nodes, confirmed)
 
 
@@ -134,39 +134,44 @@ def _with_components(signed: DataFrame, nodes: DataFrame, roots: DataFrame) -> D
     return labelled.withColumn("component_id", F.coalesce("root", "node")).drop("root", "node")
 
 
-def _shared_buckets(nodes: DataFrame, index: MultiIndex) -> DataFrame:
-    """The members of buckets that have several. Close signatures share most keys, and one such bucket is enough."""
+def _shared_buckets(nodes: DataFrame, index: MultiIndex, block_docs: int) -> DataFrame:
+    """Each ``node`` of a bucket that has several, with a ``group`` named after one of them.
+
+    Close signatures share most keys. Buckets with the same least node become one group, so they meet in only a few.
+    Keys that a sample shows to be popular are not shuffled: their group is named after the least sampled node.
+    """
     spark, entries = nodes.sparkSession, index.entries(nodes)
-    exchange = Exchange.among(spark, parts_for(spark, nodes.count() * index.keys, _PART_KEYS), ["key"], ["size"])
-    tallies = exchange.deliver(map_batches(entries, lambda batches: exchange.pack(_tally(exchange, batches)), PARCELS))
-    shared = map_batches(tallies, _shared_keys, "key bigint, roster bigint")
-    keys = checkpoint(shared.groupBy("roster").agg(F.min("key").alias("key")).select("key"))
-    return Lookup(keys, ["key"], is_stored=True).join_to(entries, "semi").withColumnRenamed("key", "group")
+    rate = min(1.0, _SIGHTINGS / (8 * block_docs))
+    sightings = index.entries(nodes.sample(fraction=rate, seed=0)).groupBy("key")
+    counted = sightings.agg(F.min("node").alias("group"), F.count("*").alias("count"))
+    popular = Lookup(counted.where(F.col("count") >= _SIGHTINGS).drop("count"), ["key"])
+
+    exchange = Exchange.among(spark, parts_for(spark, nodes.count() * index.keys, _PART_KEYS), ["key"])
+    ordinary = popular.join_to(entries, "anti") if popular.size else entries
+    parcels = map_batches(ordinary, lambda batches: exchange.pack(_addressed(exchange, batches)), PARCELS)
+    members = map_batches(exchange.deliver(parcels), _sharing_a_key, "group bigint, node bigint")
+    return (members.union(popular.join_to(entries).select("group", "node")) if popular.size else members).distinct()
 
 
-def _tally(exchange: Exchange, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _addressed(exchange: Exchange, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     for entries in gathered(map(pa.table, batches), 2 * CHUNK_BYTES):
-        keys, nodes = entries["key"].to_numpy(), entries["node"].to_numpy()
-        keys, sizes, rosters = _merge_tallies(keys, np.ones(len(keys), np.int64), nodes)
-        buckets = exchange.bucket_of(scramble(keys.view(np.uint64)))
-        yield pa.table({"key": keys, "size": sizes, "roster": rosters, "bucket": buckets})
+        keys, nodes = _by_key(entries)
+        yield pa.table({"key": keys, "node": nodes, "bucket": exchange.bucket_of(scramble(keys.view(np.uint64)))})
 
 
-def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _sharing_a_key(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for _, tables in unpack(batches):
-        tallies = pa.concat_tables(tables)
-        keys, sizes, rosters = _merge_tallies(*(tallies[name].to_numpy() for name in ("key", "size", "roster")))
-        yield {"key": keys[sizes > 1], "roster": rosters[sizes > 1]}
+        keys, nodes = _by_key(pa.concat_tables(tables))
+        starts = np.flatnonzero(run_opens(keys))
+        sizes = np.diff(starts, append=len(keys))
+        shared = np.repeat(sizes > 1, sizes)
+        yield {"group": np.repeat(np.minimum.reduceat(nodes, starts), sizes)[shared], "node": nodes[shared]}
 
 
-def _merge_tallies(keys: np.ndarray, sizes: np.ndarray, rosters: np.ndarray) -> tuple[np.ndarray, ...]:
-    """One tally per key. The roster of a lone node is the node, and that of several is the sum of their hashes."""
+def _by_key(entries: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    keys = entries["key"].to_numpy()
     order = np.argsort(keys)
-    keys, sizes, rosters = keys[order], sizes[order], rosters[order]
-    starts = np.flatnonzero(run_opens(keys))
-    terms = np.where(sizes == 1, scramble(~rosters.view(np.uint64)).view(np.int64) | 1, rosters)
-    merged = np.add.reduceat(sizes, starts)
-    return keys[starts], merged, np.where(merged == 1, rosters[starts], np.add.reduceat(terms, starts))
+    return keys[order], entries["node"].to_numpy()[order]
 
 
 def _by_signature(is_near: IsNear, tile: pa.RecordBatch) -> Linked:

@@ -1,10 +1,10 @@
 """The components that links within groups form, found without listing the pairs of a group.
 
-A small group is searched by one task. A crowded one is cut into blocks that a task can hold. First a node is searched
-only in one block of its largest crowd, together with a few scouts, members that visit every block of their group.
-That joins a crowd of alike nodes in linear time, however many groups they share. Then the members left outside a
-crowd's largest component are compared with all of it, one tile per task, so no link between two components is missed.
-A task skips pairs that it knows to be connected and reports only a spanning forest.
+A small group is searched by one task. A crowded one is cut into blocks that a task can hold. First each block is
+searched together with a few scouts, members that visit every block of their group. That joins a crowd of alike nodes
+in linear time. Then the members left outside a crowd's largest component are compared with all of it, one tile per
+task, so no link between two components is missed. A task skips pairs that it knows to be connected and reports only
+a spanning forest.
 """
 
 from __future__ import annotations
@@ -32,12 +32,11 @@ LinkTest = Callable[[pa.RecordBatch], Linked]
 """Prepares the contents of a tile's rows for comparing."""
 
 
-def link_within_groups(members: DataFrame, contents: DataFrame, test: LinkTest, overlapping: bool) -> DataFrame:
+def link_within_groups(members: DataFrame, contents: DataFrame, test: LinkTest) -> DataFrame:
     """Every ``node`` that is linked, directly or not, with a lesser one, and the least of them as ``root``.
 
     ``members`` is a stored table of ``group``, ``node`` and ``weight``, the share of a block that the node fills.
-    ``contents`` has ``node`` and the columns that the ``test`` reads. Groups that are ``overlapping`` count as crowded
-    long before they fill a block, since the same nodes would be linked again in each.
+    ``contents`` has ``node`` and the columns that the ``test`` reads.
     """
 
     def links_in(tiles: DataFrame) -> DataFrame:
@@ -46,15 +45,11 @@ def link_within_groups(members: DataFrame, contents: DataFrame, test: LinkTest,
         return map_batches(ordered, partial(_search, test), "a bigint, b bigint")
 
     sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.ceil(F.sum("weight")).alias("blocks"))
-    is_crowded = (F.col("blocks") > 1) | (F.lit(overlapping) & (F.col("size") > 4 * _SCOUTS))
-    crowds = Lookup(sizes.where(is_crowded), ["group"])
-    crowded, first = crowds.join_to(members), members.select("node", F.col("group").alias("tile"))
-    if crowds.size:
-        first = crowds.join_to(members, "anti").select("node", F.col("group").alias("tile")).union(_blocks(crowded))
-    roots = connected_components(links_in(first.withColumns({"side": F.lit(0), "root": F.col("node")})))
+    crowds = Lookup(sizes.where(F.col("blocks") > 1), ["group"])
+    roots = connected_components(links_in(_blocks(crowds.join_to(members, "left").fillna(1, ["size", "blocks"]))))
     if not crowds.size:
         return roots
-    labelled = Lookup(roots, ["node"], is_stored=True).join_to(crowded, "left")
+    labelled = Lookup(roots, ["node"], is_stored=True).join_to(crowds.join_to(members), "left")
     more = checkpoint(links_in(_tiles(checkpoint(labelled.withColumn("root", F.coalesce("root", "node"))))))
     return roots if more.isEmpty() else connected_components(more.union(roots))
 
@@ -68,12 +63,11 @@ def _every(parts: str) -> Column:
 
 
 def _blocks(members: DataFrame) -> DataFrame:
-    largest = members.groupBy("node").agg(F.max(F.struct("size", "group", "blocks")).alias("crowd"))
-    at_home = largest.select("node", "crowd.group", _own("crowd.blocks").alias("block"))
-    wanted = F.least(F.lit(_SCOUTS), F.col("size") / F.col("blocks"))
-    scouts = members.where(F.pmod(F.xxhash64("group", "node"), "size") < wanted)
-    placed = at_home.union(scouts.select("node", "group", F.explode(_every("blocks"))))
-    return placed.select("node", F.xxhash64("group", "block").alias("tile"))
+    scouts = F.least(F.lit(_SCOUTS), F.col("size") / F.col("blocks"))
+    is_scout = F.pmod(F.xxhash64("group", "node"), "size") < scouts
+    visited = F.when(is_scout, _every("blocks")).otherwise(F.array(_own("blocks")))
+    placed = members.withColumn("block", F.explode(visited))
+    return placed.withColumns({"tile": F.xxhash64("group", "block"), "side": F.lit(0), "root": F.col("node")})
 
 
 def _tiles(members: DataFrame) -> DataFrame:
