@@ -24,22 +24,23 @@ from kilnwatch.llm.support.words import as_strings, from_matrix, offsets_of
 BANDS = MultiIndex(chunks=16, chunk_symbols=5, errors=0)
 BITS = 8 * BANDS.symbols
 
-_WALKS = 2
-_BITS_PER_WALK = BITS // _WALKS
 _COIN_ROWS = 1021
 _LONGEST_WALK = 2**40
 
 
-def fingerprint(rows: DataFrame, columns: Mapping[str, str] | None = None, seed: int = 0) -> DataFrame:
+def fingerprint(rows: DataFrame, columns: Mapping[str, str] | None = None, seed: int = 0, walks: int = 2) -> DataFrame:
     """Add a binary fingerprint of :data:`BITS` bits for each text column; ``columns`` maps their names to new ones.
 
-    By default ``text`` gives ``fingerprint``. It depends only on the text and the seed, and is all zeros for an empty
-    text.
+    By default ``text`` gives ``fingerprint``. It depends only on the text, the seed and the number of ``walks`` that
+    share its bits, and is all zeros for a null or empty text. Each walk takes a pass over the text, and is another
+    chance to meet again after an edit.
     """
+    if walks < 1 or BANDS.chunks % walks:
+        raise ValueError(f"The walks must share the {BANDS.chunks} bands of a fingerprint evenly.")
     columns = columns or {"text": "fingerprint"}
     inputs = {result: text_bytes(text) for text, result in columns.items()}
     added = ", ".join(f"`{result}` binary" for result in inputs)
-    return annotate(rows, inputs, partial(_fingerprinter, seed), added, BATCH_BYTES)
+    return annotate(rows, inputs, partial(_fingerprinter, seed, walks), added, BATCH_BYTES)
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
@@ -52,16 +53,21 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     return F.greatest(1 - 2 * reduce(add, parts) / BITS, F.lit(0.0))
 
 
-def edit_distance_groups(docs: DataFrame, max_edits: int = 8, seed: int = 0) -> DataFrame:
-    """For every row its ``doc_id`` and ``component_id``, the least id that links of up to ``max_edits`` reach.
+def edit_distance_groups(docs: DataFrame, max_edits: int = 8, chars_per_edit: int = 50, seed: int = 0) -> DataFrame:
+    """For every row its ``doc_id`` and ``component_id``, the least id that links between edited copies reach.
 
-    Candidates share a band of their fingerprints, directly or through others, and the exact distance in code points
-    decides. So every link is true. Equal texts are always linked; a pair is the likelier to be missed, the shorter its
-    texts are for their edits. Rows that share a ``doc_id`` are one document, and a row without one has no component.
+    Two texts are linked if they are at most ``max_edits`` apart, and at most one edit for every ``chars_per_edit`` code
+    points of the shorter; else any two short texts would be copies. Candidates share a band of their fingerprints,
+    each band from a walk of its own, and the exact distance decides. So every link is true. Equal texts are always
+    linked, a null text being empty. By default over 95% of pairs are found, and still over 80% of those at both limits.
+    Rows that share a ``doc_id`` are one document, and a row without one has no component. Other columns are dropped.
     """
-    signed = fingerprint(docs.select(F.col("doc_id").cast("bigint"), "text"), {"text": "signature"}, seed)
+    if max_edits < 0 or chars_per_edit < 1:
+        raise ValueError("The number of edits is not negative, and each needs at least one character.")
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    signed = fingerprint(texts, {"text": "signature"}, seed, walks=BANDS.chunks)
     signed = signed.withColumn("digest", F.unhex(F.sha2(text_bytes(), 256)))
-    return similar_groups(docs, signed, BANDS, _share_a_band, partial(_by_edits, max_edits))
+    return similar_groups(docs, signed, BANDS, _share_a_band, partial(_by_edits, max_edits, chars_per_edit))
 
 
 def within_edits(one: str, other: str, limit: int) -> bool:
@@ -96,13 +102,17 @@ def _share_a_band(one: np.ndarray, others: np.ndarray) -> np.ndarray:
     return (others == one).reshape(len(others), BANDS.chunks, BANDS.chunk_symbols).all(axis=2).any(axis=1)
 
 
-def _by_edits(limit: int, texts: pa.Array) -> Linked:
+def _by_edits(max_edits: int, chars_per_edit: int, texts: pa.Array) -> Linked:
     strings = as_strings(texts)
-    return lambda row, others: others[np.array([within_edits(strings[row], strings[i], limit) for i in others], bool)]
 
+    def is_copy(one: str, other: str) -> bool:
+        return within_edits(one, other, min(max_edits, min(len(one), len(other)) // chars_per_edit))
 
-def _fingerprinter(seed: int) -> Step:
-    walks = _Walks(seed)
+    return lambda row, others: others[np.array([is_copy(strings[row], strings[other]) for other in others], bool)]
+
+
+def _fingerprinter(seed: int, count: int) -> Step:
+    walks = _Walks(seed, count)
 
     def step(chunk: pa.RecordBatch) -> dict:
         texts = pa.concat_arrays(chunk.columns).dictionary_encode()
@@ -115,42 +125,42 @@ def _fingerprinter(seed: int) -> Step:
 class _Walks:
     """The shared randomness. Each walk has 256 symbols of its own, of which the first marks the end of a text."""
 
-    def __init__(self, seed: int) -> None:
+    def __init__(self, seed: int, count: int) -> None:
         random = np.random.RandomState(seed)
-        coins = random.randint(0, 2, (_COIN_ROWS, 256 * _WALKS)).astype(np.intp)
+        coins = random.randint(0, 2, (_COIN_ROWS, 256 * count)).astype(np.intp, copy=False)
         coins[:, ::256] = 0
-        self.coins = list(coins)
+        self.count, self.coins = count, list(coins)
 
         # A reservoir of one for each bit: step t replaces it with the chance 1 / (t + 1). However long a walk is, the
         # bit then comes from a uniform step, and from the same step as in a longer walk wherever that is possible.
         sampled: dict[int, list[int]] = {}
-        for bit in range(_BITS_PER_WALK):
+        for bit in range(BITS // count):
             step = 0
             while step < _LONGEST_WALK:
                 sampled.setdefault(step, []).append(bit)
                 step = int((step + 1) / (1 - random.random_sample()))
         self.samples = [
-            (step, bits, random.randint(0, 2, (256 * _WALKS, len(bits)), bool))
+            (step, bits, random.randint(0, 2, (256 * count, len(bits)), bool))
             for step, bits in sorted(sampled.items())
         ]
 
     def sample(self, texts: list[str]) -> np.ndarray:
         """One row of bytes for each text. All walks over all texts take each step together."""
         tapes = [_symbols(text) for text in texts]
-        tape = np.concatenate([symbols + np.uint16(256 * walk) for symbols in tapes for walk in range(_WALKS)])
-        places = offsets_of(np.repeat([len(symbols) for symbols in tapes], _WALKS))[:-1]
+        places = np.repeat(offsets_of([len(symbols) for symbols in tapes])[:-1], self.count)
         walking = np.arange(len(places))
-        result = np.zeros((len(places), _BITS_PER_WALK), bool)
-        done, coins, read = 0, self.coins, tape.take
+        alphabets = 256 * (walking % self.count)
+        result = np.zeros((len(places), BITS // self.count), bool)
+        done, coins, read = 0, self.coins, np.concatenate(tapes).take
         for stop, bits, values in self.samples:
             for step in range(done, stop):
-                places += coins[step % _COIN_ROWS].take(read(places))
+                places += coins[step % _COIN_ROWS].take(alphabets + read(places))
             done = stop
-            unfinished = read(places) % 256 > 0
-            places, walking = places[unfinished], walking[unfinished]
+            unfinished = read(places) > 0
+            places, walking, alphabets = places[unfinished], walking[unfinished], alphabets[unfinished]
             if not len(walking):
                 break
-            result[walking[:, None], bits] = values[read(places)]
+            result[walking[:, None], bits] = values[alphabets + read(places)]
         return np.packbits(result.reshape(len(texts), BITS), axis=1)
 
 

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -51,6 +52,27 @@ def test_likeness_is_the_share_that_is_unchanged_at_any_length(spark):
     assert np.abs(likenesses(spark, pairs) - 0.75).max() < 0.1
 
 
+def test_recall_against_all_pairs_at_every_length(spark, sample):
+    sources = list({doc["text"][:30]: doc["text"] for doc in sample if doc["n_chars"] > 2_000}.values())[:160]
+    texts = [text[: 60 * 2 ** (n % 6)] for n, text in enumerate(sources)]
+    copies = [with_typos(text, min(1 + n % 8, len(text) // 55), n) for n, text in enumerate(texts)]
+    docs = list(enumerate([*texts, *copies, "Hallo", "Hello", "x", ""]))
+    wanted = brute_force.components(docs, lambda a, b: within_edits(a, b, min(8, len(a) // 50, len(b) // 50)))
+    found = dict(tuples(edit_distance_groups(documents(spark, docs))))
+    assert all(wanted[found[doc_id]] == wanted[doc_id] for doc_id in wanted)
+    recalled = [found[doc_id] == first for doc_id, first in wanted.items() if first != doc_id]
+    assert len(recalled) >= len(copies) > 100
+    assert np.mean(recalled) >= 0.95
+
+
+def test_impossible_settings_are_refused(spark):
+    docs = documents(spark, [])
+    with pytest.raises(ValueError, match="evenly"):
+        fingerprint(docs, walks=3)
+    with pytest.raises(ValueError, match="at least one character"):
+        edit_distance_groups(docs, chars_per_edit=0)
+
+
 def test_groups_hold_lightly_edited_copies_and_nothing_else(spark, sample):
     texts = list({doc["text"][300:340]: doc["text"] for doc in sample if 1_000 < doc["n_chars"] < 4_000}.values())[:150]
     texts = [f"{text} {str(n) * 30}" for n, text in enumerate(texts)]
