@@ -63,7 +63,9 @@ def _add_streams(add: AddCommand) -> None:
     follow = add("follow", commands.follow_folder)
     follow.add_argument("name", choices=commands.FOLDER_STREAMS)
     follow.add_argument("data_dir")
-    for command in (streams, add("dashboard", commands.run_dashboard), score, follow):
+    dashboard = add("dashboard", commands.run_dashboard)
+    dashboard.add_argument("--alerts", action="store_true", help="also record when each sensor turns red or green")
+    for command in (streams, dashboard, score, follow):
         command.add_argument("--once", action="store_true", help="stop when the present input is processed")
         command.add_argument("--compact", action="store_true", help="first merge the small folders of the journals")
 

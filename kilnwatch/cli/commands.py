@@ -49,6 +49,7 @@ SETTLED_APART = (
     downsampler.CLOSED_SECONDS,
     activity.SLIDING_STATS,
     alerts.TRANSITIONS,
+    alerts.LIVE_TRANSITIONS,
 )
 MODELS = {
     "faults": (faults.classify_faults, ["readings", "inspections"]),
@@ -70,7 +71,8 @@ def run_streams(settings: Settings, options: Namespace) -> None:
 def run_dashboard(settings: Settings, options: Namespace) -> None:
     """Run the detector, and keep every sensor's totals and map marker up to date from its verdicts."""
     places = settings.store().table(schemas.LOCATIONS).read_or_empty()
-    dashboard.run_live_dashboard(settings.topic().stream(settings.spark), places, _runner(settings, options))
+    messages = settings.topic().stream(settings.spark)
+    dashboard.run_live_dashboard(messages, places, _runner(settings, options), options.alerts)
 
 
 def score_topic(settings: Settings, options: Namespace) -> None:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +16,7 @@ from kilnwatch.schemas import BY_BATCH, BY_DAY, BY_SENSOR, TableSpec
 from kilnwatch.sources.table import Table
 from kilnwatch.sources.workspace import materialize
 from kilnwatch.streaming.journal import Journal
-from kilnwatch.streaming.runner import StreamRunner
+from kilnwatch.streaming.runner import BatchWriter, StreamRunner
 
 TRANSITIONS = TableSpec(
     "alert_transitions",
@@ -24,6 +26,7 @@ TRANSITIONS = TableSpec(
     live=True,
     revised=True,
 )
+LIVE_TRANSITIONS = TRANSITIONS.named("live_transitions")
 FLAGGED_SECONDS = TableSpec(
     "flagged_seconds",
     "id bigint, window_ts timestamp, num_anomaly int, second_ts timestamp, downsample_avg double",
@@ -32,6 +35,7 @@ FLAGGED_SECONDS = TableSpec(
 )
 
 _SLOT = "slot_ts timestamp, flagged boolean, peak_anom int"
+_STRETCH_SLOT = f"id bigint, stretch_ts timestamp, {_SLOT}"
 _STRETCH_SECONDS = 5 * MINUTE
 _RECENT_STRETCHES = 4
 _ENDS = f"stretch_ts timestamp, ends array<struct<{_SLOT}>>"
@@ -49,26 +53,29 @@ def start_transitions(windows: DataFrame, runner: StreamRunner) -> StreamingQuer
     newest few are kept at hand, and the rest are read only for a sensor with a window older than that.
     """
     stream = "transitions"
-    journal = Journal(runner, stream, f"id bigint, stretch_ts timestamp, {_SLOT}", "stretch_ts")
-    all_ends, recent_ends = runner.state_table(stream, _ALL_ENDS), runner.state_table(stream, _RECENT_ENDS)
-    table = runner.store.table(TRANSITIONS)
-
-    def revise(new_slots: DataFrame, batch: str) -> None:
-        with journal.recording(new_slots, batch) as recorded:
-            stretches = materialize(_whole_stretches(recorded))
-        touched = materialize(_ends_of(stretches))
-        others = materialize(_other_ends(touched, recent_ends, all_ends))
-        borders = others.select("id", "stretch_ts", F.inline("ends"), F.lit(False).alias("is_new"))
-        judged = materialize(_judge(stretches.unionByName(borders)))
-        table.revise(judged.where(F.isnotnull("transition")), removed=judged.where(F.isnull("transition")))
-        for state, rows in ((all_ends, touched), (recent_ends, _most_recent(touched.unionByName(others)))):
-            state.revise(rows)
-            state.settle()
-
+    revise = _transition_writer(stream, runner, TRANSITIONS, _STRETCH_SLOT, F.max)
     timed = timed_windows(windows).select("id", "start_ts", "num_anomaly", "anomaly")
     return runner.start(stream, timed, revise, prepare=_slots_by_stretch)
 
 
+def start_live_transitions(changes: DataFrame, runner: StreamRunner) -> StreamingQuery:
+    """:func:`start_transitions` for the changes that the running detector hands on.
+
+    A window's newest verdict replaces its earlier ones, so a late message can also calm a slot that was flagged.
+    """
+    stream, schema = "live_transitions", f"{_STRETCH_SLOT}, batch_number bigint"
+    revise = _transition_writer(stream, runner, LIVE_TRANSITIONS, schema, lambda name: F.max_by(name, "batch_number"))
+    verdicts = changes.where(F.col("weight") > 0).select(
+        "id",
+        floor_to("start_ts", _STRETCH_SECONDS).alias("stretch_ts"),
+        floor_to("start_ts", WINDOW_SECONDS).alias("slot_ts"),
+        F.col("anomaly").alias("flagged"),
+        F.col("num_anomaly").alias("peak_anom"),
+        "batch_number",
+    )
+    return runner.start(stream, verdicts, revise)
+
+
 def start_flagged_seconds(windows: DataFrame, downsampled: DataFrame, runner: StreamRunner) -> StreamingQuery:
     """Pair every flagged window with its sensor's stored seconds from the five seconds after its start.
 
@@ -108,19 +115,42 @@ def _slots_by_stretch(windows: DataFrame) -> DataFrame:
     return slots(windows).drop("tot_anom").withColumn("stretch_ts", floor_to("slot_ts", _STRETCH_SECONDS))
 
 
-def _whole_stretches(recorded: DataFrame) -> DataFrame:
+def _transition_writer(
+    stream: str, runner: StreamRunner, spec: TableSpec, slot_schema: str, merge: Callable[[str], Column]
+) -> BatchWriter:
+    """Revises the table ``spec`` by a batch of slots. ``merge`` aggregates what several batches say about one slot."""
+    journal = Journal(runner, stream, slot_schema, "stretch_ts")
+    all_ends, recent_ends = runner.state_table(stream, _ALL_ENDS), runner.state_table(stream, _RECENT_ENDS)
+    table = runner.store.table(spec)
+
+    def revise(new_slots: DataFrame, batch: str) -> None:
+        with journal.recording(new_slots, batch) as recorded:
+            stretches = materialize(_whole_stretches(recorded, merge))
+        touched = materialize(_ends_of(stretches))
+        others = materialize(_other_ends(touched, recent_ends, all_ends))
+        borders = others.select("id", "stretch_ts", F.inline("ends"), F.lit(False).alias("is_new"))
+        judged = materialize(_judge(stretches.unionByName(borders)))
+        table.revise(judged.where(F.isnotnull("transition")), removed=judged.where(F.isnull("transition")))
+        for state, rows in ((all_ends, touched), (recent_ends, _most_recent(touched.unionByName(others)))):
+            state.revise(rows)
+            state.settle()
+
+    return revise
+
+
+def _whole_stretches(recorded: DataFrame, merge: Callable[[str], Column]) -> DataFrame:
     """One row per slot, however many batches brought its windows."""
-    by_slot = recorded.groupBy("id", "stretch_ts", "slot_ts")
-    return by_slot.agg(*[F.max(name).alias(name) for name in ("flagged", "peak_anom", "is_new")])
+    merged = [merge(name).alias(name) for name in ("flagged", "peak_anom")]
+    return recorded.groupBy("id", "stretch_ts", "slot_ts").agg(*merged, F.max("is_new").alias("is_new"))
 
 
-def _ends_of(hours: DataFrame) -> DataFrame:
+def _ends_of(stretches: DataFrame) -> DataFrame:
     """The first and the last slot of each sensor's stretch."""
     ends = [
         F.struct(*[pick(name, "slot_ts").alias(name) for name in ("slot_ts", "flagged", "peak_anom")])
         for pick in (F.min_by, F.max_by)
     ]
-    return hours.groupBy("id", "stretch_ts").agg(F.array_distinct(F.array(*ends)).alias("ends"))
+    return stretches.groupBy("id", "stretch_ts").agg(F.array_distinct(F.array(*ends)).alias("ends"))
 
 
 def _other_ends(touched: DataFrame, recent_ends: Table, all_ends: Table) -> DataFrame:

@@ -7,6 +7,7 @@ update mode, and each micro-batch revises the sensors that changed.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import replace
 from functools import partial
 
@@ -21,7 +22,7 @@ from kilnwatch.operators.locations import known_locations
 from kilnwatch.schemas import BY_SENSOR, TableSpec
 from kilnwatch.sources.table import Table
 from kilnwatch.sources.workspace import materialize
-from kilnwatch.streaming import detector
+from kilnwatch.streaming import alerts, detector
 from kilnwatch.streaming.journal import Handover
 from kilnwatch.streaming.runner import StreamRunner, keep_running
 
@@ -43,24 +44,33 @@ LIVE_TOTALS = replace(
 LIVE_STATUS = STATUS.named("live_status")
 
 
-def run_live_dashboard(messages: DataFrame, nodes: DataFrame, runner: StreamRunner) -> None:
+def run_live_dashboard(messages: DataFrame, nodes: DataFrame, runner: StreamRunner, with_alerts: bool = False) -> None:
     """Run the detector and, beside it, a stream that turns its verdicts into each sensor's totals and map marker.
 
-    A revised window comes with the verdict that it replaces, so it changes a total exactly once. Unless the runner
-    follows the topic, this returns when both streams have caught up.
+    A revised window comes with the verdict that it replaces, so it changes a total exactly once. ``with_alerts``
+    adds a stream of the moments when sensors turn red or green; it sees the verdicts of the runs that ask for it.
+    Unless the runner follows the topic, this returns when all streams have caught up.
     """
-    changes = Handover(runner, "live_dashboard", detector.CHANGES)
-    detect = partial(detector.start_feeding_detector, messages, runner, changes)
-    follow = partial(_follow_changes, changes.stream(), nodes, replace(runner, follow=True))
+    readers = {"live_dashboard": partial(_follow_changes, nodes=nodes)}
+    if with_alerts:
+        readers["live_transitions"] = alerts.start_live_transitions
+    handovers = [Handover(runner, stream, detector.CHANGES) for stream in readers]
+    detect = partial(detector.start_feeding_detector, messages, runner, *handovers)
+    follows = [
+        partial(start, handover.stream(), runner=replace(runner, follow=True))
+        for start, handover in zip(readers.values(), handovers)
+    ]
     if runner.follow:
-        keep_running(detect, follow)
+        keep_running(detect, *follows)
         return
-    follower = follow()
-    try:
+    with ExitStack() as running:
+        followers = []
+        for follow in follows:
+            followers.append(follow())
+            running.callback(followers[-1].stop)
         keep_running(detect)
-        follower.processAllAvailable()
-    finally:
-        follower.stop()
+        for follower in followers:
+            follower.processAllAvailable()
 
 
 def start_totals(windows: DataFrame, runner: StreamRunner) -> StreamingQuery:

@@ -37,9 +37,9 @@ def start_detector(messages: DataFrame, runner: StreamRunner) -> StreamingQuery:
     return _start("detector", messages, runner, band.TOPIC_ORDER, WINDOWS)
 
 
-def start_feeding_detector(messages: DataFrame, runner: StreamRunner, changes: Handover) -> StreamingQuery:
-    """:func:`start_detector` with a checkpoint of its own, which also hands on its :data:`CHANGES`."""
-    return _start("feeding_detector", messages, runner, band.TOPIC_ORDER, WINDOWS, changes)
+def start_feeding_detector(messages: DataFrame, runner: StreamRunner, *handovers: Handover) -> StreamingQuery:
+    """:func:`start_detector` with a checkpoint of its own, which offers its :data:`CHANGES` at each handover."""
+    return _start("feeding_detector", messages, runner, band.TOPIC_ORDER, WINDOWS, handovers)
 
 
 def start_arrival_detector(messages: DataFrame, runner: StreamRunner) -> StreamingQuery:
@@ -56,7 +56,7 @@ def _start(
     runner: StreamRunner,
     order: Sequence[str],
     spec: TableSpec,
-    changes: Handover | None = None,
+    handovers: Sequence[Handover] = (),
 ) -> StreamingQuery:
     journal = Journal(runner, stream, f"{DECODED}, window_ts timestamp", "window_ts")
     table = runner.store.table(spec)
@@ -65,11 +65,13 @@ def _start(
         windowed = readings.withColumn("window_ts", floor_to(order[0], WINDOW_SECONDS))
         with journal.recording(windowed, batch) as whole_windows:
             verdicts = runner.previewed(band.detect_windows(whole_windows, order))
-            verdicts = materialize(verdicts) if changes else verdicts
+            verdicts = materialize(verdicts) if handovers else verdicts
             table.revise(verdicts.withColumnRenamed("window_ts", "batch_ts"))
-            if changes:
+            if handovers:
                 replaced = band.detect_windows(whole_windows.where(~F.col("is_new")), order)
                 both = verdicts.withColumn("weight", F.lit(1)).union(replaced.withColumn("weight", F.lit(-1)))
-                changes.offer(both.withColumn("batch_number", F.lit(batch_number(batch))).repartition("id"), batch)
+                changes = both.withColumn("batch_number", F.lit(batch_number(batch))).repartition("id")
+                for handover in handovers:
+                    handover.offer(changes, batch)
 
     return runner.start_on_topic(stream, messages, judge, WINDOW_SECONDS)

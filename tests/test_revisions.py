@@ -163,6 +163,19 @@ def test_a_late_message_changes_a_total_exactly_once(spark, feed):
         assert tuples(run_dashboard(spark, feed), *columns) == [(2, 1, 3, at(5), False, 48.0)]
 
 
+def test_late_messages_raise_and_withdraw_a_live_alert(spark, feed):
+    def alerts_after(*payloads):
+        feed.send(*payloads)
+        nodes = frame(spark, schemas.LOCATION, [])
+        dashboard.run_live_dashboard(feed.stream("topic_messages"), nodes, feed.runner, with_alerts=True)
+        return tuples(feed.written(alerts.LIVE_TRANSITIONS), "slot_ts", "transition", "peak_anom")
+
+    assert alerts_after(*[payload(1, at(window + 1 + n / 100), 32.0) for window in (0, 900) for n in range(81)]) == []
+    assert alerts_after(payload(1, at(1.405), 100.0)) == [(at(0), "raised", 3), (at(900), "cleared", 0)]
+    assert alerts_after(*[payload(1, at(3 + n / 100), 100.0) for n in range(81)]) == []
+    assert tuples(feed.written(dashboard.LIVE_TOTALS)) == [(1, 2, 0, 0)]
+
+
 def test_the_live_dashboard_survives_a_crash_in_each_stage(spark, feed, odd_dir, monkeypatch):
     def dying_once(action):
         lives = iter([False])
