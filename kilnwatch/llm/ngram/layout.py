@@ -28,11 +28,9 @@ def path_columns(order: int) -> list[str]:
     return [*(f"back{distance}" for distance in range(1, order)), "word"]
 
 
-def word_keys(words: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The ascending 62-bit hashes by which shards know the different ``words``, and which of them each word has."""
-    encoded = pa.chunked_array(words).combine_chunks().dictionary_encode()
-    keys, places = np.unique(hash_values(encoded.dictionary) >> 2, return_inverse=True)
-    return keys, places[encoded.indices.to_numpy()]
+def word_keys(words: pa.Array) -> np.ndarray:
+    """The 62-bit hashes by which shards know ``words``."""
+    return hash_values(words) >> 2
 
 
 def context_keys(context: Sequence[np.ndarray]) -> np.ndarray:
@@ -56,13 +54,12 @@ def probability(codes: np.ndarray) -> np.ndarray:
 class Grams:
     """The n-grams that end at each token of some texts: first all with one word of context, then with two, and so on.
 
-    ``paths`` has an array of places in ``vocabulary`` for each of the :func:`path_columns`.
+    ``paths`` has an array of places among the words' ``keys`` for each of the :func:`path_columns`.
     """
 
     def __init__(self, texts: pa.Array, order: int) -> None:
         words = Words(lower_ascii(texts))
-        self.vocabulary = pa.concat_arrays([words.vocabulary, pa.array([END, NOTHING])])
-        self.keys = hash_values(self.vocabulary) >> 2
+        self.keys = word_keys(pa.concat_arrays([words.vocabulary, pa.array([END, NOTHING])]))
         self.text_starts = offsets_of(words.counts + 1)[:-1]
         end, nothing = len(words.vocabulary), len(words.vocabulary) + 1
         back = [np.insert(words.ids, words.offsets[1:], end)]
@@ -78,12 +75,53 @@ class Grams:
     def contexts(self, paths: Sequence[np.ndarray]) -> np.ndarray:
         return context_keys([self.keys[places] for places in paths[:-1]])
 
-    def addressed(self, paths: Sequence[np.ndarray], sharding: Sharding) -> dict:
+    def addressed(self, paths: Sequence[np.ndarray], lexicon: Lexicon, sharding: Sharding) -> dict:
         """The columns that spell these n-grams out, and the ``bucket`` of each."""
-        columns = {name: self.vocabulary.take(places) for name, places in zip(path_columns(len(paths)), paths)}
+        numbers, columns = lexicon.numbers_of(self.keys), {}
+        for name, places in zip(path_columns(len(paths)), paths):
+            columns |= lexicon.spell(name, numbers[places], self.keys[places])
         return {**columns, "bucket": sharding.shard_of(self.contexts(paths), self.keys[paths[-1]])}
 
 
+@dataclass(frozen=True)
+class Lexicon:
+    """Short numbers under which common words travel. Any other word has the number 0 and takes its key along.
+
+    ``keys`` ascend, and the more frequent a word is, the smaller is its entry in ``numbers``. Which words are listed
+    changes only the size of the parcels.
+    """
+
+    keys: np.ndarray
+    numbers: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray, counts: np.ndarray) -> Lexicon:
+        return cls(keys, np.argsort(np.argsort(-counts, kind="stable")).astype(np.int32) + 1)
+
+    def numbers_of(self, keys: np.ndarray) -> np.ndarray:
+        order, numbers = np.argsort(keys), np.empty(len(keys), np.int32)
+        numbers[order] = np.append(self.numbers, np.int32(0))[find_sorted(self.keys, keys[order])]
+        return numbers
+
+    @staticmethod
+    def spell(name: str, numbers: np.ndarray, keys: np.ndarray) -> dict:
+        """The two columns that stand for the words in one of the :func:`path_columns`."""
+        buffers = [pa.py_buffer(np.packbits(numbers == 0, bitorder="little")), pa.py_buffer(keys)]
+        return {name: numbers, f"{name}_key": pa.Array.from_buffers(pa.uint64(), len(keys), buffers)}
+
+    def read(self, name: str, table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The keys of the different words that :meth:`spell` has put into ``table``, and which of them each row has."""
+        numbers = table[name].to_numpy()
+        places = np.zeros(len(self.keys) + 1, np.int32)
+        places[numbers] = 1
+        common = np.flatnonzero(places[self.numbers])
+        places[self.numbers[common]] = np.arange(len(common))
+        rare, rare_of = np.unique(table[f"{name}_key"].drop_null().to_numpy(), return_inverse=True)
+        key_of = places[numbers]
+        key_of[numbers == 0] = len(common) + rare_of
+        return np.concatenate([self.keys[common], rare]), key_of
+
+
 @dataclass(frozen=True)
 class Sharding:
     """A context lives in one shard, but each of the ``split`` ones is dealt by the next word over ``parts`` shards."""
@@ -119,6 +157,7 @@ class Header:
     order: int
     tokens: int
     distinct_tokens: int
+    lexicon: Lexicon
     sharding: Sharding
     filled_shards: np.ndarray
     split_totals: np.ndarray

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kilnwatch.llm.ngram import layout
-from kilnwatch.llm.ngram.layout import Grams, Header, Shard, path_columns, probability, quantise, word_keys
+from kilnwatch.llm.ngram.layout import Grams, Header, Shard, path_columns, probability, quantise
 from kilnwatch.llm.support import array_files
 from kilnwatch.llm.support.exchange import PARCELS, Exchange, gathered, unpack
 from kilnwatch.llm.support.steps import (
@@ -42,7 +42,7 @@ def score_texts(docs: DataFrame, folder: str) -> DataFrame:
     uri = SharedPath(spark, folder).uri()
     header = _header(uri)
     contexts = path_columns(header.order)[:-1]
-    outward = Exchange.among(spark, header.sharding.shards, ["slot"], ["origin", *contexts])
+    outward = Exchange.among(spark, header.sharding.shards, ["slot"], ["origin", *contexts], ["word"])
     homes = parts_for(spark, (header.order - 1) * corpus_bytes(docs), 2 * CHUNK_BYTES)
     homeward = Exchange.among(spark, homes, ["slot"], ["origin", "total", "backoff", "own"])
 
@@ -56,7 +56,7 @@ def score_texts(docs: DataFrame, folder: str) -> DataFrame:
 
 
 def _header(folder: str) -> Header:
-    return array_files.load(f"{folder}/{layout.HEADER_FILE}", Header, [layout.Sharding])
+    return array_files.load(f"{folder}/{layout.HEADER_FILE}", Header, [layout.Lexicon, layout.Sharding])
 
 
 def _questions(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -73,7 +73,7 @@ def _questions(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Ta
                 "slot": np.arange(size, dtype=np.int32),
                 "opens_text": text >= 0,
                 "doc_id": chunk["doc_id"].take(pa.array(text, mask=text < 0)),
-                **grams.addressed(grams.paths, header.sharding),
+                **grams.addressed(grams.paths, header.lexicon, header.sharding),
             }
         )
 
@@ -85,7 +85,7 @@ def _answers(folder: str, homeward: Exchange, batches: Iterator[pa.RecordBatch])
         filled = find_sorted(header.filled_shards, np.array([number], np.int32))[0] >= 0
         shard = array_files.load(f"{folder}/{layout.shard_file(number)}", Shard, [TrieLevel]) if filled else None
         for table in gathered(tables, BATCH_BYTES):
-            words = [word_keys(table[name]) for name in path_columns(header.order)]
+            words = [header.lexicon.read(name, table) for name in path_columns(header.order)]
             total, backoff, own = _look_up(shard, words)
 
             place = find_sorted(header.sharding.split, layout.context_keys([np.take(*word) for word in words[:-1]]))

@@ -36,22 +36,28 @@ _BUCKETS_PER_TASK = 4
 class Exchange:
     """Takes records to the bucket that their ``bucket`` column names.
 
-    ``spans`` are the buckets per address in each shuffle. Columns that mostly ascend or have few values compress
-    better if they are named as such.
+    ``spans`` are the buckets per address in each shuffle. Columns that mostly ascend, have few values or hold mostly
+    small numbers compress better if they are named as such.
     """
 
     buckets: int
     spans: Sequence[int]
     ascending: Sequence[str]
     repetitive: Sequence[str]
+    small: Sequence[str]
 
     @classmethod
     def among(
-        cls, spark: SparkSession, buckets: int, ascending: Sequence[str] = (), repetitive: Sequence[str] = ()
+        cls,
+        spark: SparkSession,
+        buckets: int,
+        ascending: Sequence[str] = (),
+        repetitive: Sequence[str] = (),
+        small: Sequence[str] = (),
     ) -> Exchange:
         hops = max(1, math.ceil(math.log2(buckets) / math.log2(int(spark.conf.get(MAX_FAN_OUT, "1024")))))
         fan_out = math.ceil(buckets ** (1 / hops))
-        return cls(buckets, [fan_out**hop for hop in reversed(range(hops))], ascending, repetitive)
+        return cls(buckets, [fan_out**hop for hop in reversed(range(hops))], ascending, repetitive, small)
 
     def bucket_of(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes % self.buckets).astype(np.int32)
@@ -107,6 +113,7 @@ class Exchange:
             use_dictionary=["bucket", *self.repetitive],
             column_encoding={
                 **dict.fromkeys(self.ascending, "DELTA_BINARY_PACKED"),
+                **dict.fromkeys(self.small, "BYTE_STREAM_SPLIT"),
                 **dict.fromkeys(texts, "DELTA_LENGTH_BYTE_ARRAY"),
             },
             write_statistics=False,

@@ -116,23 +116,32 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def frequent_keys(
-    docs: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], least_count: float, most_keys: int
+    docs: DataFrame,
+    keys_of: Callable[[pa.Array], np.ndarray],
+    least_count: float,
+    most_keys: int,
+    rate: float | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The unsigned keys that texts yield most often, ascending, with their estimated counts in the corpus.
 
-    The census reads a thin sample, so callers may use it only to spread work and never to decide a result.
+    The census reads the share ``rate`` of the texts, by default :data:`CENSUS_RATE`, so callers may use it only to
+    spread or pack work and never to decide a result.
     """
+    rate = rate or CENSUS_RATE
 
     def sight(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        return ({"key": keys_of(chunk["text"]).view(np.int64)} for chunk in chunks(batches))
-
-    sample = docs.select("text").sample(fraction=CENSUS_RATE, seed=0).select(text_bytes().alias("text"))
-    counts = map_batches(sample, sight, "key bigint").groupBy("key").count()
-    top = counts.where(F.col("count") >= least_count * CENSUS_RATE).orderBy(F.desc("count"), "key").limit(most_keys)
+        for chunk in chunks(batches):
+            keys, counts = np.unique(keys_of(chunk["text"]), return_counts=True)
+            yield {"key": keys.view(np.int64), "count": counts}
+
+    sample = docs.select("text").sample(fraction=rate, seed=0).select(text_bytes().alias("text"))
+    sightings = map_batches(sample, sight, "key bigint, count bigint")
+    counts = sightings.groupBy("key").agg(F.sum("count").alias("count"))
+    top = counts.where(F.col("count") >= least_count * rate).orderBy(F.desc("count"), "key").limit(most_keys)
     table = top.toArrow()
     keys = table["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    return keys[order], table["count"].to_numpy()[order] / CENSUS_RATE
+    return keys[order], table["count"].to_numpy()[order] / rate
 
 
 def _release_memory() -> None:

@@ -48,6 +48,15 @@ def test_split_contexts_further_shuffles_and_lost_tasks_change_no_score(
     assert sizes[-1] < 2 * sizes[len(sizes) // 2]
 
 
+@pytest.mark.parametrize("words", [0, 50])
+def test_which_words_travel_as_numbers_changes_no_score(spark, tmp_path, sample_docs, monkeypatch, words):
+    monkeypatch.setattr("kilnwatch.llm.ngram.training._LEXICON_WORDS", words)
+    training, docs = sample_docs[:40], ODD_DOCS + sample_docs[20:60]
+    train_model(documents(spark, training), f"{tmp_path}/model")
+    scores = tuples(score_texts(documents(spark, docs), f"{tmp_path}/model"))
+    assert_as_without_quantisation(scores, training, docs, 2)
+
+
 def test_word_order_matters_to_the_model_but_not_to_the_base(spark, tmp_path):
     train_model(documents(spark, [(n, f"the kiln number {n} is hot") for n in range(50)]), f"{tmp_path}/model")
     docs = documents(spark, [(1, "The kiln number 99 is hot"), (2, "hot is 99 number kiln the")])
