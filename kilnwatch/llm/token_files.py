@@ -7,6 +7,7 @@ Within a segment, ids are renumbered by frequency, so that the common ones fit t
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,16 +25,19 @@ from kilnwatch.llm.support import array_files
 from kilnwatch.llm.support.exchange import gathered
 from kilnwatch.llm.support.steps import (
     CHUNK_BYTES,
+    annotate,
     checkpoint,
     chunks,
     corpus_bytes,
     map_batches,
     parts_for,
+    spare_name,
     text_bytes,
 )
 from kilnwatch.llm.support.succinct import AddressableCodes, EliasFano
 from kilnwatch.llm.support.tokenising import batch_encoder
 from kilnwatch.llm.support.words import cut_bytes, offsets_of
+from kilnwatch.operators.joins import lookup
 from kilnwatch.sources.files import OwnFolder, SharedPath
 
 _RANGE_BYTES = 256 * 2**20
@@ -117,6 +121,38 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
     return map_batches(files, partial(_read_segments, packed), result)
 
 
+def look_up_tokens(rows: DataFrame, folder: str) -> DataFrame:
+    """Add the ``token`` at each row's ``place`` in the corpus, counted from 0; null for a null place or one outside.
+
+    Rows travel to their segments, where only the wanted tokens are decoded. Spark may share a popular segment among
+    several tasks. Repeated rows are all answered.
+    """
+    manifest = read_manifest(rows.sparkSession, folder)
+    cell, segment, place = spare_name(), spare_name(), F.col("place").cast("bigint")
+
+    # Cells as long as the mean segment turn the search for a place's segment into an equi-join.
+    size = math.ceil(manifest.agg(F.avg("n_tokens")).first()[0] or 1)
+    covered = F.expr(f"explode(sequence(start div {size}, (start + n_tokens - 1) div {size}))")
+    listed = F.collect_list(F.struct("file", "start", "n_tokens")).alias(segment)
+    cells = manifest.withColumn(cell, covered).groupBy(cell).agg(listed)
+    near = lookup(rows.withColumn(cell, F.expr(f"bigint(place) div {size}")), cells, [cell], "left")
+
+    holder = F.get(F.filter(segment, lambda one: (place >= one.start) & (place < one.start + one.n_tokens)), 0)
+    placed = near.withColumn(segment, holder).hint("rebalance", cell).sortWithinPartitions(place)
+    inputs = {"file": F.col(segment)["file"], "place": place - F.col(segment)["start"]}
+    return annotate(placed, inputs, lambda: _read_places, "token int").drop(cell, segment)
+
+
+def _read_places(chunk: pa.RecordBatch) -> dict:
+    files = chunk["file"].dictionary_encode()
+    file_of, places = files.indices.fill_null(-1).to_numpy(), chunk["place"].fill_null(0).to_numpy()
+    tokens = np.zeros(len(chunk), np.int32)
+    for number, file in enumerate(files.dictionary.to_pylist()):
+        own = file_of == number
+        tokens[own] = Segment.open(file).tokens_at(places[own])
+    return {"token": pa.array(tokens, mask=file_of < 0)}
+
+
 def _write_segments(
     folder: str, definition: str, end_id: int, segment_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[dict]:
