@@ -20,7 +20,7 @@ from kilnwatch.sources.dataset import read_input
 from kilnwatch.sources.location_file import read_location_lines
 from kilnwatch.sources.store import TableStore
 from kilnwatch.sources.topic import FolderTopic, KafkaTopic
-from kilnwatch.streaming import dashboard
+from kilnwatch.streaming import alerts, dashboard
 from kilnwatch.streaming.readings import SCORED_READINGS
 from tests.builders import at, seconds_of, tuples, write_input
 from tests.compare import assert_same_rows, run_sql
@@ -154,6 +154,15 @@ def test_dashboard_settle_and_expire_commands(spark, run, store, odd_dir):
     assert tuples(retention.retained_history(store), "grain", "n_points") == [("minute", 30), ("minute", 60)]
 
 
+def test_live_alerts_are_those_of_the_finished_window_table(run, store, odd_dir, tmp_path):
+    run("publish", f"{odd_dir}/readings.parquet")
+    run("dashboard", "--once", "--alerts")
+    pq.write_table(store.table(schemas.WINDOWS).read().toArrow(), tmp_path / "window_history.parquet")
+    expected = run_sql(streams_sql.STREAM_ALERT_TRANSITIONS, tmp_path)
+    assert expected.num_rows
+    assert_same_rows(store.table(alerts.LIVE_TRANSITIONS).read(), expected)
+
+
 def test_the_outlier_job_as_of_a_time(spark, run, store):
     store.table(schemas.DOWNSAMPLED).write(seconds_of(spark, {1: [31.0] * 30}), "error")
     run("global-anomalies", "--label", "night", "--as-of", "2024-03-11T00:00:10")
