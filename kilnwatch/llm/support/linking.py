@@ -78,11 +78,11 @@ def _tiles(members: DataFrame) -> DataFrame:
         F.ceil(F.sum("weight") - F.max("weight")).alias("strips"),
     )
     divided = lookup(members, groups.where(F.col("strips") > 0), ["group"])
-    outsiders = divided.where(F.col("root") != F.col("largest")).withColumn("strip", F.explode(_every("strips")))
-    everyone = divided.withColumn("block", F.explode(_every("blocks")))
+    outsiders = divided.where(F.col("root") != F.col("largest")).withColumn("block", F.explode(_every("blocks")))
+    everyone = divided.withColumn("strip", F.explode(_every("strips")))
     return (
-        outsiders.withColumns({"block": _own("blocks"), "side": F.lit(0)})
-        .unionByName(everyone.withColumns({"strip": _own("strips"), "side": F.lit(1)}))
+        outsiders.withColumns({"strip": _own("strips"), "side": F.lit(0)})
+        .unionByName(everyone.withColumns({"block": _own("blocks"), "side": F.lit(1)}))
         .withColumn("tile", F.xxhash64("group", "strip", "block"))
     )
 
