@@ -3,6 +3,9 @@
 A walk reads a text one step at a time, and a coin that depends on the step and the character says whether it moves
 on. All texts share the coins. After an insertion two walks read different characters and move independently, until
 they meet again and stay together. The fingerprint samples bits of what the walks read, evenly over the whole text.
+
+After many edits two walks seldom meet again, so the search for copies also bands MinHash minima of a text's grams, its
+runs of a few characters. An edit spoils only the grams that cover it, so copies share most of them at any length.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 from kilnwatch.llm.support.hamming_join import MultiIndex, similar_groups
 from kilnwatch.llm.support.linking import Linked
 from kilnwatch.llm.support.steps import BATCH_BYTES, Step, annotate, text_bytes
-from kilnwatch.llm.support.words import as_strings, from_matrix, offsets_of
+from kilnwatch.llm.support.words import as_strings, from_matrix, offsets_of, run_opens, scramble, window_hashes
 
 BANDS = MultiIndex(chunks=16, chunk_symbols=5, errors=0)
 BITS = 8 * BANDS.symbols
@@ -27,6 +30,14 @@ BITS = 8 * BANDS.symbols
 _COIN_ROWS = 1021
 _LONGEST_WALK = 2**40
 
+# If edits spoil at most a sixth of the grams, the Jaccard similarity is at least 5/7. Such a pair shares none of the 64
+# bands of minima, or fewer than 186 of their 320 symbols, less than once in 100,000 times.
+_SEARCH = MultiIndex(BANDS.chunks + 64, BANDS.chunk_symbols, errors=0)
+_GRAMS_PER_SPOILED = 6
+_LEAST_SHARED_MINIMA = 186
+_WIDEST_GRAM = 8
+_GRAMS_AT_ONCE = 1024
+
 
 def fingerprint(rows: DataFrame, columns: Mapping[str, str] | None = None, seed: int = 0, walks: int = 2) -> DataFrame:
     """Add a binary fingerprint of :data:`BITS` bits for each text column; ``columns`` maps their names to new ones.
@@ -53,37 +64,48 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     return F.greatest(1 - 2 * reduce(add, parts) / BITS, F.lit(0.0))
 
 
-def edit_distance_groups(docs: DataFrame, max_edits: int = 8, chars_per_edit: int = 50, seed: int = 0) -> DataFrame:
+def edit_distance_groups(
+    docs: DataFrame, max_edits: int | None = None, chars_per_edit: int = 50, seed: int = 0
+) -> DataFrame:
     """For every row its ``doc_id`` and ``component_id``, the least id that links between edited copies reach.
 
-    Two texts are linked if they are at most ``max_edits`` apart, and at most one edit for every ``chars_per_edit`` code
-    points of the shorter; else any two short texts would be copies. Candidates share a band of their fingerprints,
-    each band from a walk of its own, and the exact distance decides. So every link is true. Equal texts are always
-    linked, a null text being empty. By default over 95% of pairs are found, and still over 80% of those at both limits.
-    Rows that share a ``doc_id`` are one document, and a row without one has no component. Other columns are dropped.
+    Two texts are linked if they are at most one edit apart for every ``chars_per_edit`` code points of the shorter, and
+    at most ``max_edits`` if that is given. Candidates share a band of their fingerprints or of their grams' minima, and
+    the exact distance decides. So every link is true, and a pair at the limit is missed less than once in 100,000
+    times, whatever its length. Below six characters per edit, all pairs are candidates. Equal texts are always linked,
+    a null text being empty. Rows that share a ``doc_id`` are one document, and a row without one has no component.
+    Other columns are dropped.
     """
-    if max_edits < 0 or chars_per_edit < 1:
+    if (max_edits is not None and max_edits < 0) or chars_per_edit < 1:
         raise ValueError("The number of edits is not negative, and each needs at least one character.")
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    signed = fingerprint(texts, {"text": "signature"}, seed, walks=BANDS.chunks)
+    signer = partial(_signer, seed, chars_per_edit)
+    signed = annotate(texts, {"text": text_bytes()}, signer, "signature binary", BATCH_BYTES)
     signed = signed.withColumn("digest", F.unhex(F.sha2(text_bytes(), 256)))
-    return similar_groups(docs, signed, BANDS, _share_a_band, partial(_by_edits, max_edits, chars_per_edit))
+    return similar_groups(docs, signed, _SEARCH, _are_candidates, partial(_by_edits, max_edits, chars_per_edit))
 
 
 def within_edits(one: str, other: str, limit: int) -> bool:
     """Whether the Levenshtein distance is at most ``limit``, by how far each diagonal reaches (Ukkonen, 1985)."""
-    goal = len(other) - len(one)
+    goal, limit = len(other) - len(one), min(limit, max(len(one), len(other)))
     if abs(goal) > limit:
         return False
-    reach = {0: _slide(one, other, 0, 0)}
+    ones, others = np.append(_code_points(one), -1), np.append(_code_points(other), -2)
+
+    # Negative shifts count from the end of the array.
+    reach = np.full(2 * limit + 3, -2)
+    reach[0] = _slide(one, other, 0, 0)
     for edits in range(1, limit + 1):
-        if reach.get(goal) == len(one):
+        if reach[goal] == len(one):
             break
-        spare, before, reach = limit - edits, reach, {}
-        for shift in range(max(-edits, goal - spare, -len(one)), min(edits, goal + spare, len(other)) + 1):
-            start = max(before.get(shift, -2) + 1, before.get(shift - 1, -1), before.get(shift + 1, -2) + 1)
-            reach[shift] = _slide(one, other, min(start, len(one), len(other) - shift), shift)
-    return reach.get(goal) == len(one)
+        spare = limit - edits
+        shifts = np.arange(max(-edits, goal - spare, -len(one)), min(edits, goal + spare, len(other)) + 1)
+        starts = np.maximum(np.maximum(reach[shifts], reach[shifts + 1]) + 1, reach[shifts - 1])
+        reach[shifts] = starts = np.minimum(starts, np.minimum(len(one), len(other) - shifts))
+        sliding = ones[starts] == others[starts + shifts]
+        for start, shift in zip(starts[sliding].tolist(), shifts[sliding].tolist()):
+            reach[shift] = _slide(one, other, start + 1, shift)
+    return bool(reach[goal] == len(one))
 
 
 def _slide(one: str, other: str, start: int, shift: int) -> int:
@@ -98,17 +120,60 @@ def _slide(one: str, other: str, start: int, shift: int) -> int:
     return start
 
 
-def _share_a_band(one: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return (others == one).reshape(len(others), BANDS.chunks, BANDS.chunk_symbols).all(axis=2).any(axis=1)
+def _are_candidates(one: np.ndarray, others: np.ndarray) -> np.ndarray:
+    equal = others == one
+    bands = equal[:, : BANDS.symbols].reshape(len(others), BANDS.chunks, BANDS.chunk_symbols)
+    minima = equal[:, BANDS.symbols :].sum(axis=1, dtype=np.uint16)
+    return bands.all(axis=2).any(axis=1) | (minima >= _LEAST_SHARED_MINIMA)
 
 
-def _by_edits(max_edits: int, chars_per_edit: int, texts: pa.Array) -> Linked:
+def _by_edits(max_edits: int | None, chars_per_edit: int, texts: pa.Array) -> Linked:
     strings = as_strings(texts)
+    counts = np.array([np.bincount(_symbols(text), minlength=256) for text in strings], np.int32)
+    allowed = np.array([len(text) // chars_per_edit for text in strings]).clip(0, max_edits)
+
+    def linked(row: int, others: np.ndarray) -> np.ndarray:
+        # An edit removes at most one of the symbols that a text has more of than the other.
+        limits = np.minimum(allowed[others], allowed[row])
+        possible = np.maximum(counts[others] - counts[row], 0).sum(axis=1) <= limits
+        pairs = zip(others[possible].tolist(), limits[possible].tolist())
+        return np.array([other for other, limit in pairs if within_edits(strings[row], strings[other], limit)], np.intp)
+
+    return linked
+
+
+def _signer(seed: int, chars_per_edit: int) -> Step:
+    walks = _Walks(seed, BANDS.chunks)
+    factors = np.random.RandomState(seed).randint(0, 2**32, (_SEARCH.symbols - BANDS.symbols, 1), np.uint32) | 1
 
-    def is_copy(one: str, other: str) -> bool:
-        return within_edits(one, other, min(max_edits, min(len(one), len(other)) // chars_per_edit))
+    def minima(text: str) -> np.ndarray:
+        # Multiplying by an odd number permutes the odd numbers of 32 bits.
+        grams = _grams(text, chars_per_edit).astype(np.uint32) | 1
+        parts = (grams[start : start + _GRAMS_AT_ONCE] for start in range(0, len(grams), _GRAMS_AT_ONCE))
+        least = reduce(np.minimum, ((factors * part).min(axis=1) for part in parts))
+        return scramble(least.astype(np.uint64)).astype(np.uint8)
+
+    def step(chunk: pa.RecordBatch) -> dict:
+        texts = chunk["text"].dictionary_encode()
+        strings = as_strings(texts.dictionary)
+        signatures = np.hstack([walks.sample(strings), [minima(text) for text in strings]])
+        return {"signature": from_matrix(signatures).take(texts.indices)}
+
+    return step
 
-    return lambda row, others: others[np.array([is_copy(strings[row], strings[other]) for other in others], bool)]
+
+def _grams(text: str, chars_per_edit: int) -> np.ndarray:
+    """A hash for each gram of the padded text. Repeats are numbered, so that a repetitive text has as many as any."""
+    width = min(chars_per_edit // _GRAMS_PER_SPOILED, _WIDEST_GRAM)
+    if not width:
+        return np.zeros(1, np.uint64)
+    padding = " " * width
+    grams = np.sort(window_hashes(_code_points(padding + text + padding).astype(np.uint64), width))
+    if len(text) < chars_per_edit:
+        # No edit is allowed, so the text need not resemble any other.
+        return grams.sum(keepdims=True)
+    places = np.arange(len(grams), dtype=np.uint64)
+    return scramble(grams + places - np.maximum.accumulate(places * run_opens(grams)))
 
 
 def _fingerprinter(seed: int, count: int) -> Step:
@@ -167,5 +232,9 @@ class _Walks:
 def _symbols(text: str) -> np.ndarray:
     """A symbol from 1 to 255 for each character, and then the end mark."""
     symbols = np.zeros(len(text) + 1, np.uint8)
-    symbols[:-1] = np.frombuffer(text.encode("utf-32-le"), np.uint32) % 255 + 1
+    symbols[:-1] = _code_points(text) % 255 + 1
     return symbols
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)

@@ -77,8 +77,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lightly_edited_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group among those that are at most eight edits apart, and at most one per 50 characters."""
-    return edit_embedding.edit_distance_groups(read_documents(spark, data_dir), max_edits=8)
+    """Each document's group among those that are at most one edit per 50 characters apart."""
+    return edit_embedding.edit_distance_groups(read_documents(spark, data_dir))
 
 
 def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

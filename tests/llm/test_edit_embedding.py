@@ -1,15 +1,17 @@
 import random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from kilnwatch.llm.edit_embedding import BITS, edit_distance_groups, fingerprint, likeness, within_edits
-from tests.builders import frame, tuples
+from kilnwatch.llm.queries import lightly_edited_copies
+from tests.builders import frame, table, tuples
 from tests.llm import brute_force
-from tests.llm.corpus import LONG_DOC, ODD_DOCS, documents
+from tests.llm.corpus import LONG_DOC, ODD_DOCS, documents, prose
 
 
 def with_typos(text: str, typos: int, seed: int) -> str:
@@ -85,3 +87,16 @@ def test_groups_hold_lightly_edited_copies_and_nothing_else(spark, sample):
     assert all(found[doc_id] == doc_id for doc_id, _ in [*enumerate(texts), *too_far])
     strange = groups.where(F.isnull("doc_id") | (F.col("doc_id") < 0))
     assert tuples(strange) == [(-3, -3), (-2, -3), (-1, -1), (-1, -1), (None, None)]
+
+
+def test_the_allowed_distance_grows_with_the_length_and_is_reached(spark, tmp_path):
+    # The texts and their corrupted copies are made up for the test.
+    texts = [" ".join(prose(n, 20_000))[: 60 * 4 ** (n % 6)] for n in range(24)] + ["ha " * 1_000]
+    copies = [(100 + n, with_typos(text, len(text) // 51, n)) for n, text in enumerate(texts)]
+    others = [" ".join(prose(50 + n, 300 * (n + 1))) for n in range(6)]
+    on_the_edge = [(300 + n, text + "#" * (len(text) // 50 + n % 2)) for n, text in enumerate(others)]
+    docs = [*enumerate(texts), *copies, *enumerate(others, 200), *on_the_edge]
+    pq.write_table(table("doc_id bigint, text string", docs), tmp_path / "documents.parquet")
+    linked = {doc_id for doc_id, _ in [*copies, *on_the_edge[::2]]}
+    wanted = [(doc_id, doc_id - 100 if doc_id in linked else doc_id) for doc_id, _ in docs]
+    assert tuples(lightly_edited_copies(spark, str(tmp_path))) == wanted
