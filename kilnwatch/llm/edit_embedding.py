@@ -39,12 +39,14 @@ _WIDEST_GRAM = 8
 _GRAMS_AT_ONCE = 1024
 
 
-def fingerprint(rows: DataFrame, columns: Mapping[str, str] | None = None, seed: int = 0, walks: int = 2) -> DataFrame:
+def fingerprint(
+    rows: DataFrame, columns: Mapping[str, str] | None = None, seed: int = 0, walks: int = BANDS.chunks
+) -> DataFrame:
     """Add a binary fingerprint of :data:`BITS` bits for each text column; ``columns`` maps their names to new ones.
 
     By default ``text`` gives ``fingerprint``. It depends only on the text, the seed and the number of ``walks`` that
     share its bits, and is all zeros for a null or empty text. Each walk takes a pass over the text, and is another
-    chance to meet again after an edit.
+    chance to meet again after an edit. The default, one walk for each band, is what the search for copies uses.
     """
     if walks < 1 or BANDS.chunks % walks:
         raise ValueError(f"The walks must share the {BANDS.chunks} bands of a fingerprint evenly.")
