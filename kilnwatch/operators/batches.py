@@ -70,10 +70,12 @@ def map_groups(
     step: Callable[[GroupBatch], StepResult],
     keep: Sequence[str],
     add: Mapping[str, str],
+    tasks: int | None = None,
 ) -> DataFrame:
     """Run ``step`` over the groups of ``rows``, each sorted by ``order``.
 
     The result has the ``keep`` columns of the rows that the step picks, then the ``add`` columns (name: type).
+    Spark chooses the number of ``tasks`` unless it is given.
     """
     keys, keep = list(keys), list(keep)
     schema = StructType([rows.schema[name] for name in keep])
@@ -88,7 +90,8 @@ def map_groups(
                 result = result.append_column(name, pa.array(columns[name], _TYPES[type_name][1]))
             yield from result.to_batches()
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+    dealt = rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+    return dealt.sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
 
 
 def _whole_groups(arrow_batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[GroupBatch]:

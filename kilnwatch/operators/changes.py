@@ -120,7 +120,7 @@ def cusum_alarms(series: OrderedGroups, allowance: float = 0.5, threshold: float
 
     def in_one_task(points: DataFrame) -> DataFrame:
         from_zero = points.withColumns({"up": F.lit(0.0), "down": F.lit(0.0)})
-        return map_groups(from_zero, keys, ["pos"], step, [*keys, "start_ts"], _SUMS)
+        return map_groups(from_zero, keys, ["pos"], step, [*keys, "start_ts"], _SUMS, series.tasks)
 
     sums = scored.map(in_one_task, lambda points: _cumulate_in_blocks(points, keys, step, threshold)).rows()
     return sums.where(F.greatest("up", "down") > threshold).select(

@@ -38,7 +38,8 @@ def find_outliers(series: OrderedGroups, test: EsdTest) -> DataFrame:
         return (batch.starts[owner] + removals["pos"])[found], {name: removals[name][found] for name in removals}
 
     def in_small(points: DataFrame) -> DataFrame:
-        return map_groups(points.select(*keys, *order), keys, order, list_outliers, [*keys, *order], REMOVAL_COLUMNS)
+        columns = [*keys, *order]
+        return map_groups(points.select(*columns), keys, order, list_outliers, columns, REMOVAL_COLUMNS, series.tasks)
 
     def in_large(points: DataFrame) -> DataFrame:
         removals = LongSeriesTest(series, test).removals()
@@ -63,7 +64,7 @@ def count_outliers(series: OrderedGroups, test: EsdTest) -> DataFrame:
     def in_small(points: DataFrame) -> DataFrame:
         added = {"end_micros": "bigint", "n_points": "bigint", "num_anomaly": "int"}
         needed = points.select(*keys, *order, "end_micros")
-        return map_groups(needed, keys, order, summarise, [*keys, "start_ts"], added)
+        return map_groups(needed, keys, order, summarise, [*keys, "start_ts"], added, series.tasks)
 
     def in_large(points: DataFrame) -> DataFrame:
         extents = points.groupBy(*keys).agg(

@@ -37,7 +37,7 @@ def split_low_high(readings: DataFrame, smoothing: float = 0.1) -> DataFrame:
 
     def smooth_groups(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
         columns = list(dict.fromkeys(["seq", "val", *keys, *order]))
-        return map_groups(rows.select(*columns), keys, order, smooth, columns, {"low_pass": "double"})
+        return map_groups(rows.select(*columns), keys, order, smooth, columns, {"low_pass": "double"}, series.tasks)
 
     series = split_groups(usable_readings(readings), ["id"]).ordered_by("event_ts", "seq")
     smoothed = series.map_locally(smooth_groups, before=memory, after=0)

@@ -102,8 +102,8 @@ def with_trend(series: OrderedGroups, lowess: Lowess = Lowess()) -> DataFrame:
         return rows, {"pos": batch.pos[rows], "trend": lowess.fit_batch(batch, batch["downsample_avg"])[rows]}
 
     def fit_small(points: DataFrame) -> DataFrame:
-        columns = [*keys, *order]
-        return map_groups(points.select(*columns), keys, order, fit, columns, {"pos": "bigint", "trend": "double"})
+        columns, added = [*keys, *order], {"pos": "bigint", "trend": "double"}
+        return map_groups(points.select(*columns), keys, order, fit, columns, added, series.tasks)
 
     fitted = series.map(fit_small, lambda points: lowess.fit_large(points.where(F.col("n") >= MIN_POINTS), keys))
     return fitted.map(lambda points: points.select(*keys, "pos", *order, "trend")).rows()

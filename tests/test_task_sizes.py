@@ -15,6 +15,9 @@ POINTS = 150
     [
         "level_shift",
         "seasonal_residual",
+        "cusum_alarms",
+        "seasonal_esd_counts",
+        "lowess_trend",
     ],
 )
 def test_the_number_of_tasks_follows_the_number_of_rows(spark, tmp_path, configure, capsys, name):
