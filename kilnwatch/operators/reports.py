@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kilnwatch.functions.display import hover_label, status_color
 from kilnwatch.operators.cleaning import SENSOR_DAY, timed_windows, usable_means
+from kilnwatch.operators.groups import split_groups
 from kilnwatch.operators.joins import Lookup, lookup
 from kilnwatch.operators.locations import known_locations
 
@@ -120,18 +121,14 @@ def heat_map(windows: DataFrame, nodes: DataFrame, cells_per_degree: int = 8) ->
 def series_arrays(downsampled: DataFrame) -> DataFrame:
     """Each sensor's day of means as one ordered array, for charts and export.
 
-    The day has to fit one row, so no analysis builds on this. Repeats travel as counts until the array is written out.
+    The day has to fit one row, so no analysis builds on this. Repeats are counts until the array is written out.
     """
-    points = (
-        usable_means(downsampled)
-        .groupBy(*SENSOR_DAY, "start_ts", "downsample_avg")
-        .agg(F.count("*").cast("int").alias("copies"), F.max("end_ts").alias("end_ts"))
+    points = split_groups(usable_means(downsampled), SENSOR_DAY).aggregate(
+        "start_ts", "downsample_avg", copies=F.count("*").cast("int"), end_ts=F.max("end_ts")
     )
     ordered = F.sort_array(F.collect_list(F.struct("start_ts", "downsample_avg", "copies")))
     values = F.flatten(F.transform(ordered, lambda point: F.array_repeat(point["downsample_avg"], point["copies"])))
-    return points.groupBy(*SENSOR_DAY).agg(
-        F.min("start_ts").alias("start_ts"),
-        F.max("end_ts").alias("end_ts"),
-        F.sum("copies").alias("n_points"),
-        values.alias("downsampled_ts"),
+    days = points.aggregate(
+        start_ts=F.min("start_ts"), end_ts=F.max("end_ts"), n_points=F.sum("copies"), downsampled_ts=values
     )
+    return days.rows()

@@ -18,6 +18,7 @@ POINTS = 150
         "cusum_alarms",
         "seasonal_esd_counts",
         "lowess_trend",
+        "collect_series",
     ],
 )
 def test_the_number_of_tasks_follows_the_number_of_rows(spark, tmp_path, configure, capsys, name):
