@@ -36,7 +36,7 @@ def backtest_forecasts(
 
     The fitted models go to ``<model_dir>/model``. The report compares them with repeating the last known value.
     """
-    seconds = materialize(daily_seconds(downsampled).drop("utc_day"))
+    seconds = materialize(daily_seconds(downsampled).rows().drop("utc_day"))
     recency = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("second")))
     newest = materialize(seconds.withColumn("recency", recency).where(F.col("recency") <= min_seconds))
     cutoffs = (

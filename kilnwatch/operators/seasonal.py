@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from kilnwatch.functions.clock import utc_day
 from kilnwatch.functions.numbers import TOLERANCE, exact_mean
 from kilnwatch.operators.batches import GroupBatch, StepResult, map_groups
-from kilnwatch.operators.cleaning import SENSOR_DAY, second_values
-from kilnwatch.operators.groups import OrderedGroups
+from kilnwatch.operators.cleaning import SENSOR_DAY, second_values_by_day
+from kilnwatch.operators.groups import Groups, OrderedGroups
 from kilnwatch.operators.joins import lookup
 from kilnwatch.operators.lowess import Lowess
 
@@ -112,14 +112,17 @@ def season_lengths(downsampled: DataFrame, shortest: int = 5, longest: int = 60)
         }
 
     added = {"n_seconds": "bigint", "season_seconds": "int", "autocorrelation": "double"}
-    return map_groups(daily_seconds(downsampled), SENSOR_DAY, ["second"], strongest_lag, SENSOR_DAY, added)
+    seconds = daily_seconds(downsampled)
+    return seconds.map(
+        lambda rows: map_groups(rows, SENSOR_DAY, ["second"], strongest_lag, SENSOR_DAY, added, seconds.tasks),
+        lambda rows: map_groups(rows, SENSOR_DAY, ["second"], strongest_lag, SENSOR_DAY, added),
+    ).rows()
 
 
-def daily_seconds(downsampled: DataFrame) -> DataFrame:
-    """One ``temperature`` per sensor and epoch ``second``, with its ``utc_day``."""
-    return second_values(downsampled).select(
-        "id", utc_day("start_ts").alias("utc_day"), F.unix_seconds("start_ts").alias("second"), "temperature"
-    )
+def daily_seconds(downsampled: DataFrame) -> Groups:
+    """One ``temperature`` per sensor and epoch ``second``, grouped by sensor and ``utc_day``."""
+    second = F.unix_seconds("start_ts").alias("second")
+    return second_values_by_day(downsampled).map(lambda rows: rows.select(*SENSOR_DAY, second, "temperature"))
 
 
 def clock_cells(batch: GroupBatch, widest_gap: int) -> np.ndarray:

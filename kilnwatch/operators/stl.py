@@ -34,14 +34,15 @@ def decompose(downsampled: DataFrame, period: int | None = None, cycles: int = 9
         period: the cycle in seconds; by default each sensor's dominant one.
         cycles: odd number of cycles over which the season is smoothed; fewer let it change faster.
     """
-    seconds = daily_seconds(downsampled)
+    days = daily_seconds(downsampled)
+    seconds = days.rows()
     if period:
         cycling = seconds.withColumn("period", F.lit(period))
     else:
         seconds = materialize(seconds)
         cycling = lookup(seconds, dominant_periods(seconds), ["id"])
     step, added = partial(_decompose_batch, cycles=cycles), {"trend": "double", "seasonal": "double"}
-    parts = map_groups(cycling, SENSOR_DAY, ["second"], step, cycling.columns, added)
+    parts = map_groups(cycling, SENSOR_DAY, ["second"], step, cycling.columns, added, days.tasks)
     return parts.select(
         *SENSOR_DAY,
         F.timestamp_seconds("second").alias("start_ts"),

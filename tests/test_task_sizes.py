@@ -19,6 +19,7 @@ POINTS = 150
         "seasonal_esd_counts",
         "lowess_trend",
         "collect_series",
+        "season_length",
     ],
 )
 def test_the_number_of_tasks_follows_the_number_of_rows(spark, tmp_path, configure, capsys, name):
