@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from kilnwatch.functions import geo
 from kilnwatch.functions.clock import MINUTE, floor_to
+from kilnwatch.functions.minutes import has_bit, minute_key, second_bit
 from kilnwatch.functions.numbers import TOLERANCE, exact_mean
 from kilnwatch.operators.alerts import slots
-from kilnwatch.operators.cleaning import second_values, usable_means
+from kilnwatch.operators.cleaning import second_values_by_day, usable_means
 from kilnwatch.operators.groups import split_groups
 from kilnwatch.operators.joins import Lookup
 from kilnwatch.operators.locations import known_locations
@@ -47,19 +48,41 @@ def flagged_together(windows: DataFrame, nodes: DataFrame, metres: float = NEIGH
 def correlations(
     downsampled: DataFrame, nodes: DataFrame, metres: float = NEIGHBOUR_METRES, min_seconds: int = 30
 ) -> DataFrame:
-    """Pearson's correlation of sensors within ``metres``, over the seconds in which both have a value."""
-    reporting = usable_means(downsampled).groupBy("id").count().where(F.col("count") >= min_seconds)
+    """Pearson's correlation of sensors within ``metres``, over the seconds in which both have a value.
+
+    Sensors meet minute by minute. Their seconds are unpacked after the join, straight into the sums.
+    """
+    minutes = materialize(_packed_minutes(downsampled))
+    reporting = minutes.groupBy("id").agg(F.sum(F.bit_count("seconds")).alias("n")).where(F.col("n") >= min_seconds)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("second"))
+
+    def unpacked(side: str) -> Column:
+        return F.get(f"values_{side}", F.bit_count(F.col(f"seconds_{side}").bitwiseAND(bit - 1)))
+
     a, b = F.col("temperature_a"), F.col("temperature_b")
     both_vary = F.least(F.max(a) - F.min(a), F.max(b) - F.min(b)) >= TOLERANCE
     correlation = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
     return (
-        coincidences(second_values(downsampled), "start_ts", nodes.join(reporting, "id", "semi"), metres)
+        coincidences(minutes, "minute", nodes.join(reporting, "id", "semi"), metres)
+        .withColumn("second", F.explode(F.sequence(F.lit(0), F.lit(MINUTE - 1))))
+        .where(has_bit("seconds_a", bit) & has_bit("seconds_b", bit))
+        .withColumns({f"temperature_{side}": unpacked(side) for side in "ab"})
         .groupBy("id_a", "id_b")
         .agg(F.count("*").alias("n_seconds"), F.when(both_vary, correlation).alias("correlation"))
         .where(F.col("n_seconds") >= min_seconds)
     )
 
 
+def _packed_minutes(downsampled: DataFrame) -> DataFrame:
+    """Per sensor and ``minute``, a bit for each of the ``seconds`` with a value, and those ``values`` in order."""
+    minutes = (
+        second_values_by_day(downsampled)
+        .with_columns(minute=minute_key("start_ts"), bit=second_bit("start_ts"))
+        .aggregate("minute", seconds=F.bit_or("bit"), points=F.collect_list(F.struct("bit", "temperature")))
+    )
+    return minutes.rows().select("id", "minute", "seconds", F.sort_array("points")["temperature"].alias("values"))
+
+
 def peer_deviations(
     downsampled: DataFrame, nodes: DataFrame, cells_per_degree: int = 64, min_sensors: int = 3
 ) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kilnwatch import schemas
+from kilnwatch.operators import neighbours
 from kilnwatch.operators.components import connected_components
 from kilnwatch.operators.neighbours import coincidences
 from kilnwatch.plans import sites, sites_sql
@@ -48,6 +49,24 @@ def test_a_crowded_site_is_joined_by_many_tasks_that_make_only_close_pairs(spark
     assert max(per_task) < sum(per_task) / 3
 
 
+def test_correlations_join_minutes_and_still_match_single_seconds(spark, tmp_path, monkeypatch):
+    chance, joined = np.random.default_rng(8), []
+    moments = [*range(-60, 120), 0.5, 1.5]
+    rows = [
+        (sensor, at(moment), at(moment + 1), int(chance.integers(-999, 999)) / 100)
+        for sensor in range(4)
+        for moment in moments
+        for _ in range(chance.integers(3))
+    ]
+    write_input(tmp_path, "downsampled_history", rows)
+    write_input(tmp_path, "nodes", [(sensor, 90 * sensor / METRES_PER_DEGREE, 0.0) for sensor in range(4)])
+    monkeypatch.setattr(neighbours, "coincidences", lambda *given: joined.append(given[0]) or coincidences(*given))
+    expected = run_sql(sites_sql.NEIGHBOUR_CORRELATION, str(tmp_path))
+    assert expected.num_rows == 5
+    assert_same_rows(sites.neighbour_correlation(spark, str(tmp_path)), expected)
+    assert joined[0].count() <= 4 * 4
+
+
 def test_clusters_equal_those_of_all_pairs(spark, scattered_dir):
     assert_same_rows(sites.fault_clusters(spark, scattered_dir), run_sql(sites_sql.FAULT_CLUSTERS, scattered_dir))
 
