@@ -8,9 +8,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kilnwatch.functions.clock import HOUR, MINUTE, floor_to, plus_seconds
+from kilnwatch.functions.clock import HOUR, MINUTE, floor_to, instant, plus_seconds
+from kilnwatch.functions.minutes import has_bit, minute_key, second_bit
 from kilnwatch.functions.numbers import decimal_sums, hundredths, rounded_decimal_mean, rounded_mean
 from kilnwatch.operators.cleaning import usable_means, usable_readings
+from kilnwatch.operators.joins import lookup
 
 GRAINS = {"second": 1, "minute": MINUTE, "hour": HOUR}
 
@@ -25,6 +27,27 @@ def downsample(readings: DataFrame, seconds: int = 1) -> DataFrame:
     )
 
 
+def with_outcomes(merged: DataFrame, earlier: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Add each row's ``outcome`` after ``new_rows`` were upserted into ``earlier``: inserted, updated or kept.
+
+    Only rows within the new ones' span of time are looked up, in a table with one row per sensor and minute.
+    """
+    first, last = new_rows.agg(F.unix_micros(F.min("start_ts")), F.unix_micros(F.max("start_ts"))).first()
+    in_span = F.lit(False) if first is None else F.col("start_ts").between(instant(first), instant(last))
+    keys, bit = ["id", "minute"], second_bit("start_ts")
+
+    def by_minute(rows: DataFrame) -> DataFrame:
+        return rows.where(in_span).withColumn("minute", minute_key("start_ts"))
+
+    written = by_minute(new_rows).groupBy(*keys).agg(F.bit_or(bit).alias("written"))
+    stored = by_minute(earlier).groupBy(*keys).agg(F.bit_or(bit).alias("stored"))
+    change = F.when(has_bit("stored", bit), "updated").otherwise("inserted")
+    outcome = F.when(has_bit("written", bit), change).otherwise("kept")
+    near = lookup(by_minute(merged), written.join(stored, keys, "left"), keys, "left")
+    far = merged.where(~in_span | F.isnull("start_ts")).withColumn("outcome", F.lit("kept"))
+    return near.select(*merged.columns, outcome.alias("outcome")).unionByName(far)
+
+
 def partial_sums(readings: DataFrame, seconds: int = 1, counted: Column | None = None) -> DataFrame:
     """Exact sums per sensor and interval, for adding up across micro-batches with :func:`merge_partial_sums`.
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from kilnwatch.functions.clock import from_micros, utc_day
 from kilnwatch.jobs import archive, global_anomalies, locations, repair, retention
-from kilnwatch.operators import reports
-from kilnwatch.operators.joins import Lookup, lookup
+from kilnwatch.operators import downsample, reports
+from kilnwatch.operators.joins import Lookup
 from kilnwatch.operators.locations import known_locations
 from kilnwatch.schemas import DOWNSAMPLED, LOCATIONS, WINDOWS, TableSpec
 from kilnwatch.sources.dataset import read_input
@@ -91,10 +91,7 @@ def upsert_downsampled(spark: SparkSession, data_dir: str) -> DataFrame:
     history = read_input(spark, data_dir, "downsampled_history")
     table = _stored_copy(history, DOWNSAMPLED)
     new_rows = repair.backfill_seconds(read_input(spark, data_dir, "readings"), table)
-    written = Lookup(new_rows.select(*_SENSOR_SECOND), _SENSOR_SECOND, is_stored=True)
-    replaced = written.join_to(history.select(*_SENSOR_SECOND), "semi").distinct()
-    outcomes = written.table.join(replaced.withColumn("outcome", F.lit("updated")), _SENSOR_SECOND, "left")
-    return lookup(table.read(), outcomes.fillna("inserted"), _SENSOR_SECOND, "left").fillna("kept")
+    return downsample.with_outcomes(table.read(), history, new_rows)
 
 
 def backfill_anomaly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
