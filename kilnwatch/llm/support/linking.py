@@ -32,11 +32,11 @@ LinkTest = Callable[[pa.RecordBatch], Linked]
 """Prepares the contents of a tile's rows for comparing."""
 
 
-def link_within_groups(members: DataFrame, contents: DataFrame, test: LinkTest) -> DataFrame:
+def link_within_groups(members: DataFrame, contents: DataFrame, test: LinkTest, files: int) -> DataFrame:
     """Every ``node`` that is linked, directly or not, with a lesser one, and the least of them as ``root``.
 
     ``members`` is a stored table of ``group``, ``node`` and ``weight``, the share of a block that the node fills.
-    ``contents`` has ``node`` and the columns that the ``test`` reads.
+    ``contents`` has ``node`` and the columns that the ``test`` reads. Scratch tables get at most so many ``files``.
     """
 
     def links_in(tiles: DataFrame) -> DataFrame:
@@ -45,13 +45,15 @@ def link_within_groups(members: DataFrame, contents: DataFrame, test: LinkTest)
         return map_batches(ordered, partial(_search, test), "a bigint, b bigint")
 
     sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.ceil(F.sum("weight")).alias("blocks"))
-    crowds = Lookup(sizes.where(F.col("blocks") > 1), ["group"])
-    roots = connected_components(links_in(_blocks(crowds.join_to(members, "left").fillna(1, ["size", "blocks"]))))
+    crowds = Lookup(sizes.where(F.col("blocks") > 1).coalesce(files), ["group"])
+    blocks = _blocks(crowds.join_to(members, "left").fillna(1, ["size", "blocks"]))
+    roots = connected_components(links_in(blocks), files)
     if not crowds.size:
         return roots
     labelled = Lookup(roots, ["node"], is_stored=True).join_to(crowds.join_to(members), "left")
-    more = checkpoint(links_in(_tiles(checkpoint(labelled.withColumn("root", F.coalesce("root", "node"))))))
-    return roots if more.isEmpty() else connected_components(more.union(roots))
+    tiles = _tiles(checkpoint(labelled.withColumn("root", F.coalesce("root", "node")).coalesce(files)))
+    more = checkpoint(links_in(tiles))
+    return roots if more.isEmpty() else connected_components(more.union(roots), files)
 
 
 def _own(parts: str) -> Column:

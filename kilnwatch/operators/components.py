@@ -1,47 +1,42 @@
-"""Connected components of a graph, by alternating large-star and small-star steps (Kiveris et al., 2014).
+"""Connected components of a graph, by small-star steps (Kiveris et al., 2014) and pointer jumping.
 
-The number of edges never grows, and chains of any length collapse in a logarithmic number of steps.
+The number of edges never grows, chains shrink by half or more in every step, and a step groups the edges only once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kilnwatch.operators.joins import lookup
+from kilnwatch.operators.joins import Lookup
+from kilnwatch.session import max_broadcast_rows
 from kilnwatch.sources.workspace import materialize
 
+_BROADCAST_JUMPS = 3
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges between ``a`` and ``b``: every ``node`` that is not the least of its component, with that ``root``."""
-    links = materialize(_downward(edges, "a", "b"))
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links
 
+def connected_components(edges: DataFrame, files: int | None = None) -> DataFrame:
+    """For edges between ``a`` and ``b``: every ``node`` that is not the least of its component, with that ``root``.
 
-def _downward(edges: DataFrame, one: str, other: str) -> DataFrame:
-    """Each edge once, from its greater end ``node`` to its lesser end ``root``."""
-    proper = edges.where(F.col(one) != F.col(other))
-    return proper.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root")).distinct()
+    Each step stores the edges, in at most so many ``files`` if that is given.
+    """
+    is_least = F.col("root") == F.col("least")
+    while True:
+        links = materialize(_downward(edges).coalesce(files) if files else _downward(edges))
+        pointers = links.where(is_least).select(F.col("node").alias("b"), F.col("least").alias("parent"))
+        parents = Lookup(pointers, ["b"], is_stored=True)
 
+        # Every node hands itself and its lesser neighbours to the least of them.
+        handed = F.when(is_least, F.col("node")).otherwise(F.col("root"))
+        edges = links.select(handed.alias("a"), F.col("least").alias("b"))
+        if links.count() == parents.size and not parents.join_to(edges, "semi").count():
+            return links.drop("least")
+        for _ in range(_BROADCAST_JUMPS if parents.size <= max_broadcast_rows(edges.sparkSession) else 1):
+            edges = parents.join_to(edges, "left").select("a", F.coalesce("parent", "b").alias("b"))
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Every node hands its greater neighbours to the least node that it knows. One root may have most of the links."""
-    least = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    handed = lookup(links, least, ["root"], "left").withColumn("least", F.coalesce("least", "root"))
-    return _downward(handed, "node", "least")
 
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Every node hands itself and its lesser neighbours to the least of them."""
-    least = links.groupBy("node").agg(F.min("root").alias("least"))
-    moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return _downward(links.join(least, "node").withColumn("moved", moved), "moved", "least")
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """True if every node has one link down and none from above."""
-    ends = links.select(F.posexplode(F.array("node", "root")).alias("end", "vertex"))
-    degrees = ends.groupBy("vertex").agg(F.count("*").alias("links"), F.bool_or(F.col("end") == 0).alias("links_down"))
-    return degrees.where(F.col("links_down") & (F.col("links") > 1)).isEmpty()
+def _downward(edges: DataFrame) -> DataFrame:
+    """Each edge once, from its greater end ``node`` to its lesser end ``root``, with the node's ``least`` root."""
+    proper = edges.where(F.col("a") != F.col("b"))
+    links = proper.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
+    return links.repartition("node").distinct().withColumn("least", F.min("root").over(Window.partitionBy("node")))

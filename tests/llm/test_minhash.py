@@ -3,6 +3,7 @@ import pytest
 
 from kilnwatch.llm.minhash import drop_near_duplicates, miss_chance, near_duplicate_groups
 from kilnwatch.llm.support.hamming_join import BLOCK_DOCS, MultiIndex
+from kilnwatch.sources.workspace import scratch_scope
 from tests.builders import frame, tuples
 from tests.llm import brute_force
 from tests.llm.corpus import LONG_DOC, ODD_DOCS, documents, edited, in_order, prose
@@ -51,6 +52,18 @@ def test_crowds_that_do_not_fit_a_task(spark, configure, width, block_docs):
     assert_exact(spark, list(enumerate([*near, *[" ".join(original)] * 100, *near[:50]])), width)
 
 
+def test_many_shuffle_partitions_do_not_scatter_the_scratch_tables(spark, tmp_path, configure, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    configure("spark.sql.adaptive.coalescePartitions.initialPartitionNum", 3 * cores)
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", 1)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1)
+    monkeypatch.setattr("kilnwatch.sources.workspace.shared_root", lambda _: str(tmp_path))
+    docs = [(n, " ".join(f"f{n // 2}w{word}" for word in range(40 + n % 2))) for n in range(20 * cores)]
+    with scratch_scope(spark):
+        assert_exact(spark, docs, 2)
+        assert max(len(list(folder.glob("part-*"))) for folder in tmp_path.glob("*/kilnwatch-rows-*")) <= cores
+
+
 def test_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(documents(spark, ODD_DOCS))
     firsts = {doc_id for doc_id, _, _, stays in brute_force.near_duplicates(ODD_DOCS, 5) if stays} - {None}
