@@ -146,8 +146,12 @@ def _with_band(windows: OrderedGroups) -> OrderedGroups:
 
 def _with_reference_means(readings: DataFrame, seconds: int) -> DataFrame:
     """Every reading with the mean that it is compared with, the first of each window too."""
-    wrapped = _banded_windows(readings, ARCHIVE_ORDER, seconds).with_totals(last_mean=_last_mean())
-    return wrapped.rows().withColumn("reference_mean", F.coalesce("reference_mean", "last_mean"))
+    last = dict(zip(("second_last", "last"), _last_two()))
+    wrapped = _banded_windows(readings, ARCHIVE_ORDER, seconds).with_totals(last_mean=_last_mean(), **last)
+    one, other = (difference(F.col("val"), F.col(name)) / 2 for name in last)
+    return wrapped.rows().withColumns(
+        {"reference_mean": F.coalesce("reference_mean", "last_mean"), "deviation": F.coalesce("deviation", one + other)}
+    )
 
 
 def _mean_of_present(left: str, middle: str, right: str) -> Column:

@@ -114,3 +114,7 @@ def test_sensors_with_exponential_noise_top_the_chart(spark):
 def test_window_length_and_width_are_parameters(spark):
     readings = readings_of(spark, {1: spike(82, 41)}, step=1)
     assert tuples(band.detect_windows(readings, seconds=7 * 86_400, width=4), "num_anomaly") == [(1,)]
+
+
+def test_the_first_reading_of_a_window_is_listed_if_it_is_a_hit(spark):
+    assert tuples(band.hits(readings_of(spark, {1: spike(10, 0)})), "seq", "val", "side") == [(0, 100.0, "high")]
