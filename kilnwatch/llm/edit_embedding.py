@@ -11,11 +11,12 @@ runs of a few characters. An edit spoils only the grams that cover it, so copies
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from operator import add
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +39,12 @@ _LEAST_SHARED_MINIMA = 186
 _WIDEST_GRAM = 8
 _GRAMS_AT_ONCE = 1024
 
+_FEW_PAIRS = 3
+_CELLS_AT_ONCE = 2**17
+_WIDEST_STRIDE = 1024
+_COUNTED_WIDTH = 3
+_COUNTED_BINS = 2048
+
 
 def fingerprint(
     rows: DataFrame, columns: Mapping[str, str] | None = None, seed: int = 0, walks: int = BANDS.chunks
@@ -122,6 +129,83 @@ def _slide(one: str, other: str, start: int, shift: int) -> int:
     return start
 
 
+class _Crowd:
+    """Texts of which one is compared with many, with the same verdicts as by :func:`within_edits`."""
+
+    def __init__(self, texts: list[str]) -> None:
+        self.texts = texts
+        self.lengths = np.array([len(text) for text in texts], np.int64)
+        self.starts = offsets_of(self.lengths + 1)
+
+    def within_edits(self, row: int, others: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """Those of ``others`` that are within their ``limits`` of ``row``."""
+        if len(others) > _FEW_PAIRS:
+            # An edit removes at most the grams that cover it.
+            surplus = np.maximum(self._gram_counts[others] - self._gram_counts[row], 0).sum(axis=1, dtype=np.int32)
+            shortfall = np.maximum(self.lengths[row] - self.lengths[others], 0)
+            possible = surplus + shortfall <= _COUNTED_WIDTH * limits
+            others, limits = others[possible], limits[possible]
+        if len(others) <= _FEW_PAIRS:
+            pairs = zip(others.tolist(), limits.tolist())
+            return others[[within_edits(self.texts[row], self.texts[other], limit) for other, limit in pairs]]
+        size = max(_CELLS_AT_ONCE // (2 * int(limits.max()) + 3), 1)
+        parts = [slice(start, start + size) for start in range(0, len(others), size)]
+        return np.concatenate([self._reaching_the_end(row, others[part], limits[part]) for part in parts])
+
+    @cached_property
+    def _gram_counts(self) -> np.ndarray:
+        grams = (window_hashes(_code_points(text).astype(np.uint64), _COUNTED_WIDTH) for text in self.texts)
+        bins = ((hashes % _COUNTED_BINS).astype(np.intp) for hashes in grams)
+        return np.array([np.bincount(own, minlength=_COUNTED_BINS) for own in bins], np.int32)
+
+    @cached_property
+    def _tape(self) -> np.ndarray:
+        """All texts in as few bytes as their alphabet allows. Characters count from 2, and a 0 follows each text."""
+        points = _code_points(" ".join([*self.texts, " " * _WIDEST_STRIDE]))
+        numbers = np.cumsum(np.bincount(points) > 0) + 1
+        tape = numbers.astype(np.min_scalar_type(numbers[-1]))[points]
+        tape[self.starts[1:] - 1] = 0
+        return tape
+
+    def _reaching_the_end(self, row: int, others: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """All diagonals of all pairs take each edit together. A diagonal is a row of ``reach``, and a pair a column."""
+        length, most, tape = int(self.lengths[row]), int(limits.max()), self._tape
+        one = np.append(tape[self.starts[row] :][:length], np.ones(_WIDEST_STRIDE + 1, tape.dtype))
+        one_ahead, tape_ahead = sliding_window_view(one, _WIDEST_STRIDE), sliding_window_view(tape, _WIDEST_STRIDE)
+        middle, found = most + 1, []
+        reach = np.full((2 * middle + 1, len(others)), -1, np.int32)
+        for edits in range(most + 1):
+            lengths, spare = self.lengths[others].astype(np.int32), most - edits
+            goals = lengths - length
+            low, high = max(-edits, int(goals.min()) - spare, -length), min(edits, int(goals.max()) + spare)
+            shifts, band = np.arange(low, high + 1, dtype=np.int32)[:, None], reach[most + low : middle + high + 2]
+            starts = np.maximum(np.maximum(band[1:-1], band[2:]) + 1, band[:-2])
+            starts = np.minimum(starts, np.clip(lengths - shifts, 0, length))
+            places = np.minimum(starts + shifts, lengths) + self.starts[others]
+            _slide_all(one_ahead, tape_ahead, starts, places, np.flatnonzero(one.take(starts) == tape.take(places)))
+            band[1:-1] = starts
+            arrived = reach[middle + goals, np.arange(len(others))] == length
+            found.append(others[arrived])
+            going = ~arrived & (limits > edits)
+            if not going.any():
+                break
+            if not going.all():
+                others, limits, reach = others[going], limits[going], reach.compress(going, axis=1)
+        return np.concatenate(found)
+
+
+def _slide_all(one: np.ndarray, other: np.ndarray, starts: np.ndarray, places: np.ndarray, cells: np.ndarray) -> None:
+    """Move some ``cells`` of ``starts`` on while the windows of ``one`` match those of ``other`` from ``places``."""
+    here, there, stride = starts.take(cells) + 1, places.take(cells) + 1, 1
+    while len(cells):
+        stride = min(8 * stride, _WIDEST_STRIDE, max(32 * _CELLS_AT_ONCE // len(cells), 1))
+        differs = one[here, :stride] != other[there, :stride]
+        steps = differs.argmax(axis=1)
+        going = (steps == 0) & ~differs[:, 0]
+        starts.put(cells, here + steps)
+        cells, here, there = cells[going], here[going] + stride, there[going] + stride
+
+
 def _are_candidates(one: np.ndarray, others: np.ndarray) -> np.ndarray:
     equal = others == one
     bands = equal[:, : BANDS.symbols].reshape(len(others), BANDS.chunks, BANDS.chunk_symbols)
@@ -132,14 +216,15 @@ def _are_candidates(one: np.ndarray, others: np.ndarray) -> np.ndarray:
 def _by_edits(max_edits: int | None, chars_per_edit: int, texts: pa.Array) -> Linked:
     strings = as_strings(texts)
     counts = np.array([np.bincount(_symbols(text), minlength=256) for text in strings], np.int32)
-    allowed = np.array([len(text) // chars_per_edit for text in strings]).clip(0, max_edits)
+    crowd = _Crowd(strings)
+    allowed = (crowd.lengths // chars_per_edit).clip(0, max_edits)
 
     def linked(row: int, others: np.ndarray) -> np.ndarray:
         # An edit removes at most one of the symbols that a text has more of than the other.
         limits = np.minimum(allowed[others], allowed[row])
-        possible = np.maximum(counts[others] - counts[row], 0).sum(axis=1) <= limits
-        pairs = zip(others[possible].tolist(), limits[possible].tolist())
-        return np.array([other for other, limit in pairs if within_edits(strings[row], strings[other], limit)], np.intp)
+        shortfall = np.maximum(crowd.lengths[row] - crowd.lengths[others], 0)
+        possible = np.maximum(counts[others] - counts[row], 0).sum(axis=1) + shortfall <= limits
+        return crowd.within_edits(row, others[possible], limits[possible])
 
     return linked
 

@@ -40,7 +40,7 @@ def link_within_groups(members: DataFrame, contents: DataFrame, test: LinkTest,
     """
 
     def links_in(tiles: DataFrame) -> DataFrame:
-        filled = tiles.select("tile", "side", "node", "root").join(contents, "node")
+        filled = tiles.select("tile", "side", "node", "root", "probes_too").join(contents, "node")
         ordered = filled.repartition("tile").sortWithinPartitions("tile", "side", "node")
         return map_batches(ordered, partial(_search, test), "a bigint, b bigint")
 
@@ -52,7 +52,8 @@ def link_within_groups(members: DataFrame, contents: DataFrame, test: LinkTest,
         return roots
     labelled = Lookup(roots, ["node"], is_stored=True).join_to(crowds.join_to(members), "left")
     tiles = _tiles(checkpoint(labelled.withColumn("root", F.coalesce("root", "node")).coalesce(files)))
-    more = checkpoint(links_in(tiles))
+    # An outsider has already been compared with its own block.
+    more = checkpoint(links_in(tiles.where((F.col("side") == 1) | (F.col("block") != _own("blocks")))))
     return roots if more.isEmpty() else connected_components(more.union(roots), files)
 
 
@@ -68,7 +69,7 @@ def _blocks(members: DataFrame) -> DataFrame:
     scouts = F.least(F.lit(_SCOUTS), F.col("size") / F.col("blocks"))
     is_scout = F.pmod(F.xxhash64("group", "node"), "size") < scouts
     visited = F.when(is_scout, _every("blocks")).otherwise(F.array(_own("blocks")))
-    placed = members.withColumn("block", F.explode(visited))
+    placed = members.withColumn("block", F.explode(visited)).withColumn("probes_too", F.lit(False))
     return placed.withColumns({"tile": F.xxhash64("group", "block"), "side": F.lit(0), "root": F.col("node")})
 
 
@@ -80,7 +81,8 @@ def _tiles(members: DataFrame) -> DataFrame:
         F.ceil(F.sum("weight") - F.max("weight")).alias("strips"),
     )
     divided = lookup(members, groups.where(F.col("strips") > 0), ["group"])
-    outsiders = divided.where(F.col("root") != F.col("largest")).withColumn("block", F.explode(_every("blocks")))
+    divided = divided.withColumn("probes_too", F.col("root") != F.col("largest"))
+    outsiders = divided.where("probes_too").withColumn("block", F.explode(_every("blocks")))
     everyone = divided.withColumn("strip", F.explode(_every("strips")))
     return (
         outsiders.withColumns({"strip": _own("strips"), "side": F.lit(0)})
@@ -91,10 +93,10 @@ def _tiles(members: DataFrame) -> DataFrame:
 
 def _search(test: LinkTest, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in _whole_tiles(batches):
-        tiles, sides, roots = (batch[name].to_numpy() for name in ("tile", "side", "root"))
+        tiles, *columns = (np.array(batch[name]) for name in ("tile", "side", "node", "probes_too", "root"))
         links = set()
         for start, stop in pairwise([*np.flatnonzero(run_opens(tiles)), len(tiles)]):
-            links.update(_forest(sides[start:stop], roots[start:stop].copy(), test(batch[start:stop])))
+            links.update(_forest(*(column[start:stop].copy() for column in columns), test(batch[start:stop])))
         yield {"a": [a for a, _ in links], "b": [b for _, b in links]}
 
 
@@ -108,12 +110,18 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from rest
 
 
-def _forest(sides: np.ndarray, labels: np.ndarray, linked: Linked) -> Iterator[tuple[int, int]]:
-    """Compare the rows of side 0 with those of side 1, or with each other if there is no such side."""
+def _forest(
+    sides: np.ndarray, nodes: np.ndarray, probes_too: np.ndarray, labels: np.ndarray, linked: Linked
+) -> Iterator[tuple[int, int]]:
+    """Compare the rows of side 0 with those of side 1, or with each other if there is no such side.
+
+    A node that ``probes_too`` meets a probe again with the sides swapped, so only the lesser of the two asks.
+    """
     probes = np.searchsorted(sides, 1)
     for row in range(min(probes, len(sides) - 1)):
         first = probes if probes < len(sides) else row + 1
-        strangers = first + np.flatnonzero(labels[first:] != labels[row])
+        is_due = ~probes_too[first:] | (nodes[first:] > nodes[row])
+        strangers = first + np.flatnonzero(is_due & (labels[first:] != labels[row]))
         for label in set(labels[linked(row, strangers)].tolist()) if len(strangers) else ():
             yield int(labels[row]), label
             labels[labels == label] = labels[row]

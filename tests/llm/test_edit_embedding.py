@@ -1,12 +1,14 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from kilnwatch.llm import edit_embedding
 from kilnwatch.llm.edit_embedding import BITS, edit_distance_groups, fingerprint, likeness, within_edits
 from kilnwatch.llm.queries import lightly_edited_copies
 from tests.builders import frame, table, tuples
@@ -100,3 +102,30 @@ def test_the_allowed_distance_grows_with_the_length_and_is_reached(spark, tmp_pa
     linked = {doc_id for doc_id, _ in [*copies, *on_the_edge[::2]]}
     wanted = [(doc_id, doc_id - 100 if doc_id in linked else doc_id) for doc_id, _ in docs]
     assert tuples(lightly_edited_copies(spark, str(tmp_path))) == wanted
+
+
+def links_among(texts, chars_per_edit):
+    linked = edit_embedding._by_edits(None, chars_per_edit, pa.array([text.encode() for text in texts]))
+    return [sorted(linked(row, np.arange(len(texts))).tolist()) for row in range(len(texts))]
+
+
+@pytest.mark.parametrize("chars_per_edit", [1, 2, 4])
+def test_comparing_many_at_once_agrees_with_the_full_table(chars_per_edit):
+    chance = random.Random(chars_per_edit)
+    texts = ["".join(chance.choices("aa \0😀", k=chance.randrange(14))) for _ in range(120)]
+
+    def is_close(one, other):
+        return brute_force.edit_distance(one, other) <= min(len(one), len(other)) // chars_per_edit
+
+    wanted = [[n for n, other in enumerate(texts) if is_close(one, other)] for one in texts]
+    assert links_among(texts, chars_per_edit) == wanted
+
+
+def test_a_crowd_of_near_misses_is_not_compared_pair_by_pair(monkeypatch):
+    # The text and its corrupted copies are made up for the test.
+    texts = [with_typos(" ".join(prose(1, 400))[:1_000], 8 + n % 9, n) for n in range(60)]
+    wanted = [[n for n, b in enumerate(texts) if within_edits(a, b, min(len(a), len(b)) // 50)] for a in texts]
+    single = []
+    monkeypatch.setattr(edit_embedding, "within_edits", lambda *pair: single.append(pair) or within_edits(*pair))
+    assert links_among(texts, 50) == wanted
+    assert len(single) <= 3 * len(texts) < sum(map(len, wanted)) < len(texts) ** 2 / 2
