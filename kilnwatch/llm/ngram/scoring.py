@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from kilnwatch.llm.support.exchange import PARCELS, Exchange, gathered, unpack
 from kilnwatch.llm.support.steps import (
     BATCH_BYTES,
     CHUNK_BYTES,
+    checkpoint,
     chunks,
     corpus_bytes,
     map_batches,
@@ -30,6 +32,7 @@ from kilnwatch.llm.support.words import find_sorted, scramble
 from kilnwatch.sources.files import SharedPath
 
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+_LEAST_WAVE_BYTES = 128 * 2**20
 
 
 def score_texts(docs: DataFrame, folder: str) -> DataFrame:
@@ -37,13 +40,26 @@ def score_texts(docs: DataFrame, folder: str) -> DataFrame:
 
     ``base_score`` is the same from word frequencies alone. ``n_known`` of the ``n_tokens`` occur among the model's
     ``train_tokens``. An empty text is one end mark. Ids may be null or repeated; other columns are not returned.
+
+    Travelling n-grams take several times the space of their texts. So a large corpus is scored in a few waves, each of
+    which frees its shuffle files before the next begins.
     """
-    spark = docs.sparkSession
-    uri = SharedPath(spark, folder).uri()
+    uri = SharedPath(docs.sparkSession, folder).uri()
     header = _header(uri)
+    load = (header.order - 1) * corpus_bytes(docs)
+    waves = min(2 * (header.order - 1), math.ceil(load / _LEAST_WAVE_BYTES))
+    if waves <= 1:
+        return _score_wave(docs, uri, header, load)
+    wave = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), waves)
+    parts = [checkpoint(_score_wave(docs.where(wave == number), uri, header, load / waves)) for number in range(waves)]
+    return reduce(DataFrame.union, parts)
+
+
+def _score_wave(docs: DataFrame, uri: str, header: Header, load: float) -> DataFrame:
+    spark = docs.sparkSession
     contexts = path_columns(header.order)[:-1]
     outward = Exchange.among(spark, header.sharding.shards, ["slot"], ["origin", *contexts], ["word"])
-    homes = parts_for(spark, (header.order - 1) * corpus_bytes(docs), 2 * CHUNK_BYTES)
+    homes = parts_for(spark, load, 2 * CHUNK_BYTES)
     homeward = Exchange.among(spark, homes, ["slot"], ["origin", "total", "backoff", "own"])
 
     # A chunk is known by its place in its partition, so a task that is run again must meet its rows in the same order.

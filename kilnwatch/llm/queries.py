@@ -91,10 +91,10 @@ def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability under an n-gram model of four fifths of the corpus."""
+    """Each document's probability under a trigram model of four fifths of the corpus."""
     folder = f"{scratch_folder(spark, 'ngrams')}/model"
     docs = read_documents(spark, data_dir)
-    ngram.train_model(docs.where(_fold() != 1), folder)
+    ngram.train_model(docs.where(_fold() != 1), folder, order=3)
     scores = ngram.score_texts(docs, folder)
     return scores.select("doc_id", (_fold() == 1).alias("held_out"), *scores.columns[1:])
 

@@ -181,6 +181,11 @@ def sort_rows(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     size = len(columns[0])
     widths = [int(column.max(initial=0)).bit_length() for column in columns]
     if sum(widths) + size.bit_length() > 63:
+        if len(columns) > 2:
+            order, opens = sort_rows(*columns[:-1])
+            ranks = np.empty(size, np.int64)
+            ranks[order] = np.cumsum(opens) - 1
+            return sort_rows(ranks, columns[-1])
         order = np.lexsort(columns[::-1])
         return order, run_opens(*(column[order] for column in columns))
     packed = np.zeros(size, np.int64)

@@ -1,10 +1,14 @@
+import zlib
+
+import pyarrow.parquet as pq
 import pytest
 
 from kilnwatch.llm.ngram import score_texts, train_model
 from kilnwatch.llm.ngram.layout import STEPS_PER_DECADE
+from kilnwatch.llm.queries import language_model_scores
 from kilnwatch.llm.support import steps
 from kilnwatch.llm.support.exchange import MAX_FAN_OUT
-from tests.builders import tuples
+from tests.builders import table, tuples
 from tests.llm import brute_force
 from tests.llm.corpus import LONG_DOC, ODD_DOCS, documents, in_order
 from tests.test_recovery import flaky
@@ -63,3 +67,20 @@ def test_word_order_matters_to_the_model_but_not_to_the_base(spark, tmp_path):
     fluent, jumbled = tuples(score_texts(docs, f"{tmp_path}/model"), "doc_id", "base_score", "score")
     assert jumbled[2] < jumbled[1] == pytest.approx(fluent[1])
     assert fluent[1] < fluent[2] < 0
+
+
+def test_the_corpus_is_scored_with_two_words_of_context(spark, tmp_path):
+    texts = ["old kiln cools", "new kiln heats", "old kiln heats"]
+    held_out = [n for n in range(60) if zlib.crc32(str(n).encode()) % 5 == 1]
+    docs = [(n, texts[2 if n in held_out else n % 2]) for n in range(60)]
+    pq.write_table(table("doc_id bigint, text string", docs), tmp_path / "documents.parquet")
+    scores = tuples(language_model_scores(spark, str(tmp_path)).drop("held_out"))
+    assert_as_without_quantisation(scores, [doc for doc in docs if doc[0] not in held_out], docs, 3)
+
+
+def test_scoring_in_waves_changes_no_score(spark, tmp_path, sample_docs, monkeypatch):
+    monkeypatch.setattr("kilnwatch.llm.ngram.scoring._LEAST_WAVE_BYTES", 1)
+    training, docs = sample_docs[:40], ODD_DOCS + sample_docs[20:60]
+    train_model(documents(spark, training), f"{tmp_path}/model", order=3)
+    scores = tuples(score_texts(documents(spark, docs), f"{tmp_path}/model"))
+    assert_as_without_quantisation(scores, training, docs, 3)
