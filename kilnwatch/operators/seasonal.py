@@ -12,8 +12,7 @@ from kilnwatch.functions.clock import utc_day
 from kilnwatch.functions.numbers import TOLERANCE, exact_mean
 from kilnwatch.operators.batches import GroupBatch, StepResult, map_groups
 from kilnwatch.operators.cleaning import SENSOR_DAY, second_values_by_day
-from kilnwatch.operators.groups import Groups, OrderedGroups
-from kilnwatch.operators.joins import lookup
+from kilnwatch.operators.groups import Groups, OrderedGroups, split_groups
 from kilnwatch.operators.lowess import Lowess
 
 DEFAULT_CYCLES = 5
@@ -45,12 +44,10 @@ class Season:
     def remove_from_large(self, series: OrderedGroups) -> DataFrame:
         """The points of long series with ``value``: the same difference, computed across tasks."""
         points, detrended = self.with_phase(series).large, F.col("downsample_avg")
-        fitted = points
         if self.trend:
-            fitted, detrended = self.trend.fit_large(points, series.keys), detrended - F.col("trend")
-        phases = [*series.keys, "phase"]
-        means = fitted.groupBy(*phases).agg(F.avg(detrended).alias("phase_mean"))
-        return lookup(points, means, phases).withColumn("value", F.col("downsample_avg") - F.col("phase_mean"))
+            points, detrended = self.trend.fit_large(points, series.keys), detrended - F.col("trend")
+        phases = split_groups(points, [*series.keys, "phase"]).with_totals(phase_mean=F.avg(detrended))
+        return phases.rows().drop("trend").withColumn("value", F.col("downsample_avg") - F.col("phase_mean"))
 
 
 def seasonal_pattern(series: OrderedGroups, points: int | None = None) -> DataFrame:
@@ -58,6 +55,7 @@ def seasonal_pattern(series: OrderedGroups, points: int | None = None) -> DataFr
     phases = (
         Season(points)
         .with_phase(series.where(F.col("n") >= (points or DEFAULT_CYCLES)))
+        .map(lambda rows: rows, lambda rows: split_groups(rows, [*series.keys, "phase"]).rows())
         .aggregate("phase", "season_points", n_points=F.count("*"), phase_mean=exact_mean("downsample_avg"))
         .with_totals(level=F.avg("phase_mean"))
     )

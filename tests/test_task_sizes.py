@@ -1,9 +1,13 @@
 """A larger table gets more tasks instead of larger ones, with one shuffle and the same rows."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from kilnwatch.operators.cleaning import daily_series
+from kilnwatch.operators.seasonal import Season, seasonal_pattern, seasonal_residuals
 from kilnwatch.plans.catalog import all_queries
 from kilnwatch.session import MAX_GROUP_ROWS, TASK_ROWS
+from kilnwatch.sources.dataset import read_input
 from tests.builders import at, write_input
 from tests.compare import assert_same_rows
 
@@ -40,3 +44,14 @@ def test_the_number_of_tasks_follows_the_number_of_rows(spark, tmp_path, configu
     assert capsys.readouterr().out.count("- Exchange ") == 1
     assert spread.rdd.getNumPartitions() == tasks
     assert_same_rows(spread, expected)
+
+
+@pytest.mark.parametrize("step", [seasonal_residuals, seasonal_pattern, Season().remove_from_large])
+def test_the_phases_of_one_long_series_get_tasks_by_their_rows(spark, tmp_path, configure, step):
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    rows = [(1, at(pos), at(pos + 1), pos * pos % 13 / 4) for pos in range(tasks * POINTS)]
+    write_input(tmp_path, "downsampled_history", rows)
+    configure(MAX_GROUP_ROWS, POINTS)
+    configure(TASK_ROWS, POINTS)
+    spread = step(daily_series(read_input(spark, str(tmp_path), "downsampled_history")))
+    assert len(spread.withColumn("task", F.spark_partition_id()).toArrow()["task"].unique()) == tasks
