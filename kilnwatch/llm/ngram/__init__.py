@@ -2,7 +2,8 @@
 
 Texts are lower-cased from A to Z, and their tokens are the words and one end mark. Every n-gram is kept. The model
 interpolates by absolute discounting, down to word frequencies with half a count added for each word and for
-"unknown". It grows with the corpus, so it is sharded by context, and to score a text its n-grams visit the shards.
+"unknown". It grows with the corpus, so it is sharded by first word, and to score a text its n-grams visit the shards.
+Only the longest n-grams travel, one per token: the shorter ones are their beginnings, and the tries' inner nodes.
 """
 
 from kilnwatch.llm.ngram.scoring import score_texts

@@ -2,20 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from kilnwatch.llm.support.succinct import EliasFano, PackedInts
 from kilnwatch.llm.support.trie import TrieLevel
-from kilnwatch.llm.support.words import Words, find_sorted, hash_values, lower_ascii, offsets_of, scramble
+from kilnwatch.llm.support.words import (
+    Words,
+    cut_bytes,
+    find_sorted,
+    flat_bytes,
+    hash_values,
+    lower_ascii,
+    offsets_of,
+    scramble,
+)
 
 HEADER_FILE = "model.arrow"
 STEPS_PER_DECADE = 64
 
-# No word contains a space or is empty. The end mark also stands for whatever lies before a text.
+# There are many shards, and wrapping a parcel costs as much as a thousand n-grams in it.
+OUTWARD_BUFFER_BYTES = 64 * 2**20
+
+# No word contains a space or is empty. The end mark also stands for whatever lies before a text; nothing follows it.
 END, NOTHING = b" ", b""
 
 
@@ -24,8 +38,8 @@ def shard_file(shard: int) -> str:
 
 
 def path_columns(order: int) -> list[str]:
-    """An n-gram's path in a trie: its context from the nearest word back, then the word itself."""
-    return [*(f"back{distance}" for distance in range(1, order)), "word"]
+    """An n-gram's path in a trie: its words in reading order."""
+    return [f"word{depth}" for depth in range(order)]
 
 
 def word_keys(words: pa.Array) -> np.ndarray:
@@ -52,7 +66,7 @@ def probability(codes: np.ndarray) -> np.ndarray:
 
 
 class Grams:
-    """The n-grams that end at each token of some texts: first all with one word of context, then with two, and so on.
+    """One n-gram for each token of some texts, which is its second word. Its beginnings are the shorter n-grams.
 
     ``paths`` has an array of places among the words' ``keys`` for each of the :func:`path_columns`.
     """
@@ -62,33 +76,24 @@ class Grams:
         self.keys = word_keys(pa.concat_arrays([words.vocabulary, pa.array([END, NOTHING])]))
         self.text_starts = offsets_of(words.counts + 1)[:-1]
         end, nothing = len(words.vocabulary), len(words.vocabulary) + 1
-        back = [np.insert(words.ids, words.offsets[1:], end)]
-        for _ in range(1, order):
-            back.append(np.roll(back[-1], 1))
-            back[-1][self.text_starts] = end
-        absent = np.full_like(back[0], nothing)
-        self.paths = [
-            np.concatenate([back[distance] if distance <= length else absent for length in range(1, order)])
-            for distance in (*range(1, order), 0)
-        ]
-
-    def contexts(self, paths: Sequence[np.ndarray]) -> np.ndarray:
-        return context_keys([self.keys[places] for places in paths[:-1]])
+        tokens = np.insert(words.ids, words.offsets[1:], end).astype(np.intp)
+        self.paths = [np.roll(tokens, 1), tokens]
+        for _ in range(2, order):
+            self.paths.append(np.roll(self.paths[-1], -1))
+            self.paths[-1][self.text_starts - 1] = nothing
 
     def addressed(self, paths: Sequence[np.ndarray], lexicon: Lexicon, sharding: Sharding) -> dict:
         """The columns that spell these n-grams out, and the ``bucket`` of each."""
-        numbers, columns = lexicon.numbers_of(self.keys), {}
-        for name, places in zip(path_columns(len(paths)), paths):
-            columns |= lexicon.spell(name, numbers[places], self.keys[places])
-        return {**columns, "bucket": sharding.shard_of(self.contexts(paths), self.keys[paths[-1]])}
+        numbers, words = lexicon.numbers_of(self.keys), [self.keys[places] for places in paths]
+        return {**lexicon.spell([numbers[places] for places in paths], words), "bucket": sharding.shard_of(words)}
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Short numbers under which common words travel. Any other word has the number 0 and takes its key along.
+    """Short numbers under which common words travel and are stored. Any other has 0 and takes its key along.
 
     ``keys`` ascend, and the more frequent a word is, the smaller is its entry in ``numbers``. Which words are listed
-    changes only the size of the parcels.
+    changes only the size of the parcels and shards.
     """
 
     keys: np.ndarray
@@ -104,47 +109,81 @@ class Lexicon:
         return numbers
 
     @staticmethod
-    def spell(name: str, numbers: np.ndarray, keys: np.ndarray) -> dict:
-        """The two columns that stand for the words in one of the :func:`path_columns`."""
-        buffers = [pa.py_buffer(np.packbits(numbers == 0, bitorder="little")), pa.py_buffer(keys)]
-        return {name: numbers, f"{name}_key": pa.Array.from_buffers(pa.uint64(), len(keys), buffers)}
-
-    def read(self, name: str, table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The keys of the different words that :meth:`spell` has put into ``table``, and which of them each row has."""
-        numbers = table[name].to_numpy()
-        places = np.zeros(len(self.keys) + 1, np.int32)
-        places[numbers] = 1
-        common = np.flatnonzero(places[self.numbers])
-        places[self.numbers[common]] = np.arange(len(common))
-        rare, rare_of = np.unique(table[f"{name}_key"].drop_null().to_numpy(), return_inverse=True)
-        key_of = places[numbers]
-        key_of[numbers == 0] = len(common) + rare_of
-        return np.concatenate([self.keys[common], rare]), key_of
+    def spell(numbers: Sequence[np.ndarray], keys: Sequence[np.ndarray]) -> dict:
+        """The words' numbers as the :func:`path_columns`, and the keys of each n-gram's ``rare`` words, end to end."""
+        is_rare = [column == 0 for column in numbers]
+        rare = np.column_stack(keys).compress(np.column_stack(is_rare).ravel())
+        columns = dict(zip(path_columns(len(numbers)), numbers))
+        return {**columns, "rare": cut_bytes(rare.view(np.uint8), rare.itemsize * offsets_of(sum(is_rare)))}
+
+    @cached_property
+    def by_number(self) -> np.ndarray:
+        """The key that each number stands for."""
+        keys = np.zeros(len(self.keys) + 1, np.uint64)
+        keys[self.numbers] = self.keys
+        return keys
+
+    def read(self, table: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ascending keys of the rare words that :meth:`spell` has put into ``table``, and its paths of ids.
+
+        A common word's id is its number. The ids of the rare words follow, in the order of their keys.
+        """
+        paths = np.stack([table[name].to_numpy() for name in path_columns(order)])
+        rare, rare_of = np.unique(flat_bytes(table["rare"].combine_chunks())[0].view(np.uint64), return_inverse=True)
+        rows, depths = np.divmod(np.flatnonzero(np.column_stack(paths == 0)), order)
+        paths[depths, rows] = len(self.by_number) + rare_of
+        return rare, paths
+
+    def renumbered(self, paths: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """``paths`` after their rare words have moved to these ``places`` among other keys."""
+        common = len(self.by_number)
+        return np.concatenate([np.arange(common), common + places], dtype=np.int32).take(paths)
 
 
 @dataclass(frozen=True)
 class Sharding:
-    """A context lives in one shard, but each of the ``split`` ones is dealt by the next word over ``parts`` shards."""
+    """N-grams live in the shard of their first word, unless they begin with one of the ``split`` contexts.
+
+    Each of those is dealt by the next word over ``parts`` shards.
+    """
 
     shards: int
     split: np.ndarray
     parts: np.ndarray
 
-    def shard_of(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        parts = np.append(self.parts, 1).astype(np.uint64)[find_sorted(self.split, contexts)]
-        return (((contexts >> 1) + words % parts) % self.shards).astype(np.int32)
+    def split_contexts(self, words: Sequence[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length, the rows of word keys that begin with a split context, and its place in ``split``.
+
+        A context counts as split only if the shorter ones with which it begins are, too.
+        """
+        rows = np.arange(len(words[0]))
+        for length in range(1, len(words) + 1):
+            contexts = context_keys([keys[rows] for keys in words[:length]])
+            places = pc.index_in(contexts, pa.array(self.split)).fill_null(-1).to_numpy()
+            found = np.flatnonzero(places >= 0)
+            rows = rows[found]
+            yield rows, places[found]
+
+    def shard_of(self, words: Sequence[np.ndarray]) -> np.ndarray:
+        address = words[0].copy()
+        for (rows, places), following in zip(self.split_contexts(words[:-1]), words[1:]):
+            address[rows] += following[rows] % self.parts.astype(np.uint64)[places]
+        return (address % self.shards).astype(np.int32)
 
 
 @dataclass(frozen=True)
 class Shard:
-    """A trie over the places of words in ``vocabulary``.
+    """A trie over the ids of words, with the keys of the ``rare`` ones. It holds the n-grams of so many ``tokens``.
 
-    Each context has the ``totals`` of its counts and the code of its backoff weight, and each leaf the code of its
-    discounted probability.
+    Nodes are numbered through all depths, from the ``depth_starts``. Each first word has its count in ``totals``, each
+    context the code of its backoff weight, and each node below the first words the code of its discounted probability.
+    After a split context, that is a share of the shard's tokens.
     """
 
-    vocabulary: EliasFano
+    rare: EliasFano
     trie: TrieLevel
+    tokens: int
+    depth_starts: np.ndarray
     totals: PackedInts
     backoffs: PackedInts
     probabilities: PackedInts
@@ -152,7 +191,7 @@ class Shard:
 
 @dataclass(frozen=True)
 class Header:
-    """What holds for a whole model, with the totals and backoff codes of the contexts that no one shard knows."""
+    """What holds for a whole model, with the totals and codes of the contexts that no one shard knows."""
 
     order: int
     tokens: int
@@ -162,3 +201,4 @@ class Header:
     filled_shards: np.ndarray
     split_totals: np.ndarray
     split_backoffs: np.ndarray
+    split_probabilities: np.ndarray

@@ -46,8 +46,9 @@ def score_texts(docs: DataFrame, folder: str) -> DataFrame:
     """
     uri = SharedPath(docs.sparkSession, folder).uri()
     header = _header(uri)
-    load = (header.order - 1) * corpus_bytes(docs)
-    waves = min(2 * (header.order - 1), math.ceil(load / _LEAST_WAVE_BYTES))
+    size = corpus_bytes(docs)
+    load = (header.order - 1) * size
+    waves = min(header.order, math.ceil(size / _LEAST_WAVE_BYTES))
     if waves <= 1:
         return _score_wave(docs, uri, header, load)
     wave = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), waves)
@@ -57,10 +58,11 @@ def score_texts(docs: DataFrame, folder: str) -> DataFrame:
 
 def _score_wave(docs: DataFrame, uri: str, header: Header, load: float) -> DataFrame:
     spark = docs.sparkSession
-    contexts = path_columns(header.order)[:-1]
-    outward = Exchange.among(spark, header.sharding.shards, ["slot"], ["origin", *contexts], ["word"])
+    places, words = ["origin", "slot"], path_columns(header.order)
+    outward = Exchange.among(spark, header.sharding.shards, places, [], words, layout.OUTWARD_BUFFER_BYTES)
     homes = parts_for(spark, load, 2 * CHUNK_BYTES)
-    homeward = Exchange.among(spark, homes, ["slot"], ["origin", "total", "backoff", "own"])
+    codes = [f"{kind}{depth}" for kind in ("backoff", "own") for depth in range(header.order - 1)]
+    homeward = Exchange.among(spark, homes, places, ["total"], codes)
 
     # A chunk is known by its place in its partition, so a task that is run again must meet its rows in the same order.
     texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes().alias("text"))
@@ -95,39 +97,49 @@ def _questions(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Ta
 
 
 def _answers(folder: str, homeward: Exchange, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """For every n-gram, its context's ``total`` and ``backoff`` code, and its ``own`` code or -1."""
     header = _header(folder)
     for number, tables in unpack(batches):
         filled = find_sorted(header.filled_shards, np.array([number], np.int32))[0] >= 0
         shard = array_files.load(f"{folder}/{layout.shard_file(number)}", Shard, [TrieLevel]) if filled else None
         for table in gathered(tables, BATCH_BYTES):
-            words = [header.lexicon.read(name, table) for name in path_columns(header.order)]
-            total, backoff, own = _look_up(shard, words)
-
-            place = find_sorted(header.sharding.split, layout.context_keys([np.take(*word) for word in words[:-1]]))
-            split = np.flatnonzero(place >= 0)
-            seen = split[own[split] >= 0]
-            own[seen] += quantise(total[seen], header.split_totals[place[seen]])
-            total[split], backoff[split] = header.split_totals[place[split]], header.split_backoffs[place[split]]
-
             kept = {name: table[name] for name in ("origin", "slot", "opens_text", "doc_id")}
             bucket = homeward.bucket_of(scramble(table["origin"].to_numpy().view(np.uint64)))
-            yield pa.table({**kept, "total": total, "backoff": backoff, "own": own, "bucket": bucket})
+            yield pa.table({**kept, **_look_up(header, shard, table), "bucket": bucket})
 
 
-def _look_up(shard: Shard | None, words: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, ...]:
-    size = len(words[0][1])
-    total, backoff, own = np.zeros(size, np.int64), np.zeros(size, np.int16), np.full(size, -1, np.int16)
+def _look_up(header: Header, shard: Shard | None, grams: pa.Table) -> dict:
+    """The ``total`` of each n-gram's first word, and two codes for each context with which it begins.
+
+    They are the context's ``backoff`` and the next word's ``own`` probability, or -1 if it never followed.
+    """
+    rare, paths = header.lexicon.read(grams, header.order)
+    shape = (header.order - 1, len(grams))
+    total, backoff, own = np.zeros(len(grams), np.int64), np.zeros(shape, np.int16), np.full(shape, -1, np.int16)
     if shard:
-        paths = []
-        for keys, key_of in words:
-            places, known = shard.vocabulary.successor(keys.astype(np.int64))
-            paths.append(np.where(known, places, -1)[key_of])
-        *_, contexts, leaves = shard.trie.walk(paths)
-        known, seen = contexts >= 0, leaves >= 0
-        total[known], backoff[known] = shard.totals[contexts[known]], shard.backoffs[contexts[known]]
-        own[seen] = shard.probabilities[leaves[seen]]
-    return total, backoff, own
+        places, stored = shard.rare.reader(len(rare)).successor(rare.astype(np.int64))
+        walked = shard.trie.walk(header.lexicon.renumbered(paths, np.where(stored, places, shard.rare.size)))
+        for depth, reached in enumerate(walked):
+            rows = np.flatnonzero(reached >= 0)
+            nodes = reached[rows] + shard.depth_starts[depth]
+            if depth:
+                own[depth - 1][rows] = shard.probabilities[nodes - shard.depth_starts[1]]
+            else:
+                total[rows] = shard.totals[nodes]
+            if depth < len(backoff):
+                backoff[depth][rows] = shard.backoffs[nodes]
+
+    words = np.append(header.lexicon.by_number, rare).take(paths[:-1])
+    for depth, (rows, places) in enumerate(header.sharding.split_contexts(words)):
+        backoff[depth][rows] = header.split_backoffs[places]
+        if depth:
+            own[depth - 1][rows] = header.split_probabilities[places]
+        else:
+            total[rows] = header.split_totals[places]
+        if shard:
+            seen = own[depth][rows] >= 0
+            own[depth][rows[seen]] += quantise(shard.tokens, header.split_totals[places[seen]])
+    codes = {"backoff": backoff, "own": own}
+    return {"total": total, **{f"{kind}{depth}": row for kind in codes for depth, row in enumerate(codes[kind])}}
 
 
 def _scores(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -141,17 +153,20 @@ def _scores(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 def _add_up(header: Header, answers: pa.Table) -> dict:
     rows = np.empty(len(answers), np.int64)
     rows[answers["slot"].to_numpy()] = np.arange(len(answers))
-    by_length = rows.reshape(header.order - 1, -1)
-    total, backoff, own, opens = (answers[name].to_numpy() for name in ("total", "backoff", "own", "opens_text"))
-    starts = np.flatnonzero(opens[by_length[0]])
+    starts = np.flatnonzero(answers["opens_text"].to_numpy()[rows])
 
     # A token's count is the total of the next token's context; after an end mark comes the start of a text.
-    counts = np.roll(total[by_length[0]], -1)
+    counts = np.roll(answers["total"].to_numpy()[rows], -1)
     base = chance = (counts + 0.5) / (header.tokens + 0.5 * (header.distinct_tokens + 1))
-    for level in by_length:
-        chance = probability(own[level]) + probability(backoff[level]) * chance
+    codes, early = np.zeros((2, len(rows)), np.int16), np.zeros(len(rows), bool)
+    for depth in range(header.order - 1):
+        # A longer context begins a slot earlier. One that would reach beyond the text's start is the shorter one again.
+        earlier = np.roll(rows, depth)
+        codes = np.where(early, codes, [answers[f"{kind}{depth}"].to_numpy()[earlier] for kind in ("own", "backoff")])
+        chance = probability(codes[0]) + probability(codes[1]) * chance
+        early.put(starts + depth, True, mode="clip")
     return {
-        "doc_id": answers["doc_id"].take(by_length[0][starts]).combine_chunks(),
+        "doc_id": answers["doc_id"].take(rows[starts]).combine_chunks(),
         "n_tokens": np.diff(starts, append=len(counts)),
         "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
         "train_tokens": np.full(len(starts), header.tokens),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kilnwatch.llm.ngram import layout
-from kilnwatch.llm.ngram.layout import Grams, Header, Lexicon, Shard, Sharding, path_columns, quantise, word_keys
+from kilnwatch.llm.ngram.layout import Grams, Header, Lexicon, Shard, Sharding, path_columns, quantise
 from kilnwatch.llm.support import array_files
 from kilnwatch.llm.support.exchange import PARCELS, Exchange, gathered, unpack
 from kilnwatch.llm.support.steps import (
@@ -27,7 +28,7 @@ from kilnwatch.llm.support.steps import (
 )
 from kilnwatch.llm.support.succinct import EliasFano, PackedInts
 from kilnwatch.llm.support.trie import TrieLevel
-from kilnwatch.llm.support.words import find_sorted, run_opens, sort_rows, sorted_distinct
+from kilnwatch.llm.support.words import offsets_of, run_opens, sort_rows, sorted_distinct
 from kilnwatch.sources.files import OwnFolder
 
 _BYTES_PER_TOKEN = 6
@@ -35,7 +36,7 @@ _LEXICON_WORDS = 2**18
 _LEXICON_SAMPLE_BYTES = 32 * 2**20
 _SHARD_REPORT = (
     "shard int, tokens bigint, unsplit_words bigint,"
-    " split array<struct<place: bigint, is_word: boolean, total: bigint, followers: bigint>>"
+    " split array<struct<place: bigint, parent: bigint, total: bigint, followers: bigint>>"
 )
 
 
@@ -45,7 +46,7 @@ def train_model(
     """Learn from all texts and write the model to a new shared ``folder``.
 
     Repeated rows count again, and an empty text is one end mark. Without rows, every token gets the probability 1.
-    Time and space grow in proportion to ``order - 1``. ``shard_grams`` bounds a task's memory and changes no score.
+    Time and space grow in proportion to ``order``. ``shard_grams`` bounds a task's memory and changes no score.
     """
     if order < 2 or not 0 < discount < 1:
         raise ValueError("The order is at least 2, and the discount between 0 and 1.")
@@ -53,10 +54,11 @@ def train_model(
     uri = OwnFolder(spark, folder).uri()
     size = max(corpus_bytes(docs), 1)
     lexicon, sharding = _common_words(docs, order, size), _plan_shards(docs, order, size, shard_grams)
-    exchange = Exchange.among(spark, sharding.shards, repetitive=[*path_columns(order)[:-1], "count"], small=["word"])
+    numbers = [*path_columns(order), "count"]
+    exchange = Exchange.among(spark, sharding.shards, small=numbers, buffer_bytes=layout.OUTWARD_BUFFER_BYTES)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        texts = (chunk["text"] for chunk in chunks(batches, 2 * CHUNK_BYTES))
+        texts = (chunk["text"] for chunk in chunks(batches, CHUNK_BYTES // 2))
         return exchange.pack(map(partial(_count, order, lexicon, sharding), texts))
 
     counts = exchange.deliver(map_batches(docs.select(text_bytes().alias("text")), send, PARCELS))
@@ -66,27 +68,28 @@ def train_model(
 
 
 def _common_words(docs: DataFrame, order: int, size: int) -> Lexicon:
-    """The most frequent words of a sample. The furthest word of a context may also be one of the two marks."""
+    """The most frequent words of a sample. The last word of an n-gram may also be one of the two marks."""
 
     def words(texts: pa.Array) -> np.ndarray:
         sample = Grams(texts, order)
-        return sample.keys[sample.paths[-2]]
+        return sample.keys[sample.paths[-1]]
 
     rate = min(1.0, _LEXICON_SAMPLE_BYTES / size)
     return Lexicon.of(*frequent_keys(docs, words, 1.5 / rate, _LEXICON_WORDS, rate))
 
 
 def _plan_shards(docs: DataFrame, order: int, size: int, shard_grams: int) -> Sharding:
-    """No context may fill more than a quarter of a shard, so at most four per shard are split."""
-    grams = (order - 1) * size / _BYTES_PER_TOKEN
-    shards = parts_for(docs.sparkSession, grams, shard_grams)
-    limit = grams / shards / 4
+    """No context may fill more than an eighth of a shard, so at most eight of each length per shard are split."""
+    grams = size / _BYTES_PER_TOKEN
+    shards = parts_for(docs.sparkSession, (order - 1) * grams, shard_grams)
+    limit = grams / shards / 8
 
     def contexts(texts: pa.Array) -> np.ndarray:
         sample = Grams(texts, order)
-        return sample.contexts(sample.paths)
+        words = [sample.keys[places] for places in sample.paths[:-1]]
+        return np.concatenate([layout.context_keys(words[:length]) for length in range(1, order)])
 
-    split, counts = frequent_keys(docs, contexts, limit, 4 * shards)
+    split, counts = frequent_keys(docs, contexts, limit, 8 * (order - 1) * shards)
     return Sharding(shards, split, np.minimum(np.ceil(counts / limit), shards).astype(np.int64))
 
 
@@ -99,63 +102,86 @@ def _count(order: int, lexicon: Lexicon, sharding: Sharding, texts: pa.Array) ->
 
 
 def _merge(tables: Iterable[pa.Table], order: int, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A shard's word keys, its different n-grams in ascending order as places among them, and their counts."""
-    vocabulary, paths, counts = np.zeros(0, np.uint64), np.zeros((order, 0), np.int32), np.zeros(0, np.int64)
-    for table in gathered(tables, 2 * BATCH_BYTES):
-        words = [lexicon.read(name, table) for name in path_columns(order)]
-        earlier, vocabulary = vocabulary, sorted_distinct(np.concatenate([vocabulary, *(keys for keys, _ in words)]))
-        arrived = [np.searchsorted(vocabulary, keys)[key_of] for keys, key_of in words]
-        paths = np.hstack([np.searchsorted(vocabulary, earlier)[paths], arrived], dtype=np.int32)
+    """The keys of a shard's rare words, its different n-grams in ascending order as paths of ids, and their counts."""
+    rare, paths, counts = np.zeros(0, np.uint64), np.zeros((order, 0), np.int32), np.zeros(0, np.int64)
+    for table in gathered(tables, 3 * BATCH_BYTES):
+        both = [(rare, paths), lexicon.read(table, order)]
+        rare = sorted_distinct(np.concatenate([keys for keys, _ in both]))
+        paths = np.hstack([lexicon.renumbered(ids, np.searchsorted(rare, keys)) for keys, ids in both])
         rows, opens = sort_rows(*paths)
-        counts = np.add.reduceat(np.append(counts, table["count"])[rows], np.flatnonzero(opens))
+        counts = _sums(np.append(counts, table["count"])[rows], np.flatnonzero(opens))
         paths = paths.take(rows[opens], axis=1)
-    return vocabulary, paths, counts
+    return rare, paths, counts
+
+
+def _sums(counts: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The sum of ``counts`` from each start to the next."""
+    return np.diff(offsets_of(counts)[np.append(starts, len(counts))])
 
 
 def _write_shards(
     folder: str, order: int, discount: float, lexicon: Lexicon, sharding: Sharding, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[dict]:
-    nothing = word_keys(pa.array([layout.NOTHING]))[0]
     for number, tables in unpack(batches):
-        vocabulary, paths, counts = _merge(tables, order, lexicon)
-        starts = np.flatnonzero(run_opens(*paths[:-1]))
-        totals, followers = np.add.reduceat(counts, starts), np.diff(starts, append=len(counts))
-        shard = Shard(
-            vocabulary=EliasFano.of(vocabulary.astype(np.int64)),
-            trie=TrieLevel.of(paths),
-            totals=PackedInts.of(totals),
-            backoffs=PackedInts.of(quantise(discount * followers, totals)),
-            probabilities=PackedInts.of(quantise(counts - discount, np.repeat(totals, followers))),
-        )
+        shard, report = _build_shard(discount, lexicon, sharding, *_merge(tables, order, lexicon))
         array_files.save(f"{folder}/{layout.shard_file(number)}", shard)
-
-        contexts = vocabulary[paths[:-1, starts]]
-        is_word = (contexts[1:] == nothing).all(axis=0)
-        place = find_sorted(sharding.split, layout.context_keys(contexts))
-        split = pa.table({"place": place, "is_word": is_word, "total": totals, "followers": followers})
-        yield {
-            "shard": [number],
-            "tokens": [totals[is_word].sum()],
-            "unsplit_words": [np.count_nonzero(is_word & (place < 0))],
-            "split": [split.filter(place >= 0).to_pylist()],
-        }
+        yield {"shard": [number], "tokens": [shard.tokens], **report}
+
+
+def _build_shard(
+    discount: float, lexicon: Lexicon, sharding: Sharding, rare: np.ndarray, paths: np.ndarray, counts: np.ndarray
+) -> tuple[Shard, dict]:
+    """A shard, and what it adds to the header. Followers that are split themselves are left to the header to count."""
+    split = np.full(paths.shape, -1, np.int32)
+    for depth, (rows, places) in enumerate(sharding.split_contexts(np.append(lexicon.by_number, rare)[paths[:-1]])):
+        split[depth, rows] = places
+    opens = [run_opens(*paths[: depth + 1]) for depth in range(len(paths))]
+    starts = [np.flatnonzero(flags) for flags in opens]
+    tokens, totals = int(counts.sum()), [_sums(counts, rows) for rows in starts]
+
+    backoffs, probabilities, shared = [], [], []
+    for depth, (contexts, children) in enumerate(pairwise(starts)):
+        eldest = np.flatnonzero(opens[depth][children])
+        place, followers = split[depth][contexts], np.diff(eldest, append=len(children))
+        wholes = np.repeat(np.where(place < 0, totals[depth], tokens), followers)
+        backoffs.append(quantise(discount * followers, totals[depth]))
+        probabilities.append(quantise(totals[depth + 1] - discount, wholes))
+        for node in np.flatnonzero(place >= 0):
+            family = children[eldest[node] : eldest[node] + followers[node]]
+            parent = split[depth - 1, contexts[node]] if depth else -1
+            shared.append((place[node], parent, totals[depth][node], np.count_nonzero(split[depth + 1, family] < 0)))
+
+    shard = Shard(
+        rare=EliasFano.of(rare.astype(np.int64)),
+        trie=TrieLevel.of(paths),
+        tokens=tokens,
+        depth_starts=offsets_of([len(rows) for rows in starts]),
+        totals=PackedInts.of(totals[0]),
+        backoffs=PackedInts.of(np.concatenate(backoffs)),
+        probabilities=PackedInts.of(np.concatenate(probabilities)),
+    )
+    return shard, {"unsplit_words": [np.count_nonzero(split[0, starts[0]] < 0)], "split": [shared]}
 
 
 def _header(reports: DataFrame, order: int, discount: float, lexicon: Lexicon, sharding: Sharding) -> Header:
     """Every token is also the context of exactly one other, so the one-word contexts count the tokens."""
     shards = reports.drop("split").toArrow()
-    sums = [F.bool_or("is_word").alias("is_word"), F.sum("total").alias("total"), F.sum("followers").alias("followers")]
-    split = reports.select(F.inline("split")).groupBy("place").agg(*sums).toArrow()
-    place, is_word, total, followers = (column.to_numpy() for column in split.columns)
+    split = reports.select(F.inline("split")).groupBy("place", "parent").sum("total", "followers").toArrow()
+    place, parent, total, followers = (column.to_numpy() for column in split.columns)
+    longer = parent >= 0
+    followers = followers + np.bincount(parent[longer], minlength=len(sharding.split))[place]
     totals, backoffs = np.zeros((2, len(sharding.split)), np.int64)
     totals[place], backoffs[place] = total, quantise(discount * followers, total)
+    probabilities = np.full(len(sharding.split), -1)
+    probabilities[place[longer]] = quantise(total[longer] - discount, totals[parent[longer]])
     return Header(
         order=order,
         tokens=int(shards["tokens"].to_numpy().sum()),
-        distinct_tokens=int(shards["unsplit_words"].to_numpy().sum() + is_word.sum()),
+        distinct_tokens=int(shards["unsplit_words"].to_numpy().sum() + np.count_nonzero(~longer)),
         lexicon=lexicon,
         sharding=sharding,
         filled_shards=np.sort(shards["shard"].to_numpy()),
         split_totals=totals,
         split_backoffs=backoffs,
+        split_probabilities=probabilities,
     )

@@ -13,6 +13,7 @@ from kilnwatch.llm.support.words import offsets_of
 
 _BLOCK_WORDS = 4
 _CACHED_QUERIES = 16_384
+_DECODED_PER_QUERY = 12
 _ONE = np.uint64(1)
 
 
@@ -42,6 +43,14 @@ class PackedInts:
         words = np.ndarray(len(self.data) - 7, "<i8", self.data, strides=(1,))[bits >> 3]
         return (words >> (bits & 7)) & (2**self.width - 1)
 
+    def first(self, count: int) -> np.ndarray:
+        """So many numbers from the start, read in groups of eight as they were written."""
+        groups = np.empty((count // 8 + 1, 8), np.int64)
+        for place in range(8):
+            byte, bit = divmod(place * self.width, 8)
+            groups[:, place] = np.ndarray(len(groups), "<i8", self.data, byte, (self.width,)) >> bit
+        return groups.ravel()[:count] & (2**self.width - 1)
+
 
 @dataclass(frozen=True)
 class Bitmap:
@@ -124,16 +133,39 @@ class EliasFano:
         high, low = bounded >> self.low.width, bounded & (2**self.low.width - 1)
         start = np.where(high > 0, self.high.select(np.maximum(high - 1, 0), 0) - high + 1, 0)
         end = self.high.next_zero(start + high, high) - high
-        stop = end.copy()
-        open_ = np.flatnonzero(start < stop)
+        left = end - start
+        open_ = np.flatnonzero(left > 0)
         while len(open_):
-            middle = (start[open_] + stop[open_]) >> 1
-            below = self.low[middle] < low[open_]
-            start[open_[below]] = middle[below] + 1
-            stop[open_[~below]] = middle[~below]
-            open_ = open_[start[open_] < stop[open_]]
+            first, size = start[open_], left[open_]
+            half = size >> 1
+            below = self.low[first + half] < low[open_]
+            size = (size - below) >> 1
+            start[open_], left[open_] = first + below * (half + 1), size
+            open_ = open_.compress(size > 0)
         return start, (start < end) & (self.low[start] == low)
 
+    def reader(self, queries: int) -> EliasFano | Decoded:
+        """The sequence itself, or decoded in one pass if that costs less than so many single ``queries``."""
+        if queries * _DECODED_PER_QUERY < self.size:
+            return self
+        places = np.arange(self.size)
+        high = np.flatnonzero(np.unpackbits(self.high.words.view(np.uint8), bitorder="little").view(bool)) - places
+        return Decoded((high << self.low.width) | self.low.first(self.size))
+
+
+@dataclass(frozen=True)
+class Decoded:
+    """The numbers of an :class:`EliasFano` sequence, held for the length of one large batch of queries."""
+
+    values: np.ndarray
+
+    def __getitem__(self, places: np.ndarray) -> np.ndarray:
+        return self.values[places]
+
+    def successor(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        places = np.searchsorted(self.values, wanted)
+        return places, np.append(self.values, -1)[places] == wanted
+
 
 @dataclass(frozen=True)
 class AddressableCodes:

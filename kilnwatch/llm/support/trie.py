@@ -48,6 +48,8 @@ class TrieLevel:
     def _children(self, parents: np.ndarray, ids: np.ndarray) -> np.ndarray:
         opens = run_opens(parents)
         family = np.cumsum(opens) - 1
-        begin, end = self.pointers[parents[opens]], self.pointers[parents[opens] + 1]
-        places, equal = self.labels.successor(self.labels[begin][family] + ids + 1)
+        pointers, labels = self.pointers.reader(len(ids)), self.labels.reader(len(ids))
+        different = parents.compress(opens)
+        begin, end = pointers[different], pointers[different + 1]
+        places, equal = labels.successor(labels[begin][family] + ids + 1)
         return np.where(equal & (places <= end[family]), places - 1, -1)

@@ -1,13 +1,15 @@
 import zlib
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from kilnwatch.llm.ngram import score_texts, train_model
-from kilnwatch.llm.ngram.layout import STEPS_PER_DECADE
+from kilnwatch.llm.ngram.layout import STEPS_PER_DECADE, Grams, Shard
 from kilnwatch.llm.queries import language_model_scores
-from kilnwatch.llm.support import steps
+from kilnwatch.llm.support import array_files, steps
 from kilnwatch.llm.support.exchange import MAX_FAN_OUT
+from kilnwatch.llm.support.trie import TrieLevel
 from tests.builders import table, tuples
 from tests.llm import brute_force
 from tests.llm.corpus import LONG_DOC, ODD_DOCS, documents, in_order
@@ -84,3 +86,24 @@ def test_scoring_in_waves_changes_no_score(spark, tmp_path, sample_docs, monkeyp
     train_model(documents(spark, training), f"{tmp_path}/model", order=3)
     scores = tuples(score_texts(documents(spark, docs), f"{tmp_path}/model"))
     assert_as_without_quantisation(scores, training, docs, 3)
+
+
+@pytest.mark.parametrize("order", [2, 3, 5])
+def test_one_n_gram_travels_for_each_token_whatever_the_order(order):
+    grams = Grams(pa.array([b"the kiln is hot", b"", b"cool"]), order)
+    assert [len(places) for places in grams.paths] == [5 + 1 + 2] * order
+
+
+def test_shorter_n_grams_take_no_leaves_of_their_own(spark, tmp_path):
+    train_model(documents(spark, [(1, " ".join(f"w{n}" for n in range(500)))]), f"{tmp_path}/model", order=3)
+    shards = [array_files.load(file.as_uri(), Shard, [TrieLevel]) for file in tmp_path.glob("model/shard-*")]
+    assert sum(shard.trie.below.below.labels.size - 1 for shard in shards) == 501
+
+
+def test_split_contexts_of_every_length_and_at_both_ends_of_a_text(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(steps, "CENSUS_RATE", 1.0)
+    texts = [text for n in range(60) for text in (f"the kiln is at {n % 40} the end", f"{n} kiln is", "the", "")]
+    training, docs = list(enumerate(texts[:200])), list(enumerate([*texts, "kiln the is at", "the kiln is cold"]))
+    train_model(documents(spark, training), f"{tmp_path}/model", order=4, shard_grams=100)
+    scores = tuples(score_texts(documents(spark, docs), f"{tmp_path}/model"))
+    assert_as_without_quantisation(scores, training, docs, 4)

@@ -54,3 +54,11 @@ def test_small_numbers_take_few_bits_in_a_mapped_file(tmp_path):
     assert codes.between(0, len(values)).tolist() == values.tolist()
     assert not codes.chunks.data.flags.owndata
     assert file.stat().st_size < values.astype(np.uint16).nbytes / 2
+
+
+def test_a_trie_answers_a_few_paths_as_it_does_a_large_batch():
+    paths = np.random.default_rng(0).zipf(1.3, (6_000, 3)) % 2**20
+    trie = TrieLevel.of(np.unique(paths[::2], axis=0).T)
+    in_one_batch, few = np.array(trie.walk(paths.T)), np.array(trie.walk(paths[:20].T))
+    assert few.tolist() == in_one_batch[:, :20].tolist()
+    assert (in_one_batch[:, ::2] >= 0).all()
